@@ -1,7 +1,7 @@
 """Column types: which one a value is given, which ones it fits, and what is then stored."""
 
 from driftdock.functions.json_values import elements_of, variant_tag, whole_number_of
-from driftdock.functions.sql_text import look_up, matches
+from driftdock.functions.sql_text import let, literal, look_up, matches
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 
 # Every type a column can have. bigint is never inferred; only tables made by hand have it.
@@ -16,7 +16,7 @@ COLUMN_TYPES = (
     "array<boolean>",
 )
 
-ELEMENT_TYPES = {"array<string>": "string", "array<double>": "double", "array<boolean>": "boolean"}
+_ELEMENT_TYPES = {"array<string>": "string", "array<double>": "double", "array<boolean>": "boolean"}
 
 # How the answer of schema_of_variant starts, for each scalar column type.
 _TYPE_BY_TAG = {
@@ -48,23 +48,25 @@ def value_type(value: str) -> str:
     return f"coalesce({scalar_type(value)}, {array_type(value)})"
 
 
-def fits(value: str, column_type: str) -> str:
-    """Whether a variant can be stored, as it is or converted, in a column. Never null.
+def fits(value: str, field_type: str, column_type: str) -> str:
+    """Whether a field's variant can be stored, as it is or converted, in a column. Never null.
 
-    ``column_type`` is an expression too, so one pass can judge the rows of all tables.
+    The types are expressions too, so one pass can judge the rows of all tables.
     """
-    element_type = look_up(column_type, ELEMENT_TYPES)
-    all_fit = f"forall({elements_of(value)}, element -> {_scalar_fits('element', element_type)})"
-    return f"""IF(
-        {element_type} IS NULL, {_scalar_fits(value, column_type)}, coalesce({all_fit}, false)
-    )"""
+    element_type = look_up(column_type, _ELEMENT_TYPES)
+    element_fits = _scalar_fits("element", scalar_type("element"), element_type)
+    verdict = f"""CASE
+        WHEN {column_type} = 'bigint' THEN {whole_number_of("offered")} IS NOT NULL
+        WHEN {element_type} IS NULL THEN {_scalar_fits("offered", field_type, column_type)}
+        ELSE coalesce(forall({elements_of("offered")}, element -> {element_fits}), false)
+    END"""
+    return let("offered", value, verdict)
 
 
-def _scalar_fits(value: str, column_type: str) -> str:
-    own_type, text = scalar_type(value), f"CAST({value} AS STRING)"
+def _scalar_fits(value: str, own_type: str, column_type: str) -> str:
+    text = f"CAST({value} AS STRING)"
     return f"""CASE
         WHEN {column_type} = {own_type} THEN true
-        WHEN {column_type} = 'bigint' THEN {whole_number_of(value)} IS NOT NULL
         WHEN {column_type} = 'string' AND {own_type} IN ('double', 'boolean') THEN true
         WHEN {column_type} = 'double' AND {own_type} = 'string' THEN {matches(text, _NUMBER_TEXT)}
         WHEN {column_type} = 'boolean' AND {own_type} = 'string' THEN {matches(text, _BOOLEAN_TEXT)}
@@ -85,11 +87,13 @@ def coerced(value: str, column_type: str) -> str:
     END"""
 
 
-def stored_as(value: str, type_name: str, time_rule: TimeRule = DEFAULT_TIME_RULE) -> str:
-    """A variant as a value of one of ``COLUMN_TYPES``."""
+def stored_as(
+    variant: str, path: str, type_name: str, time_rule: TimeRule = DEFAULT_TIME_RULE
+) -> str:
+    """What a variant holds at a JSON path, as a value of one of ``COLUMN_TYPES``."""
     if type_name == "timestamp":
-        return time_rule.parse(value)
-    return f"try_variant_get({value}, '$', '{type_name}')"
+        return time_rule.parse(stored_as(variant, path, "string"))
+    return f"try_variant_get({variant}, {literal(path)}, '{type_name}')"
 
 
 def _as_text(value: str) -> str:

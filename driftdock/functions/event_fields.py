@@ -1,7 +1,20 @@
-"""Reading the ``fields`` and ``cells`` of a valid event."""
+"""Reading the columns that parsing and inference give an event."""
 
 from driftdock.functions.column_types import stored_as
+from driftdock.functions.json_values import members_of
 from driftdock.functions.sql_text import literal
+from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
+
+_TABLE_NAME = "CAST(table_name AS VARIANT)"
+
+# A message's record is its data with the field table_name set: as entries, and as JSON text.
+RECORD_ENTRIES = f"""array_append(
+    map_entries(members), struct('table_name' AS key, {_TABLE_NAME} AS value)
+)"""
+RECORD_AS_JSON = f"""to_json(map_concat(
+    map_filter({members_of("data")}, (key, value) -> key != 'table_name'),
+    map('table_name', {_TABLE_NAME})
+))"""
 
 
 def declared_name(declaration: str) -> str:
@@ -15,11 +28,18 @@ def declared_type(declaration: str) -> str:
 
 
 def cell(name: str) -> str:
-    """The variant under a lower-case name, which may be ``table_name``."""
-    return f"IF({name} = 'table_name', CAST(table_name AS VARIANT), cells[{name}])"
+    """A valid event's variant under the lower-case name that an expression gives."""
+    return f"IF({name} = 'table_name', {_TABLE_NAME}, try_variant_get(cells, '$.' || {name}))"
+
+
+def cell_as(name: str, type_name: str, time_rule: TimeRule = DEFAULT_TIME_RULE) -> str:
+    """A valid event's field of a fixed name as a value of a column type; null if it is absent."""
+    if name == "table_name":
+        return "table_name" if type_name == "string" else stored_as(_TABLE_NAME, "$", type_name)
+    return stored_as("cells", f"$.{name}", type_name, time_rule)
 
 
 def field_value(name: str, type_name: str) -> str:
     """The value of the field with this name and type, or null if the event has no such field."""
-    value = stored_as(cell(literal(name)), type_name)
-    return f"IF(array_contains(fields, {literal(f'{name} {type_name}')}), {value}, NULL)"
+    declaration = literal(f"{name} {type_name}")
+    return f"IF(array_contains(fields, {declaration}), {cell_as(name, type_name)}, NULL)"

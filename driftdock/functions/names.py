@@ -13,21 +13,24 @@ def is_identifier(name: str) -> str:
     return matches(name, IDENTIFIER)
 
 
+def are_plain_keys(keys: str) -> str:
+    """A quick test, which nearly all records pass, that an array of distinct keys is usable."""
+    all_lower_case = matches(f"array_join({keys}, '')", "[a-z0-9_]*")
+    return f"({all_lower_case} AND array_min({keys}) >= 'a')"
+
+
 def first_unusable_key(keys: str) -> str:
-    """The smallest of an array of keys that cannot name a column, or null if all can.
+    """The smallest of a record's keys that cannot name a column, or null if all can.
 
     A key is unusable if it is no identifier, is reserved, or equals another when case is ignored.
+    ``keys`` is an array of all keys but ``table_name``.
     """
-    all_lower_case = matches(f"array_join({keys}, '')", "[a-z0-9_]*")
     misspelt = f"NOT {is_identifier('key')} OR {is_one_of('lower(key)', RESERVED_NAMES)}"
-    by_name = f"sort_array(transform({keys}, key -> struct(lower(key) AS name, key AS key)))"
+    by_name = f"""sort_array(
+        transform(array_append({keys}, 'table_name'), key -> struct(lower(key) AS name, key AS key))
+    )"""
     repeated = f"""zip_with(
-        {by_name}, slice({by_name}, 2, size({keys})),
+        {by_name}, slice({by_name}, 2, array_size({keys})),
         (this, next) -> IF(this.name = next.name, this.key, NULL)
     )"""
-    # Nearly all records pass the first test, which spares them a visit to each key.
-    return f"""IF(
-        {all_lower_case} AND array_min({keys}) >= 'a',
-        NULL,
-        array_min(filter({keys}, key -> {misspelt}) || {repeated})
-    )"""
+    return f"array_min(filter({keys}, key -> {misspelt}) || {repeated})"

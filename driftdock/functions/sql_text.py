@@ -30,3 +30,8 @@ def matches(text: str, pattern: str) -> str:
     """Whether all of ``text`` matches a regular expression. A trailing line break counts."""
     anchored = rf"\A(?:{pattern})\z"
     return f"({text} RLIKE {literal(anchored)})"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. The value is evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -7,10 +7,11 @@ its record as JSON.
 
 from pyspark.sql import DataFrame
 
+from driftdock.functions.event_fields import RECORD_AS_JSON
 from driftdock.functions.json_values import text_of
 from driftdock.functions.sql_text import is_one_of
 from driftdock.operators.envelope import ENVELOPE_ERRORS
-from driftdock.operators.parsing import parse_json
+from driftdock.operators.parsing import json_at, parse_json
 
 LETTER_TYPE = "STRUCT<error: STRUCT<reason: STRING, location: STRING>, data: STRING, table: STRING>"
 
@@ -24,7 +25,7 @@ def dead_letter_records(judged: DataFrame) -> DataFrame:
     """Add the struct ``letter`` to rejected messages; it is null for accepted ones."""
     letter = f"""IF(accepted, NULL, named_struct(
         'error', struct(reason, location),
-        'data', IF({HOLDS_RAW_MESSAGE}, message, to_json(record)),
+        'data', IF({HOLDS_RAW_MESSAGE}, message, {RECORD_AS_JSON}),
         'table', table_name
     ))"""
     return judged.selectExpr("*", f"{letter} AS letter")
@@ -38,20 +39,20 @@ def open_letters(deliveries: DataFrame) -> DataFrame:
     strict JSON object whose reason and data are strings. Any other letter has the reason
     ``unreadable`` and nothing else.
     """
-    shape = (
-        "STRUCT<error: STRUCT<reason: VARIANT, location: VARIANT>, data: VARIANT, table: VARIANT>"
+    reason, location, data, table = (
+        text_of(json_at("sent", path))
+        for path in (".error.reason", ".error.location", ".data", ".table")
     )
-    reason, data = text_of("sent.error.reason"), text_of("sent.data")
     return (
-        parse_json(deliveries.dropDuplicates(["letter_id"]), "payload", shape, "sent")
+        parse_json(deliveries.dropDuplicates(["letter_id"]), "payload", "sent")
         .selectExpr("*", f"{reason} IS NOT NULL AND {data} IS NOT NULL AS is_readable")
         .selectExpr(
             "* EXCEPT (sent)",
             f"IF(is_readable, {reason}, 'unreadable') AS reason",
-            f"IF(is_readable, {text_of('sent.error.location')}, NULL) AS location",
-            f"IF(is_readable, {text_of('sent.table')}, NULL) AS table_name",
+            f"IF(is_readable, {location}, NULL) AS location",
+            f"IF(is_readable, {table}, NULL) AS table_name",
             f"IF(is_readable, {data}, NULL) AS data",
-            "IF(is_readable, sent.table, NULL) AS sent_table",
+            f"IF(is_readable, {json_at('sent', '.table')}, NULL) AS sent_table",
         )
     )
 
@@ -67,5 +68,5 @@ def rebuild_messages(letters: DataFrame) -> DataFrame:
         data,
         concat('{{"table_name":', coalesce(to_json(sent_table), 'null'), ',"data":', data, '}}')
     )"""
-    parsed = parse_json(letters.where("is_readable"), "data", "VARIANT", "content")
+    parsed = parse_json(letters.where("is_readable"), "data", "content")
     return parsed.selectExpr("letter_id AS seq", f"CAST({message} AS BINARY) AS payload")

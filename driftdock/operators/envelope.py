@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftdock.functions.json_values import text_of
-from driftdock.functions.names import first_unusable_key, is_identifier
-from driftdock.functions.sql_text import is_one_of, literal
-from driftdock.operators.parsing import parse_json, with_computed
+from driftdock.functions.names import are_plain_keys, first_unusable_key, is_identifier
+from driftdock.functions.sql_text import is_one_of, let, literal
+from driftdock.operators.parsing import json_at, parse_json, with_computed
 
 # What can be wrong with an envelope, in the order in which it is tested.
 ENVELOPE_ERRORS = ("malformed_json", "bad_table_name", "bad_data", "bad_column_name")
@@ -32,50 +32,59 @@ def decode_payload(messages: DataFrame) -> DataFrame:
 
 
 def extract_table_name(decoded: DataFrame) -> DataFrame:
-    """Parse ``message`` and add ``table_name``, ``data`` and ``error``.
+    """Parse ``message`` into the document ``envelope`` and add ``table_name`` and ``error``.
 
     ``table_name`` is the destination in lower case, or null if the message is not a JSON object
-    (``malformed_json``) or names no identifier (``bad_table_name``). ``data`` is a
-    ``MAP<STRING, VARIANT>``, or null if the envelope has no such object (``bad_data``).
+    (``malformed_json``) or names no identifier (``bad_table_name``).
     """
-    shape = "STRUCT<table_name: VARIANT, data: MAP<STRING, VARIANT>>"
-    return (
-        parse_json(decoded, "message", shape, "envelope")
-        .selectExpr("*", f"{text_of('envelope.table_name')} AS sent_name")
-        .selectExpr("*", f"IF({is_identifier('sent_name')}, lower(sent_name), NULL) AS table_name")
-        .selectExpr(
-            "* EXCEPT (envelope, sent_name)",
-            "envelope.data AS data",
-            """CASE
-                WHEN envelope IS NULL THEN 'malformed_json'
-                WHEN table_name IS NULL THEN 'bad_table_name'
-                WHEN envelope.data IS NULL THEN 'bad_data'
-            END AS error""",
-        )
+    table_name = let(
+        "sent",
+        json_at("envelope", ".table_name"),
+        let("name", text_of("sent"), f"IF({is_identifier('name')}, lower(name), NULL)"),
     )
+    error = f"""CASE
+        WHEN table_name IS NOT NULL THEN NULL
+        WHEN {json_at("envelope", "", "struct<table_name:variant>")} IS NULL THEN 'malformed_json'
+        ELSE 'bad_table_name'
+    END"""
+    parsed = parse_json(decoded, "message", "envelope")
+    return with_computed(parsed, "table_name", table_name).selectExpr("*", f"{error} AS error")
 
 
 def unwrap_data(addressed: DataFrame) -> DataFrame:
-    """Add ``record``: ``data`` with the key ``table_name`` set to the destination.
+    """Take ``data`` out of the envelope; without such an object, the error is ``bad_data``.
 
-    ``data`` loses any ``table_name`` of its own. Later steps read ``data`` where they can, so
-    that the record is only built for the rows that need it.
+    ``members`` is the same as a map of variants, without any key ``table_name``: in a message's
+    record, that field is always the destination.
     """
-    own_fields = """IF(
-        map_contains_key(data, 'table_name'),
-        map_filter(data, (key, value) -> key != 'table_name'),
-        data
-    )"""
-    return addressed.withColumn("data", F.expr(own_fields)).withColumn(
-        "record", F.expr("map_concat(data, map('table_name', CAST(table_name AS VARIANT)))")
+    members = let(
+        "sent",
+        json_at("envelope", ".data", "map<string,variant>"),
+        """IF(
+            map_contains_key(sent, 'table_name'),
+            map_filter(sent, (key, value) -> key != 'table_name'),
+            sent
+        )""",
+    )
+    return with_computed(addressed, "members", members).selectExpr(
+        "* EXCEPT (envelope, error)",
+        f"{json_at('envelope', '.data')} AS data",
+        "coalesce(error, IF(members IS NULL, 'bad_data', NULL)) AS error",
     )
 
 
 def check_column_names(records: DataFrame) -> DataFrame:
-    """Give ``bad_column_name``, and the key as ``location``, to records with an unusable key."""
-    unusable = first_unusable_key("array_append(map_keys(data), 'table_name')")
-    located = with_computed(records, "location", f"IF(error IS NULL, {unusable}, NULL)")
-    return located.withColumn("error", F.expr("IF(location IS NULL, error, 'bad_column_name')"))
+    """Give ``bad_column_name``, and the key as ``location``, to records with an unusable key.
+
+    ``has_plain_keys`` is true of most records: their keys are column names just as they are.
+    """
+    keys = "map_keys(members)"
+    unusable = f"IF(has_plain_keys OR error IS NOT NULL, NULL, {first_unusable_key(keys)})"
+    return (
+        with_computed(records, "has_plain_keys", are_plain_keys(keys))
+        .selectExpr("*", f"{unusable} AS location")
+        .selectExpr("* EXCEPT (error)", "IF(location IS NULL, error, 'bad_column_name') AS error")
+    )
 
 
 def parse_envelope(messages: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from driftdock.functions.column_types import value_type
-from driftdock.functions.sql_text import is_one_of, matches
+from driftdock.functions.json_values import members_of
+from driftdock.functions.sql_text import is_one_of
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 from driftdock.operators.envelope import might_name, parse_envelope
 from driftdock.operators.parsing import with_computed
@@ -27,7 +28,7 @@ def infer_event_schema(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RU
         WHEN {time_rule.parse("value")} IS NOT NULL THEN 'timestamp'
     END"""
     declared = f"""map_values(
-        transform_values(data, (key, value) -> lower(key) || ' ' || {field_type})
+        transform_values(members, (key, value) -> lower(key) || ' ' || {field_type})
     )"""
     fields = f"IF(error IS NULL, sort_array(array_append({declared}, 'table_name string')), NULL)"
     # A field without a type is declared as null, which sorts first. Of the faults then found,
@@ -35,7 +36,7 @@ def infer_event_schema(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RU
     fault = f"""CASE
         WHEN error IS NOT NULL THEN struct(error, location)
         WHEN fields[0] IS NULL THEN array_min(map_values(transform_values(
-            map_filter(data, (key, value) -> {field_type} IS NULL),
+            map_filter(members, (key, value) -> {field_type} IS NULL),
             (key, value) -> struct(
                 IF({time_rule.applies_to("key")}, 'bad_timestamp', 'untypable_value') AS error,
                 lower(key) AS location
@@ -57,8 +58,8 @@ def with_cells(events: DataFrame) -> DataFrame:
     """Add ``cells``: a valid event's ``data`` with its keys in lower case."""
     cells = f"""CASE
         WHEN fields IS NULL THEN NULL
-        WHEN {matches("array_join(map_keys(data), '')", "[^A-Z]*")} THEN data
-        ELSE transform_keys(data, (key, value) -> lower(key))
+        WHEN has_plain_keys THEN data
+        ELSE to_variant_object(transform_keys({members_of("data")}, (key, value) -> lower(key)))
     END"""
     return events.selectExpr("*", f"{cells} AS cells")
 

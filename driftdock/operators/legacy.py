@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from driftdock.functions.json_values import members_of
 from driftdock.functions.sql_text import matches
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
-from driftdock.operators.parsing import parse_json
+from driftdock.operators.parsing import json_at, parse_json
 
 
 def adapt_legacy_envelopes(lines: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RULE) -> DataFrame:
@@ -15,21 +15,21 @@ def adapt_legacy_envelopes(lines: DataFrame, time_rule: TimeRule = DEFAULT_TIME_
     Its two keys are renamed, any others dropped, and epoch milliseconds in its time fields are
     spelt out. Every other line, broken or not, passes through as it is.
     """
-    data = "sent['eventData']"
+    name, data = json_at("sent", ".eventName"), json_at("sent", ".eventData")
     with_text_times = f"""transform_values(
         {members_of(data)}, (key, value) -> {time_rule.spell_out_epoch("key", "value")}
     )"""
     # concat_ws skips the member whose key the line lacks.
     converted = f"""'{{' || concat_ws(
         ',',
-        '"table_name":' || to_json(sent['eventName']),
+        '"table_name":' || to_json({name}),
         '"data":' || coalesce(to_json({with_text_times}), to_json({data}))
     ) || '}}'"""
-    is_legacy = "map_contains_key(sent, 'eventName') AND NOT map_contains_key(sent, 'table_name')"
+    is_legacy = f"{name} IS NOT NULL AND {json_at('sent', '.table_name')} IS NULL"
     is_blank = matches("line", r"[ \t]*")
     return (
-        parse_json(lines.where(f"NOT {is_blank}"), "line", "MAP<STRING, VARIANT>", "sent")
-        .selectExpr("*", f"coalesce({is_legacy}, false) AS is_legacy")
+        parse_json(lines.where(f"NOT {is_blank}"), "line", "sent")
+        .selectExpr("*", f"{is_legacy} AS is_legacy")
         .selectExpr(
             "* EXCEPT (sent, line)", f"CAST(IF(is_legacy, {converted}, line) AS BINARY) AS payload"
         )

@@ -23,13 +23,11 @@ def with_computed(rows: DataFrame, name: str, expression: str) -> DataFrame:
     return rows.withColumn(name, F.expr(f"explode(array({expression}))"))
 
 
-def parse_json(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:
-    """Add column ``name``: the JSON in column ``text``, as a value of the Spark type ``shape``.
+def parse_json(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Parse the JSON in column ``text`` into a document column, to be read with ``json_at``.
 
-    The result is null unless the text is exactly one strict JSON value, in which no object
-    repeats a key, and can have that type. A struct type picks members of an object by their
-    case-sensitive keys; a member that is absent or cannot have its type is null. An escape for
-    half a surrogate pair has no UTF-8 form and is read as U+FFFD.
+    The document is null unless the text is exactly one strict JSON value in which no object
+    repeats a key. An escape for half a surrogate pair has no UTF-8 form and is read as U+FFFD.
     """
     mended = rf"""IF(
         contains({text}, '\\u'),
@@ -39,9 +37,14 @@ def parse_json(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:
     # Spark's parser ignores whatever follows the first value. Parsing [text, hash of text] and
     # finding the hash in second place shows that the text was one value and nothing more.
     sealed = f"try_parse_json(concat('[', {mended}, ',', CAST(xxhash64({text}) AS STRING), ']'))"
-    content = f"""IF(
-        try_variant_get({name}, '$[1]', 'bigint') = xxhash64({text}),
-        try_variant_get({name}, '$[0]', '{shape}'),
-        NULL
-    )"""
-    return with_computed(rows.withColumn(name, F.expr(sealed)), name, content)
+    is_whole = f"try_variant_get({name}, '$[1]', 'bigint') = xxhash64({text})"
+    parsed = rows.selectExpr("*", f"{sealed} AS {name}")
+    return with_computed(parsed, name, f"IF({is_whole}, {name}, NULL)")
+
+
+def json_at(document: str, path: str = "", type_name: str = "variant") -> str:
+    """An expression for the value at a path such as ``.error.reason``, by case-sensitive keys.
+
+    It is null if there is no such value or it cannot have the type.
+    """
+    return f"try_variant_get({document}, '$[0]{path}', '{type_name}')"

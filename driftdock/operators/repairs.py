@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from driftdock.functions.json_values import elements_of, json_kind, members_of
 from driftdock.functions.names import first_unusable_key
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
-from driftdock.operators.envelope import unwrap_data
 from driftdock.operators.parsing import with_computed
 
 
@@ -14,7 +13,7 @@ def needs_repair(time_rule: TimeRule = DEFAULT_TIME_RULE) -> str:
     """An expression over a parsed envelope: whether ``repair_records`` would change its record."""
     is_damaged = f"""{_is_object("entry.value")} OR {_is_empty("entry.value")}
         OR {time_rule.is_epoch("entry.key", "entry.value")}"""
-    return f"(error IS NULL AND exists(map_entries(data), entry -> {is_damaged}))"
+    return f"(error IS NULL AND exists(map_entries(members), entry -> {is_damaged}))"
 
 
 def repair_records(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RULE) -> DataFrame:
@@ -27,24 +26,24 @@ def repair_records(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RULE)
     repaired = f"""IF(
         {needs_repair(time_rule)},
         transform(
-            filter({_flattened("data")}, entry -> NOT {_is_empty("entry.value")}),
+            filter({_flattened("members")}, entry -> NOT {_is_empty("entry.value")}),
             entry -> struct(
                 entry.key AS key, {time_rule.spell_out_epoch("entry.key", "entry.value")} AS value
             )
         ),
         NULL
     )"""
-    unusable = first_unusable_key("array_append(repaired.key, 'table_name')")
+    unusable = first_unusable_key("repaired.key")
     checked = with_computed(with_computed(records, "repaired", repaired), "unusable", unusable)
-    data = "IF(repaired IS NULL OR unusable IS NOT NULL, data, map_from_entries(repaired))"
-    mended = checked.withColumns(
-        {
-            "data": F.expr(data),
-            "error": F.expr("IF(unusable IS NULL, error, 'bad_column_name')"),
-            "location": F.expr("coalesce(unusable, location)"),
-        }
+    is_mended, mended = "repaired IS NOT NULL AND unusable IS NULL", "map_from_entries(repaired)"
+    return checked.selectExpr(
+        "* EXCEPT (members, data, has_plain_keys, error, location, repaired, unusable)",
+        f"IF({is_mended}, {mended}, members) AS members",
+        f"IF({is_mended}, to_variant_object({mended}), data) AS data",
+        "has_plain_keys AND repaired IS NULL AS has_plain_keys",
+        "IF(unusable IS NULL, error, 'bad_column_name') AS error",
+        "coalesce(unusable, location) AS location",
     )
-    return unwrap_data(mended.drop("repaired", "unusable"))
 
 
 def _is_object(value: str) -> str:

@@ -93,9 +93,8 @@ def split_failed_rows(matched: DataFrame) -> DataFrame:
 
     A row lands whole or not at all: every field needs a column, and every value must fit it.
     """
-    misfits = f"""filter(
-        {DOUBTFUL_FIELDS}, field -> NOT {fits(cell("field.name"), "field.column_type")}
-    )"""
+    value_fits = fits(cell("field.name"), "field.type", "field.column_type")
+    misfits = f"filter({DOUBTFUL_FIELDS}, field -> NOT {value_fits})"
     # Fields are in name order, so the first offender has the smallest name.
     refusal = f"""CASE
         WHEN fields IS NULL THEN struct(error AS reason, location)

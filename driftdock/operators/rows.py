@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftdock.functions.column_types import coerced, fits, stored_as
-from driftdock.functions.event_fields import cell
+from driftdock.functions.event_fields import cell, cell_as
+from driftdock.functions.json_values import members_of
 from driftdock.functions.sql_text import is_one_of, literal, quoted
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 from driftdock.operators.inference import events_for
 from driftdock.operators.routing import DOUBTFUL_FIELDS, judge_evolving
+from driftdock.operators.schemas import column_named
 
 
 def list_coercions(matched: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def list_coercions(matched: DataFrame) -> DataFrame:
     """
 
     def converted(type_name: str, *others: str) -> str:
-        value = stored_as(coerced("value", literal(type_name)), type_name)
+        value = stored_as(coerced("value", literal(type_name)), "$", type_name)
         return f"IF(fits AND {is_one_of('column_type', (type_name, *others))}, {value}, NULL)"
 
     return (
@@ -33,7 +35,7 @@ def list_coercions(matched: DataFrame) -> DataFrame:
             "doubtful.column_type",
             f"{cell('doubtful.name')} AS value",
         )
-        .selectExpr("*", f"{fits('value', 'column_type')} AS fits")
+        .selectExpr("*", f"{fits('value', 'field_type', 'column_type')} AS fits")
         .selectExpr(
             "* EXCEPT (value)",
             f"{converted('string')} AS text_value",
@@ -45,11 +47,15 @@ def list_coercions(matched: DataFrame) -> DataFrame:
 
 def coerce_values(judged: DataFrame) -> DataFrame:
     """Keep the ``cells`` of accepted events only, converted for their columns where needed."""
+    becomes_text = f"""contains(field.column_type, 'string')
+        AND schema_of_variant({cell("field.name")}) NOT IN ('STRING', 'ARRAY<STRING>')"""
+    converted = f"""transform_values(
+        {members_of("cells")}, (name, value) -> {coerced("value", f"{column_named('name')}.type")}
+    )"""
     cells = f"""CASE
         WHEN NOT accepted THEN NULL
-        WHEN NOT exists({DOUBTFUL_FIELDS}, field -> contains(field.column_type, 'string'))
-            THEN cells
-        ELSE transform_values(cells, (name, value) -> {coerced("value", "column_named[name].type")})
+        WHEN exists(unsettled, field -> {becomes_text}) THEN to_variant_object({converted})
+        ELSE cells
     END"""
     return judged.withColumn("cells", F.expr(cells))
 
@@ -65,7 +71,7 @@ def to_typed_rows(
     A column for which an event has no field is null.
     """
     typed = (
-        f"{stored_as(cell(literal(name)), type_name, time_rule)} AS {quoted(name)}"
+        f"{cell_as(name, type_name, time_rule)} AS {quoted(name)}"
         for name, type_name in column_types.items()
     )
     return accepted.selectExpr(*keep, *typed)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftdock.functions.event_fields import declared_name, declared_type
-from driftdock.operators.fields import explode_schema
+from driftdock.functions.sql_text import let
 from driftdock.operators.inference import only_valid
 from driftdock.operators.parsing import with_computed
-from driftdock.runtime.frames import broadcast_if_small, local_frame
+from driftdock.runtime.frames import broadcast_if_small, cached, local_frame
 from driftdock.runtime.scratch import checkpoint_measuring
 
 COLUMNS_TYPE = "ARRAY<STRUCT<name: STRING, type: STRING, added_seq: BIGINT>>"
@@ -72,112 +72,123 @@ def match_columns(events: DataFrame, schemas: DataFrame) -> DataFrame:
     column_type, added_seq)``, where ``column_type`` is null unless the column exists once the
     event has made its own change.
     """
-    scalars = "filter(columns, listed -> NOT startswith(listed.type, 'array'))"
+    # Names and types hold no commas, and a short list is searched faster as text than as a map.
+    settled_after = f"""transform(columns, listed -> IF(
+        startswith(listed.type, 'array'), NULL, coalesce(listed.added_seq, {-(2**63)}L)
+    ))"""
     lookups = schemas.selectExpr(
         "*",
-        "map_from_arrays(columns.name, columns) AS column_named",
-        f"""map_from_entries(transform({scalars}, listed -> struct(
-            listed.name || ' ' || listed.type, coalesce(listed.added_seq, {-(2**63)}L)
-        ))) AS settled_after""",
+        "array_join(columns.name, ',') AS column_names",
+        f"array_join({_declarations('columns')}, ',') AS declarations",
+        f"{settled_after} AS settled_after",
     )
-    column = f"column_named[{declared_name('field')}]"
-    unsettled = f"""transform(
-        filter(fields, field -> NOT coalesce(settled_after[field] < seq, false)),
-        field -> struct(
+    is_settled = "get(settled_after, find_in_set(field, declarations) - 1) < seq"
+    described = let(
+        "listed",
+        column_named(declared_name("field")),
+        f"""struct(
             {declared_name("field")} AS name,
             {declared_type("field")} AS type,
-            IF({column}.added_seq > seq, NULL, {column}.type) AS column_type,
-            {column}.added_seq AS added_seq
-        )
+            IF(listed.added_seq > seq, NULL, listed.type) AS column_type,
+            listed.added_seq AS added_seq
+        )""",
+    )
+    unsettled = f"""transform(
+        filter(fields, field -> NOT coalesce({is_settled}, false)), field -> {described}
     )"""
     matched = with_computed(attach_table_schema(events, lookups), "unsettled", unsettled)
-    return matched.drop("settled_after")
+    return matched.drop("declarations", "settled_after")
 
 
-def merge_schemas(events: DataFrame, known: DataFrame) -> DataFrame:
+def column_named(name: str) -> str:
+    """An expression over ``match_columns``: the table's column of this name, if it ever has one."""
+    return f"get(columns, find_in_set({name}, column_names) - 1)"
+
+
+def merge_schemas(events: DataFrame, known: DataFrame, offers_per_pass: int = 1000) -> DataFrame:
     """The schemas that result from taking the valid events one at a time, in ``seq`` order.
 
     An event creates its table, or appends its new fields in name order, unless one of its fields
     conflicts with a column that exists by then. A conflicting event adds nothing at all, so a
     column's type need not be the first type seen under its name.
 
-    No task replays a table's events. They are reduced to *offers*, the first occurrence of each
-    schema that could add something. The first guess gives every name to its earliest offer. Each
-    further pass guesses again without the offers that conflict with a column guessed before
-    them. An offer's fate depends only on earlier offers, so every pass extends the part that is
-    right, and a guess that repeats itself is the exact answer. Independent conflicts are resolved
-    in the same pass; one to three passes are usual.
+    The rule is sequential, but no task replays a table's events. Columns never change, so only
+    the first event to bring a given set of new fields can matter; call it an *offer*. Each pass
+    finds the offers in parallel and applies each table's earliest ``offers_per_pass``. That is
+    usually all of them. If optional keys come in more combinations than that, the columns just
+    added make most of the others void, and the next pass deals with what is left. Up to the
+    default, Spark picks those earliest offers in each task before it shuffles them.
     """
-    offers, found = checkpoint_measuring(_offers(events, known), offers="count(*)")
-    if not found["offers"]:
-        return known
-
-    guess = known.selectExpr("table_name", "columns AS known_columns", "columns")
-    standing = offers
-    while True:
-        guess, found = checkpoint_measuring(
-            _guess_again(guess, standing),
-            changed="bool_or(changed)",
-            contested="bool_or(contested)",
-            size="sum(octet_length(to_json(columns)))",
-        )
-        schemas = broadcast_if_small(guess.select("table_name", "columns"), found["size"])
-        no_offer_can_conflict = standing is offers and not found["contested"]
-        if no_offer_can_conflict or not found["changed"]:
-            return schemas
-        standing = match_columns(offers, schemas).where(f"size({CONFLICTING_FIELDS}) = 0")
-
-
-def _offers(events: DataFrame, known: DataFrame) -> DataFrame:
-    """The new ``fields`` and first ``seq`` of each event schema that suits the known columns."""
-    shapes = only_valid(events).groupBy("table_name", "fields").agg(F.min("seq").alias("seq"))
-    new_fields = f"transform({HOMELESS_FIELDS}, field -> field.name || ' ' || field.type)"
+    grown = schemas = known
+    with cached(_first_of_each_shape(events)) as shapes:
+        while True:
+            grown, found = checkpoint_measuring(
+                _apply_earliest(_offers(shapes, schemas), grown, offers_per_pass),
+                more_offers="bool_or(more_offers)",
+                size="coalesce(sum(octet_length(to_json(columns))), 0)",
+            )
+            schemas = broadcast_if_small(grown.select("table_name", "columns"), found["size"])
+            if not found["more_offers"]:
+                return schemas
+
+
+def _first_of_each_shape(events: DataFrame) -> DataFrame:
+    return only_valid(events).groupBy("table_name", "fields").agg(F.expr("min(seq) AS seq"))
+
+
+def _offers(shapes: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Each distinct set of new ``fields`` that could be added now, with its first ``seq``."""
+    present = schemas.selectExpr(
+        "table_name", f"{_declarations('columns')} AS present", "columns.name AS taken"
+    )
+    new = "array_except(fields, coalesce(present, array()))"
     return (
-        match_columns(shapes, known)
-        .where(f"size({CONFLICTING_FIELDS}) = 0 AND size({HOMELESS_FIELDS}) > 0")
-        .selectExpr("table_name", "seq", f"{new_fields} AS fields")
+        shapes.join(present, "table_name", "left")
+        .where(f"present IS NULL OR size({new}) > 0 AND NOT arrays_overlap({_names(new)}, taken)")
+        .groupBy("table_name", F.expr(f"{new} AS fields"))
+        .agg(F.expr("min(seq) AS seq"))
     )
 
 
-def _guess_again(guess: DataFrame, offers: DataFrame) -> DataFrame:
-    """Append to the known columns each name as its earliest offer has it."""
-    winners = (
-        explode_schema(offers)
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.expr("min(struct(seq, column_name, field_type)) AS winner"),
-            F.expr("min(field_type) != max(field_type) AS contested"),
-        )
+def _apply_earliest(offers: DataFrame, schemas: DataFrame, count: int) -> DataFrame:
+    """The schemas after each table's earliest offers, and whether it may have ``more_offers``."""
+    place = "row_number() OVER (PARTITION BY table_name ORDER BY seq)"
+    earliest = (
+        offers.selectExpr("*", f"{place} AS place")
+        .where(f"place <= {count}")
         .groupBy("table_name")
-        .agg(
-            F.expr("sort_array(collect_list(winner)) AS winners"),
-            F.expr("bool_or(contested) AS contested"),
-        )
+        .agg(F.expr("sort_array(collect_list(struct(seq, fields))) AS offers"))
     )
-    added = """transform(winners, winner -> struct(
-        winner.column_name AS name, winner.field_type AS type, winner.seq AS added_seq
+    new = f"array_except(offer.fields, {_declarations('added')})"
+    added = f"""aggregate(offers, CAST(array() AS {COLUMNS_TYPE}), (added, offer) -> IF(
+        arrays_overlap({_names(new)}, added.name), added, added || {_as_columns(new, "offer.seq")}
     ))"""
-    columns = f"coalesce(known_columns || {added}, known_columns, {added})"
-    previous = guess.selectExpr("table_name", "known_columns", "columns AS previous")
-    return previous.join(winners, "table_name", "full").selectExpr(
+    return earliest.join(schemas, "table_name", "full").selectExpr(
         "table_name",
-        "known_columns",
-        "contested",
-        f"{columns} AS columns",
-        f"NOT ({columns} <=> previous) AS changed",
+        f"coalesce(columns, array()) || coalesce({added}, array()) AS columns",
+        f"array_size(offers) = {count} AS more_offers",
     )
 
 
+def _declarations(columns: str) -> str:
+    return f"transform({columns}, listed -> listed.name || ' ' || listed.type)"
+
+
+def _names(fields: str) -> str:
+    return f"transform({fields}, field -> {declared_name('field')})"
+
+
+def _as_columns(fields: str, seq: str) -> str:
+    return f"""transform({fields}, field -> struct(
+        {declared_name("field")} AS name, {declared_type("field")} AS type, {seq} AS added_seq
+    ))"""
+
+
 def first_schemas(events: DataFrame, known: DataFrame) -> DataFrame:
     """For each table that ``known`` lacks, the schema of its first valid event and no more."""
-    first_events = (
-        only_valid(events.join(known, "table_name", "left_anti"))
-        .groupBy("table_name", "fields")
-        .agg(F.min("seq").alias("seq"))
+    return (
+        _first_of_each_shape(events.join(known, "table_name", "left_anti"))
         .groupBy("table_name")
         .agg(F.expr("min(struct(seq, fields)) AS founder"))
+        .selectExpr("table_name", f"{_as_columns('founder.fields', 'founder.seq')} AS columns")
     )
-    columns = f"""transform(founder.fields, field -> struct(
-        {declared_name("field")} AS name, {declared_type("field")} AS type, founder.seq AS added_seq
-    ))"""
-    return first_events.selectExpr("table_name", f"{columns} AS columns")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from driftdock.functions.sql_text import literal
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 from driftdock.operators.dead_letters import dead_letter_records
-from driftdock.operators.envelope import parse_envelope, unwrap_data
+from driftdock.operators.envelope import parse_envelope
 from driftdock.operators.inference import infer_event_schema, with_cells
 from driftdock.operators.repairs import repair_records
 from driftdock.operators.routing import judge
@@ -23,9 +23,7 @@ from driftdock.storage.dataset import Batch, Dataset
 from driftdock.storage.dead_letters import LETTERS_SCHEMA, DeadLetters
 from driftdock.storage.table import ORIGIN_FIELDS, ORIGIN_TYPE
 
-_STAGED_ROWS_SCHEMA = (
-    f"seq BIGINT, origin {ORIGIN_TYPE}, table_name STRING, cells MAP<STRING, VARIANT>"
-)
+_STAGED_ROWS_SCHEMA = f"seq BIGINT, origin {ORIGIN_TYPE}, table_name STRING, cells VARIANT"
 _DEAD_LETTER_SLOT = -1
 
 
@@ -59,11 +57,11 @@ class Loader:
             return
         # Only what cannot be cheaply derived again is kept between the two passes.
         compact = self.parse(messages, batch_name).selectExpr(
-            *("seq", "origin", "table_name", "data", "fields", "error", "location"),
-            "IF(fields IS NULL, message, NULL) AS message",
+            *("seq", "origin", "table_name", "data", "has_plain_keys", "fields"),
+            *("error", "location", "IF(fields IS NULL, message, NULL) AS message"),
         )
         with cached(compact):
-            events = with_cells(unwrap_data(compact))
+            events = with_cells(compact)
             self.retry.run(lambda: self._attempt(events, batch_name))
 
     def parse(self, messages: DataFrame, batch_name: str) -> DataFrame:

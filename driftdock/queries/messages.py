@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftdock.functions.event_fields import RECORD_AS_JSON
 from driftdock.functions.times import DEFAULT_TIME_RULE
 from driftdock.operators import envelope, fields, legacy
 from driftdock.operators.inference import parse_events
@@ -24,9 +25,7 @@ def decode_payload(spark: SparkSession, folder: str) -> DataFrame:
 def extract_table_name(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's destination, or the reason why it has none, whatever its data is like."""
     decoded = envelope.decode_payload(Inputs(spark, folder).messages())
-    return envelope.extract_table_name(decoded).selectExpr(
-        "seq", "table_name", "IF(table_name IS NULL, error, NULL) AS error"
-    )
+    return envelope.extract_table_name(decoded).select("seq", "table_name", "error")
 
 
 def parse_envelope(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,11 +36,12 @@ def parse_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 def unwrap_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each well-formed message's record, stamped with its table's name, as JSON text."""
+    keys = "array_append(map_keys(members), 'table_name')"
     return envelope.well_formed(Inputs(spark, folder).messages()).selectExpr(
         *("seq", "table_name"),
-        "to_json(record) AS record",
-        "array_join(sort_array(map_keys(record)), ',') AS record_keys",
-        "size(record) AS field_count",
+        f"{RECORD_AS_JSON} AS record",
+        f"array_join(sort_array({keys}), ',') AS record_keys",
+        f"size({keys}) AS field_count",
     )
 
 
@@ -79,7 +79,7 @@ def infer_event_schema(spark: SparkSession, folder: str) -> DataFrame:
 def adapt_legacy_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Each archived line as a message in the current envelope, and how inference takes it."""
     lines = spread(Inputs(spark, folder).archive_lines(), "line_id")
-    happened = DEFAULT_TIME_RULE.parse("data['event_timestamp']")
+    happened = DEFAULT_TIME_RULE.parse("members['event_timestamp']")
     return parse_events(legacy.adapt_legacy_envelopes(lines)).selectExpr(
         *("line_id", "is_legacy", "message", "table_name", "error"),
         f"IF(error IS NULL, {happened}, NULL) AS event_timestamp",

@@ -81,7 +81,7 @@ def predict_missing_destination(envelopes: DataFrame) -> DataFrame:
     examples = checkpoint(
         envelopes.where("error IS NULL OR error = 'bad_table_name' AND data IS NOT NULL")
         .selectExpr(
-            "table_name", "map_keys(data) AS sent_keys", "IF(error IS NULL, NULL, seq) AS seq"
+            "table_name", "map_keys(members) AS sent_keys", "IF(error IS NULL, NULL, seq) AS seq"
         )
         .groupBy("table_name", "sent_keys", "seq")
         .count()

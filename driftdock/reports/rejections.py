@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from driftdock.functions.json_values import elements_of, json_kind, members_of
 from driftdock.functions.sql_text import literal
 from driftdock.operators.envelope import decode_payload
-from driftdock.operators.parsing import parse_json
+from driftdock.operators.parsing import json_at, parse_json
 from driftdock.runtime.scratch import checkpoint, checkpoint_measuring
 
 
@@ -85,7 +85,7 @@ def cluster_dead_letters(letters: DataFrame, min_field_share: float = 0.25) -> D
 
 def _with_symptom(letters: DataFrame) -> DataFrame:
     evidence = letters.selectExpr("*", "IF(is_readable, data, payload) AS evidence")
-    parsed = parse_json(evidence, "evidence", "VARIANT", "content")
+    parsed = parse_json(evidence, "evidence", "sent")
     culprit_key = """CASE reason
         WHEN 'bad_table_name' THEN key = 'table_name'
         WHEN 'bad_data' THEN key = 'data'
@@ -94,7 +94,7 @@ def _with_symptom(letters: DataFrame) -> DataFrame:
     culprit = f"get(map_values(map_filter(members, (key, value) -> {culprit_key})), 0)"
     keys = "'keys ' || array_join(map_keys(members), ',')"
     symptom = f"""CASE
-        WHEN members IS NULL THEN {_text_symptom("evidence", "content")}
+        WHEN members IS NULL THEN {_text_symptom("evidence", json_at("sent"))}
         WHEN reason IN ('unknown_column', 'bad_column_name')
             THEN concat_ws(' ', 'name', regexp_replace(location, '[0-9]+', '9'))
         WHEN reason = 'unknown_table' THEN concat_ws(' ', 'name', table_name)
@@ -103,7 +103,7 @@ def _with_symptom(letters: DataFrame) -> DataFrame:
         ELSE 'no visible fault'
     END"""
     return (
-        parsed.selectExpr("*", f"{members_of('content')} AS members")
+        parsed.selectExpr("*", f"{members_of(json_at('sent'))} AS members")
         .selectExpr("*", f"{culprit} AS culprit")
         .selectExpr("*", f"{symptom} AS symptom")
     )

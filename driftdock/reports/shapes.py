@@ -44,7 +44,7 @@ def group_shape_families(records: DataFrame) -> DataFrame:
     names = "split(lower(sent_keys), ',')"
     usage = checkpoint(
         records.groupBy(
-            "table_name", F.expr("concat_ws(',', map_keys(data), 'table_name') AS sent_keys")
+            "table_name", F.expr("concat_ws(',', map_keys(members), 'table_name') AS sent_keys")
         )
         .count()
         .selectExpr("table_name", "count", f"array_join(sort_array({names}), ',') AS shape")

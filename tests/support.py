@@ -1,14 +1,23 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
-from datetime import UTC, datetime
+import os
+from contextlib import contextmanager, redirect_stdout
+from datetime import UTC, datetime, timedelta
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow
+import pyarrow.parquet
 
+from driftdock.reports.written import outcomes
 from driftdock.runtime.frames import local_frame
 
+MIDNIGHT = datetime(2025, 3, 30, tzinfo=UTC)
+
 
 def envelope(table, /, **data):
     return json.dumps({"table_name": table, "data": data})
@@ -23,6 +32,21 @@ def messages_frame(spark, texts, first_seq=1):
     return local_frame(spark, rows, "seq BIGINT, payload BINARY").repartition(3, "seq")
 
 
+def deliver(inbox, texts, first_seq=1, message_ids=None, minutes=None):
+    """Add one file of deliveries to a folder, published ``minutes`` after ``MIDNIGHT``."""
+    seqs = range(first_seq, first_seq + len(texts))
+    times = [MIDNIGHT + timedelta(minutes=minute) for minute in minutes or [0] * len(texts)]
+    columns = {
+        "seq": seqs,
+        "message_id": message_ids or seqs,
+        "publish_time": pyarrow.array(times, pyarrow.timestamp("us", "UTC")),
+        "payload": [text.encode() for text in texts],
+    }
+    os.makedirs(str(inbox), exist_ok=True)
+    pyarrow.parquet.write_table(pyarrow.table(columns), f"{inbox}/_incoming")
+    os.rename(f"{inbox}/_incoming", f"{inbox}/{first_seq}.parquet")
+
+
 def column_list(spark, **tables):
     """A column list from ``table={"column": "type"}`` arguments."""
     rows = [
@@ -97,3 +121,36 @@ def session_settings(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def plan_of(frame):
+    """A frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def written_outcomes(loader):
+    """The outcome of every row and letter that is there, in seq order."""
+    found = outcomes(loader.dataset, loader.dead_letters).select("seq", "outcome")
+    return [outcome for _, outcome in sorted(rows_of(found))]
+
+
+def files_under(folder):
+    """Every file below a local folder, with its modification time."""
+    paths = Path(str(folder)).rglob("*")
+    return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
+
+
+@contextmanager
+def failing(owner, method, times=1):
+    """Make the first calls of a method fail as they would in a storage outage."""
+    healthy, calls = getattr(owner, method), count()
+
+    def flaky(*arguments, **options):
+        if next(calls) < times:
+            raise OSError("made-up outage")
+        return healthy(*arguments, **options)
+
+    with patch.object(owner, method, flaky):
+        yield

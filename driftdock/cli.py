@@ -11,7 +11,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftdock.operators.inference import parse_events
+from driftdock.operators.inference import parse_events, store_events
 from driftdock.operators.schemas import merge_schemas
 from driftdock.plans import compaction
 from driftdock.plans.archive import load_archive
@@ -182,7 +182,7 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print what loading the messages would do, without doing it."""
-    events = parse_events(_messages(spark, options))
+    events = store_events(parse_events(_messages(spark, options)))
     schemas = merge_schemas(events, _dataset(spark, options).schemas())
     _print_as_json(plan_schema_changes(events, schemas).orderBy("table_name"))
 

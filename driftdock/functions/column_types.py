@@ -1,7 +1,7 @@
 """Column types: which one a value is given, which ones it fits, and what is then stored."""
 
 from driftdock.functions.json_values import elements_of, variant_tag, whole_number_of
-from driftdock.functions.sql_text import let, literal, look_up, matches
+from driftdock.functions.sql_text import look_up, matches
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 
 # Every type a column can have. bigint is never inferred; only tables made by hand have it.
@@ -43,9 +43,13 @@ def array_type(value: str) -> str:
     return f"concat('array<', {scalar_type(first)}, '>')"
 
 
-def value_type(value: str) -> str:
-    """The column type of any variant, or null if it has none."""
-    return f"coalesce({scalar_type(value)}, {array_type(value)})"
+def inferred_type(key: str, value: str, time_rule: TimeRule = DEFAULT_TIME_RULE) -> str:
+    """The column type that a field's key and variant give it, or null if it can have none."""
+    return f"""IF(
+        {time_rule.applies_to(key)},
+        IF({time_rule.is_time(value)}, 'timestamp', NULL),
+        coalesce({scalar_type(value)}, {array_type(value)})
+    )"""
 
 
 def fits(value: str, field_type: str, column_type: str) -> str:
@@ -55,12 +59,11 @@ def fits(value: str, field_type: str, column_type: str) -> str:
     """
     element_type = look_up(column_type, _ELEMENT_TYPES)
     element_fits = _scalar_fits("element", scalar_type("element"), element_type)
-    verdict = f"""CASE
-        WHEN {column_type} = 'bigint' THEN {whole_number_of("offered")} IS NOT NULL
-        WHEN {element_type} IS NULL THEN {_scalar_fits("offered", field_type, column_type)}
-        ELSE coalesce(forall({elements_of("offered")}, element -> {element_fits}), false)
+    return f"""CASE
+        WHEN {column_type} = 'bigint' THEN {whole_number_of(value)} IS NOT NULL
+        WHEN {element_type} IS NULL THEN {_scalar_fits(value, field_type, column_type)}
+        ELSE coalesce(forall({elements_of(value)}, element -> {element_fits}), false)
     END"""
-    return let("offered", value, verdict)
 
 
 def _scalar_fits(value: str, own_type: str, column_type: str) -> str:
@@ -74,26 +77,33 @@ def _scalar_fits(value: str, own_type: str, column_type: str) -> str:
     END"""
 
 
-def coerced(value: str, column_type: str) -> str:
-    """A variant that ``fits`` a column, rewritten so that ``stored_as`` reads it rightly.
+def is_spelt_as(value: str, column_type: str) -> str:
+    """Whether a variant that ``fits`` a column is JSON of that very type, with nothing to convert."""
+    own_type = f"lower(schema_of_variant({value}))"
+    return f"""IF(
+        {column_type} = 'array<double>',
+        {own_type} NOT IN ('array<string>', 'array<variant>'),
+        {own_type} = {column_type}
+    )"""
 
-    Spark's own casts make every allowed conversion but one: they keep a number's exponent.
-    """
-    as_texts = f"transform({elements_of(value)}, element -> {_as_text('element')})"
-    return f"""CASE {column_type}
-        WHEN 'string' THEN CAST({_as_text(value)} AS VARIANT)
-        WHEN 'array<string>' THEN CAST({as_texts} AS VARIANT)
-        ELSE {value}
-    END"""
+
+def converted(value: str, type_name: str) -> str:
+    """A variant that ``fits`` a column, as a value of that column's type. Not for timestamps."""
+    if type_name == "string":
+        return _as_text(value)
+    if type_name == "array<string>":
+        return f"transform({elements_of(value)}, element -> {_as_text('element')})"
+    return f"try_cast({value} AS {type_name})"
 
 
-def stored_as(
-    variant: str, path: str, type_name: str, time_rule: TimeRule = DEFAULT_TIME_RULE
-) -> str:
-    """What a variant holds at a JSON path, as a value of one of ``COLUMN_TYPES``."""
-    if type_name == "timestamp":
-        return time_rule.parse(stored_as(variant, path, "string"))
-    return f"try_variant_get({variant}, {literal(path)}, '{type_name}')"
+def coerced(value: str, column_type: str) -> str:
+    """The same as a variant again, for a column type that is itself an expression."""
+    conversions = " ".join(
+        f"WHEN '{type_name}' THEN CAST({converted(value, type_name)} AS VARIANT)"
+        for type_name in COLUMN_TYPES
+        if type_name != "timestamp"
+    )
+    return f"CASE {column_type} {conversions} END"
 
 
 def _as_text(value: str) -> str:
@@ -108,6 +118,7 @@ def _without_exponent(text: str) -> str:
     digits = f"trim(TRAILING '0' FROM translate(split_part({text}, 'E', 1), '-.', ''))"
     exponent = f"try_cast(split_part({text}, 'E', 2) AS INT)"
     return f"""CASE
+        WHEN {text} = '-0.0' THEN '0'
         WHEN {exponent} IS NULL THEN regexp_replace({text}, '[.]0$', '')
         WHEN {exponent} < 0 THEN concat({sign}, '0.', repeat('0', -{exponent} - 1), {digits})
         WHEN {exponent} >= length({digits}) - 1 THEN {sign} || rpad({digits}, {exponent} + 1, '0')

@@ -1,22 +1,32 @@
 """Reading the columns that parsing and inference give an event."""
 
-from driftdock.functions.column_types import stored_as
-from driftdock.functions.json_values import members_of
+from driftdock.functions.json_values import without_lone_surrogates
 from driftdock.functions.sql_text import literal
-from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
+from driftdock.functions.times import DEFAULT_TIME_RULE
 
 _TABLE_NAME = "CAST(table_name AS VARIANT)"
 
-# A message's record is its data with the field table_name set: as entries, and as JSON text.
+# A message's record is its data with the field table_name set. Its entries, from ``members``.
 RECORD_ENTRIES = f"""array_append(
     map_entries(members), struct('table_name' AS key, {_TABLE_NAME} AS value)
 )"""
+
+# A well-formed ``message``'s data as a map of variants. Most events never need their values once
+# their schema is known, so parsing the others again is cheaper than carrying all values along.
+_DATA = f"""try_variant_get(
+    try_parse_json({without_lone_surrogates("message")}), '$.data', 'map<string,variant>'
+)"""
+DATA_BY_COLUMN = f"IF(has_plain_keys, {_DATA}, transform_keys({_DATA}, (key, value) -> lower(key)))"
 RECORD_AS_JSON = f"""to_json(map_concat(
-    map_filter({members_of("data")}, (key, value) -> key != 'table_name'),
-    map('table_name', {_TABLE_NAME})
+    map_filter({_DATA}, (key, value) -> key != 'table_name'), map('table_name', {_TABLE_NAME})
 ))"""
 
 
+def record_value(data: str, name: str) -> str:
+    """A record's variant under the name that an expression gives, from its data as a map."""
+    return f"IF({name} = 'table_name', {_TABLE_NAME}, {data}[{name}])"
+
+
 def declared_name(declaration: str) -> str:
     """The name in an element of ``fields``, such as ``score double``."""
     return f"substring_index({declaration}, ' ', 1)"
@@ -27,19 +37,9 @@ def declared_type(declaration: str) -> str:
     return f"substring_index({declaration}, ' ', -1)"
 
 
-def cell(name: str) -> str:
-    """A valid event's variant under the lower-case name that an expression gives."""
-    return f"IF({name} = 'table_name', {_TABLE_NAME}, try_variant_get(cells, '$.' || {name}))"
-
-
-def cell_as(name: str, type_name: str, time_rule: TimeRule = DEFAULT_TIME_RULE) -> str:
-    """A valid event's field of a fixed name as a value of a column type; null if it is absent."""
-    if name == "table_name":
-        return "table_name" if type_name == "string" else stored_as(_TABLE_NAME, "$", type_name)
-    return stored_as("cells", f"$.{name}", type_name, time_rule)
-
-
 def field_value(name: str, type_name: str) -> str:
-    """The value of the field with this name and type, or null if the event has no such field."""
-    declaration = literal(f"{name} {type_name}")
-    return f"IF(array_contains(fields, {declaration}), {cell_as(name, type_name)}, NULL)"
+    """The scalar in ``cells`` under this name, or null unless the event gives it this type."""
+    sent = f"cells[{literal(name)}]"
+    is_time = type_name == "timestamp"
+    value = DEFAULT_TIME_RULE.parse(sent) if is_time else f"CAST({sent} AS {type_name})"
+    return f"IF(array_contains(fields, {literal(f'{name} {type_name}')}), {value}, NULL)"

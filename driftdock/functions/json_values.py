@@ -4,7 +4,7 @@ Casting a variant converts freely (``true`` to 1.0, an object to text), so the a
 test the kind first and give null for any other.
 """
 
-from driftdock.functions.sql_text import look_up
+from driftdock.functions.sql_text import literal, look_up
 
 JSON_KINDS = ("string", "number", "boolean", "null", "array", "object")
 
@@ -20,6 +20,18 @@ _KIND_BY_TAG = {
     "OBJE": "object",
 }
 
+# Group 1 skips plain text, surrogate pairs and other escapes, up to half a pair on its own.
+_UP_TO_LONE_SURROGATE = (
+    r"(?s)\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)"
+    r"\\u\p{XDigit}{4}"
+)
+
+
+def without_lone_surrogates(text: str) -> str:
+    """JSON text with U+FFFD for each escape of half a surrogate pair, which has no UTF-8 form."""
+    mended = rf"regexp_replace({text}, {literal(_UP_TO_LONE_SURROGATE)}, '$1\uFFFD')"
+    return rf"IF(contains({text}, '\\u'), {mended}, {text})"
+
 
 def variant_tag(value: str) -> str:
     """The first four letters of a variant's Spark type, which are enough to tell its kind."""
@@ -33,17 +45,7 @@ def json_kind(value: str) -> str:
 
 def text_of(value: str) -> str:
     """The content of a JSON string."""
-    return f"IF({json_kind(value)} = 'string', CAST({value} AS STRING), NULL)"
-
-
-def number_of(value: str) -> str:
-    """A JSON number as the nearest double."""
-    return f"IF({json_kind(value)} = 'number', try_cast({value} AS DOUBLE), NULL)"
-
-
-def boolean_of(value: str) -> str:
-    """A JSON boolean."""
-    return f"IF({json_kind(value)} = 'boolean', try_cast({value} AS BOOLEAN), NULL)"
+    return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
 
 
 def whole_number_of(value: str) -> str:

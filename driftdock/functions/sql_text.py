@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return f"`{escaped}`"
 
 
+def as_ddl(column_types: Mapping[str, str]) -> str:
+    """Column names with their types, as in a table's definition."""
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in column_types.items())
+
+
 def is_one_of(text: str, choices: Iterable[str]) -> str:
     """Whether ``text`` equals one of the given strings."""
     return f"({text} IN ({', '.join(map(literal, choices))}))"

@@ -10,6 +10,24 @@ from driftdock.functions.sql_text import literal, matches
 # The last millisecond of the year 9999.
 LAST_EPOCH_MILLISECOND = 253402300799999
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
+# The digits that each part of a pattern may stand for.
+_ANY_MOMENT = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "HH": "[01][0-9]|2[0-3]",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+    "S": "[0-9]",
+}
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_GREGORIAN_DATES = (
+    {"dd": "0[1-9]|1[0-9]|2[0-8]", "MM": "0[1-9]|1[0-2]"},
+    {"dd": "29|30", "MM": "0[13-9]|1[0-2]"},
+    {"dd": "31", "MM": "0[13578]|1[02]"},
+    {"dd": "29", "MM": "02", "yyyy": f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"},
+)
+
 
 @dataclass(frozen=True)
 class TimeRule:
@@ -27,10 +45,19 @@ class TimeRule:
         """Whether the field with this key must hold a timestamp."""
         return f"contains({key}, {literal(self.key_part)})"
 
+    def is_time(self, value: str) -> str:
+        """Whether a JSON value is exactly the text of a real moment in one of the patterns."""
+        return matches(f"CAST({value} AS STRING)", "|".join(map(_real_moments, self.patterns)))
+
     def parse(self, value: str) -> str:
-        """The instant that a JSON value spells out, or null if it is not exactly such a text."""
-        readings = (_read_as(f"CAST({value} AS STRING)", pattern) for pattern in self.patterns)
-        return f"coalesce({', '.join(readings)})"
+        """The instant that a JSON value spells out, or null unless it ``is_time``."""
+        text = f"CAST({value} AS STRING)"
+        readings = " ".join(
+            f"WHEN {matches(text, _real_moments(pattern))} "
+            f"THEN to_timestamp_ntz({text}, {literal(pattern)})"
+            for pattern in self.patterns
+        )
+        return f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, CASE {readings} END))"
 
     def is_epoch(self, key: str, value: str) -> str:
         """Whether a field is a timestamp sent as epoch milliseconds."""
@@ -40,29 +67,23 @@ class TimeRule:
     def spell_out_epoch(self, key: str, value: str) -> str:
         """A field's value, with epoch milliseconds replaced by text in the first pattern."""
         elapsed = f"INTERVAL '0.001' SECOND * {whole_number_of(value)}"
-        text = f"date_format(TIMESTAMP_NTZ '1970-01-01' + {elapsed}, {literal(self.patterns[0])})"
+        text = f"date_format({_EPOCH} + {elapsed}, {literal(self.patterns[0])})"
         return f"IF({self.is_epoch(key, value)}, CAST({text} AS VARIANT), {value})"
 
 
 DEFAULT_TIME_RULE = TimeRule()
 
 
-def _read_as(text: str, pattern: str) -> str:
-    """Put the parts of a matching text in ISO order and cast it, which checks the calendar.
+def _real_moments(pattern: str) -> str:
+    """A regular expression for the texts that name a real moment in a pattern.
 
-    Unlike ``to_timestamp``, this is strict under every parser policy. Text that does not match
-    leaves all parts empty, so the cast gives null. There is no year 0.
+    Spark's parser is more lenient, for example about the digits of a fraction, and slow to fail.
     """
-    layout = re.sub(
-        r"([yMdHmsS])\1*",
-        lambda run: f"({'(?!0000)' if run[1] == 'y' else ''}[0-9]{{{len(run[0])}}})",
-        re.escape(pattern),
-    )
-    letters = re.findall(r"([yMdHmsS])\1*", pattern)
-    groups = {"S": "0"} | {letter: f"${number}" for number, letter in enumerate(letters, 1)}
-    whole_text = literal(rf"(?s)\A(?:{layout}|.*)\z")
-    in_iso_order = literal("{y}-{M}-{d} {H}:{m}:{s}.{S}Z".format_map(groups))
-    return f"try_cast(regexp_replace({text}, {whole_text}, {in_iso_order}) AS TIMESTAMP)"
+
+    def layout(digits: dict[str, str]) -> str:
+        return re.sub("|".join(digits), lambda part: f"(?:{digits[part[0]]})", re.escape(pattern))
+
+    return "|".join(layout(_ANY_MOMENT | dates) for dates in _GREGORIAN_DATES)
 
 
 def micros(span: timedelta) -> int:

@@ -8,11 +8,10 @@ A message that fails a step gets an ``error`` instead of stopping the job.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from driftdock.functions.json_values import text_of
 from driftdock.functions.names import are_plain_keys, first_unusable_key, is_identifier
-from driftdock.functions.sql_text import is_one_of, let, literal
+from driftdock.functions.sql_text import is_one_of, literal
 from driftdock.operators.parsing import json_at, parse_json, with_computed
 
 # What can be wrong with an envelope, in the order in which it is tested.
@@ -37,39 +36,36 @@ def extract_table_name(decoded: DataFrame) -> DataFrame:
     ``table_name`` is the destination in lower case, or null if the message is not a JSON object
     (``malformed_json``) or names no identifier (``bad_table_name``).
     """
-    table_name = let(
-        "sent",
-        json_at("envelope", ".table_name"),
-        let("name", text_of("sent"), f"IF({is_identifier('name')}, lower(name), NULL)"),
-    )
+    table_name = f"IF({is_identifier('sent_name')}, lower(sent_name), NULL)"
     error = f"""CASE
         WHEN table_name IS NOT NULL THEN NULL
         WHEN {json_at("envelope", "", "struct<table_name:variant>")} IS NULL THEN 'malformed_json'
         ELSE 'bad_table_name'
     END"""
-    parsed = parse_json(decoded, "message", "envelope")
-    return with_computed(parsed, "table_name", table_name).selectExpr("*", f"{error} AS error")
+    return (
+        parse_json(decoded, "message", "envelope")
+        .selectExpr("*", f"{text_of(json_at('envelope', '.table_name'))} AS sent_name")
+        .transform(with_computed, "table_name", table_name)
+        .selectExpr("* EXCEPT (sent_name)", f"{error} AS error")
+    )
 
 
 def unwrap_data(addressed: DataFrame) -> DataFrame:
-    """Take ``data`` out of the envelope; without such an object, the error is ``bad_data``.
+    """Take the envelope's data out as ``members``; without such an object it is ``bad_data``.
 
-    ``members`` is the same as a map of variants, without any key ``table_name``: in a message's
-    record, that field is always the destination.
+    ``members`` is a map of variants that has no key ``table_name``: in a message's record, that
+    field is always the destination.
     """
-    members = let(
-        "sent",
-        json_at("envelope", ".data", "map<string,variant>"),
-        """IF(
-            map_contains_key(sent, 'table_name'),
-            map_filter(sent, (key, value) -> key != 'table_name'),
-            sent
-        )""",
-    )
-    return with_computed(addressed, "members", members).selectExpr(
-        "* EXCEPT (envelope, error)",
-        f"{json_at('envelope', '.data')} AS data",
-        "coalesce(error, IF(members IS NULL, 'bad_data', NULL)) AS error",
+    members = """IF(
+        map_contains_key(sent, 'table_name'),
+        map_filter(sent, (key, value) -> key != 'table_name'),
+        sent
+    )"""
+    sent = json_at("envelope", ".data", "map<string,variant>")
+    return with_computed(addressed, "sent", sent).selectExpr(
+        "* EXCEPT (envelope, sent, error)",
+        f"{members} AS members",
+        "coalesce(error, IF(sent IS NULL, 'bad_data', NULL)) AS error",
     )
 
 
@@ -81,8 +77,8 @@ def check_column_names(records: DataFrame) -> DataFrame:
     keys = "map_keys(members)"
     unusable = f"IF(has_plain_keys OR error IS NOT NULL, NULL, {first_unusable_key(keys)})"
     return (
-        with_computed(records, "has_plain_keys", are_plain_keys(keys))
-        .selectExpr("*", f"{unusable} AS location")
+        records.selectExpr("*", f"{are_plain_keys(keys)} AS has_plain_keys")
+        .transform(with_computed, "location", unusable)
         .selectExpr("* EXCEPT (error)", "IF(location IS NULL, error, 'bad_column_name') AS error")
     )
 

@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from driftdock.functions.column_types import value_type
-from driftdock.functions.json_values import members_of
+from driftdock.functions.column_types import inferred_type
 from driftdock.functions.sql_text import is_one_of
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 from driftdock.operators.envelope import might_name, parse_envelope
 from driftdock.operators.parsing import with_computed
+from driftdock.runtime.folders import Folder
+from driftdock.runtime.scratch import stored
+
+_NEEDED_LATER = ("seq", "message", "table_name", "has_plain_keys", "error", "location")
 
 
 def infer_event_schema(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RULE) -> DataFrame:
@@ -17,16 +20,13 @@ def infer_event_schema(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RU
 
     ``fields`` is the event's schema as a sorted array of declarations such as ``score double``,
     with names in lower case. ``signature`` is the same as one text, ``name:type,name:type``.
-    ``cells`` is ``data`` under those lower-case names.
+    ``cells`` is ``members`` under those lower-case names.
 
     One bad field fails its event. ``error`` becomes ``bad_timestamp`` or, failing that,
     ``untypable_value``, ``location`` the smallest such name, and the new columns are null.
     Events left without an ``error`` are called valid.
     """
-    field_type = f"""CASE
-        WHEN NOT {time_rule.applies_to("key")} THEN {value_type("value")}
-        WHEN {time_rule.parse("value")} IS NOT NULL THEN 'timestamp'
-    END"""
+    field_type = inferred_type("key", "value", time_rule)
     declared = f"""map_values(
         transform_values(members, (key, value) -> lower(key) || ' ' || {field_type})
     )"""
@@ -43,25 +43,19 @@ def infer_event_schema(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RU
             )
         )))
     END"""
-    typed = with_computed(records, "fields", fields)
-    events = typed.selectExpr("* EXCEPT (error, location)", f"{fault} AS fault").selectExpr(
-        "* EXCEPT (fields, fault)",
-        "IF(fields[0] IS NULL, NULL, fields) AS fields",
-        "IF(fields[0] IS NULL, NULL, replace(array_join(fields, ','), ' ', ':')) AS signature",
-        "fault.error",
-        "fault.location",
+    cells = "IF(has_plain_keys, members, transform_keys(members, (key, value) -> lower(key)))"
+    return (
+        records.selectExpr("*", f"{fields} AS fields")
+        .transform(with_computed, "fault", fault)
+        .selectExpr(
+            "* EXCEPT (fields, fault, error, location)",
+            "IF(fault IS NULL, fields, NULL) AS fields",
+            "IF(fault IS NULL, replace(array_join(fields, ','), ' ', ':'), NULL) AS signature",
+            f"IF(fault IS NULL, {cells}, NULL) AS cells",
+            "fault.error",
+            "fault.location",
+        )
     )
-    return with_cells(events)
-
-
-def with_cells(events: DataFrame) -> DataFrame:
-    """Add ``cells``: a valid event's ``data`` with its keys in lower case."""
-    cells = f"""CASE
-        WHEN fields IS NULL THEN NULL
-        WHEN has_plain_keys THEN data
-        ELSE to_variant_object(transform_keys({members_of("data")}, (key, value) -> lower(key)))
-    END"""
-    return events.selectExpr("*", f"{cells} AS cells")
 
 
 def parse_events(messages: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RULE) -> DataFrame:
@@ -79,4 +73,17 @@ def events_for(
 
 def only_valid(events: DataFrame) -> DataFrame:
     """The events that have a schema."""
-    return events.where("fields IS NOT NULL")
+    return events.where("error IS NULL")
+
+
+def store_events(
+    events: DataFrame, keep: Sequence[str] = (), folder: Folder | None = None
+) -> DataFrame:
+    """Parse the events now and continue from a written copy, for a job that reads them twice.
+
+    Writing costs a fraction of parsing again, and a pass that needs only the schemas reads only
+    them. The copy has what it takes to judge and land events, and the expressions to ``keep``.
+    """
+    # As one text, a schema takes a single entry in Parquet's dictionary.
+    packed = events.selectExpr(*_NEEDED_LATER, "array_join(fields, ',') AS fields", *keep)
+    return stored(packed, folder).selectExpr("* EXCEPT (fields)", "split(fields, ',') AS fields")

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftdock.functions.sql_text import literal
-
-# Group 1 skips plain text, surrogate pairs and other escapes, up to half a pair on its own.
-_UP_TO_LONE_SURROGATE = (
-    r"(?s)\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)"
-    r"\\u\p{XDigit}{4}"
-)
+from driftdock.functions.json_values import without_lone_surrogates
 
 
 def with_computed(rows: DataFrame, name: str, expression: str) -> DataFrame:
@@ -29,11 +23,7 @@ def parse_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     The document is null unless the text is exactly one strict JSON value in which no object
     repeats a key. An escape for half a surrogate pair has no UTF-8 form and is read as U+FFFD.
     """
-    mended = rf"""IF(
-        contains({text}, '\\u'),
-        regexp_replace({text}, {literal(_UP_TO_LONE_SURROGATE)}, '$1\uFFFD'),
-        {text}
-    )"""
+    mended = without_lone_surrogates(text)
     # Spark's parser ignores whatever follows the first value. Parsing [text, hash of text] and
     # finding the hash in second place shows that the text was one value and nothing more.
     sealed = f"try_parse_json(concat('[', {mended}, ',', CAST(xxhash64({text}) AS STRING), ']'))"

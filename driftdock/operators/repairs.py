@@ -21,7 +21,7 @@ def repair_records(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RULE)
 
     Nested objects are replaced by their fields, named ``parent_child``, at any depth but not
     inside arrays. Nulls and empty arrays are then dropped, and epoch times spelt out. A record
-    whose new names clash or are unusable keeps its data and gets ``bad_column_name``.
+    whose new names clash or are unusable stays as it is and gets ``bad_column_name``.
     """
     repaired = f"""IF(
         {needs_repair(time_rule)},
@@ -37,9 +37,9 @@ def repair_records(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RULE)
     checked = with_computed(with_computed(records, "repaired", repaired), "unusable", unusable)
     is_mended, mended = "repaired IS NOT NULL AND unusable IS NULL", "map_from_entries(repaired)"
     return checked.selectExpr(
-        "* EXCEPT (members, data, has_plain_keys, error, location, repaired, unusable)",
+        "* EXCEPT (members, message, has_plain_keys, error, location, repaired, unusable)",
         f"IF({is_mended}, {mended}, members) AS members",
-        f"IF({is_mended}, to_variant_object({mended}), data) AS data",
+        f"IF({is_mended}, to_json(struct(table_name, {mended} AS data)), message) AS message",
         "has_plain_keys AND repaired IS NULL AS has_plain_keys",
         "IF(unusable IS NULL, error, 'bad_column_name') AS error",
         "coalesce(unusable, location) AS location",

@@ -1,10 +1,14 @@
 """Judge events against their tables. These steps follow ``match_columns`` and do not shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from driftdock.functions.column_types import fits
-from driftdock.functions.event_fields import cell
+from driftdock.functions.event_fields import DATA_BY_COLUMN, record_value
+from driftdock.functions.sql_text import let
 from driftdock.operators.envelope import ENVELOPE_ERRORS
+from driftdock.operators.inference import store_events
 from driftdock.operators.parsing import with_computed
 from driftdock.operators.schemas import (
     CONFLICTING_FIELDS,
@@ -23,10 +27,6 @@ REASONS = (
     "type_mismatch",
 )
 
-# Over ``unsettled``: the fields whose type alone does not show that their value fits.
-DOUBTFUL_FIELDS = """filter(unsettled, field -> field.column_type != field.type
-    OR startswith(field.column_type, 'array'))"""
-
 _DIFFERING_FIELDS = "filter(unsettled, field -> NOT (field.column_type <=> field.type))"
 
 
@@ -79,7 +79,7 @@ def route_events(matched: DataFrame) -> DataFrame:
     return matched.selectExpr(
         "*",
         f"""CASE
-            WHEN fields IS NULL THEN 'invalid'
+            WHEN error IS NOT NULL THEN 'invalid'
             WHEN NOT table_exists OR columns[0].added_seq = seq THEN 'create'
             WHEN size({CONFLICTING_FIELDS}) > 0 THEN 'conflict'
             WHEN exists(unsettled, field -> {is_new}) THEN 'evolve'
@@ -88,16 +88,32 @@ def route_events(matched: DataFrame) -> DataFrame:
     )
 
 
+def with_doubtful_values(matched: DataFrame) -> DataFrame:
+    """Add ``doubtful``: the fields whose type alone does not show that they fit their column.
+
+    Each is listed as ``(name, type, column_type, value)``.
+    """
+    is_doubtful = "field.column_type != field.type OR startswith(field.column_type, 'array')"
+    described = f"""transform(filter(unsettled, field -> {is_doubtful}), field -> struct(
+        field.name AS name,
+        field.type AS type,
+        field.column_type AS column_type,
+        {record_value("data", "field.name")} AS value
+    ))"""
+    doubtful = let("data", DATA_BY_COLUMN, described)
+    return matched.selectExpr("*", f"IF(size(unsettled) > 0, {doubtful}, array()) AS doubtful")
+
+
 def split_failed_rows(matched: DataFrame) -> DataFrame:
     """Add ``accepted`` and, for rejected messages, the ``reason`` and the offending ``location``.
 
     A row lands whole or not at all: every field needs a column, and every value must fit it.
     """
-    value_fits = fits(cell("field.name"), "field.type", "field.column_type")
-    misfits = f"filter({DOUBTFUL_FIELDS}, field -> NOT {value_fits})"
+    value_fits = fits("field.value", "field.type", "field.column_type")
+    misfits = f"filter(doubtful, field -> NOT {value_fits})"
     # Fields are in name order, so the first offender has the smallest name.
     refusal = f"""CASE
-        WHEN fields IS NULL THEN struct(error AS reason, location)
+        WHEN error IS NOT NULL THEN struct(error AS reason, location)
         WHEN size(unsettled) = 0 THEN NULL
         WHEN NOT table_exists THEN struct('unknown_table' AS reason, NULL AS location)
         ELSE get(
@@ -105,7 +121,7 @@ def split_failed_rows(matched: DataFrame) -> DataFrame:
             0
         )
     END"""
-    return with_computed(matched, "refusal", refusal).selectExpr(
+    return with_computed(with_doubtful_values(matched), "refusal", refusal).selectExpr(
         "* EXCEPT (refusal, location)",
         "refusal IS NULL AS accepted",
         "refusal.reason",
@@ -122,10 +138,11 @@ def judge(events: DataFrame, schemas: DataFrame) -> DataFrame:
     return split_failed_rows(route_events(match_columns(events, schemas)))
 
 
-def judge_evolving(events: DataFrame, known: DataFrame) -> DataFrame:
+def judge_evolving(events: DataFrame, known: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each event with its route and its verdict while schemas grow from the known ones.
 
-    The events are read twice, once for their schemas and once to be judged, and are neither
-    shuffled nor held in between.
+    The events are parsed once and never shuffled. Of their other columns, only the expressions to
+    ``keep`` are passed on.
     """
-    return judge(events, merge_schemas(events, known))
+    parsed = store_events(events, keep)
+    return judge(parsed, merge_schemas(parsed, known))

@@ -3,16 +3,14 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from driftdock.functions.column_types import coerced, fits, stored_as
-from driftdock.functions.event_fields import cell, cell_as
-from driftdock.functions.json_values import members_of
-from driftdock.functions.sql_text import is_one_of, literal, quoted
+from driftdock.functions.column_types import coerced, converted, fits, is_spelt_as
+from driftdock.functions.event_fields import DATA_BY_COLUMN
+from driftdock.functions.json_values import without_lone_surrogates
+from driftdock.functions.sql_text import as_ddl, is_one_of, literal, quoted
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 from driftdock.operators.inference import events_for
-from driftdock.operators.routing import DOUBTFUL_FIELDS, judge_evolving
-from driftdock.operators.schemas import column_named
+from driftdock.operators.routing import judge_evolving, with_doubtful_values
 
 
 def list_coercions(matched: DataFrame) -> DataFrame:
@@ -22,42 +20,42 @@ def list_coercions(matched: DataFrame) -> DataFrame:
     ``text_value``, ``number_value`` or ``boolean_value``, according to the column's type.
     """
 
-    def converted(type_name: str, *others: str) -> str:
-        value = stored_as(coerced("value", literal(type_name)), "$", type_name)
-        return f"IF(fits AND {is_one_of('column_type', (type_name, *others))}, {value}, NULL)"
+    def result(type_name: str, *others: str) -> str:
+        is_wanted = is_one_of("column_type", (type_name, *others))
+        return f"IF(fits AND {is_wanted}, {converted('value', type_name)}, NULL)"
 
     return (
-        matched.selectExpr("*", f"explode({DOUBTFUL_FIELDS}) AS doubtful")
+        with_doubtful_values(matched)
         .selectExpr(
-            *("seq", "table_name"),
-            "doubtful.name AS column_name",
-            "doubtful.type AS field_type",
-            "doubtful.column_type",
-            f"{cell('doubtful.name')} AS value",
+            "seq", "table_name", "inline(doubtful) AS (column_name, field_type, column_type, value)"
         )
         .selectExpr("*", f"{fits('value', 'field_type', 'column_type')} AS fits")
         .selectExpr(
             "* EXCEPT (value)",
-            f"{converted('string')} AS text_value",
-            f"{converted('double', 'bigint')} AS number_value",
-            f"{converted('boolean')} AS boolean_value",
+            f"{result('string')} AS text_value",
+            f"{result('double', 'bigint')} AS number_value",
+            f"{result('boolean')} AS boolean_value",
         )
     )
 
 
 def coerce_values(judged: DataFrame) -> DataFrame:
-    """Keep the ``cells`` of accepted events only, converted for their columns where needed."""
-    becomes_text = f"""contains(field.column_type, 'string')
-        AND schema_of_variant({cell("field.name")}) NOT IN ('STRING', 'ARRAY<STRING>')"""
-    converted = f"""transform_values(
-        {members_of("cells")}, (name, value) -> {coerced("value", f"{column_named('name')}.type")}
+    """Add ``conformed``: an accepted event's message, with the names and types of its columns.
+
+    Most messages have those as they are. Only the others are written anew.
+    """
+    is_as_stored = is_spelt_as("field.value", "field.column_type")
+    conversions = f"""map_from_arrays(
+        doubtful.name, transform(doubtful, field -> {coerced("field.value", "field.column_type")})
     )"""
-    cells = f"""CASE
+    data = f"map_zip_with({DATA_BY_COLUMN}, {conversions}, (name, old, new) -> coalesce(new, old))"
+    conformed = f"""CASE
         WHEN NOT accepted THEN NULL
-        WHEN exists(unsettled, field -> {becomes_text}) THEN to_variant_object({converted})
-        ELSE cells
+        WHEN has_plain_keys AND forall(doubtful, field -> {is_as_stored})
+            THEN {without_lone_surrogates("message")}
+        ELSE to_json(struct({data} AS data))
     END"""
-    return judged.withColumn("cells", F.expr(cells))
+    return judged.selectExpr("*", f"{conformed} AS conformed")
 
 
 def to_typed_rows(
@@ -66,20 +64,37 @@ def to_typed_rows(
     keep: Sequence[str] = ("seq",),
     time_rule: TimeRule = DEFAULT_TIME_RULE,
 ) -> DataFrame:
-    """Spread coerced ``cells`` over the given columns, after the expressions to ``keep``.
+    """Spread ``conformed`` messages over the given columns, after the expressions to ``keep``.
 
     A column for which an event has no field is null.
     """
-    typed = (
-        f"{cell_as(name, type_name, time_rule)} AS {quoted(name)}"
+
+    def value(name: str, type_name: str) -> str:
+        if name == "table_name":
+            return _destination_as(type_name)
+        sent = f"record.{quoted(name)}"
+        return time_rule.parse(sent) if type_name == "timestamp" else sent
+
+    sent_types = {
+        name: "string" if name == "table_name" or type_name == "timestamp" else type_name
         for name, type_name in column_types.items()
-    )
-    return accepted.selectExpr(*keep, *typed)
+    }
+    record = f"from_json(conformed, {literal(f'data STRUCT<{as_ddl(sent_types)}>')}).data"
+    row = ", ".join(f"{value(*column)} AS {quoted(column[0])}" for column in column_types.items())
+    # Spark interprets what is inside a lambda, and so does not compile code for every table.
+    return accepted.selectExpr(*keep, f"inline(transform(array({record}), record -> struct({row})))")
+
+
+def _destination_as(type_name: str) -> str:
+    """The value of the column ``table_name``, to which a table made by hand can give any type."""
+    if type_name == "string":
+        return "table_name"
+    return converted("CAST(table_name AS VARIANT)", type_name)
 
 
 def preview_rows(
     messages: DataFrame, known: DataFrame, tables: Sequence[str], column_types: Mapping[str, str]
 ) -> DataFrame:
-    """Some columns of the rows that ingestion would land in ``tables``, without writing any."""
+    """Some columns of the rows that ingestion would land in ``tables``, without landing any."""
     accepted = judge_evolving(events_for(messages, tables), known).where("accepted")
     return to_typed_rows(coerce_values(accepted), column_types)

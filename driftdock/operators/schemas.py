@@ -13,8 +13,8 @@ from driftdock.functions.event_fields import declared_name, declared_type
 from driftdock.functions.sql_text import let
 from driftdock.operators.inference import only_valid
 from driftdock.operators.parsing import with_computed
-from driftdock.runtime.frames import broadcast_if_small, cached, local_frame
-from driftdock.runtime.scratch import checkpoint_measuring
+from driftdock.runtime.frames import broadcast_if_small, local_frame
+from driftdock.runtime.scratch import checkpoint, checkpoint_measuring
 
 COLUMNS_TYPE = "ARRAY<STRUCT<name: STRING, type: STRING, added_seq: BIGINT>>"
 SCHEMAS_SCHEMA = f"table_name STRING, columns {COLUMNS_TYPE}"
@@ -85,7 +85,7 @@ def match_columns(events: DataFrame, schemas: DataFrame) -> DataFrame:
     is_settled = "get(settled_after, find_in_set(field, declarations) - 1) < seq"
     described = let(
         "listed",
-        column_named(declared_name("field")),
+        f"get(columns, find_in_set({declared_name('field')}, column_names) - 1)",
         f"""struct(
             {declared_name("field")} AS name,
             {declared_type("field")} AS type,
@@ -97,12 +97,7 @@ def match_columns(events: DataFrame, schemas: DataFrame) -> DataFrame:
         filter(fields, field -> NOT coalesce({is_settled}, false)), field -> {described}
     )"""
     matched = with_computed(attach_table_schema(events, lookups), "unsettled", unsettled)
-    return matched.drop("declarations", "settled_after")
-
-
-def column_named(name: str) -> str:
-    """An expression over ``match_columns``: the table's column of this name, if it ever has one."""
-    return f"get(columns, find_in_set({name}, column_names) - 1)"
+    return matched.drop("column_names", "declarations", "settled_after")
 
 
 def merge_schemas(events: DataFrame, known: DataFrame, offers_per_pass: int = 1000) -> DataFrame:
@@ -120,16 +115,17 @@ def merge_schemas(events: DataFrame, known: DataFrame, offers_per_pass: int = 10
     default, Spark picks those earliest offers in each task before it shuffles them.
     """
     grown = schemas = known
-    with cached(_first_of_each_shape(events)) as shapes:
-        while True:
-            grown, found = checkpoint_measuring(
-                _apply_earliest(_offers(shapes, schemas), grown, offers_per_pass),
-                more_offers="bool_or(more_offers)",
-                size="coalesce(sum(octet_length(to_json(columns))), 0)",
-            )
-            schemas = broadcast_if_small(grown.select("table_name", "columns"), found["size"])
-            if not found["more_offers"]:
-                return schemas
+    offers = _first_of_each_shape(events)
+    while True:
+        offers = checkpoint(_offers(offers, schemas))
+        grown, found = checkpoint_measuring(
+            _apply_earliest(offers, grown, offers_per_pass),
+            more_offers="bool_or(more_offers)",
+            size="coalesce(sum(octet_length(to_json(columns))), 0)",
+        )
+        schemas = broadcast_if_small(grown.select("table_name", "columns"), found["size"])
+        if not found["more_offers"]:
+            return schemas
 
 
 def _first_of_each_shape(events: DataFrame) -> DataFrame:

@@ -10,20 +10,20 @@ from driftdock.functions.sql_text import literal
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 from driftdock.operators.dead_letters import dead_letter_records
 from driftdock.operators.envelope import parse_envelope
-from driftdock.operators.inference import infer_event_schema, with_cells
+from driftdock.operators.inference import infer_event_schema, store_events
 from driftdock.operators.repairs import repair_records
 from driftdock.operators.routing import judge
 from driftdock.operators.rows import coerce_values, to_typed_rows
 from driftdock.operators.schemas import merge_schemas
 from driftdock.runtime.actions import RetryPolicy, side_by_side
 from driftdock.runtime.folders import Folder
-from driftdock.runtime.frames import cached, read_folders
+from driftdock.runtime.frames import read_folders
 from driftdock.runtime.scratch import shared_folder
 from driftdock.storage.dataset import Batch, Dataset
 from driftdock.storage.dead_letters import LETTERS_SCHEMA, DeadLetters
 from driftdock.storage.table import ORIGIN_FIELDS, ORIGIN_TYPE
 
-_STAGED_ROWS_SCHEMA = f"seq BIGINT, origin {ORIGIN_TYPE}, table_name STRING, cells VARIANT"
+_STAGED_ROWS_SCHEMA = f"seq BIGINT, origin {ORIGIN_TYPE}, table_name STRING, conformed STRING"
 _DEAD_LETTER_SLOT = -1
 
 
@@ -55,14 +55,7 @@ class Loader:
         if self.dataset.has_finished(batch_name):
             self.dataset.register()
             return
-        # Only what cannot be cheaply derived again is kept between the two passes.
-        compact = self.parse(messages, batch_name).selectExpr(
-            *("seq", "origin", "table_name", "data", "has_plain_keys", "fields"),
-            *("error", "location", "IF(fields IS NULL, message, NULL) AS message"),
-        )
-        with cached(compact):
-            events = with_cells(compact)
-            self.retry.run(lambda: self._attempt(events, batch_name))
+        self.retry.run(lambda: self._attempt(messages, batch_name))
 
     def parse(self, messages: DataFrame, batch_name: str) -> DataFrame:
         """The messages as events, each with the ``origin`` that is stored beside it."""
@@ -81,16 +74,17 @@ class Loader:
 
     def table_rows(self, accepted: DataFrame, table: str) -> DataFrame:
         """One table's accepted and coerced events as the rows of a segment."""
-        bookkeeping = ("seq AS _seq", "origin AS _metadata")
+        renamed = accepted.withColumnsRenamed({"seq": "_seq", "origin": "_metadata"})
         column_types = self.dataset.tables[table].column_types
-        return to_typed_rows(accepted, column_types, bookkeeping, self.time_rule)
+        return to_typed_rows(renamed, column_types, ("_seq", "_metadata"), self.time_rule)
 
-    def _attempt(self, events: DataFrame, batch_name: str) -> None:
-        grow = partial(merge_schemas, events) if self.evolve else None
-        batch = self.dataset.begin(batch_name, grow)
-        judged = judge(events, self.dataset.schemas(batch))
+    def _attempt(self, messages: DataFrame, batch_name: str) -> None:
         with shared_folder(self.dataset.spark).temporary_child("staged") as staging:
-            staged = _sort_by_destination(judged, staging)
+            events = store_events(self.parse(messages, batch_name), ["origin"], staging / "parsed")
+            grow = partial(merge_schemas, events) if self.evolve else None
+            batch = self.dataset.begin(batch_name, grow)
+            judged = judge(events, self.dataset.schemas(batch))
+            staged = _sort_by_destination(judged, staging / "sorted")
             letters = staged.pop(_DEAD_LETTER_SLOT, None)
             names = list(self.dataset.tables)
             tables = {names[slot]: folder for slot, folder in staged.items()}
@@ -122,7 +116,7 @@ def _sort_by_destination(judged: DataFrame, staging: Folder) -> dict[int, Folder
     splits a busy table over many tasks and gathers a quiet one into a single file.
     """
     outputs = coerce_values(dead_letter_records(judged)).selectExpr(
-        *("seq", "origin", "table_name", "cells", "letter"),
+        *("seq", "origin", "table_name", "conformed", "letter"),
         f"IF(accepted, slot, {_DEAD_LETTER_SLOT}) AS slot",
     )
     outputs.hint("rebalance", "slot").write.partitionBy("slot").parquet(staging.path)

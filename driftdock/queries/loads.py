@@ -103,7 +103,8 @@ def ingest_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
 def write_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every rejected message as a JSON letter, and parse the letters again."""
     inputs, trial = Inputs(spark, folder), Trial(spark)
-    judged = judge_evolving(trial.loader.parse(inputs.messages(), "rejected"), inputs.schemas())
+    events = trial.loader.parse(inputs.messages(), "rejected")
+    judged = judge_evolving(events, inputs.schemas(), ["origin"])
     trial.dead_letters.write_rejected(judged, "rejected")
     keys = "array_join(sort_array(json_object_keys(data)), ',')"
     letters = trial.dead_letters.read().select("seq", "letter.error.*", "letter.*")
@@ -135,7 +136,8 @@ def ingest_with_repairs(spark: SparkSession, folder: str) -> DataFrame:
     trial = _warehouse(inputs)
     replace(trial.loader, repair=True).load(inputs.messages(), "repaired")
     records = parse_envelope(inputs.messages()).selectExpr("*", f"{needs_repair()} AS was_repaired")
-    unrepaired = judge_evolving(infer_event_schema(records), inputs.schemas()).selectExpr(
+    judged = judge_evolving(infer_event_schema(records), inputs.schemas(), ["was_repaired"])
+    unrepaired = judged.selectExpr(
         "seq", "was_repaired", "coalesce(reason, 'landed') AS old_outcome"
     )
     return unrepaired.join(trial.outcomes().selectExpr("seq", "outcome AS new_outcome"), "seq")

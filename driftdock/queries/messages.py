@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftdock.functions.event_fields import RECORD_AS_JSON
+from driftdock.functions.event_fields import RECORD_ENTRIES
 from driftdock.functions.times import DEFAULT_TIME_RULE
 from driftdock.operators import envelope, fields, legacy
 from driftdock.operators.inference import parse_events
@@ -39,7 +39,7 @@ def unwrap_data(spark: SparkSession, folder: str) -> DataFrame:
     keys = "array_append(map_keys(members), 'table_name')"
     return envelope.well_formed(Inputs(spark, folder).messages()).selectExpr(
         *("seq", "table_name"),
-        f"{RECORD_AS_JSON} AS record",
+        f"to_json(map_from_entries({RECORD_ENTRIES})) AS record",
         f"array_join(sort_array({keys}), ',') AS record_keys",
         f"size({keys}) AS field_count",
     )

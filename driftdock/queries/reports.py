@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftdock.operators import envelope
 from driftdock.operators.dead_letters import open_letters
+from driftdock.operators.inference import store_events
 from driftdock.operators.rows import preview_rows
 from driftdock.operators.schemas import merge_schemas
 from driftdock.queries.messages import all_fields
@@ -23,7 +24,7 @@ from driftdock.sources.inputs import Inputs
 
 def _events_and_schemas(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, folder)
-    events = inputs.events()
+    events = store_events(inputs.events(), ["publish_time", "publisher_id"])
     return events, merge_schemas(events, inputs.schemas())
 
 
@@ -132,7 +133,8 @@ def cluster_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 def publisher_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """How much each publisher sends, has rejected, and changes schemas."""
-    return deliveries.publisher_scorecard(judged_events(spark, folder))
+    sent = ["publisher_id", "message_id", "length(payload) AS payload_bytes"]
+    return deliveries.publisher_scorecard(judged_events(spark, folder, sent))
 
 
 def find_duplicate_events(spark: SparkSession, folder: str) -> DataFrame:

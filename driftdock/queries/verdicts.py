@@ -1,18 +1,20 @@
 """Queries that show each step from an event's schema to its row or its rejection."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftdock.operators import dead_letters, routing, rows, schemas
 from driftdock.operators.envelope import decode_payload, extract_table_name
-from driftdock.operators.inference import only_valid
+from driftdock.operators.inference import only_valid, store_events
 from driftdock.sources.inputs import Inputs
 
 
-def judged_events(spark: SparkSession, folder: str) -> DataFrame:
+def judged_events(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> DataFrame:
     """Every message with its route and verdict, as schemas grow from the listed ones."""
     inputs = Inputs(spark, folder)
-    return routing.judge_evolving(inputs.events(), inputs.schemas())
+    return routing.judge_evolving(inputs.events(), inputs.schemas(), keep)
 
 
 def _with_listed_table(inputs: Inputs) -> DataFrame:
@@ -25,7 +27,7 @@ def _matched_to_listed(inputs: Inputs) -> DataFrame:
 
 
 def _matched_to_growing(inputs: Inputs) -> DataFrame:
-    events = only_valid(inputs.events())
+    events = store_events(only_valid(inputs.events()))
     return schemas.match_columns(events, schemas.merge_schemas(events, inputs.schemas()))
 
 

@@ -28,7 +28,7 @@ def publisher_scorecard(judged: DataFrame) -> DataFrame:
     return judged.groupBy("publisher_id").agg(
         F.expr("count(*) AS message_count"),
         F.expr("count(DISTINCT message_id) AS distinct_messages"),
-        F.expr("sum(coalesce(length(payload), 0)) AS payload_bytes"),
+        F.expr("coalesce(sum(payload_bytes), 0) AS payload_bytes"),
         F.expr("count(reason) AS rejected"),
         F.expr("count(reason) / count(*) AS reject_rate"),
         F.expr(f"IF(count(reason) > 0, least({tallies}).reason, NULL) AS top_reason"),

@@ -79,7 +79,7 @@ def predict_missing_destination(envelopes: DataFrame) -> DataFrame:
     keys = "array_sort(array_distinct(transform(sent_keys, key -> lower(key))))"
     # One pass both counts the training examples and singles out the messages to predict.
     examples = checkpoint(
-        envelopes.where("error IS NULL OR error = 'bad_table_name' AND data IS NOT NULL")
+        envelopes.where("error IS NULL OR error = 'bad_table_name' AND members IS NOT NULL")
         .selectExpr(
             "table_name", "map_keys(members) AS sent_keys", "IF(error IS NULL, NULL, seq) AS seq"
         )

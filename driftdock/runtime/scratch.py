@@ -31,6 +31,16 @@ def new_work_folder(spark: SparkSession) -> Folder:
     return shared_folder(spark) / f"driftdock_{uuid4().hex}"
 
 
+def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute a frame now and continue from a Parquet copy, by default in the shared folder.
+
+    Unlike a checkpoint, the copy can be read by column, so it suits frames as large as the input.
+    """
+    path = (folder or new_work_folder(rows.sparkSession)).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a frame now and continue from its copy in the shared folder."""
     shared_folder(rows.sparkSession)

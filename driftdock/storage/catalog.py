@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from driftdock.functions.sql_text import literal, quoted
+from driftdock.functions.sql_text import as_ddl, literal, quoted
 from driftdock.runtime.actions import side_by_side
 from driftdock.runtime.folders import Folder
-from driftdock.storage.table import Table, as_ddl, file_schema
+from driftdock.storage.table import Table, file_schema
 
 # Spark adds columns by reading and rewriting a table's definition, so threads must take turns.
 _DDL_LOCK = threading.Lock()

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from driftdock.functions.sql_text import quoted
+from driftdock.functions.sql_text import as_ddl
 from driftdock.runtime.folders import Folder
 
 # Where a row or a dead letter came from. The last two are kept if the messages have them.
@@ -45,11 +45,6 @@ class Table:
         return {column.name: column.type for column in self.columns}
 
 
-def as_ddl(column_types: Mapping[str, str]) -> str:
-    """A column list as Spark DDL."""
-    return ", ".join(f"{quoted(name)} {kind}" for name, kind in column_types.items())
-
-
 def file_schema(column_types: Mapping[str, str]) -> str:
     """The schema under which segments with these columns are written and read."""
     return as_ddl({**BOOKKEEPING_COLUMNS, **column_types})

@@ -6,11 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from driftdock.functions.sql_text import as_ddl
 from driftdock.operators.envelope import only_for
 from driftdock.plans.loader import Loader
 from driftdock.runtime.folders import Folder
 from driftdock.storage.stream_outputs import StateTable
-from driftdock.storage.table import as_ddl
 from driftdock.streaming.runner import MicroBatch, for_each_batch
 
 _BEFORE_THE_STREAM = -1

@@ -5,8 +5,10 @@ from datetime import date
 
 import pytest
 
+from driftdock.operators import inference
 from driftdock.plans.daily import published_on
 from driftdock.queries import messages, reports, verdicts
+from driftdock.runtime.scratch import stored
 from driftdock.sources.inputs import Inputs
 from tests.support import plan_of
 
@@ -30,13 +32,28 @@ def nodes_of(plan):
         reports.publisher_scorecard,
     ],
 )
-def test_a_pass_parses_once_in_the_jvm_and_never_in_a_single_task(spark, sample, query):
-    plan = plan_of(query(spark, sample.folder))
-    assert plan.count("parseJson(") == 1
+def test_a_query_parses_once_in_the_jvm_and_never_in_a_single_task(
+    spark, sample, query, monkeypatch
+):
+    plans = []
+
+    def stored_and_noted(rows, folder):
+        plans.append(plan_of(rows))
+        return stored(rows, folder)
+
+    monkeypatch.setattr(inference, "stored", stored_and_noted)
+    plans.append(plan_of(query(spark, sample.folder)))
+    plan = "".join(plans)
+    assert plan.count("parseJson(concat(") == 1
     assert "SinglePartition" not in plan and "attributes" not in plan
     assert not [node for node in nodes_of(plan) if re.search("Python|Pandas|Cartesian|Loop", node)]
 
 
+def test_routing_reads_no_message_a_second_time(spark, sample):
+    plan = plan_of(verdicts.route_events(spark, sample.folder))
+    assert "parseJson" not in plan and "message#" not in plan
+
+
 def test_events_are_judged_without_being_shuffled(spark, sample):
     plan = plan_of(verdicts.split_failed_rows(spark, sample.folder))
     assert "BroadcastHashJoin" in nodes_of(plan) and "ENSURE_REQUIREMENTS" not in plan

@@ -7,9 +7,9 @@ from hypothesis import strategies as some
 
 from driftdock import TimeRule
 from driftdock.operators.inference import parse_events
-from driftdock.operators.routing import judge
+from driftdock.operators.routing import judge, judge_evolving
 from driftdock.operators.rows import coerce_values, to_typed_rows
-from driftdock.operators.schemas import gather_schemas
+from driftdock.operators.schemas import gather_schemas, no_schemas
 from tests.model import rules
 from tests.odd_inputs import CATALOG
 from tests.support import MIDNIGHT, assert_same_rows, column_list, envelope, messages_frame, rows_of
@@ -87,13 +87,14 @@ def test_the_rule_for_timestamps_can_be_changed(spark):
         envelope("t", seen_at="30-03-2025 00:00:00.000"),
     ]
     events = parse_events(messages_frame(spark, texts), rule)
-    typed = to_typed_rows(events, {"seen_at": "timestamp"}, ["signature", "error"], rule)
+    judged = coerce_values(judge_evolving(events, no_schemas(spark), ["signature"]))
+    typed = to_typed_rows(judged, {"seen_at": "timestamp"}, ["signature", "error"], rule)
     signature = "seen_at:timestamp,table_name:string,timeout:double"
     assert_same_rows(typed, [(signature, None, MIDNIGHT), (None, "bad_timestamp", None)])
 
 
 def test_half_a_surrogate_pair_is_read_as_the_replacement_character(spark):
     texts = [envelope("t", a="\ud800x\U0001f600\udc00"), envelope("t", a={"\ud800": 1, "b": 2})]
-    events = parse_events(messages_frame(spark, texts)).orderBy("seq")
-    typed = to_typed_rows(events, {"a": "string"}, ["error"])
+    judged = judge_evolving(parse_events(messages_frame(spark, texts)), no_schemas(spark))
+    typed = to_typed_rows(coerce_values(judged).orderBy("seq"), {"a": "string"}, ["error"])
     assert rows_of(typed) == [(None, "�x\U0001f600�"), ("untypable_value", None)]

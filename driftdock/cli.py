@@ -29,7 +29,7 @@ from driftdock.sources.inputs import COLUMN_LIST_SCHEMA
 from driftdock.sources.messages import LETTER_DELIVERY_SCHEMA, MESSAGE_SCHEMA, Source
 from driftdock.storage.dataset import Dataset
 from driftdock.storage.dead_letters import DeadLetters
-from driftdock.streaming.ingest import start_archiving, start_ingestion
+from driftdock.streaming.ingest import start_archiving, start_forwarding, start_ingestion
 
 ENVIRONMENT_PREFIX = "DRIFTDOCK_"
 
@@ -73,25 +73,28 @@ def _build_parser() -> argparse.ArgumentParser:
         _add_common_options(command, places)
         return command
 
-    add("stream", _stream, *_LOADING, "checkpoint").add_argument(
-        "--drop-redeliveries", action="store_true", help="load each message_id only once"
-    )
-    add("day", _day, *_LOADING).add_argument("day", type=date.fromisoformat, help="YYYY-MM-DD")
-    for command in (
-        add("batch", _batch, *_LOADING),
-        add("files", _files, *_LOADING),
-        add("redrive", _redrive, *_LOADING, "output"),
-    ):
+    stream = add("stream", _stream, *_LOADING, "checkpoint")
+    stream.add_argument("--drop-redeliveries", action="store_true", help="load each message once")
+    day = add("day", _day, *_LOADING)
+    day.add_argument("day", type=date.fromisoformat, help="YYYY-MM-DD")
+    batch = add("batch", _batch, *_LOADING)
+    files = add("files", _files, *_LOADING)
+    retry = add("redrive", _redrive, *_LOADING, "output")
+    retry.add_argument("--own", action="store_true", help="the source is a dead-letter folder")
+    for command in (batch, files, retry):
         command.add_argument("name", help="names the run; repeating a name changes nothing")
+
     add("archive", _archive, "source", "output", "checkpoint")
+    forward = add("forward", _forward, "dead_letters", "checkpoint")
+    forward.add_argument("sink_format", help="Spark format of the sink, such as kafka")
+    forward.add_argument("sink_options", nargs="*", metavar="KEY=VALUE", help="writer option")
     add("plan", _plan, "source", "dataset")
     add("audit", _audit, *_LOADING, "output")
     add("declare", _declare, "source", "dataset")
     add("adopt", _adopt, "source", "dataset").add_argument("table")
     add("register", _register, "dataset")
-    add("compact", _compact, "dataset").add_argument(
-        "--target-bytes", type=int, default=compaction.DEFAULT_TARGET_BYTES
-    )
+    compact = add("compact", _compact, "dataset")
+    compact.add_argument("--target-bytes", type=int, default=compaction.DEFAULT_TARGET_BYTES)
     return parser
 
 
@@ -106,6 +109,7 @@ def _add_common_options(command: argparse.ArgumentParser, places: Sequence[str])
         option("--database", help="catalog database of the tables; by default the folder's name")
     if "dead_letters" in places:
         option("--letter-format", default="json", help="Spark format of the dead letters")
+    if set(_LOADING) <= set(places):
         option("--frozen", action="store_true", help="create no table and add no column")
         option("--repair", action="store_true", help="flatten objects, drop nulls, convert epochs")
     if "checkpoint" in places:
@@ -117,9 +121,12 @@ def _flag(place: str) -> str:
     return f"--{place.replace('_', '-')}"
 
 
+def _as_mapping(pairs: Sequence[str]) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in pairs)
+
+
 def _source(options: argparse.Namespace, schema: str = MESSAGE_SCHEMA) -> Source:
-    reader_options = dict(pair.split("=", 1) for pair in options.option)
-    return Source(options.source, options.format, reader_options, schema)
+    return Source(options.source, options.format, _as_mapping(options.option), schema)
 
 
 def _messages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -169,7 +176,10 @@ def _files(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _redrive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load dead letters again; unreadable ones are set aside in the output folder."""
-    letters = _source(options, LETTER_DELIVERY_SCHEMA).read(spark)
+    if options.own:
+        letters = DeadLetters(spark, options.source, options.letter_format).as_deliveries()
+    else:
+        letters = _source(options, LETTER_DELIVERY_SCHEMA).read(spark)
     redrive(_loader(spark, options), letters, Folder(spark, options.output), options.name)
 
 
@@ -180,6 +190,13 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _forward(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Pass dead letters on to a topic or another sink as they are written."""
+    letters = DeadLetters(spark, options.dead_letters, options.letter_format)
+    sink = (options.sink_format, _as_mapping(options.sink_options))
+    start_forwarding(letters, *sink, options.checkpoint, _interval(options)).awaitTermination()
+
+
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print what loading the messages would do, without doing it."""
     events = store_events(parse_events(_messages(spark, options)))

@@ -1,6 +1,6 @@
 """Column types: which one a value is given, which ones it fits, and what is then stored."""
 
-from driftdock.functions.json_values import elements_of, variant_tag, whole_number_of
+from driftdock.functions.json_values import elements_of, scalar_tag, whole_number_of
 from driftdock.functions.sql_text import look_up, matches
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 
@@ -34,7 +34,7 @@ _BOOLEAN_TEXT = "(?i)true|false"
 
 def scalar_type(value: str) -> str:
     """The column type of a scalar variant; null for a JSON null, an array or an object."""
-    return look_up(variant_tag(value), _TYPE_BY_TAG)
+    return look_up(scalar_tag(value), _TYPE_BY_TAG)
 
 
 def array_type(value: str) -> str:
@@ -78,7 +78,7 @@ def _scalar_fits(value: str, own_type: str, column_type: str) -> str:
 
 
 def is_spelt_as(value: str, column_type: str) -> str:
-    """Whether a variant that ``fits`` a column is JSON of that very type, with nothing to convert."""
+    """Whether a variant that ``fits`` a column is JSON of that very type already."""
     own_type = f"lower(schema_of_variant({value}))"
     return f"""IF(
         {column_type} = 'array<double>',
@@ -109,7 +109,7 @@ def coerced(value: str, column_type: str) -> str:
 def _as_text(value: str) -> str:
     """A scalar as text. Only numbers sent with an exponent need more than a cast."""
     text = f"CAST({value} AS STRING)"
-    return f"IF({variant_tag(value)} = 'DOUB', {_without_exponent(text)}, {text})"
+    return f"IF(schema_of_variant({value}) = 'DOUBLE', {_without_exponent(text)}, {text})"
 
 
 def _without_exponent(text: str) -> str:

@@ -8,16 +8,14 @@ from driftdock.functions.sql_text import literal, look_up
 
 JSON_KINDS = ("string", "number", "boolean", "null", "array", "object")
 
-# How the answer of schema_of_variant starts, for each kind of JSON value.
+# How the answer of schema_of_variant starts, for each kind of scalar.
 _KIND_BY_TAG = {
     "STRI": "string",
     "BIGI": "number",
     "DECI": "number",
     "DOUB": "number",
     "BOOL": "boolean",
-    "ARRA": "array",
     "VOID": "null",
-    "OBJE": "object",
 }
 
 # Group 1 skips plain text, surrogate pairs and other escapes, up to half a pair on its own.
@@ -33,19 +31,27 @@ def without_lone_surrogates(text: str) -> str:
     return rf"IF(contains({text}, '\\u'), {mended}, {text})"
 
 
-def variant_tag(value: str) -> str:
-    """The first four letters of a variant's Spark type, which are enough to tell its kind."""
-    return f"substr(schema_of_variant({value}), 1, 4)"
+def scalar_tag(value: str) -> str:
+    """The first four letters of a scalar variant's Spark type; null for an array or an object.
+
+    Those are never asked for their type: for a deeply nested one, Spark would overflow its stack
+    and lose the executor.
+    """
+    is_scalar = f"{elements_of(value)} IS NULL AND {members_of(value)} IS NULL"
+    return f"IF({is_scalar}, substr(schema_of_variant({value}), 1, 4), NULL)"
 
 
 def json_kind(value: str) -> str:
     """One of ``JSON_KINDS``."""
-    return look_up(variant_tag(value), _KIND_BY_TAG)
+    container = f"""CASE
+        WHEN {elements_of(value)} IS NOT NULL THEN 'array' WHEN {value} IS NOT NULL THEN 'object'
+    END"""
+    return f"coalesce({look_up(scalar_tag(value), _KIND_BY_TAG)}, {container})"
 
 
 def text_of(value: str) -> str:
     """The content of a JSON string."""
-    return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
+    return f"IF({scalar_tag(value)} = 'STRI', CAST({value} AS STRING), NULL)"
 
 
 def whole_number_of(value: str) -> str:
@@ -53,18 +59,18 @@ def whole_number_of(value: str) -> str:
     as_double = f"try_cast({value} AS DOUBLE)"
     # An exact number prints without trailing zeros, so only a whole one reads back as a BIGINT.
     return f"""CASE
-        WHEN {variant_tag(value)} IN ('BIGI', 'DECI')
+        WHEN {scalar_tag(value)} IN ('BIGI', 'DECI')
             THEN try_cast(CAST({value} AS STRING) AS BIGINT)
-        WHEN {variant_tag(value)} = 'DOUB' AND {as_double} = rint({as_double})
+        WHEN {scalar_tag(value)} = 'DOUB' AND {as_double} = rint({as_double})
             THEN try_cast(try_cast({as_double} AS DECIMAL(19, 0)) AS BIGINT)
     END"""
 
 
 def elements_of(value: str) -> str:
     """The elements of a JSON array, as ``ARRAY<VARIANT>``."""
-    return f"try_variant_get({value}, '$', 'array<variant>')"
+    return f"try_cast({value} AS ARRAY<VARIANT>)"
 
 
 def members_of(value: str) -> str:
     """The members of a JSON object, as ``MAP<STRING, VARIANT>``."""
-    return f"try_variant_get({value}, '$', 'map<string,variant>')"
+    return f"try_cast({value} AS MAP<STRING, VARIANT>)"

@@ -1 +1,18 @@
-"""Transformations from DataFrames to DataFrames. None of them writes to a dataset."""
+"""Transformations from DataFrames to DataFrames. None of them writes to a dataset.
+
+A message passes through these steps. Each keeps every row and adds columns.
+
+==================  ======================  ===================================================
+Rows are called     Step                    Adds
+==================  ======================  ===================================================
+messages            a source                ``seq``, ``payload``
+addressed           ``extract_table_name``  ``message``, ``table_name``, ``error``
+records             ``parse_envelope``      ``members``, ``has_plain_keys``, ``location``
+events              ``infer_event_schema``  ``fields``, ``signature``, ``cells``
+matched             ``match_columns``       ``columns``, ``table_exists``, ``unsettled``
+judged              ``judge``               ``route``, ``doubtful``, ``accepted``, ``reason``
+accepted            ``coerce_values``       ``conformed``, which ``to_typed_rows`` spreads out
+==================  ======================  ===================================================
+
+Throughout the library, a parameter with one of those names takes the rows of that step.
+"""

@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         neighbourhoods, found = checkpoint_measuring(
             both_ways.groupBy("node").agg(
-                F.expr("least(node, min(other)) AS component"), F.expr("count(*) AS degree")
+                F.expr("least(node, min(other)) AS component"), F.count("*").alias("degree")
             ),
             size="coalesce(sum(2 * octet_length(CAST(node AS STRING)) + 32), 0)",
             outside_stars="count_if(component < node AND degree > 1)",

@@ -11,7 +11,7 @@ from driftdock.functions.event_fields import RECORD_AS_JSON
 from driftdock.functions.json_values import text_of
 from driftdock.functions.sql_text import is_one_of
 from driftdock.operators.envelope import ENVELOPE_ERRORS
-from driftdock.operators.parsing import json_at, parse_json
+from driftdock.operators.parsing import json_at, parse_json, with_computed
 
 LETTER_TYPE = "STRUCT<error: STRUCT<reason: STRING, location: STRING>, data: STRING, table: STRING>"
 
@@ -39,20 +39,21 @@ def open_letters(deliveries: DataFrame) -> DataFrame:
     strict JSON object whose reason and data are strings. Any other letter has the reason
     ``unreadable`` and nothing else.
     """
+    parts = json_at("sent", "", LETTER_TYPE.replace("STRING", "VARIANT"))
     reason, location, data, table = (
-        text_of(json_at("sent", path))
-        for path in (".error.reason", ".error.location", ".data", ".table")
+        text_of(f"parts.{path}") for path in ("error.reason", "error.location", "data", "table")
     )
     return (
         parse_json(deliveries.dropDuplicates(["letter_id"]), "payload", "sent")
-        .selectExpr("*", f"{reason} IS NOT NULL AND {data} IS NOT NULL AS is_readable")
+        .selectExpr("* EXCEPT (sent)", f"{parts} AS parts")
+        .transform(with_computed, "is_readable", f"{reason} IS NOT NULL AND {data} IS NOT NULL")
         .selectExpr(
-            "* EXCEPT (sent)",
+            "* EXCEPT (parts)",
             f"IF(is_readable, {reason}, 'unreadable') AS reason",
             f"IF(is_readable, {location}, NULL) AS location",
             f"IF(is_readable, {table}, NULL) AS table_name",
             f"IF(is_readable, {data}, NULL) AS data",
-            f"IF(is_readable, {json_at('sent', '.table')}, NULL) AS sent_table",
+            "IF(is_readable, parts.table, NULL) AS sent_table",
         )
     )
 

@@ -44,7 +44,8 @@ def extract_table_name(decoded: DataFrame) -> DataFrame:
     END"""
     return (
         parse_json(decoded, "message", "envelope")
-        .selectExpr("*", f"{text_of(json_at('envelope', '.table_name'))} AS sent_name")
+        .selectExpr("*", f"{json_at('envelope', '.table_name')} AS sent")
+        .selectExpr("* EXCEPT (sent)", f"{text_of('sent')} AS sent_name")
         .transform(with_computed, "table_name", table_name)
         .selectExpr("* EXCEPT (sent_name)", f"{error} AS error")
     )

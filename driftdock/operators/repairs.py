@@ -1,7 +1,6 @@
 """Optional repairs that rescue records which inference would refuse."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from driftdock.functions.json_values import elements_of, json_kind, members_of
 from driftdock.functions.names import first_unusable_key

@@ -82,7 +82,8 @@ def to_typed_rows(
     record = f"from_json(conformed, {literal(f'data STRUCT<{as_ddl(sent_types)}>')}).data"
     row = ", ".join(f"{value(*column)} AS {quoted(column[0])}" for column in column_types.items())
     # Spark interprets what is inside a lambda, and so does not compile code for every table.
-    return accepted.selectExpr(*keep, f"inline(transform(array({record}), record -> struct({row})))")
+    columns = f"inline(transform(array({record}), record -> struct({row})))"
+    return accepted.selectExpr(*keep, columns)
 
 
 def _destination_as(type_name: str) -> str:

@@ -14,7 +14,7 @@ from driftdock.functions.sql_text import let
 from driftdock.operators.inference import only_valid
 from driftdock.operators.parsing import with_computed
 from driftdock.runtime.frames import broadcast_if_small, local_frame
-from driftdock.runtime.scratch import checkpoint, checkpoint_measuring
+from driftdock.runtime.scratch import checkpoint_measuring
 
 COLUMNS_TYPE = "ARRAY<STRUCT<name: STRING, type: STRING, added_seq: BIGINT>>"
 SCHEMAS_SCHEMA = f"table_name STRING, columns {COLUMNS_TYPE}"
@@ -114,22 +114,22 @@ def merge_schemas(events: DataFrame, known: DataFrame, offers_per_pass: int = 10
     added make most of the others void, and the next pass deals with what is left. Up to the
     default, Spark picks those earliest offers in each task before it shuffles them.
     """
-    grown = schemas = known
+    grown = schemas = known.select("table_name", "columns")
     offers = _first_of_each_shape(events)
     while True:
-        offers = checkpoint(_offers(offers, schemas))
-        grown, found = checkpoint_measuring(
-            _apply_earliest(offers, grown, offers_per_pass),
-            more_offers="bool_or(more_offers)",
-            size="coalesce(sum(octet_length(to_json(columns))), 0)",
-        )
-        schemas = broadcast_if_small(grown.select("table_name", "columns"), found["size"])
-        if not found["more_offers"]:
+        offers, found = checkpoint_measuring(_offers(offers, schemas), offers="count(*)")
+        if found["offers"]:
+            grown, measured = checkpoint_measuring(
+                _apply_earliest(offers, grown, offers_per_pass),
+                size="sum(octet_length(table_name || to_json(columns)))",
+            )
+            schemas = broadcast_if_small(grown, measured["size"])
+        if found["offers"] <= offers_per_pass:
             return schemas
 
 
 def _first_of_each_shape(events: DataFrame) -> DataFrame:
-    return only_valid(events).groupBy("table_name", "fields").agg(F.expr("min(seq) AS seq"))
+    return only_valid(events).groupBy("table_name", "fields").agg(F.min("seq").alias("seq"))
 
 
 def _offers(shapes: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -142,12 +142,12 @@ def _offers(shapes: DataFrame, schemas: DataFrame) -> DataFrame:
         shapes.join(present, "table_name", "left")
         .where(f"present IS NULL OR size({new}) > 0 AND NOT arrays_overlap({_names(new)}, taken)")
         .groupBy("table_name", F.expr(f"{new} AS fields"))
-        .agg(F.expr("min(seq) AS seq"))
+        .agg(F.min("seq").alias("seq"))
     )
 
 
 def _apply_earliest(offers: DataFrame, schemas: DataFrame, count: int) -> DataFrame:
-    """The schemas after each table's earliest offers, and whether it may have ``more_offers``."""
+    """The schemas after each table's earliest offers."""
     place = "row_number() OVER (PARTITION BY table_name ORDER BY seq)"
     earliest = (
         offers.selectExpr("*", f"{place} AS place")
@@ -162,7 +162,6 @@ def _apply_earliest(offers: DataFrame, schemas: DataFrame, count: int) -> DataFr
     return earliest.join(schemas, "table_name", "full").selectExpr(
         "table_name",
         f"coalesce(columns, array()) || coalesce({added}, array()) AS columns",
-        f"array_size(offers) = {count} AS more_offers",
     )
 
 
@@ -185,6 +184,6 @@ def first_schemas(events: DataFrame, known: DataFrame) -> DataFrame:
     return (
         _first_of_each_shape(events.join(known, "table_name", "left_anti"))
         .groupBy("table_name")
-        .agg(F.expr("min(struct(seq, fields)) AS founder"))
+        .agg(F.min(F.struct("seq", "fields")).alias("founder"))
         .selectExpr("table_name", f"{_as_columns('founder.fields', 'founder.seq')} AS columns")
     )

@@ -1,17 +1,14 @@
 """Keep doubled rows out of tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftdock.operators.envelope import might_name
-from driftdock.operators.inference import only_valid
+from driftdock.operators.inference import only_valid, store_events
 from driftdock.operators.routing import judge
 from driftdock.operators.rows import coerce_values
-from driftdock.operators.schemas import merge_schemas
 from driftdock.plans.loader import Loader
-from driftdock.runtime.frames import cached
+from driftdock.runtime.scratch import shared_folder, stored
 
 
 def write_without_copies(rows: DataFrame, destination: str) -> DataFrame:
@@ -34,16 +31,18 @@ def merge_new_rows(
     """
     dataset = loader.dataset
     parsed = loader.parse(might_name(messages, [table]), batch_name)
-    events = only_valid(parsed).where(F.col("table_name") == table)
-    batch = dataset.begin(batch_name, partial(merge_schemas, events) if loader.evolve else None)
-    # Judged by the whole history, a message that once lacked a column does not land on a repeat.
-    accepted = judge(events, dataset.schemas(batch, whole_history=True)).where("accepted")
-    with cached(loader.table_rows(coerce_values(accepted), table)) as incoming:
+    own = only_valid(parsed).where(F.col("table_name") == table)
+    with shared_folder(dataset.spark).temporary_child("staged") as staging:
+        events = store_events(own, ["origin"], staging / "events")
+        batch = loader.begin(events, batch_name)
+        # Judged by the whole history, a message that once lacked a column fails again on a repeat.
+        accepted = judge(events, dataset.schemas(batch, whole_history=True)).where("accepted")
+        incoming = stored(loader.table_rows(coerce_values(accepted), table), staging / "rows")
         dataset.write_segment(batch, table, _not_yet_stored(incoming, dataset.table(table), key))
     dataset.finish(batch, written=[table])
 
 
-def _not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def _not_yet_stored(incoming: DataFrame, present: DataFrame, key: str) -> DataFrame:
     """The incoming rows that are the first with their identity: the key, or else the ``_seq``.
 
     Only identities are shuffled to find them, and a hot key shrinks to one row in each task.
@@ -51,5 +50,5 @@ def _not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str) -> DataFra
     fallback = F.when(F.col(key).isNull(), F.col("_seq"))
     identity = F.struct(F.col(key).alias("key"), fallback.alias("seq")).alias("identity")
     firsts = incoming.groupBy(identity).agg(F.min("_seq").alias("_seq"))
-    new = firsts.join(stored.select(identity).distinct(), "identity", "left_anti")
+    new = firsts.join(present.select(identity).distinct(), "identity", "left_anti")
     return incoming.join(new, "_seq", "left_semi")

@@ -1,5 +1,12 @@
-"""Load one batch of messages: every message becomes one typed row or one dead letter."""
+"""Load one batch of messages: every message becomes one typed row or one dead letter.
 
+1. Parse every message, infer its schema, and store the events in the shared folder.
+2. Merge their schemas, and record the new tables and columns in the dataset.
+3. Judge every event against its table, and sort the batch by destination.
+4. Write each table's rows and the dead letters, and record the batch as complete.
+"""
+
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -23,9 +30,14 @@ from driftdock.storage.dataset import Batch, Dataset
 from driftdock.storage.dead_letters import LETTERS_SCHEMA, DeadLetters
 from driftdock.storage.table import ORIGIN_FIELDS, ORIGIN_TYPE
 
+_log = logging.getLogger(__name__)
+
 _STAGED_ROWS_SCHEMA = f"seq BIGINT, origin {ORIGIN_TYPE}, table_name STRING, conformed STRING"
 _DEAD_LETTER_SLOT = -1
 
+# Small row groups let several tasks share a staged file when cores would otherwise be idle.
+_STAGED_ROW_GROUP_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -55,7 +67,7 @@ class Loader:
         if self.dataset.has_finished(batch_name):
             self.dataset.register()
             return
-        self.retry.run(lambda: self._attempt(messages, batch_name))
+        self.retry.run(partial(self._attempt, messages, batch_name))
 
     def parse(self, messages: DataFrame, batch_name: str) -> DataFrame:
         """The messages as events, each with the ``origin`` that is stored beside it."""
@@ -72,6 +84,30 @@ class Loader:
             "CAST(seq AS BIGINT) AS seq", "* EXCEPT (seq)", f"struct({origin}) AS origin"
         )
 
+    def store(
+        self, messages: DataFrame, batch_name: str, folder: Folder | None = None
+    ) -> DataFrame:
+        """Parse the messages now, and return their events as read from a written copy."""
+        return store_events(self.parse(messages, batch_name), ["origin"], folder)
+
+    def begin(self, events: DataFrame, batch_name: str) -> Batch:
+        """Begin a batch of the dataset with the tables and columns that its events add."""
+        grow = partial(merge_schemas, events) if self.evolve else None
+        return self.dataset.begin(batch_name, grow)
+
+    def land(self, events: DataFrame, batch_name: str) -> None:
+        """The second half of ``load``, for stored events: change the schemas and write the rows."""
+        batch = self.begin(events, batch_name)
+        judged = judge(events, self.dataset.schemas(batch))
+        with shared_folder(self.dataset.spark).temporary_child("staged") as staging:
+            staged = _sort_by_destination(judged, staging)
+            letters = staged.pop(_DEAD_LETTER_SLOT, None)
+            names = list(self.dataset.tables)
+            tables = {names[slot]: folder for slot, folder in staged.items()}
+            side_by_side(self.dataset.spark, self._writes(batch, tables, letters))
+        self.dataset.finish(batch, written=tables)
+        _log.info("batch %s is complete and wrote to %d tables", batch_name, len(tables))
+
     def table_rows(self, accepted: DataFrame, table: str) -> DataFrame:
         """One table's accepted and coerced events as the rows of a segment."""
         renamed = accepted.withColumnsRenamed({"seq": "_seq", "origin": "_metadata"})
@@ -80,16 +116,7 @@ class Loader:
 
     def _attempt(self, messages: DataFrame, batch_name: str) -> None:
         with shared_folder(self.dataset.spark).temporary_child("staged") as staging:
-            events = store_events(self.parse(messages, batch_name), ["origin"], staging / "parsed")
-            grow = partial(merge_schemas, events) if self.evolve else None
-            batch = self.dataset.begin(batch_name, grow)
-            judged = judge(events, self.dataset.schemas(batch))
-            staged = _sort_by_destination(judged, staging / "sorted")
-            letters = staged.pop(_DEAD_LETTER_SLOT, None)
-            names = list(self.dataset.tables)
-            tables = {names[slot]: folder for slot, folder in staged.items()}
-            side_by_side(self.dataset.spark, self._writes(batch, tables, letters))
-        self.dataset.finish(batch, written=tables)
+            self.land(self.store(messages, batch_name, staging), batch_name)
 
     def _writes(
         self, batch: Batch, tables: dict[str, Folder], letters: Folder | None
@@ -116,8 +143,13 @@ def _sort_by_destination(judged: DataFrame, staging: Folder) -> dict[int, Folder
     splits a busy table over many tasks and gathers a quiet one into a single file.
     """
     outputs = coerce_values(dead_letter_records(judged)).selectExpr(
-        *("seq", "origin", "table_name", "conformed", "letter"),
+        "seq",
+        "origin",
+        "table_name",
+        "conformed",
+        "letter",
         f"IF(accepted, slot, {_DEAD_LETTER_SLOT}) AS slot",
     )
-    outputs.hint("rebalance", "slot").write.partitionBy("slot").parquet(staging.path)
+    writer = outputs.hint("rebalance", "slot").write.partitionBy("slot")
+    writer.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES).parquet(staging.path)
     return {int(name.removeprefix("slot=")): staging / name for name in staging.names()}

@@ -1,12 +1,15 @@
 """Rebuild a dataset with each column's most common type instead of its first."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftdock.operators.fields import explode_schema
 from driftdock.operators.inference import only_valid
+from driftdock.operators.rows import list_coercions
+from driftdock.operators.schemas import match_columns
 from driftdock.plans.loader import Loader
 from driftdock.plans.tables import declare_tables
 from driftdock.runtime.scratch import checkpoint
@@ -23,16 +26,16 @@ def elect_types(events: DataFrame) -> DataFrame:
     tallies = (
         only_valid(events)
         .groupBy("table_name", "fields")
-        .agg(F.expr("count(*) AS votes"), F.expr("min(seq) AS seq"))
+        .agg(F.count("*").alias("votes"), F.min("seq").alias("seq"))
         .transform(explode_schema)
         .groupBy("table_name", "column_name", "field_type")
-        .agg(F.expr("sum(votes) AS votes"), F.expr("min(seq) AS seq"))
+        .agg(F.sum("votes").alias("votes"), F.min("seq").alias("seq"))
     )
     elected = tallies.groupBy("table_name", "column_name").agg(
         F.expr("min_by(field_type, struct(-votes, seq)) AS column_type"),
-        F.expr("min_by(field_type, seq) AS first_type"),
-        F.expr("max(votes) AS votes"),
-        F.expr("min(seq) AS first_seq"),
+        F.min_by("field_type", "seq").alias("first_type"),
+        F.max("votes").alias("votes"),
+        F.min("seq").alias("first_seq"),
     )
     ordinal = "row_number() OVER (PARTITION BY table_name ORDER BY first_seq, column_name)"
     return elected.selectExpr("* EXCEPT (first_seq)", f"{ordinal} AS ordinal")
@@ -41,9 +44,15 @@ def elect_types(events: DataFrame) -> DataFrame:
 def rebuild_with_majority_types(loader: Loader, messages: DataFrame) -> DataFrame:
     """Load messages into a new dataset whose columns all exist from the start, by majority type.
 
-    This undoes a bad type that an early odd event fixed. Returns the elected columns.
+    This undoes a bad type that an early odd event fixed. Returns the elected columns, each with
+    its number of ``misfits``: the events whose value for it could not be stored.
     """
-    elected = checkpoint(elect_types(loader.parse(messages, _BATCH_NAME)))
+    events = loader.store(messages, _BATCH_NAME)
+    elected = checkpoint(elect_types(events))
     declare_tables(loader.dataset, elected)
-    replace(loader, evolve=False).load(messages, _BATCH_NAME)
-    return elected
+    loader.retry.run(partial(replace(loader, evolve=False).land, events, _BATCH_NAME))
+
+    coercions = list_coercions(match_columns(only_valid(events), loader.dataset.schemas()))
+    column = ["table_name", "column_name"]
+    misfits = coercions.groupBy(column).agg(F.count_if(~F.col("fits")).alias("misfits"))
+    return elected.join(misfits, column, "left").fillna({"misfits": 0})

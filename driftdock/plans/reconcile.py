@@ -21,8 +21,8 @@ def reconcile(messages: DataFrame, written: DataFrame, repair_list: str) -> Data
     audit = checkpoint(received.join(found, "seq", "left").fillna({"copies": 0}))
     audit.where("copies != 1").write.parquet(repair_list)
     return audit.groupBy("publish_day", "table_name").agg(
-        F.expr("count(*) AS received"),
-        F.expr("count_if(copies = 0) AS missing"),
-        F.expr("count_if(copies = 1) AS written_once"),
-        F.expr("count_if(copies > 1) AS written_again"),
+        F.count("*").alias("received"),
+        F.count_if(F.col("copies") == 0).alias("missing"),
+        F.count_if(F.col("copies") == 1).alias("written_once"),
+        F.count_if(F.col("copies") > 1).alias("written_again"),
     )

@@ -1,9 +1,11 @@
 """Feed dead letters through ingestion again."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftdock.operators.dead_letters import open_letters, rebuild_messages
 from driftdock.plans.loader import Loader
+from driftdock.reports.written import outcomes
 from driftdock.runtime.folders import Folder, safe_name
 from driftdock.runtime.frames import cached, read_folders
 from driftdock.sources.messages import LETTER_DELIVERY_SCHEMA
@@ -18,7 +20,7 @@ def redrive(loader: Loader, deliveries: DataFrame, unreadable: Folder, run_name:
     Letters that fail again go to the loader's dead-letter destination, and those that cannot be
     read are set aside, unchanged, under ``unreadable``. Repeating a run changes nothing. A run
     under a new name tries again only the letters that no earlier redrive landed, so a dataset
-    should be redriven from one topic only.
+    should be redriven from one topic, or one ``DeadLetters.as_deliveries``, only.
     """
     landed = landed_rows(loader.dataset).where(f"startswith(_metadata.batch, '{_RUN_PREFIX}')")
     pending = deliveries.join(landed.selectExpr("_seq AS letter_id"), "letter_id", "left_anti")
@@ -28,7 +30,26 @@ def redrive(loader: Loader, deliveries: DataFrame, unreadable: Folder, run_name:
         loader.load(rebuild_messages(letters), _RUN_PREFIX + run_name)
 
 
-def read_unreadable(unreadable: Folder) -> DataFrame:
-    """The letters that redrive runs have set aside."""
-    runs = (unreadable / name for name in unreadable.names())
-    return read_folders(unreadable.spark, runs, LETTER_DELIVERY_SCHEMA)
+def read_unreadable(unreadable: Folder, run_name: str) -> DataFrame:
+    """The letters that a run has set aside."""
+    folder = unreadable / safe_name(run_name)
+    return read_folders(unreadable.spark, [folder], LETTER_DELIVERY_SCHEMA)
+
+
+def letter_fates(
+    loader: Loader, deliveries: DataFrame, unreadable: Folder, run_name: str
+) -> DataFrame:
+    """What a finished run did with each letter that it took up, read back from its outputs.
+
+    ``outcome`` is ``landed``, the new reason for rejection, or ``unreadable``.
+    """
+    retried = (
+        outcomes(loader.dataset, loader.dead_letters)
+        .where(F.col("batch") == _RUN_PREFIX + run_name)
+        .selectExpr("seq AS letter_id", "table_name", "outcome")
+    )
+    old_reasons = open_letters(deliveries).selectExpr("letter_id", "reason AS old_reason")
+    set_aside = read_unreadable(unreadable, run_name).selectExpr(
+        "letter_id", "'unreadable' AS outcome"
+    )
+    return old_reasons.join(retried, "letter_id").unionByName(set_aside, allowMissingColumns=True)

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 
 from driftdock.functions.sql_text import literal
 from driftdock.functions.times import utc_day
-from driftdock.operators.dead_letters import HOLDS_RAW_MESSAGE, open_letters
+from driftdock.operators.dead_letters import HOLDS_RAW_MESSAGE
 from driftdock.operators.envelope import parse_envelope
-from driftdock.operators.inference import infer_event_schema, only_valid
+from driftdock.operators.inference import infer_event_schema
 from driftdock.operators.repairs import needs_repair
 from driftdock.operators.routing import judge_evolving
-from driftdock.operators.rows import list_coercions
-from driftdock.operators.schemas import list_columns, match_columns
+from driftdock.operators.schemas import list_columns
 from driftdock.plans import compaction, daily, duplicates, rebuild, redrive, tables
-from driftdock.queries.trial import Trial, as_stream
+from driftdock.queries.trial import Trial, ordered_stream
 from driftdock.reports import gameplay, written
 from driftdock.runtime.actions import side_by_side
 from driftdock.runtime.frames import local_frame, union_all
 from driftdock.sources.inputs import STORED_TABLES, Inputs
+from driftdock.storage.dead_letters import DeadLetters
 from driftdock.storage.scans import landed_rows, registered_columns
 from driftdock.streaming.ingest import start_ingestion
 
@@ -83,9 +83,13 @@ def ingest_into_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     figures = union_all(written.compare_old_and_new(trial.dataset, name) for name in STORED_TABLES)
     columns = list_columns(trial.dataset.schemas(whole_history=True))
     return columns.join(figures, _COLUMN).selectExpr(
-        *(*_COLUMN, "column_type", "ordinal"),
+        *_COLUMN,
+        "column_type",
+        "ordinal",
         "added_seq IS NOT NULL AS is_new",
-        *("table_rows", "old_filled", "new_filled"),
+        "table_rows",
+        "old_filled",
+        "new_filled",
     )
 
 
@@ -109,7 +113,9 @@ def write_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     keys = "array_join(sort_array(json_object_keys(data)), ',')"
     letters = trial.dead_letters.read().select("seq", "letter.error.*", "letter.*")
     return letters.selectExpr(
-        *("seq", "reason", "location"),
+        "seq",
+        "reason",
+        "location",
         "`table` AS table_name",
         f"IF({HOLDS_RAW_MESSAGE}, data, NULL) AS raw_message",
         f"IF({HOLDS_RAW_MESSAGE}, NULL, {keys}) AS record_keys",
@@ -122,12 +128,23 @@ def redrive_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     trial = _warehouse(inputs)
     unreadable = trial.folder / "unreadable"
     redrive.redrive(trial.loader, inputs.letters(), unreadable, "backlog")
-    old_reasons = open_letters(inputs.letters()).selectExpr("letter_id", "reason AS old_reason")
-    retried = trial.outcomes().selectExpr("seq AS letter_id", "table_name", "outcome")
-    set_aside = redrive.read_unreadable(unreadable).selectExpr(
-        "letter_id", "'unreadable' AS outcome"
+    return redrive.letter_fates(trial.loader, inputs.letters(), unreadable, "backlog")
+
+
+def redrive_own_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all messages, then retry that load's dead letters against the schemas it ended with.
+
+    Counts the letters by table, first reason and new outcome. Those that land now had been
+    rejected only because they came before their column did.
+    """
+    trial = _loaded(Inputs(spark, folder))
+    loader = replace(trial.loader, dead_letters=DeadLetters(spark, trial.folder / "failed_again"))
+    unreadable = trial.folder / "unreadable"
+    redrive.redrive(loader, trial.dead_letters.as_deliveries(), unreadable, "own")
+    fates = redrive.letter_fates(loader, trial.dead_letters.as_deliveries(), unreadable, "own")
+    return fates.groupBy("table_name", "old_reason", "outcome").agg(
+        F.count("*").alias("letter_count")
     )
-    return old_reasons.join(retried, "letter_id").unionByName(set_aside, allowMissingColumns=True)
 
 
 def ingest_with_repairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,18 +164,8 @@ def rebuild_with_majority_types(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all tables with each column's most common type, and report how each column fared."""
     inputs, trial = Inputs(spark, folder), Trial(spark)
     elected = rebuild.rebuild_with_majority_types(trial.loader, inputs.messages())
-    # A value that does not fit always makes a type_mismatch here, so only those are looked at.
-    mismatches = trial.dead_letters.read().where("letter.error.reason = 'type_mismatch'")
-    suspects = parse_envelope(inputs.messages().join(mismatches, "seq", "left_semi"))
-    matched = match_columns(only_valid(infer_event_schema(suspects)), trial.dataset.schemas())
-    misfits = list_coercions(matched).groupBy(_COLUMN).agg(F.expr("count_if(NOT fits) AS misfits"))
     filled = written.profile_columns(trial.dataset).select(*_COLUMN, "filled_rows")
-    return (
-        elected.drop("ordinal")
-        .join(misfits, _COLUMN, "left")
-        .fillna({"misfits": 0})
-        .join(filled, _COLUMN)
-    )
+    return elected.drop("ordinal").join(filled, _COLUMN)
 
 
 def dedupe_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,9 +185,9 @@ def dedupe_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
         union_all(versions)
         .groupBy("source_table", "event_day")
         .agg(
-            F.expr("count_if(NOT is_kept) AS rows_before"),
-            F.expr("count_if(is_kept) AS rows_after"),
-            F.expr("count(DISTINCT event_id) AS event_ids"),
+            F.count_if(~F.col("is_kept")).alias("rows_before"),
+            F.count_if("is_kept").alias("rows_after"),
+            F.count_distinct("event_id").alias("event_ids"),
         )
     )
 
@@ -192,8 +199,12 @@ def merge_new_purchases(spark: SparkSession, folder: str) -> DataFrame:
     duplicates.merge_new_rows(trial.loader, inputs.messages(), table, "event_id", "purchases")
     return trial.dataset.table(table).selectExpr(
         "_seq AS seq",
-        *("event_id", "event_timestamp", "player_id"),
-        *("item_amount", "currency_type", "currency_amount"),
+        "event_id",
+        "event_timestamp",
+        "player_id",
+        "item_amount",
+        "currency_type",
+        "currency_amount",
     )
 
 
@@ -203,7 +214,7 @@ def compact_tables(
     """Ingest as a stream, compact the files it leaves, and report what each table then holds."""
     inputs = Inputs(spark, folder)
     trial = _warehouse(inputs)
-    stream = as_stream(inputs.deliveries())
+    stream = ordered_stream(inputs.deliveries())
     start_ingestion(stream, trial.loader, trial.checkpoint).awaitTermination()
     files_before = compaction.count_files(trial.dataset)
     compaction.compact_tables(trial.dataset, target_bytes)
@@ -222,14 +233,19 @@ def compact_tables(
         .where("outcome = 'landed'")
         .groupBy("table_name")
         .agg(
-            F.expr("count(*) AS table_rows"),
-            F.expr("count(DISTINCT seq) AS distinct_seqs"),
-            F.expr("sum(filled_columns) AS filled_cells"),
+            F.count("*").alias("table_rows"),
+            F.count_distinct("seq").alias("distinct_seqs"),
+            F.sum("filled_columns").alias("filled_cells"),
         )
     )
     return contents.join(local_frame(spark, layouts, schema), "table_name").select(
-        *("table_name", "table_rows", "distinct_seqs", "column_count"),
-        *("filled_cells", "files_before", "files_after"),
+        "table_name",
+        "table_rows",
+        "distinct_seqs",
+        "column_count",
+        "filled_cells",
+        "files_before",
+        "files_after",
     )
 
 

@@ -38,7 +38,8 @@ def unwrap_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each well-formed message's record, stamped with its table's name, as JSON text."""
     keys = "array_append(map_keys(members), 'table_name')"
     return envelope.well_formed(Inputs(spark, folder).messages()).selectExpr(
-        *("seq", "table_name"),
+        "seq",
+        "table_name",
         f"to_json(map_from_entries({RECORD_ENTRIES})) AS record",
         f"array_join(sort_array({keys}), ',') AS record_keys",
         f"size({keys}) AS field_count",
@@ -48,8 +49,13 @@ def unwrap_data(spark: SparkSession, folder: str) -> DataFrame:
 def explode_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Every field of every well-formed message with its JSON kind and value."""
     return all_fields(spark, folder).select(
-        *("seq", "field_name", "json_kind"),
-        *("text_value", "number_value", "boolean_value", "element_count"),
+        "seq",
+        "field_name",
+        "json_kind",
+        "text_value",
+        "number_value",
+        "boolean_value",
+        "element_count",
     )
 
 
@@ -66,7 +72,8 @@ def infer_timestamp_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_array_types(spark: SparkSession, folder: str) -> DataFrame:
     """Every array with the type that its first element gives it, and whether it is mixed."""
-    arrays = fields.infer_array_types(all_fields(spark, folder))
+    bracketed = Inputs(spark, folder).messages().where("contains(CAST(payload AS STRING), '[')")
+    arrays = fields.infer_array_types(fields.explode_fields(envelope.well_formed(bracketed)))
     return arrays.select("seq", "field_name", "field_type", "element_count", "is_mixed")
 
 
@@ -81,6 +88,10 @@ def adapt_legacy_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     lines = spread(Inputs(spark, folder).archive_lines(), "line_id")
     happened = DEFAULT_TIME_RULE.parse("members['event_timestamp']")
     return parse_events(legacy.adapt_legacy_envelopes(lines)).selectExpr(
-        *("line_id", "is_legacy", "message", "table_name", "error"),
+        "line_id",
+        "is_legacy",
+        "message",
+        "table_name",
+        "error",
         f"IF(error IS NULL, {happened}, NULL) AS event_timestamp",
     )

@@ -1,8 +1,8 @@
-"""Queries that replay the inputs through a streaming job and report what it wrote."""
+"""Queries that pass the inputs through a streaming job and report what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftdock.queries.trial import Trial, as_stream
+from driftdock.queries.trial import Trial, ordered_stream
 from driftdock.runtime.scratch import new_work_folder
 from driftdock.sources.inputs import Inputs
 from driftdock.sources.messages import Source
@@ -22,13 +22,9 @@ LATEST_LOGIN_COLUMNS = {
 }
 
 
-def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return as_stream(Inputs(spark, folder).deliveries())
-
-
 def _ingested(spark: SparkSession, folder: str, drop_redeliveries: bool) -> DataFrame:
-    trial = Trial(spark, Inputs(spark, folder).column_list())
-    messages = _message_stream(spark, folder)
+    inputs = Inputs(spark, folder)
+    trial, messages = Trial(spark, inputs.column_list()), ordered_stream(inputs.deliveries())
     start_ingestion(
         messages, trial.loader, trial.checkpoint, drop_redeliveries=drop_redeliveries
     ).awaitTermination()
@@ -38,18 +34,17 @@ def _ingested(spark: SparkSession, folder: str, drop_redeliveries: bool) -> Data
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the stream into a raw archive, and describe each delivery found there."""
     work = new_work_folder(spark)
-    archive = (work / "archive").path
-    start_archiving(_message_stream(spark, folder), archive, work / "checkpoint").awaitTermination()
-    return (
-        Source(archive)
-        .read(spark)
-        .selectExpr(
-            *("seq", "message_id", "publish_time"),
-            "length(payload) AS payload_bytes",
-            "sha2(payload, 256) AS payload_sha256",
-            "IF(attributes IS NULL, 0, size(attributes)) AS attribute_count",
-            "attributes['sdk'] AS sdk",
-        )
+    messages, archive = Inputs(spark, folder).message_stream(), (work / "archive").path
+    start_archiving(messages, archive, work / "checkpoint").awaitTermination()
+    archived = Source(archive).read(spark)
+    return archived.selectExpr(
+        "seq",
+        "message_id",
+        "publish_time",
+        "length(payload) AS payload_bytes",
+        "sha2(payload, 256) AS payload_sha256",
+        "IF(attributes IS NULL, 0, size(attributes)) AS attribute_count",
+        "attributes['sdk'] AS sdk",
     )
 
 
@@ -68,35 +63,37 @@ def ingest_stream_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
 def stream_table_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of messages, invalid messages and bytes per destination."""
     job = TableTraffic(new_work_folder(spark))
-    job.start(_message_stream(spark, folder)).awaitTermination()
+    job.start(Inputs(spark, folder).message_stream()).awaitTermination()
     return job.hours.read()
 
 
 def stream_invalid_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The share of invalid messages in each sliding hour, and whether it raises an alert."""
     job = InvalidRateAlerts(new_work_folder(spark))
-    job.start(_message_stream(spark, folder)).awaitTermination()
+    job.start(Inputs(spark, folder).message_stream()).awaitTermination()
     return job.windows.read()
 
 
 def stream_new_field_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Each field or field type that the warehouse did not know, as it first arrived."""
-    job = NewFieldAlerts(new_work_folder(spark), Inputs(spark, folder).column_list())
-    job.start(_message_stream(spark, folder)).awaitTermination()
+    inputs = Inputs(spark, folder)
+    job = NewFieldAlerts(new_work_folder(spark), inputs.column_list())
+    job.start(ordered_stream(inputs.deliveries())).awaitTermination()
     return job.alerts.read()
 
 
 def stream_dead_letter_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """The dead-letter stream grouped into unbroken bursts of one reason in one table."""
     job = DeadLetterIncidents(new_work_folder(spark))
-    job.start(as_stream(Inputs(spark, folder).letters(), "letter_id")).awaitTermination()
+    job.start(Inputs(spark, folder).letter_stream()).awaitTermination()
     return job.incidents()
 
 
 def stream_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries that arrived far behind the stream's progress."""
     job = LateDeliveries(new_work_folder(spark))
-    job.start(as_stream(Inputs(spark, folder).deliveries().drop("payload"))).awaitTermination()
+    deliveries = Inputs(spark, folder).deliveries().drop("payload", "attributes")
+    job.start(ordered_stream(deliveries)).awaitTermination()
     return job.late.read()
 
 
@@ -106,12 +103,12 @@ def stream_upsert_latest_logins(spark: SparkSession, folder: str) -> DataFrame:
     trial = Trial(spark, inputs.column_list())
     job = LatestRows(trial.folder, trial.loader, "login", LATEST_LOGIN_COLUMNS)
     job.seed(inputs.stored("login"))
-    job.start(_message_stream(spark, folder)).awaitTermination()
+    job.start(ordered_stream(inputs.deliveries())).awaitTermination()
     return job.state.read()
 
 
 def stream_matchmaking_waits(spark: SparkSession, folder: str) -> DataFrame:
     """Each matchmaking start with its result and waiting time."""
     job = MatchmakingWaits(new_work_folder(spark))
-    job.start(_message_stream(spark, folder)).awaitTermination()
+    job.start(Inputs(spark, folder).message_stream()).awaitTermination()
     return job.waits.read()

@@ -28,7 +28,7 @@ class Trial:
         return outcomes(self.dataset, self.dead_letters)
 
 
-def as_stream(rows: DataFrame, order: str = "seq") -> DataFrame:
+def ordered_stream(rows: DataFrame, order: str = "seq") -> DataFrame:
     """Stored deliveries as a stream of several micro-batches, in order."""
     spark = rows.sparkSession
     return replay_in_order(rows, order, new_work_folder(spark)).stream(spark)

@@ -27,7 +27,7 @@ def _matched_to_listed(inputs: Inputs) -> DataFrame:
 
 
 def _matched_to_growing(inputs: Inputs) -> DataFrame:
-    events = store_events(only_valid(inputs.events()))
+    events = store_events(inputs.events())
     return schemas.match_columns(events, schemas.merge_schemas(events, inputs.schemas()))
 
 
@@ -39,7 +39,10 @@ def flag_existing_tables(spark: SparkSession, folder: str) -> DataFrame:
 def attach_table_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The listed schema, if any, of the table that each message names."""
     return _with_listed_table(Inputs(spark, folder)).selectExpr(
-        *("seq", "table_name", "table_exists", "table_schema"),
+        "seq",
+        "table_name",
+        "table_exists",
+        "table_schema",
         "coalesce(array_size(columns), 0) AS column_count",
     )
 
@@ -70,7 +73,8 @@ def detect_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_events(spark: SparkSession, folder: str) -> DataFrame:
     """The one route that each message takes."""
-    return judged_events(spark, folder).select("seq", "table_name", "route")
+    routed = routing.route_events(_matched_to_growing(Inputs(spark, folder)))
+    return routed.select("seq", "table_name", "route")
 
 
 def coerce_values(spark: SparkSession, folder: str) -> DataFrame:

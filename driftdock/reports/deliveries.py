@@ -20,16 +20,19 @@ _HOUR = timedelta(hours=1)
 
 
 def publisher_scorecard(judged: DataFrame) -> DataFrame:
-    """Per publisher: what it sends, what is rejected and why, and how often it changes schemas."""
+    """Per publisher: what it sends, what is rejected and why, and how often it changes schemas.
+
+    The judged events need ``publisher_id``, ``message_id`` and ``payload_bytes``.
+    """
     tallies = ", ".join(
         f"struct(-count_if(reason = '{reason}') AS rarity, '{reason}' AS reason)"
         for reason in REASONS
     )
     return judged.groupBy("publisher_id").agg(
-        F.expr("count(*) AS message_count"),
-        F.expr("count(DISTINCT message_id) AS distinct_messages"),
+        F.count("*").alias("message_count"),
+        F.count_distinct("message_id").alias("distinct_messages"),
         F.expr("coalesce(sum(payload_bytes), 0) AS payload_bytes"),
-        F.expr("count(reason) AS rejected"),
+        F.count("reason").alias("rejected"),
         F.expr("count(reason) / count(*) AS reject_rate"),
         F.expr(f"IF(count(reason) > 0, least({tallies}).reason, NULL) AS top_reason"),
         F.expr("count_if(route IN ('create', 'evolve')) AS schema_changes"),
@@ -54,10 +57,10 @@ def find_duplicate_events(events: DataFrame) -> DataFrame:
         )
         .groupBy("table_name", "event_id")
         .agg(
-            F.expr("count(*) AS copies"),
-            F.expr("count(DISTINCT message_id) AS message_ids"),
-            F.expr("count(DISTINCT digest) AS payloads"),
-            F.expr("min(seq) AS first_seq"),
+            F.count("*").alias("copies"),
+            F.count_distinct("message_id").alias("message_ids"),
+            F.count_distinct("digest").alias("payloads"),
+            F.min("seq").alias("first_seq"),
             F.expr("max(published) - min(published) AS span_micros"),
         )
         .where("copies > 1")
@@ -74,17 +77,18 @@ def arrival_lag_by_table(events: DataFrame, late_after: timedelta = _HOUR) -> Da
     group = ["table_name", "publish_day"]
     lags = checkpoint(
         only_valid(events).selectExpr(
-            *("table_name", "seq"),
+            "table_name",
+            "seq",
             f"{utc_day('publish_time')} AS publish_day",
             f"unix_micros(publish_time) - unix_micros({happened}) AS lag",
         )
     )
     totals = lags.groupBy(*group).agg(
-        F.expr("count(*) AS event_count"),
-        F.expr("count(lag) AS timed_count"),
-        F.expr("max(lag) AS max_lag_micros"),
+        F.count("*").alias("event_count"),
+        F.count("lag").alias("timed_count"),
+        F.max("lag").alias("max_lag_micros"),
         F.expr(f"count_if(lag > {micros(late_after)}) AS late_count"),
-        F.expr("count_if(lag < 0) AS early_count"),
+        F.count_if(F.col("lag") < 0).alias("early_count"),
     )
     medians = (
         with_preceding(lags.where("lag IS NOT NULL"), group, ["lag", "seq"], {"shorter": "1"})
@@ -94,8 +98,12 @@ def arrival_lag_by_table(events: DataFrame, late_after: timedelta = _HOUR) -> Da
     )
     return totals.join(medians, group, "left").select(
         *group,
-        *("event_count", "timed_count", "median_lag_micros"),
-        *("max_lag_micros", "late_count", "early_count"),
+        "event_count",
+        "timed_count",
+        "median_lag_micros",
+        "max_lag_micros",
+        "late_count",
+        "early_count",
     )
 
 
@@ -107,9 +115,9 @@ def estimate_payload_sizes(addressed: DataFrame) -> DataFrame:
         .selectExpr("table_name", "length(payload) AS bytes")
         .groupBy("table_name")
         .agg(
-            F.expr("count(*) AS message_count"),
-            F.expr("sum(bytes) AS total_bytes"),
-            F.expr("max(bytes) AS max_bytes"),
+            F.count("*").alias("message_count"),
+            F.sum("bytes").alias("total_bytes"),
+            F.max("bytes").alias("max_bytes"),
             F.expr(f"{percentiles}[0] AS p50_bytes"),
             F.expr(f"{percentiles}[1] AS p90_bytes"),
             F.expr(f"{percentiles}[2] AS p99_bytes"),
@@ -145,7 +153,9 @@ def detect_volume_anomalies(addressed: DataFrame, sensitivity: float = 4.0) -> D
         .selectExpr(
             "table_name",
             f"timestamp_micros(hour * {micros(_HOUR)}) AS hour_start",
-            *("message_count", "usual_count", "spread"),
+            "message_count",
+            "usual_count",
+            "spread",
             f"""CASE
                 WHEN message_count - usual_count > {allowed} THEN 'high'
                 WHEN usual_count - message_count > {allowed} THEN 'low'

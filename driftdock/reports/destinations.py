@@ -24,21 +24,24 @@ def find_mistyped_tables(events: DataFrame, known: DataFrame, max_distance: int
         .groupBy("table_name")
         .agg(
             F.expr("sum(IF(column_name = 'table_name', count, 0)) AS event_count"),
-            F.expr("collect_set(column_name) AS names"),
+            F.collect_set("column_name").alias("names"),
         )
     )
     tables = known.selectExpr("table_name AS likely_table", "columns.name AS known_names")
     nearest = (
         _similar_names(strangers, tables, max_distance)
         .groupBy("table_name")
-        .agg(F.expr("min(struct(distance, likely_table)) AS best"))
+        .agg(F.min(F.struct("distance", "likely_table")).alias("best"))
         .select("table_name", "best.*")
     )
     return (
         strangers.join(nearest, "table_name")
         .join(tables, "likely_table")
         .selectExpr(
-            *("table_name", "likely_table", "distance", "event_count"),
+            "table_name",
+            "likely_table",
+            "distance",
+            "event_count",
             "size(array_intersect(names, known_names)) / size(names) AS known_share",
         )
     )
@@ -100,7 +103,7 @@ def predict_missing_destination(envelopes: DataFrame) -> DataFrame:
 
 def _by_whole_set(training: DataFrame) -> DataFrame:
     """``recalled``: the commonest table of each set of keys, by Laplace's rule of succession."""
-    votes = training.groupBy("keys", "table_name").agg(F.expr("sum(count) AS votes"))
+    votes = training.groupBy("keys", "table_name").agg(F.sum("count").alias("votes"))
     recalled = """struct(
         min_by(table_name, struct(-votes, table_name)) AS predicted_table,
         (max(votes) + 1) / (sum(votes) + 2) AS confidence
@@ -114,11 +117,11 @@ def _by_single_keys(training: DataFrame, wanted: DataFrame) -> DataFrame:
     Only tables that share a key with the set are scored, and the busiest table as a last resort.
     Weights are decimals, so that their sum does not depend on the order of the rows.
     """
-    sizes = training.groupBy("table_name").agg(F.expr("sum(count) AS messages"))
+    sizes = training.groupBy("table_name").agg(F.sum("count").alias("messages"))
     key_counts = (
         training.selectExpr("table_name", "count", "explode(keys) AS key")
         .groupBy("table_name", "key")
-        .agg(F.expr("sum(count) AS seen"))
+        .agg(F.sum("count").alias("seen"))
     )
     # No well-formed message has the empty key, so every set can use it to reach that table.
     last_resort = sizes.selectExpr(

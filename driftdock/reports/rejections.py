@@ -24,7 +24,7 @@ def sample_rejected_messages(
     )
     lot = f"row_number() OVER (PARTITION BY kind ORDER BY xxhash64({seed}L, seq), seq)"
     drawn = rejected.selectExpr("*", f"{lot} AS lot").where(F.col("lot") <= per_group)
-    sizes = rejected.groupBy("kind").agg(F.expr("count(*) AS group_size"))
+    sizes = rejected.groupBy("kind").agg(F.count("*").alias("group_size"))
     picks = drawn.join(sizes, "kind").selectExpr(
         "kind.*", "row_number() OVER (PARTITION BY kind ORDER BY seq) AS pick", "group_size", "seq"
     )
@@ -36,17 +36,22 @@ def triage_dead_letters(letters: DataFrame) -> DataFrame:
     """Count opened letters by table, reason and field, to show what to fix first."""
     groups, found = checkpoint_measuring(
         letters.groupBy("table_name", "reason", "location").agg(
-            F.expr("count(*) AS letter_count"),
-            F.expr("min(publish_time) AS first_time"),
-            F.expr("max(publish_time) AS last_time"),
-            F.expr("min(letter_id) AS example_letter_id"),
+            F.count("*").alias("letter_count"),
+            F.min("publish_time").alias("first_time"),
+            F.max("publish_time").alias("last_time"),
+            F.min("letter_id").alias("example_letter_id"),
         ),
         letters="coalesce(sum(letter_count), 1)",
     )
     return groups.selectExpr(
-        *("table_name", "reason", "location", "letter_count"),
+        "table_name",
+        "reason",
+        "location",
+        "letter_count",
         f"letter_count / {found['letters']}L AS share",
-        *("first_time", "last_time", "example_letter_id"),
+        "first_time",
+        "last_time",
+        "example_letter_id",
     )
 
 
@@ -61,7 +66,11 @@ def cluster_dead_letters(letters: DataFrame, min_field_share: float = 0.25) -> D
     """
     described = checkpoint(
         _with_symptom(letters).selectExpr(
-            *("letter_id", "publish_time", "table_name", "reason", "symptom"),
+            "letter_id",
+            "publish_time",
+            "table_name",
+            "reason",
+            "symptom",
             "coalesce(location, '*') AS location",
         )
     )
@@ -69,17 +78,26 @@ def cluster_dead_letters(letters: DataFrame, min_field_share: float = 0.25) -> D
     of_cluster = "OVER (PARTITION BY reason, symptom, field)"
     clusters = (
         described.groupBy("reason", "symptom", "location")
-        .agg(F.expr("count(*) AS letters"), F.expr("min(letter_id) AS first_id"))
+        .agg(F.count("*").alias("letters"), F.min("letter_id").alias("first_id"))
         .selectExpr("*", f"IF({field_share} >= {min_field_share}D, location, '*') AS field")
         .selectExpr(
-            *("reason", "symptom", "location", "field"),
+            "reason",
+            "symptom",
+            "location",
+            "field",
             f"min(first_id) {of_cluster} AS cluster_id",
             f"sum(letters) {of_cluster} AS cluster_size",
         )
     )
     return described.join(clusters, ["reason", "symptom", "location"]).select(
-        *("letter_id", "publish_time", "table_name"),
-        *("cluster_id", "cluster_size", "reason", "symptom", "field"),
+        "letter_id",
+        "publish_time",
+        "table_name",
+        "cluster_id",
+        "cluster_size",
+        "reason",
+        "symptom",
+        "field",
     )
 
 

@@ -53,7 +53,7 @@ def drift_by_app_version(events: DataFrame) -> DataFrame:
         .count()
         .transform(explode_schema)
         .groupBy("table_name", "app_version", "column_name", "field_type")
-        .agg(F.expr("sum(count) AS votes"))
+        .agg(F.sum("count").alias("votes"))
         .groupBy("table_name", "app_version", "column_name")
         .agg(F.expr("min_by(field_type, struct(-votes, field_type)) AS usual_type"))
     )
@@ -77,7 +77,7 @@ def suggest_column_renames(
     """
     tallies = checkpoint(_tally_values(_with_release(events)))
     counts = tallies.groupBy("table_name", "app_version", "column_name").agg(
-        F.expr("sum(count) AS filled")
+        F.sum("count").alias("filled")
     )
     share = "filled / max(filled) OVER (PARTITION BY table_name, app_version) AS share"
     steps = checkpoint(
@@ -110,7 +110,10 @@ def suggest_column_renames(
     return (
         dropped.join(introduced, meeting)
         .selectExpr(
-            *("table_name", "old_column", "new_column", "app_version"),
+            "table_name",
+            "old_column",
+            "new_column",
+            "app_version",
             f"round({overlap}, 6) AS value_overlap",
             f"round({overlap} * {fill_ratio}, 6) AS score",
             "format_string('coalesce(`%s`, `%s`)', new_column, old_column) AS read_as",
@@ -138,7 +141,9 @@ def _tally_values(events: DataFrame) -> DataFrame:
         explode_cells(events)
         .selectExpr("*", "CAST(value AS STRING) AS text")
         .selectExpr(
-            *("table_name", "app_version", "column_name"),
+            "table_name",
+            "app_version",
+            "column_name",
             f"IF(field_type = 'string', concat({classes}), field_type) AS make_up",
             f"""IF(
                 field_type = 'double',
@@ -157,7 +162,7 @@ def _describe_values(tallies: DataFrame) -> DataFrame:
     share = f"count / sum(count) OVER (PARTITION BY {', '.join(column)}) AS share"
 
     def shares(trait: str) -> DataFrame:
-        counts = tallies.groupBy(*column, trait).agg(F.expr("sum(count) AS count"))
+        counts = tallies.groupBy(*column, trait).agg(F.sum("count").alias("count"))
         return counts.selectExpr(*column, trait, share)
 
     histograms = (

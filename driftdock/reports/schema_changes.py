@@ -16,6 +16,7 @@ from driftdock.operators.schemas import (
     HOMELESS_FIELDS,
     describe_columns,
     list_columns,
+    match_columns,
 )
 
 
@@ -32,7 +33,7 @@ def plan_schema_changes(events: DataFrame, schemas: DataFrame) -> DataFrame:
     verdicts = (
         judge(events, schemas)
         .groupBy("table_name")
-        .agg(F.expr("count_if(accepted) AS landing"), F.expr("count_if(NOT accepted) AS failing"))
+        .agg(F.count_if("accepted").alias("landing"), F.count("reason").alias("failing"))
     )
     return (
         changes.unionByName(verdicts.where("table_name IS NOT NULL"), allowMissingColumns=True)
@@ -61,7 +62,9 @@ def schema_version_history(events: DataFrame, schemas: DataFrame) -> DataFrame:
         versioned.selectExpr("*", f"explode({numbers}) AS version")
         .selectExpr("*", "get(change_seqs, version - 1) AS from_seq")
         .selectExpr(
-            *("table_name", "version", "from_seq"),
+            "table_name",
+            "version",
+            "from_seq",
             "get(change_seqs, version) AS to_seq",
             f"IF(version > 0, array_join({added_now}.name, ','), NULL) AS added_columns",
             f"size({present}) AS column_count",
@@ -73,16 +76,20 @@ def schema_version_history(events: DataFrame, schemas: DataFrame) -> DataFrame:
         judge(events, versioned)
         .groupBy("table_name", F.expr(version).alias("version"))
         .agg(
-            F.expr("min_by(publish_time, seq) AS first_time"),
-            F.expr("min_by(publisher_id, seq) AS first_publisher"),
-            F.expr("count_if(accepted) AS landed"),
+            F.min_by("publish_time", "seq").alias("first_time"),
+            F.min_by("publisher_id", "seq").alias("first_publisher"),
+            F.count_if("accepted").alias("landed"),
         )
     )
     return versions.join(activity, ["table_name", "version"], "left").selectExpr(
-        *("table_name", "version", "from_seq", "to_seq"),
+        "table_name",
+        "version",
+        "from_seq",
+        "to_seq",
         "IF(version > 0, first_time, NULL) AS changed_at",
         "IF(version > 0, first_publisher, NULL) AS publisher_id",
-        *("added_columns", "column_count"),
+        "added_columns",
+        "column_count",
         "coalesce(landed, 0) AS landed_rows",
     )
 
@@ -90,39 +97,40 @@ def schema_version_history(events: DataFrame, schemas: DataFrame) -> DataFrame:
 def find_blocked_fields(events: DataFrame, schemas: DataFrame) -> DataFrame:
     """New fields that a type conflict in the same event kept out, with the column to blame."""
     conflicts = (
-        judge(events, schemas)
-        .where(f"route = 'conflict' AND size({HOMELESS_FIELDS}) > 0")
+        match_columns(events, schemas)
+        .where(f"size({CONFLICTING_FIELDS}) > 0 AND size({HOMELESS_FIELDS}) > 0")
         .selectExpr(
-            *("table_name", "seq"),
+            "table_name",
+            "seq",
             f"{CONFLICTING_FIELDS}.name AS blockers",
             f"explode({HOMELESS_FIELDS}) AS blocked",
         )
         .groupBy("table_name", F.expr("blocked.name AS column_name"), "blockers")
         .agg(
-            F.expr("count(*) AS events"),
-            F.expr("min(seq) AS first_seq"),
-            F.expr("max(seq) AS last_seq"),
+            F.count("*").alias("events"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
             F.expr("max(blocked.added_seq) AS added_seq"),
         )
     )
     span = (
-        F.expr("min(first_seq) AS first_seq"),
-        F.expr("max(last_seq) AS last_seq"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
     )
     return (
         conflicts.selectExpr("*", "posexplode(blockers) AS (position, blocker)")
         .groupBy("table_name", "column_name", "added_seq", "blocker")
         .agg(
-            F.expr("sum(events) AS blamed"),
+            F.sum("events").alias("blamed"),
             F.expr("sum(IF(position = 0, events, 0)) AS events"),
             *span,
         )
         .groupBy("table_name", "column_name")
         .agg(
-            F.expr("sum(events) AS blocked_events"),
+            F.sum("events").alias("blocked_events"),
             *span,
             F.expr("min_by(blocker, struct(-blamed, blocker)) AS usual_blocker"),
-            F.expr("max(added_seq) AS added_seq"),
+            F.max("added_seq").alias("added_seq"),
         )
     )
 
@@ -138,10 +146,10 @@ def find_stale_columns(
         judge(events, schemas)
         .where("accepted")
         .groupBy("table_name", "fields")
-        .agg(F.expr("count(*) AS landed"), F.expr("max(publish_time) AS latest"))
+        .agg(F.count("*").alias("landed"), F.max("publish_time").alias("latest"))
         .transform(explode_schema)
         .groupBy("table_name", "column_name")
-        .agg(F.expr("sum(landed) AS landed"), F.expr("max(latest) AS last_filled"))
+        .agg(F.sum("landed").alias("landed"), F.max("latest").alias("last_filled"))
     )
     idle = "unix_micros(table_last_filled) - unix_micros(last_filled)"
     status = f"""CASE
@@ -153,7 +161,8 @@ def find_stale_columns(
         list_columns(schemas)
         .join(filled, ["table_name", "column_name"], "left")
         .selectExpr(
-            *("table_name", "column_name"),
+            "table_name",
+            "column_name",
             "coalesce(landed, 0) AS filled_rows",
             "last_filled",
             "max(last_filled) OVER (PARTITION BY table_name) AS table_last_filled",

@@ -18,18 +18,22 @@ def signature_census(events: DataFrame) -> DataFrame:
         only_valid(events)
         .groupBy("table_name", "signature")
         .agg(
-            F.expr("count(*) AS event_count"),
-            F.expr("count(DISTINCT publisher_id) AS publisher_count"),
-            F.expr("min(seq) AS first_seq"),
-            F.expr("max(seq) AS last_seq"),
+            F.count("*").alias("event_count"),
+            F.count_distinct("publisher_id").alias("publisher_count"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
         )
     )
-    totals = census.groupBy("table_name").agg(F.expr("sum(event_count) AS table_events"))
+    totals = census.groupBy("table_name").agg(F.sum("event_count").alias("table_events"))
     ranked = with_preceding(census, ["table_name"], ["-event_count", "first_seq"], {"ahead": "1"})
     return ranked.join(totals, "table_name").selectExpr(
-        *("table_name", "signature", "event_count"),
+        "table_name",
+        "signature",
+        "event_count",
         "event_count / table_events AS table_share",
-        *("publisher_count", "first_seq", "last_seq"),
+        "publisher_count",
+        "first_seq",
+        "last_seq",
         "ahead + 1 AS popularity",
     )
 
@@ -55,11 +59,11 @@ def group_shape_families(records: DataFrame) -> DataFrame:
         "* EXCEPT (component)", "coalesce(component, node) AS component"
     )
     summaries = members.groupBy("component").agg(
-        F.expr("min(shape) AS family"),
-        F.expr("count(DISTINCT node) AS family_shapes"),
-        F.expr("count(DISTINCT table_name) AS family_tables"),
+        F.min("shape").alias("family"),
+        F.count_distinct("node").alias("family_shapes"),
+        F.count_distinct("table_name").alias("family_tables"),
     )
-    shapes = members.groupBy("component", "shape").agg(F.expr("sum(count) AS message_count"))
+    shapes = members.groupBy("component", "shape").agg(F.sum("count").alias("message_count"))
     return shapes.join(summaries, "component").drop("component")
 
 

@@ -32,10 +32,10 @@ def outcomes(dataset: Dataset, dead_letters: DeadLetters) -> DataFrame:
 def count_outcomes(written: DataFrame) -> DataFrame:
     """Count ``outcomes`` per table and outcome. More rows than distinct seqs means doubling."""
     return written.groupBy("table_name", "outcome").agg(
-        F.expr("count(*) AS written_rows"),
-        F.expr("count(DISTINCT seq) AS distinct_seqs"),
-        F.expr("min(seq) AS first_seq"),
-        F.expr("max(seq) AS last_seq"),
+        F.count("*").alias("written_rows"),
+        F.count_distinct("seq").alias("distinct_seqs"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
     )
 
 
@@ -49,7 +49,7 @@ def profile_columns(dataset: Dataset) -> DataFrame:
             for name, kind in {"_seq": "bigint", **column_types}.items()
         )
         per_table = rows.groupBy(F.expr("_metadata.table_name AS table_name")).agg(
-            F.expr("count(*) AS table_rows"), F.expr(f"array({figures}) AS figures")
+            F.count("*").alias("table_rows"), F.expr(f"array({figures}) AS figures")
         )
         return per_table.selectExpr("table_name", "table_rows", "inline(figures)")
 
@@ -89,8 +89,8 @@ def batch_history(dataset: Dataset, dead_letters: DeadLetters) -> DataFrame:
         outcomes(dataset, dead_letters)
         .groupBy("batch", "table_name")
         .agg(
-            F.expr("count_if(outcome = 'landed') AS landed_rows"),
-            F.expr("count_if(outcome != 'landed') AS dead_letters"),
+            F.count_if(F.col("outcome") == "landed").alias("landed_rows"),
+            F.count_if(F.col("outcome") != "landed").alias("dead_letters"),
         )
         .join(local_frame(dataset.spark, batches, "batch STRING, entry BIGINT"), "batch")
         .join(
@@ -99,7 +99,10 @@ def batch_history(dataset: Dataset, dead_letters: DeadLetters) -> DataFrame:
             "left",
         )
         .selectExpr(
-            *("batch", "table_name", "landed_rows", "dead_letters"),
+            "batch",
+            "table_name",
+            "landed_rows",
+            "dead_letters",
             "coalesce(array_size(filter(entries, added -> added = entry)), 0) AS columns_added",
             "coalesce(array_size(filter(entries, added -> added <= entry)), 0) AS columns_after",
         )

@@ -39,13 +39,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Repartition a scan by a well-spread key, but only if it has fewer splits than cores.
 
-    Parsing costs far more than moving a small input. A large input is left as it is.
+    Parsing costs far more than moving a small input. A large input is left as it is. A stream has
+    no splits to count, so give a scan of the same files as ``sized_like``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    splits = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
+    return rows.repartition(cores, key) if splits < cores else rows
 
 
 @contextmanager

@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from driftdock.operators.inference import parse_events
 from driftdock.operators.schemas import gather_schemas
 from driftdock.runtime.frames import spread
-from driftdock.sources.messages import LETTER_DELIVERY_SCHEMA, MESSAGE_SCHEMA
+from driftdock.sources.messages import LETTER_DELIVERY_SCHEMA, MESSAGE_SCHEMA, Source
 
 COLUMN_LIST_SCHEMA = "table_name STRING, column_name STRING, column_type STRING, ordinal INT"
 
 # The warehouse tables whose rows are among the inputs, each as stored_<table>.parquet.
 STORED_TABLES = ("login", "iap_transaction", "client_latency")
 
+_MICRO_BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 class Inputs:
     """The Parquet tables ``<folder>/<name>.parquet``; each may be one file or a folder of them."""
@@ -28,6 +30,10 @@ class Inputs:
         """The deliveries, split so that all cores can parse them."""
         return spread(self.deliveries(), "seq")
 
+    def message_stream(self) -> DataFrame:
+        """The same as a stream over the files where they lie, which is in no particular order."""
+        return spread(self._stream("broker_messages", MESSAGE_SCHEMA), "seq", self.deliveries())
+
     def events(self) -> DataFrame:
         """The deliveries parsed, each with its inferred schema or its error."""
         return parse_events(self.messages())
@@ -44,6 +50,10 @@ class Inputs:
         """``dead_letter_backlog``: one row per delivery from the dead-letter topic."""
         return self._read("dead_letter_backlog", LETTER_DELIVERY_SCHEMA)
 
+    def letter_stream(self) -> DataFrame:
+        """The same as a stream, in no particular order."""
+        return self._stream("dead_letter_backlog", LETTER_DELIVERY_SCHEMA)
+
     def archive_lines(self) -> DataFrame:
         """``archive_lines``: one row per line of the files that clients uploaded."""
         return self._read("archive_lines", "line_id BIGINT, file_name STRING, line STRING")
@@ -61,3 +71,10 @@ class Inputs:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
+
+    def _stream(self, name: str, schema: str) -> DataFrame:
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        pattern = f"{self.folder}/{{{name}}}.parquet"
+        limit = _MICRO_BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = {"maxBytesPerTrigger": str(limit), "maxFileAge": "36500d"}
+        return Source(pattern, "parquet", options, schema).stream(self.spark)

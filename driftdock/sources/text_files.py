@@ -27,7 +27,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     split = ["file_name", "path", "split_start"]
     splits, found = checkpoint_measuring(
-        lines.groupBy(*split).agg(F.expr("count(*) AS lines"), F.expr("min(running_id) AS start")),
+        lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("running_id").alias("start")),
         size="coalesce(sum(2 * octet_length(path) + 64), 0)",
     )
     offsets = with_preceding(splits, [], split, sums={"lines_before": "lines"})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftdock.operators.dead_letters import LETTER_TYPE, dead_letter_records
+from driftdock.operators.dead_letters import LETTER_AS_JSON, LETTER_TYPE, dead_letter_records
 from driftdock.runtime.folders import Folder
 from driftdock.runtime.frames import read_folders
 from driftdock.storage.table import ORIGIN_TYPE
@@ -35,3 +35,22 @@ class DeadLetters:
         """All letters published so far."""
         batches = (self.folder / name for name in self.folder.names())
         return read_folders(self.folder.spark, batches, LETTERS_SCHEMA, self.file_format)
+
+    def stream(self) -> DataFrame:
+        """The letters published so far and from now on, as a streaming frame."""
+        reader = self.folder.spark.readStream.format(self.file_format).schema(LETTERS_SCHEMA)
+        # A subfolder whose name starts with an underscore is still being written.
+        return reader.load(f"{self.folder}/[^_]*")
+
+    def as_deliveries(self) -> DataFrame:
+        """The letters as a dead-letter topic would deliver them, to be triaged or redriven.
+
+        A letter's id is its message's ``seq``, and it was published when its file was written.
+        """
+        letters = self.read()
+        written_at = "_metadata.file_modification_time" if letters.inputFiles() else "NULL"
+        return letters.selectExpr(
+            "seq AS letter_id",
+            f"CAST({written_at} AS TIMESTAMP) AS publish_time",
+            f"{LETTER_AS_JSON} AS payload",
+        )

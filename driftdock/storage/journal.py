@@ -1,33 +1,51 @@
 """The numbered record of what has happened to a dataset."""
 
 import json
+from collections import deque
 from collections.abc import Iterator
 
 from driftdock.runtime.folders import Folder
 
-_ENTRY_FILE = "entry.json"
+_FILE_NAME = "entries.json"
 
 
 class Journal:
-    """An append-only list of small JSON entries that several writers can share without a lock."""
+    """An append-only list of small JSON entries that several writers can share without a lock.
 
-    def __init__(self, folder: Folder):
+    Each entry is a file of its own. Every ``bundle_size`` entries are also copied into one file, so
+    that a stream which has run for months is quick to restart.
+    """
+
+    def __init__(self, folder: Folder, bundle_size: int = 500):
         self.folder = folder
+        self.bundle_size = bundle_size
         self.entries_read = 0
+        self._latest: deque[dict] = deque(maxlen=bundle_size)
 
     def unread(self) -> Iterator[dict]:
         """The entries that were appended, by anyone, since the last call."""
-        while (entry := self.folder / self._next_name()).exists():
-            content = json.loads(entry.read_text(_ENTRY_FILE))
-            self.entries_read += 1
-            yield content
+        while source := self._next_source():
+            for entry in json.loads(source.read_text(_FILE_NAME)):
+                self.entries_read += 1
+                self._latest.append(entry)
+                yield entry
 
     def try_append(self, entry: dict) -> bool:
         """Append an entry only if every existing entry has been read. True if it was appended."""
-        text = json.dumps(entry)
-        return self.folder.publish(
-            self._next_name(), lambda draft: draft.write_text(_ENTRY_FILE, text)
-        )
+        if self.entries_read and self.entries_read % self.bundle_size == 0:
+            first = self.entries_read - self.bundle_size
+            self._publish(_name(first, self.bundle_size), list(self._latest))
+        return self._publish(_name(self.entries_read, 1), [entry])
+
+    def _next_source(self) -> Folder | None:
+        sizes = [1] if self.entries_read % self.bundle_size else [self.bundle_size, 1]
+        sources = (self.folder / _name(self.entries_read, size) for size in sizes)
+        return next((source for source in sources if source.exists()), None)
+
+    def _publish(self, name: str, entries: list[dict]) -> bool:
+        text = json.dumps(entries)
+        return self.folder.publish(name, lambda draft: draft.write_text(_FILE_NAME, text))
+
 
-    def _next_name(self) -> str:
-        return f"{self.entries_read:012d}"
+def _name(first: int, count: int) -> str:
+    return f"{first:012d}-{count}"

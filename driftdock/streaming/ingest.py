@@ -6,8 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from driftdock.operators.dead_letters import LETTER_AS_JSON
 from driftdock.plans.loader import Loader
 from driftdock.runtime.folders import Folder, safe_name
+from driftdock.storage.dead_letters import DeadLetters
 from driftdock.streaming.redeliveries import first_deliveries, with_first_seqs
 from driftdock.streaming.runner import MicroBatch, for_each_batch, triggered
 
@@ -61,3 +63,19 @@ def start_archiving(
     """Store every delivery unchanged and once, as Parquet that ingestion can be replayed from."""
     writer = messages.writeStream.format("parquet").option("checkpointLocation", str(checkpoint))
     return triggered(writer, every).start(archive)
+
+
+def start_forwarding(
+    dead_letters: DeadLetters,
+    sink_format: str,
+    sink_options: Mapping[str, str],
+    checkpoint: str | Folder,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Pass dead letters on to any sink that takes a ``value`` column, such as a Kafka topic.
+
+    As a stream of its own, it lets ingestion go on while that sink is down.
+    """
+    values = dead_letters.stream().selectExpr(f"{LETTER_AS_JSON} AS value")
+    writer = values.writeStream.format(sink_format).options(**sink_options)
+    return triggered(writer.option("checkpointLocation", str(checkpoint)), every).start()

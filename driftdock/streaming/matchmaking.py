@@ -20,14 +20,16 @@ _STEP_BY_TABLE = {
     "matchmaking_complete": "complete",
     "matchmaking_failed": "failed",
 }
+_DAY = micros(timedelta(days=1))
 
 
 class MatchmakingWaits:
     """Keeps in ``waits`` each match's first start and its first result within ``patience``.
 
     A stream-stream join would drop whatever comes after its watermark, and could not take back a
-    pairing when an earlier start turns up. So the three kinds of event are logged, and each
-    micro-batch pairs again the matches that it touches.
+    pairing when an earlier start turns up. Instead, the state store keeps one number per match,
+    its earliest start, and results are logged with their day. A micro-batch pairs again only the
+    matches that it touches, and reads only the log's files for the days on which those started.
     """
 
     def __init__(self, folder: Folder, patience: timedelta = timedelta(minutes=10)):
@@ -38,47 +40,58 @@ class MatchmakingWaits:
             "match_id STRING, started_at TIMESTAMP, outcome STRING, wait_micros BIGINT",
             keys=["match_id"],
         )
-        self._steps = BatchLog(folder / "steps", "match_id STRING, step STRING, at BIGINT")
+        self._results = BatchLog(
+            folder / "results", "match_id STRING, step STRING, at BIGINT, day BIGINT"
+        )
 
     def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume following a stream of messages, in any order."""
-        step = f"""struct(
-            {field_value("match_id", "string")} AS match_id,
-            {look_up("table_name", _STEP_BY_TABLE)} AS step,
-            unix_micros({field_value("event_timestamp", "timestamp")}) AS at
-        )"""
-        steps = with_computed(events_for(messages, list(_STEP_BY_TABLE)), "step", step)
-        return for_each_batch(steps.select("step.*").dropna(), self._pair, self.checkpoint, every)
+        steps = _steps(messages)
+        starts = steps.groupBy("match_id").agg(
+            F.expr("min(IF(step = 'start', at, NULL)) AS started")
+        )
+        updates = steps.where("step != 'start'").unionByName(starts, allowMissingColumns=True)
+        return for_each_batch(updates, self._pair, self.checkpoint, every, stateful=True)
 
     def _pair(self, batch: MicroBatch) -> None:
-        self._steps.append(batch.rows.distinct(), batch.number)
-        touched = self._steps.read(first=batch.number).select("match_id").distinct()
-        history = self._steps.read().join(touched, "match_id", "left_semi")
-        self.waits.upsert(pair_steps(history, self.patience), batch.number)
+        new_results = batch.rows.where("step IS NOT NULL").selectExpr(
+            "match_id", "step", "at", f"at DIV {_DAY} AS day"
+        )
+        self._results.append(new_results.distinct(), batch.number)
+
+        starts = batch.rows.where("started IS NOT NULL").select("match_id", "started")
+        spanned = f"sequence(started DIV {_DAY}, (started + {micros(self.patience)}) DIV {_DAY})"
+        days = [day for (day,) in starts.selectExpr(f"explode({spanned})").distinct().collect()]
+        results = self._results.read().where(F.col("day").isin(days))
+        self.waits.upsert(pair_with_results(starts, results, self.patience), batch.number)
 
 
-def pair_steps(steps: DataFrame, patience: timedelta) -> DataFrame:
-    """One row per match with a start, given ``(match_id, step, at)`` with times in microseconds.
+def _steps(messages: DataFrame) -> DataFrame:
+    """Each usable matchmaking event as ``(match_id, step, at)``, with its time in microseconds."""
+    step = f"""struct(
+        {field_value("match_id", "string")} AS match_id,
+        {look_up("table_name", _STEP_BY_TABLE)} AS step,
+        unix_micros({field_value("event_timestamp", "timestamp")}) AS at
+    )"""
+    events = events_for(messages, list(_STEP_BY_TABLE))
+    return with_computed(events, "step", step).select("step.*").dropna()
 
-    Starts are reduced to one per match before the join, so it never multiplies rows.
+
+def pair_with_results(starts: DataFrame, results: DataFrame, patience: timedelta) -> DataFrame:
+    """Give each match that ``started`` its earliest result in time; on a tie, ``complete`` wins.
+
+    A match has only one start here, so the join never multiplies results. It is an inner join so
+    that Spark can split the results of a hot match over many tasks.
     """
-    starts = steps.where("step = 'start'").groupBy("match_id").agg(F.min("at").alias("started"))
-    is_result = f"step != 'start' AND at - started BETWEEN 0 AND {micros(patience)}"
-    waits = (
-        F.expr(f"min(IF({is_result} AND step = '{step}', at - started, NULL)) AS until_{step}")
-        for step in ("complete", "failed")
+    earliest = (
+        results.join(starts, "match_id")
+        .where(f"at - started BETWEEN 0 AND {micros(patience)}")
+        .groupBy("match_id")
+        .agg(F.min(F.struct("at", "step")).alias("result"))
     )
-    wait = "least(until_complete, until_failed)"
-    return (
-        steps.join(starts, "match_id")
-        .groupBy("match_id", "started")
-        .agg(*waits)
-        .selectExpr(
-            "match_id",
-            "timestamp_micros(started) AS started_at",
-            f"""CASE {wait}
-                WHEN until_complete THEN 'complete' WHEN until_failed THEN 'failed' ELSE 'none'
-            END AS outcome""",
-            f"{wait} AS wait_micros",
-        )
+    return starts.join(earliest, "match_id", "left").selectExpr(
+        "match_id",
+        "timestamp_micros(started) AS started_at",
+        "coalesce(result.step, 'none') AS outcome",
+        "result.at - started AS wait_micros",
     )

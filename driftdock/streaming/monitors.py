@@ -38,8 +38,8 @@ class TableTraffic:
             parse_events(messages)
             .groupBy(F.window("publish_time", "1 hour"), "table_name")
             .agg(
-                F.expr("count(*) AS message_count"),
-                F.expr("count_if(fields IS NULL) AS invalid_count"),
+                F.count("*").alias("message_count"),
+                F.count("error").alias("invalid_count"),
                 F.expr(f"sum({size}) AS payload_bytes"),
                 F.expr(f"max({size}) AS largest_payload"),
             )
@@ -72,11 +72,11 @@ class InvalidRateAlerts:
         """Start or resume watching a stream of messages."""
         rates = (
             parse_events(messages)
-            .selectExpr("publish_time", "fields IS NULL AS is_invalid")
+            .select("publish_time", "error")
             .groupBy(F.window("publish_time", "1 hour", "15 minutes"))
             .agg(
-                F.expr("count(*) AS message_count"),
-                F.expr("count_if(is_invalid) AS invalid_count"),
+                F.count("*").alias("message_count"),
+                F.count("error").alias("invalid_count"),
             )
             .selectExpr(
                 "window.start AS window_start",
@@ -117,9 +117,9 @@ class DeadLetterIncidents:
             open_letters(deliveries)
             .groupBy("table_name", "reason", F.expr(period).alias("period"))
             .agg(
-                F.expr("min(publish_time) AS first_time"),
-                F.expr("max(publish_time) AS last_time"),
-                F.expr("count(*) AS letters"),
+                F.min("publish_time").alias("first_time"),
+                F.max("publish_time").alias("last_time"),
+                F.count("*").alias("letters"),
             )
         )
         return for_each_batch(periods, self._save, self.checkpoint, every, stateful=True)
@@ -137,9 +137,9 @@ class DeadLetterIncidents:
             .selectExpr("*", f"count_if(follows_gap) {in_time_order} AS incident")
             .groupBy("table_name", "reason", "incident")
             .agg(
-                F.expr("min(first_time) AS started_at"),
-                F.expr("max(last_time) AS ended_at"),
-                F.expr("sum(letters) AS letter_count"),
+                F.min("first_time").alias("started_at"),
+                F.max("last_time").alias("ended_at"),
+                F.sum("letters").alias("letter_count"),
             )
             .drop("incident")
         )

@@ -55,7 +55,7 @@ class NewFieldAlerts:
 
 def _earliest(sightings: DataFrame, *keys: str) -> DataFrame:
     return sightings.groupBy(*keys).agg(
-        F.expr("min(seq) AS seq"),
-        F.expr("min_by(publish_time, seq) AS publish_time"),
-        F.expr("min_by(publisher_id, seq) AS publisher_id"),
+        F.min("seq").alias("seq"),
+        F.min_by("publish_time", "seq").alias("publish_time"),
+        F.min_by("publisher_id", "seq").alias("publisher_id"),
     )

@@ -234,11 +234,14 @@ def _game():
 def _deliveries():
     # The match is paired in the first micro-batch; its earlier start only comes in the last.
     opening = [
-        envelope(f"matchmaking_{step}", match_id="revised", event_timestamp=f"29-03-2025 {at}:00.000")
+        envelope(
+            f"matchmaking_{step}", match_id="revised", event_timestamp=f"29-03-2025 {at}:00.000"
+        )
         for step, at in (("failed", "22:02"), ("start", "22:30"), ("complete", "22:31"))
     ]
-    times = [envelope("times", event_timestamp=value, seenAt=value, event_id="e") for value in TIMES]
-    times += [envelope("times", sentiment="good", Zone=None, uptime=1), envelope("times", B={}, a={})]
+    times = [envelope("times", event_timestamp=time, seenAt=time, event_id="e") for time in TIMES]
+    times += [envelope("times", sentiment="good", Zone=None, uptime=1)]
+    times += [envelope("times", B={}, a={})]
     payloads = [
         *opening,
         *BROKEN_ENVELOPES,
@@ -312,7 +315,8 @@ def _archive_lines():
         "blank.jsonl": ["", "  "],
         "c": [
             *('{"eventName":"old"}', '{"eventName":null,"eventData":{}}', '{"eventData":{}}'),
-            *('{"eventName":"old","eventData":null}', '{"eventName":"old","eventData":[{"time":1}]}'),
+            '{"eventName":"old","eventData":null}',
+            '{"eventName":"old","eventData":[{"time":1}]}',
             '{"eventName":"old","eventData":{},"table_name":null}',
             '{"eventName":"old","eventName":"old","eventData":{}}',
             legacy("old", nested={"time": 1}, text='"é\u2028\n'),
@@ -334,7 +338,8 @@ def _stored():
         "login": [
             *(login, login, {}, {}, login | {"platform": "pc"}, login | {"event_id": None}),
             *(login | {"device_tags": tags} for tags in (["a", "b"], ["b", "a"], [], [None], [])),
-            login | {"player_id": "guest", "event_timestamp": datetime(1969, 12, 31, 23, tzinfo=UTC)},
+            login
+            | {"player_id": "guest", "event_timestamp": datetime(1969, 12, 31, 23, tzinfo=UTC)},
         ],
         "iap_transaction": [
             *(purchase, purchase, {}, {"currency_amount": -1.5}),

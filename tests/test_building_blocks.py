@@ -5,11 +5,12 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from threading import Barrier
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from driftdock import RetryPolicy
+from driftdock import Folder, RetryPolicy
 from driftdock.operators.components import connected_components
 from driftdock.operators.running import with_preceding
 from driftdock.runtime.actions import is_transient
@@ -18,6 +19,7 @@ from driftdock.runtime.scratch import shared_folder
 from driftdock.sources.messages import MESSAGE_SCHEMA, messages_from_kafka
 from driftdock.sources.replay import replay_in_order
 from driftdock.sources.text_files import read_numbered_lines
+from driftdock.storage.journal import Journal
 from driftdock.streaming.runner import for_each_batch
 from tests.model.world import grouped
 from tests.support import assert_same_rows, rows_of, session_settings
@@ -105,6 +107,19 @@ def test_exactly_one_of_several_racing_publishers_wins(work, tmp_path):
     assert not list(tmp_path.rglob("_draft*"))
 
 
+def test_a_long_journal_is_read_from_few_files(work):
+    writer, stale = Journal(work, bundle_size=4), Journal(work, bundle_size=4)
+    entries = [{"number": number} for number in range(10)]
+    for entry in entries:
+        assert writer.try_append(entry)
+        assert list(writer.unread()) == [entry]
+    assert not stale.try_append({"number": "too late"})
+
+    with patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as reads:
+        assert list(stale.unread()) == entries
+    assert reads.call_count == 4
+
+
 @pytest.mark.parametrize(("error", "expected_calls"), [(OSError, 3), (ValueError, 1)])
 def test_only_passing_failures_are_retried(error, expected_calls):
     calls = []

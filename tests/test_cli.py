@@ -81,3 +81,26 @@ def test_an_archive_can_be_loaded_later(work, written):
     main(["archive", "--drain", f"--output={work / 'raw'}", f"--checkpoint={work / 'checkpoint'}"])
     main(["batch", "replay", f"--source={work / 'raw'}"])
     assert written() == ["landed", "untypable_value", "malformed_json"]
+
+
+def test_own_dead_letters_can_be_redriven_with_repairs(work, written):
+    redrive = ["redrive", "--own", "--repair", f"--source={work / 'letters'}"]
+    places = [f"--dead-letters={work / 'failed_again'}", f"--output={work / 'unreadable'}"]
+    main([*redrive, *places, "before any letter"])
+    main(["batch", "b"])
+    main([*redrive, *places, "after"])
+    assert written() == ["landed", "landed", "untypable_value", "malformed_json"]
+
+
+def test_dead_letters_are_forwarded_once(spark, work, written):
+    main(["batch", "b"])
+    (work / "letters" / "_draft-unfinished").write_text("part-0.json", '{"seq": 9}')
+    checkpoint, topic = f"--checkpoint={work / 'checkpoint'}", str(work / "topic")
+    for _ in range(2):
+        main(["forward", "--drain", checkpoint, "text", f"path={topic}"])
+    letters = [json.loads(value) for (value,) in rows_of(spark.read.text(topic))]
+    assert sorted(letter["error"]["reason"] for letter in letters) == [
+        "malformed_json",
+        "untypable_value",
+    ]
+    assert all(letter.keys() == {"error", "data", "table"} for letter in letters)

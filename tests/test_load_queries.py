@@ -1,5 +1,7 @@
 """What the batch jobs write, against the brute-force model."""
 
+from collections import Counter
+
 from driftdock.queries import loads
 from driftdock.sources.inputs import STORED_TABLES
 from tests.model import rules
@@ -108,6 +110,18 @@ def test_redrive_dead_letters(spark, world):
     assert_same_rows(loads.redrive_dead_letters(spark, world.folder), expected)
 
 
+def test_redrive_own_dead_letters(spark, world):
+    old_reasons = {event.seq: event.reason for event in world.judged if event.reason}
+    rejected = (event for event in world.events if event.seq in old_reasons)
+    unreadable = (None, None, "unreadable")
+    fates = Counter(
+        unreadable if e.payload is None else (e.table, old_reasons[e.seq], e.outcome)
+        for e in Warehouse(world.warehouse.schemas).load(rejected)
+    )
+    expected = [(*fate, count) for fate, count in fates.items()]
+    assert_same_rows(loads.redrive_own_dead_letters(spark, world.folder), expected)
+
+
 def test_ingest_with_repairs(spark, world):
     repaired = Warehouse(world.catalog).load(
         rules.parse(delivery, repair=True) for delivery in world.table("broker_messages")
@@ -133,7 +147,8 @@ def test_rebuild_with_majority_types(spark, world):
     expected = []
     for (table, name), kinds in ballots.items():
         winner = schemas[table][name]
-        stored = [rules.convert(e.values[name], e.types[name], winner) for e, _ in uses[table, name]]
+        events = (event for event, _ in uses[table, name])
+        stored = [rules.convert(e.values[name], e.types[name], winner) for e in events]
         filled = sum(name in row for row in rows[table])
         votes, misfits = kinds.count(winner), stored.count(rules.MISFIT)
         expected.append((table, name, winner, kinds[0], votes, misfits, filled))

@@ -2,7 +2,7 @@
 
 import json
 
-from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as some
 
 from driftdock import TimeRule
@@ -10,20 +10,11 @@ from driftdock.operators.inference import parse_events
 from driftdock.operators.routing import judge, judge_evolving
 from driftdock.operators.rows import coerce_values, to_typed_rows
 from driftdock.operators.schemas import gather_schemas, no_schemas
+from driftdock.runtime.frames import local_frame
 from tests.model import rules
 from tests.odd_inputs import CATALOG
 from tests.support import MIDNIGHT, assert_same_rows, column_list, envelope, messages_frame, rows_of
 
-# Each example is one Spark job over many messages, so a few are enough and shrinking is too slow.
-few_large_examples = settings(
-    max_examples=6,
-    deadline=None,
-    database=None,
-    derandomize=True,
-    phases=[Phase.generate],
-    suppress_health_check=list(HealthCheck),
-)
-
 keys = some.sampled_from(["a", "A", "b1", "time", "Time", "_seq", "table_name"]) | some.text(
     max_size=2
 )
@@ -46,13 +37,30 @@ damaged = some.builds(
 numbers = some.from_regex(r"-?(0|[1-9][0-9]{0,6})(\.[0-9]{1,5})?(e-?[0-9])?", fullmatch=True)
 
 
+def drawn(strategy, count):
+    """Many examples at once, so that one Spark job can check them all."""
+    examples = []
+
+    @settings(
+        max_examples=count,
+        database=None,
+        derandomize=True,
+        suppress_health_check=list(HealthCheck),
+    )
+    @given(strategy)
+    def collect(example):
+        examples.append(example)
+
+    collect()
+    return examples
+
+
 def parsed_by_model(payloads):
     return [rules.parse({"seq": seq, "payload": one}) for seq, one in enumerate(payloads, 1)]
 
 
-@few_large_examples
-@given(some.lists(envelopes | damaged, min_size=80, max_size=80))
-def test_any_payload_is_parsed_like_the_model(spark, payloads):
+def test_any_payload_is_parsed_like_the_model(spark):
+    payloads = drawn(envelopes | damaged, 1000)
     events = parse_events(messages_frame(spark, payloads))
     assert_same_rows(
         events.select("seq", "message", "table_name", "signature", "error", "location"),
@@ -63,13 +71,11 @@ def test_any_payload_is_parsed_like_the_model(spark, payloads):
     )
 
 
-@few_large_examples
-@given(some.lists(numbers, min_size=40, max_size=40))
-def test_any_number_is_stored_like_the_model(spark, sent):
+def test_any_number_is_stored_like_the_model(spark):
     columns = CATALOG["typed"]
     payloads = [
         f'{{"table_name":"typed","data":{{"{column}":{form % number}}}}}'.encode()
-        for number in sent
+        for number in drawn(numbers, 500)
         for column in ("s", "d", "n", "ss", "ds")
         for form in ("%s", '"%s"', "[%s]")
     ]
@@ -80,6 +86,22 @@ def test_any_number_is_stored_like_the_model(spark, sent):
     assert_same_rows(to_typed_rows(coerce_values(accepted), columns), expected)
 
 
+def test_exactly_the_days_of_the_calendar_are_times(spark):
+    texts = [
+        text
+        for year in (0, 1, 4, 100, 400, 1582, 1900, 2000, 2023, 2024, 9996, 9999)
+        for month in range(14)
+        for day in range(33)
+        for text in (
+            f"{day:02}-{month:02}-{year:04} 23:59:59.999",
+            f"{year:04}-{month:02}-{day:02} 00:00:00.000001",
+        )
+    ]
+    rule, frame = TimeRule(), local_frame(spark, [{"text": text} for text in texts], "text STRING")
+    expected = [(text, bool(time := rules.parse_time(text)), time) for text in texts]
+    assert_same_rows(frame.selectExpr("text", rule.is_time("text"), rule.parse("text")), expected)
+
+
 def test_the_rule_for_timestamps_can_be_changed(spark):
     rule = TimeRule("_at", ("yyyy/MM/dd HH.mm.ss",))
     texts = [

@@ -3,7 +3,11 @@
 import hashlib
 from datetime import timedelta
 
+import pytest
+
 from driftdock.queries import streams
+from driftdock.queries.trial import ordered_stream
+from driftdock.sources.inputs import Inputs
 from tests.model.rules import Warehouse
 from tests.model.world import grouped, micros
 from tests.support import assert_same_rows
@@ -135,3 +139,23 @@ def test_stream_matchmaking_waits(spark, world):
             wait, outcome = min(results, default=(None, "none"))
             expected.append((match, started, outcome, wait))
     assert_same_rows(streams.stream_matchmaking_waits(spark, world.folder), expected)
+
+
+@pytest.mark.parametrize(
+    "check",
+    [
+        test_read_messages,
+        test_stream_table_traffic,
+        test_stream_invalid_rate_alerts,
+        test_stream_dead_letter_incidents,
+        test_stream_matchmaking_waits,
+    ],
+)
+@pytest.mark.parametrize("world", ["odd", "sample"], indirect=True)
+def test_shuffled_micro_batches_change_nothing(spark, world, monkeypatch, check):
+    def shuffled(rows):
+        return ordered_stream(rows.selectExpr("*", "rand(7) AS lot"), "lot").drop("lot")
+
+    monkeypatch.setattr(Inputs, "message_stream", lambda inputs: shuffled(inputs.deliveries()))
+    monkeypatch.setattr(Inputs, "letter_stream", lambda inputs: shuffled(inputs.letters()))
+    check(spark, world)

@@ -15,7 +15,7 @@ from driftdock.operators.inference import parse_events, store_events
 from driftdock.operators.schemas import merge_schemas
 from driftdock.plans import compaction
 from driftdock.plans.archive import load_archive
-from driftdock.plans.daily import load_day
+from driftdock.plans.daily import catch_up
 from driftdock.plans.loader import Loader
 from driftdock.plans.reconcile import reconcile
 from driftdock.plans.redrive import redrive
@@ -76,7 +76,7 @@ def _build_parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, *_LOADING, "checkpoint")
     stream.add_argument("--drop-redeliveries", action="store_true", help="load each message once")
     day = add("day", _day, *_LOADING)
-    day.add_argument("day", type=date.fromisoformat, help="YYYY-MM-DD")
+    day.add_argument("days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
     batch = add("batch", _batch, *_LOADING)
     files = add("files", _files, *_LOADING)
     retry = add("redrive", _redrive, *_LOADING, "output")
@@ -165,8 +165,8 @@ def _batch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _day(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the messages published on one UTC day."""
-    load_day(_loader(spark, options), _messages(spark, options), options.day)
+    """Load the messages published on a UTC day, or on several, as one run per day."""
+    catch_up(_loader(spark, options), _messages(spark, options), options.days)
 
 
 def _files(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from driftdock.functions.column_types import coerced, converted, fits, is_spelt_as
 from driftdock.functions.event_fields import DATA_BY_COLUMN
 from driftdock.functions.json_values import without_lone_surrogates
-from driftdock.functions.sql_text import as_ddl, is_one_of, literal, quoted
+from driftdock.functions.sql_text import as_ddl, is_one_of, literal, look_up, quoted
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 from driftdock.operators.inference import events_for
 from driftdock.operators.routing import judge_evolving, with_doubtful_values
@@ -80,7 +80,9 @@ def to_typed_rows(
         for name, type_name in column_types.items()
     }
     record = f"from_json(conformed, {literal(f'data STRUCT<{as_ddl(sent_types)}>')}).data"
-    row = ", ".join(f"{value(*column)} AS {quoted(column[0])}" for column in column_types.items())
+    row = ", ".join(
+        f"{value(name, type_name)} AS {quoted(name)}" for name, type_name in column_types.items()
+    )
     # Spark interprets what is inside a lambda, and so does not compile code for every table.
     columns = f"inline(transform(array({record}), record -> struct({row})))"
     return accepted.selectExpr(*keep, columns)
@@ -96,6 +98,11 @@ def _destination_as(type_name: str) -> str:
 def preview_rows(
     messages: DataFrame, known: DataFrame, tables: Sequence[str], column_types: Mapping[str, str]
 ) -> DataFrame:
-    """Some columns of the rows that ingestion would land in ``tables``, without landing any."""
-    accepted = judge_evolving(events_for(messages, tables), known).where("accepted")
+    """Some columns of the rows that ingestion would land in ``tables``, without landing any.
+
+    A table that has one of these columns with another type is left out.
+    """
+    retyped = f"filter(columns, listed -> listed.type != {look_up('listed.name', column_types)})"
+    judged = judge_evolving(events_for(messages, tables), known)
+    accepted = judged.where(f"accepted AND size({retyped}) = 0")
     return to_typed_rows(coerce_values(accepted), column_types)

@@ -111,8 +111,8 @@ def merge_schemas(events: DataFrame, known: DataFrame, offers_per_pass: int = 10
     the first event to bring a given set of new fields can matter; call it an *offer*. Each pass
     finds the offers in parallel and applies each table's earliest ``offers_per_pass``. That is
     usually all of them. If optional keys come in more combinations than that, the columns just
-    added make most of the others void, and the next pass deals with what is left. Up to the
-    default, Spark picks those earliest offers in each task before it shuffles them.
+    added make most of the others void, and the next pass deals with what is left. The default is
+    the largest number of earliest offers that Spark picks in each task, before shuffling them.
     """
     grown = schemas = known.select("table_name", "columns")
     offers = _first_of_each_shape(events)

@@ -22,10 +22,10 @@ def compact_tables(dataset: Dataset, target_bytes: int = DEFAULT_TARGET_BYTES) -
     """
     dataset.refresh()
     tables = list(dataset.tables.values())
-    surveys = side_by_side(
+    candidates = side_by_side(
         dataset.spark, (partial(_small_segments, table, target_bytes) for table in tables)
     )
-    chosen = {table.name: sizes for table, sizes in zip(tables, surveys) if sizes}
+    chosen = {table.name: sizes for table, sizes in zip(tables, candidates) if sizes}
     if not chosen:
         return
     batch = dataset.begin(f"compact-{uuid4().hex}")

@@ -1,11 +1,16 @@
 """Scheduled loading: one run per UTC day of publication."""
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date, timedelta
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from driftdock.functions.times import utc_day
 from driftdock.plans.loader import Loader
+from driftdock.runtime.actions import side_by_side
+from driftdock.runtime.scratch import shared_folder
 
 RUN_PREFIX = "day-"
 
@@ -27,4 +32,37 @@ def load_day(loader: Loader, messages: DataFrame, day: date) -> None:
 
     Running a finished day again changes nothing, so run a day only when its late deliveries are in.
     """
-    loader.load(published_on(messages, day), f"{RUN_PREFIX}{day}")
+    loader.load(published_on(messages, day), _run_name(day))
+
+
+def catch_up(loader: Loader, messages: DataFrame, days: Iterable[date], at_once: int = 7) -> None:
+    """Do the runs of several days, with the same result as ``load_day`` for one after the other.
+
+    A run depends on the one before it only for its schemas. So each run reopens the dataset and
+    changes the schemas in its turn, while up to ``at_once`` of them parse and write side by side.
+    """
+    for group in batched(sorted(set(days)), at_once):
+        loader.retry.run(partial(_run_together, loader, messages, group))
+    loader.dataset.register()
+
+
+def _run_together(loader: Loader, messages: DataFrame, days: Sequence[date]) -> None:
+    spark = loader.dataset.spark
+    runs = [
+        (loader.reopened(), _run_name(day), published_on(messages, day))
+        for day in days
+        if not loader.dataset.has_finished(_run_name(day))
+    ]
+
+    def begun_in_order(parsed: Sequence[DataFrame]) -> Iterator[Callable[[], None]]:
+        for (own, name, _), events in zip(runs, parsed):
+            own.begin(events, name)
+            yield partial(own.land, events, name)
+
+    with shared_folder(spark).temporary_child("staged") as staging:
+        parsing = (partial(own.store, rows, name, staging / name) for own, name, rows in runs)
+        side_by_side(spark, begun_in_order(side_by_side(spark, parsing)))
+
+
+def _run_name(day: date) -> str:
+    return f"{RUN_PREFIX}{day}"

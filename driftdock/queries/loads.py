@@ -96,9 +96,8 @@ def ingest_into_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Load day after day, reopening the dataset each time, and report each run per table."""
     inputs = Inputs(spark, folder)
-    trial, messages = _warehouse(inputs), inputs.messages()
-    for day in daily.publish_days(inputs.deliveries()):
-        daily.load_day(trial.loader.reopened(), messages, day)
+    trial = _warehouse(inputs)
+    daily.catch_up(trial.loader, inputs.messages(), daily.publish_days(inputs.deliveries()))
     return written.batch_history(trial.dataset, trial.dead_letters).selectExpr(
         f"DATE(substr(batch, {len(daily.RUN_PREFIX) + 1})) AS run_day", "* EXCEPT (batch)"
     )

@@ -144,7 +144,8 @@ def _value_symptom(value: str) -> str:
     """A value's outline. A text keeps its punctuation, and in a time each digit's place."""
     text = f"CAST({value} AS STRING)"
     first_kind = json_kind(f"get({elements_of(value)}, 0)")
-    time_layout = f"regexp_replace(regexp_replace({text}, '[A-Za-z_]+', 'a'), '[0-9]', '9')"
+    letters = f"regexp_replace({text}, '[A-Za-z_]++(?: [A-Za-z_]++)*+', 'a')"
+    time_layout = f"regexp_replace({letters}, '[0-9]', '9')"
     words = f"regexp_replace({text}, '[A-Za-z_][A-Za-z0-9_]*+(?: [A-Za-z0-9_]++)*+', 'a')"
     return f"""CASE {json_kind(value)}
         WHEN 'array' THEN coalesce('array starting with ' || {first_kind}, 'empty array')

@@ -17,6 +17,8 @@ _IN_RELEASE_ORDER = """OVER (
 _HISTOGRAM_BUCKETS = 64
 # A release drops or introduces a field if that changes its share of events by this factor.
 _STEP_FACTOR = 10
+# Fewer values than this can resemble anything by chance.
+_FEWEST_VALUES = 10
 
 
 def _with_release(events: DataFrame) -> DataFrame:
@@ -72,8 +74,11 @@ def suggest_column_renames(
     The timing must fit: one release all but stops sending ``old_column`` and starts sending
     ``new_column``, which ``column_list`` does not have yet. So must the values: only columns of
     the same type and make-up meet, and ``value_overlap`` is the share that their histograms have
-    in common. ``score`` is that times the ratio of their fill rates. A pair is reported if each
-    is the other's best match, and ``read_as`` is the SQL that reads the two as one.
+    in common. ``score`` is that times the ratio of their fill rates. ``read_as`` is the SQL that
+    reads the two as one.
+
+    The values must single a pair out. Columns that each resemble several others, such as the flags
+    of experiments that come and go, are not reported.
     """
     tallies = checkpoint(_tally_values(_with_release(events)))
     counts = tallies.groupBy("table_name", "app_version", "column_name").agg(
@@ -101,10 +106,8 @@ def suggest_column_renames(
         0D, (total, common) -> total + common
     )"""
     fill_ratio = "least(old_share, new_share) / greatest(old_share, new_share)"
-    ranks = " + ".join(
-        f"""row_number() OVER (
-            PARTITION BY table_name, {side} ORDER BY score DESC, old_column, new_column, app_version
-        )"""
+    rivals = " + ".join(
+        f"count(*) OVER (PARTITION BY table_name, {side}) - 1"
         for side in ("old_column", "new_column")
     )
     return (
@@ -118,11 +121,11 @@ def suggest_column_renames(
             f"round({overlap} * {fill_ratio}, 6) AS score",
             "format_string('coalesce(`%s`, `%s`)', new_column, old_column) AS read_as",
         )
-        .where(F.col("score") >= min_score)
+        .where(F.col("value_overlap") >= min_score)
         .distinct()
-        .selectExpr("*", f"{ranks} = 2 AS is_mutual")
-        .where("is_mutual")
-        .drop("is_mutual")
+        .selectExpr("*", f"{rivals} AS rivals")
+        .where((F.col("rivals") == 0) & (F.col("score") >= min_score))
+        .drop("rivals")
     )
 
 
@@ -159,11 +162,12 @@ def _tally_values(events: DataFrame) -> DataFrame:
 def _describe_values(tallies: DataFrame) -> DataFrame:
     """For each column, the ``histogram`` of its values, once for each of its common make-ups."""
     column = ("table_name", "column_name")
-    share = f"count / sum(count) OVER (PARTITION BY {', '.join(column)}) AS share"
+    total = f"sum(count) OVER (PARTITION BY {', '.join(column)}) AS total"
 
     def shares(trait: str) -> DataFrame:
         counts = tallies.groupBy(*column, trait).agg(F.sum("count").alias("count"))
-        return counts.selectExpr(*column, trait, share)
+        telling = counts.selectExpr("*", total).where(F.col("total") >= _FEWEST_VALUES)
+        return telling.selectExpr(*column, trait, "count / total AS share")
 
     histograms = (
         shares("bucket")

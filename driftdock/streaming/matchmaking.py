@@ -61,6 +61,7 @@ class MatchmakingWaits:
 
         starts = batch.rows.where("started IS NOT NULL").select("match_id", "started")
         spanned = f"sequence(started DIV {_DAY}, (started + {micros(self.patience)}) DIV {_DAY})"
+        # Only distinct days are collected, so their number is bounded by the calendar.
         days = [day for (day,) in starts.selectExpr(f"explode({spanned})").distinct().collect()]
         results = self._results.read().where(F.col("day").isin(days))
         self.waits.upsert(pair_with_results(starts, results, self.patience), batch.number)

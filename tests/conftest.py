@@ -8,8 +8,8 @@ from driftdock import Dataset, DeadLetters, Folder, Loader, RetryPolicy, build_s
 from tests.model.world import World
 from tests.odd_inputs import write_odd_inputs
 
-# Test jobs are too short to repay the JVM's optimising compiler or its concurrent collector.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of short jobs generate more code than the JVM has room for by default.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             # An offset of 12:45 or 13:45 exposes anything that is not done in UTC.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         }

@@ -47,6 +47,8 @@ def test_a_rename_is_told_from_unrelated_changes_in_the_same_release(spark):
         mood, skin = chance.choice(["calm", "tense"]), chance.choice(["paper", "dusk"])
         old = {"map": place, "mood": mood, "speed": speed, "slot": chance.randrange(3)}
         new = {"arena": place, "skin": skin, "pace": speed, "price": chance.gauss(9000, 500)}
+        old |= {flag: chance.choice(["on", "off"]) for flag in ("trial_1", "trial_2")}
+        new |= {flag: chance.choice(["on", "off"]) for flag in ("trial_3", "trial_4")}
         texts += [
             envelope("t", app_version="1.9.0", kept=place, **old),
             envelope("t", app_version="1.10.0", kept=place, listed=mood, **new),
@@ -62,9 +64,7 @@ def test_a_rename_is_told_from_unrelated_changes_in_the_same_release(spark):
 
 def test_suggest_column_renames(spark, world, sample):
     found = [row[:3] for row in rows_of(reports.suggest_column_renames(spark, world.folder))]
-    assert (("user_knockout", "map_id", "arena_id") in found) == (world is sample)
-    for table, old, new in found:
-        assert not any(e.table == table and {old, new} <= e.types.keys() for e in world.valid)
+    assert found == ([("user_knockout", "map_id", "arena_id")] if world is sample else [])
 
 
 def test_letters_with_one_reason_are_split_by_their_causes(spark):

@@ -1,6 +1,7 @@
 """Generated messages get the same verdicts and values as in the brute-force model."""
 
 import json
+import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as some
@@ -8,7 +9,7 @@ from hypothesis import strategies as some
 from driftdock import TimeRule
 from driftdock.operators.inference import parse_events
 from driftdock.operators.routing import judge, judge_evolving
-from driftdock.operators.rows import coerce_values, to_typed_rows
+from driftdock.operators.rows import coerce_values, preview_rows, to_typed_rows
 from driftdock.operators.schemas import gather_schemas, no_schemas
 from driftdock.runtime.frames import local_frame
 from tests.model import rules
@@ -86,6 +87,20 @@ def test_any_number_is_stored_like_the_model(spark):
     assert_same_rows(to_typed_rows(coerce_values(accepted), columns), expected)
 
 
+def test_extreme_numbers_survive_in_a_message_that_is_written_anew(spark):
+    columns = {"table_name": "string", "a": "double", "b": "double", "c": "bigint"}
+    data = '{"A":-1e999,"b":"1e999","c":9223372036854775807.0}'
+    messages = messages_frame(spark, [f'{{"table_name":"T","data":{data}}}'])
+    rows = preview_rows(messages, gather_schemas(column_list(spark, t=columns)), ["t"], columns)
+    assert rows_of(rows) == [(1, "t", -math.inf, math.inf, 2**63 - 1)]
+
+
+def test_a_preview_leaves_out_tables_whose_column_has_another_type(spark):
+    messages = messages_frame(spark, [envelope("t", a="1"), envelope("u", a=2), envelope("v", b=3)])
+    rows = preview_rows(messages, no_schemas(spark), ["t", "u", "v"], {"a": "string"})
+    assert_same_rows(rows, [(1, "1"), (3, None)])
+
+
 def test_exactly_the_days_of_the_calendar_are_times(spark):
     texts = [
         text

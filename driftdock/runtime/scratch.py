@@ -1,6 +1,9 @@
 """Working storage in the cluster's shared folder, so that it survives the loss of executors."""
 
 import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -11,6 +14,10 @@ from driftdock.runtime.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_open_space: ContextVar[Folder | None] = ContextVar("open_space", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``.
@@ -31,14 +38,52 @@ def new_work_folder(spark: SparkSession) -> Folder:
     return shared_folder(spark) / f"driftdock_{uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Folder]:
+    """A block that owns the working copies made in it, and removes them when it ends.
+
+    A frame that was built in the block may read such a copy, so use it up before leaving.
+    """
+    with shared_folder(spark).temporary_child("scratch") as space:
+        token = _open_space.set(space)
+        try:
+            yield space
+        finally:
+            _open_space.reset(token)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each job's shuffle files as it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute a frame now and continue from a Parquet copy, by default in the shared folder.
 
     Unlike a checkpoint, the copy can be read by column, so it suits frames as large as the input.
+    Without a ``folder`` it is a working copy: the enclosing ``scratch_space`` removes it, or else
+    the end of the application does.
     """
-    path = (folder or new_work_folder(rows.sparkSession)).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, space = rows.sparkSession, _open_space.get()
+    target = folder or (space or shared_folder(spark)) / f"copy-{uuid4().hex}"
+    rows.write.parquet(target.path)
+    if not (folder or space):
+        target.file_system.deleteOnExit(target.hadoop_path)
+    return spark.read.schema(rows.schema).parquet(target.path)
+
+
+def stored_measuring(
+    rows: DataFrame, folder: Folder | None = None, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store a frame and, in the same job, compute the named aggregates over it."""
+    observed, observation = _observe(rows, aggregates)
+    return stored(observed, folder), observation.get
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -49,6 +94,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint a frame and, in the same job, compute the named aggregates over it."""
+    observed, observation = _observe(rows, aggregates)
+    return checkpoint(observed), observation.get
+
+
+def _observe(rows: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     metrics = (F.expr(expression).alias(name) for name, expression in aggregates.items())
-    return checkpoint(rows.observe(observation, *metrics)), observation.get
+    return rows.observe(observation, *metrics), observation

@@ -42,9 +42,6 @@ from driftdock.llm.words import WORD, split_words
 from driftdock.runtime.frames import broadcast_if_small
 from driftdock.runtime.scratch import shared_folder, short_lived_shuffles, stored, stored_measuring
 
-# Documents are handled in sections of so many words, which spreads a huge one over many shards.
-_SECTION_WORDS = 512
-
 # A shard is copied to one more task for every so many times its own size that must meet it.
 _LOAD_PER_COPY = 32
 
@@ -85,7 +82,7 @@ def remove_repeated_passages(
     texts = documents.select(doc_id.alias("doc_id"), text.alias("text")).where("doc_id IS NOT NULL")
 
     with shared_folder(spark).temporary_child("passages") as work, short_lived_shuffles(spark):
-        stretches = stored(_stretches(index.link(texts, min_words), min_words), work / "stretches")
+        stretches = stored(index.shared_stretches(texts, min_words), work / "stretches")
         wanted, found = stored_measuring(
             _wanted_excerpts(stretches), work / "wanted", size="sum(32 + 48 * size(wanted))"
         )
@@ -116,21 +113,6 @@ def remove_repeated_passages(
     return with_derived(marked, [text, cut["spans"]], _remove_spans, schema).drop(name)
 
 
-def _stretches(links: DataFrame, length: int) -> DataFrame:
-    """For each two sections that share windows, the words of both that those windows span."""
-    return links.groupBy(
-        "doc_id",
-        "source_id",
-        F.expr(f"start DIV {_SECTION_WORDS}").alias("own_section"),
-        F.expr(f"source_start DIV {_SECTION_WORDS}").alias("source_section"),
-    ).agg(
-        F.min("start").alias("start"),
-        (F.max("start") + length).alias("end"),
-        F.min("source_start").alias("source_start"),
-        (F.max("source_start") + length).alias("source_end"),
-    )
-
-
 def _wanted_excerpts(stretches: DataFrame) -> DataFrame:
     """Per document, the stretches to cut out. A section is wanted once, however many copy it."""
     section = "xxhash64(source_id, source_section) AS section"

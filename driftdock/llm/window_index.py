@@ -1,9 +1,9 @@
 """Which earlier document each run of words may have come from, found by hashing.
 
 A corpus has as many windows as words, too many to shuffle as rows. They travel in *parcels*:
-compressed integer tables that cost about ten bytes a window. Every task keeps only the earliest
-of its windows with one hash and links the others to it, so a passage that a third of the corpus
-shares reaches the task for its hash once per sender, not once per document.
+compressed integer tables that cost about ten bytes a window. For each hash, a task passes on only
+the windows of its earliest document and links the others to them. So a passage that a third of the
+corpus shares reaches the task for its hash once per sender, not once per document.
 """
 
 import math
@@ -27,6 +27,9 @@ _LINK_SCHEMA = "doc_id BIGINT, start BIGINT, source_id BIGINT, source_start BIGI
 # A table has one row of int64 per field. Windows: hash, doc_id, start. Links: as in the schema.
 _WINDOW_FIELDS, _LINK_FIELDS = 3, 4
 
+# Documents are handled in sections of so many words, which spreads a huge one over many tasks.
+_SECTION_WORDS = 512
+
 # An odd multiplier that spreads bits well: 2^64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,12 +45,27 @@ class WindowIndex:
     bucket_bytes: int = BLOCK_BYTES
     fan_out: int = 8192
 
-    def link(self, documents: DataFrame, length: int) -> DataFrame:
-        """Link each window of ``length`` words to one with its hash under a smaller ``doc_id``.
+    def shared_stretches(self, documents: DataFrame, length: int) -> DataFrame:
+        """Pairs of stretches, counted in words, that are worth comparing.
 
-        Gives ``(doc_id, start, source_id, source_start)``, counted in words, for every window
-        that has such a source. ``documents`` has ``doc_id`` and ``text``, and no null id.
+        If a window of ``length`` words also occurs under a smaller id, some row has it between
+        ``start`` and ``end`` of ``doc_id``, and between ``source_start`` and ``source_end`` of an
+        earlier ``source_id``. ``documents`` has ``doc_id`` and ``text``, and no null id.
         """
+        by_sections = self._links(documents, length).groupBy(
+            "doc_id",
+            "source_id",
+            F.expr(f"start DIV {_SECTION_WORDS}").alias("own_section"),
+            F.expr(f"source_start DIV {_SECTION_WORDS}").alias("source_section"),
+        )
+        return by_sections.agg(
+            F.min("start").alias("start"),
+            (F.max("start") + length).alias("end"),
+            F.min("source_start").alias("source_start"),
+            (F.max("source_start") + length).alias("source_end"),
+        )
+
+    def _links(self, documents: DataFrame, length: int) -> DataFrame:
         corpus_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0]
         buckets = math.ceil((corpus_bytes or 1) / self.bucket_bytes)
         first_hop, *later_hops = (_Hop(buckets, width) for width in self._widths(buckets))
@@ -115,16 +133,29 @@ def _windows(texts: pa.Array, ids: pa.Array, length: int) -> np.ndarray:
 
 
 def _keep_earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest window of each hash, sorted by hash, and the links of later documents to it."""
+    """Each hash's windows in its earliest document, sorted by hash, and links for the others."""
     order = np.argsort(windows[0])
-    is_first = np.ones(len(order), bool)
-    is_first[1:] = np.diff(windows[0, order]) != 0
+    is_first = _differs_from_previous(windows[:1, order])
     # Most hashes occur once, so only the rest is sorted by position as well.
     shared = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
     order[shared] = order[shared][np.lexsort(windows[::-1, order[shared]])]
+
+    # Where a section repeats a window, its first and last occurrence span all the others.
+    hashes, ids, starts = windows[:, order[shared]]
+    opens_run = _differs_from_previous(np.stack([hashes, ids, starts // _SECTION_WORDS]))
+    shared = shared[opens_run | np.roll(opens_run, -1)]
+
     leaders = np.maximum.accumulate(np.where(is_first[shared], shared, 0))
     links = np.vstack([windows[1:, order[shared]], windows[1:, order[leaders]]])
-    return windows.take(order[is_first], axis=1), links.compress(links[0] != links[2], axis=1)
+    is_later, stays = links[0] != links[2], is_first.copy()
+    stays[shared[~is_later]] = True
+    return windows.take(order[stays], axis=1), links.compress(is_later, axis=1)
+
+
+def _differs_from_previous(table: np.ndarray) -> np.ndarray:
+    differs = np.ones(table.shape[1], bool)
+    differs[1:] = (table[:, 1:] != table[:, :-1]).any(axis=0)
+    return differs
 
 
 def _receive(batches: Batches) -> tuple[np.ndarray, np.ndarray]:

@@ -216,7 +216,7 @@ def _choose_units(counts: DataFrame, tokens: int, distinct: int, settings: Model
     seen = [*words.values(), *(row.tokens for row in endings)]
     members = [1] * len(words) + [row.members for row in endings]
     masses = np.array([*seen, tokens - sum(seen)], float)
-    masses += settings.smoothing * np.array([*members, distinct - sum(members)])
+    masses += settings.smoothing * np.array([*members, max(0, distinct - sum(members))])
     masses[len(words) :] += settings.smoothing
     return Units(list(words), [row.ending for row in endings], masses)
 

@@ -93,6 +93,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_beginning(self, length: int) -> bytes:
+        """The first bytes of the file at this path."""
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file in the folder. It must not exist."""
         self.write_bytes(name, text.encode())

@@ -14,8 +14,8 @@ BROADCAST_LIMIT_BYTES = 16 * 2**20
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark a frame for broadcast if its measured size allows; otherwise joins will shuffle it."""
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
+    """Mark a frame for broadcast if its measured size allows, and otherwise for a shuffle."""
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _open_space: ContextVar[Folder | None] = ContextVar("open_space", default=None)
+_application_spaces: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -34,15 +37,29 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def new_work_folder(spark: SparkSession) -> Folder:
-    """A path in the shared folder that nothing else uses. Its name is an identifier."""
-    return shared_folder(spark) / f"driftdock_{uuid4().hex}"
+    """A path in the shared folder that nothing else uses. Its name is an identifier.
+
+    The enclosing ``scratch_space`` removes it again, or else the end of the application does.
+    """
+    return (_open_space.get() or application_space(spark)) / f"driftdock_{uuid4().hex}"
+
+
+def application_space(spark: SparkSession) -> Folder:
+    """A new folder in the shared folder that lasts as long as the application."""
+    context = spark.sparkContext
+    if context not in _application_spaces:
+        space = shared_folder(spark).qualified() / f"application-{uuid4().hex}"
+        space.file_system.mkdirs(space.hadoop_path)
+        space.file_system.deleteOnExit(space.hadoop_path)
+        _application_spaces[context] = space.path
+    return Folder(spark, _application_spaces[context])
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Folder]:
-    """A block that owns the working copies made in it, and removes them when it ends.
+    """A block that owns the work folders made in it, and removes them when it ends.
 
-    A frame that was built in the block may read such a copy, so use it up before leaving.
+    A frame that was built in the block may read such a folder, so use it up before leaving.
     """
     with shared_folder(spark).temporary_child("scratch") as space:
         token = _open_space.set(space)
@@ -64,18 +81,13 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """Compute a frame now and continue from a Parquet copy, by default in the shared folder.
+    """Compute a frame now and continue from a Parquet copy, by default in a new work folder.
 
     Unlike a checkpoint, the copy can be read by column, so it suits frames as large as the input.
-    Without a ``folder`` it is a working copy: the enclosing ``scratch_space`` removes it, or else
-    the end of the application does.
     """
-    spark, space = rows.sparkSession, _open_space.get()
-    target = folder or (space or shared_folder(spark)) / f"copy-{uuid4().hex}"
-    rows.write.parquet(target.path)
-    if not (folder or space):
-        target.file_system.deleteOnExit(target.hadoop_path)
-    return spark.read.schema(rows.schema).parquet(target.path)
+    path = (folder or new_work_folder(rows.sparkSession)).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def stored_measuring(

@@ -9,7 +9,7 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from driftdock.runtime.scratch import shared_folder
+from driftdock.runtime.scratch import application_space
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 
@@ -28,8 +28,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder, name = shared_folder(spark).qualified(), f"driftdock-{uuid4().hex}.zip"
+    folder, name = application_space(spark), f"driftdock-{uuid4().hex}.zip"
     folder.write_bytes(name, content.getvalue())
-    folder.file_system.deleteOnExit((folder / name).hadoop_path)
     context.addPyFile((folder / name).path)
     _supplied.add(context)

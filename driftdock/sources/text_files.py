@@ -3,10 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftdock.functions.sql_text import look_up
 from driftdock.operators.running import with_preceding
-from driftdock.runtime.frames import broadcast_if_small
+from driftdock.runtime.folders import Folder
+from driftdock.runtime.frames import broadcast_if_small, local_frame
 from driftdock.runtime.scratch import checkpoint, checkpoint_measuring
 
+# The suffixes by which Spark picks a codec, and how each codec's files begin, in hexadecimal.
+_BEGINNING_BY_SUFFIX = {
+    "gz": "^1F8B",
+    "gzip": "^1F8B",
+    "bz2": "^425A683.(314159|177245)",
+    "deflate": "^78(01|5E|9C|DA)",
+    "zst": "^28B52FFD",
+    "zstd": "^28B52FFD",
+    "snappy": "^00",
+    "lz4": "^00",
+}
+_BYTE_ORDER_MARK = "EFBBBF"
+_BEGINNING_BYTES = 8
+
+# Executors can read a file only as a whole, so the few larger ones are opened one by one.
+_LARGEST_FILE_READ_WHOLE = 64 * 2**20
+
+_PLACE = (
+    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    "_metadata.file_path AS path",
+)
+
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``line`` of a folder's files with its ``file_name`` and a ``seq`` counted from 0.
@@ -14,23 +38,63 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``seq`` follows the file names, by code point, and then the position in the file. It does not
     depend on how the files are split among tasks, so large files are read in parallel: each split
     counts its own lines and is offset by the lines of all splits before it.
+
+    A file is inflated only if both its suffix and its first bytes say so. A byte-order mark stays
+    part of the first line, as it would of any other.
     """
-    # The running id is only meaningful within this one scan, so the scan is stored with it.
-    lines = checkpoint(
-        spark.read.text(folder).selectExpr(
-            "value AS line",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS running_id",
-        )
+    peculiar, found = checkpoint_measuring(
+        _peculiar_files(spark, folder), size="coalesce(sum(2 * octet_length(path) + 64), 0)"
     )
+    misnamed = [row.path for row in peculiar.where("is_misnamed").collect()]
+    # The running id is only meaningful within this one scan, so the scan is stored with it.
+    scan = _read_lines(spark, folder, misnamed)
+    lines = checkpoint(scan.withColumn("running_id", F.monotonically_increasing_id()))
+
     split = ["file_name", "path", "split_start"]
     splits, found = checkpoint_measuring(
-        lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("running_id").alias("start")),
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.min("running_id").alias("start"))
+        .join(broadcast_if_small(peculiar, found["size"]), "path", "left"),
         size="coalesce(sum(2 * octet_length(path) + 64), 0)",
     )
     offsets = with_preceding(splits, [], split, sums={"lines_before": "lines"})
+    lost_its_mark = "NOT is_misnamed AND split_start = 0 AND running_id = start"
     return lines.join(broadcast_if_small(offsets, found["size"]), split).selectExpr(
-        "lines_before + running_id - start AS seq", "file_name", "line"
+        "lines_before + running_id - start AS seq",
+        "file_name",
+        rf"IF({lost_its_mark}, '\uFEFF' || line, line) AS line",
+    )
+
+
+def _peculiar_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The plain files with a codec's suffix (``is_misnamed``), and those with a byte-order mark."""
+    files = spark.read.format("binaryFile").load(folder)
+    is_large = F.col("length") > _LARGEST_FILE_READ_WHOLE
+    large = [
+        {"path": uri, "beginning": Folder(spark, path).read_beginning(_BEGINNING_BYTES)}
+        for path, uri in files.where(is_large).select("path", "_metadata.file_path").collect()
+    ]
+    expected = look_up("lower(substring_index(path, '.', -1))", _BEGINNING_BY_SUFFIX)
+    return (
+        files.where(~is_large)
+        .selectExpr("_metadata.file_path path", f"substr(content, 1, {_BEGINNING_BYTES}) beginning")
+        .union(local_frame(spark, large, "path STRING, beginning BINARY"))
+        .selectExpr("*", f"(hex(beginning) RLIKE {expected}) IS FALSE AS is_misnamed")
+        .where(f"is_misnamed OR startswith(hex(beginning), '{_BYTE_ORDER_MARK}')")
+        .drop("beginning")
+    )
+
+
+def _read_lines(spark: SparkSession, folder: str, misnamed: list[str]) -> DataFrame:
+    """Spark's text reader would try to inflate the ``misnamed`` files, so they are read whole."""
+    is_misnamed = F.col("_metadata.file_path").isin(misnamed)
+    lines = (
+        spark.read.text(folder)
+        .where(~is_misnamed)
+        .selectExpr(*_PLACE, "_metadata.file_block_start AS split_start", "value AS line")
     )
+    if not misnamed:
+        return lines
+    each_line = r"regexp_extract_all(STRING(content), r'(?!\z)([^\r\n]*+)(?:\r\n?|\n)?')"
+    whole = spark.read.format("binaryFile").load(folder).where(is_misnamed)
+    return lines.union(whole.selectExpr(*_PLACE, "0L AS split_start", f"explode({each_line})"))

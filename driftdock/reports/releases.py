@@ -17,8 +17,8 @@ _IN_RELEASE_ORDER = """OVER (
 _HISTOGRAM_BUCKETS = 64
 # A release drops or introduces a field if that changes its share of events by this factor.
 _STEP_FACTOR = 10
-# Fewer values than this can resemble anything by chance.
-_FEWEST_VALUES = 10
+# A pair stands out if it rests on this many times as many values as all its rivals together.
+_SUPPORT_FACTOR = 10
 
 
 def _with_release(events: DataFrame) -> DataFrame:
@@ -77,8 +77,10 @@ def suggest_column_renames(
     in common. ``score`` is that times the ratio of their fill rates. ``read_as`` is the SQL that
     reads the two as one.
 
-    The values must single a pair out. Columns that each resemble several others, such as the flags
-    of experiments that come and go, are not reported.
+    Every column is scored, however few its values. ``support`` is the number of values in the
+    smaller of the two; a handful can resemble anything by chance. The values must single a pair
+    out. Columns that each resemble several others with like support, such as the flags of
+    experiments that come and go, are not reported.
     """
     tallies = checkpoint(_tally_values(_with_release(events)))
     counts = tallies.groupBy("table_name", "app_version", "column_name").agg(
@@ -91,41 +93,41 @@ def suggest_column_renames(
         .where(f"greatest(old, new) > {_STEP_FACTOR} * least(old, new)")
         .join(_describe_values(tallies), ["table_name", "column_name"])
     )
+
+    def side(name: str, columns: DataFrame) -> DataFrame:
+        traits = f"struct({name} AS fill, make_up_share, histogram, total) AS {name}"
+        return columns.selectExpr(*meeting, f"column_name AS {name}_column", traits)
+
     meeting = ["table_name", "app_version", "make_up"]
-    dropped = steps.where("old > new").selectExpr(
-        *meeting, "column_name AS old_column", "old AS old_share", "histogram AS old_histogram"
-    )
-    introduced = (
-        steps.where("new > old")
-        .join(column_list, ["table_name", "column_name"], "left_anti")
-        .selectExpr(*meeting, "column_name AS new_column", "new AS new_share", "histogram")
-    )
-    overlap = """aggregate(
-        map_values(map_zip_with(old_histogram, histogram,
-            (bucket, old, new) -> least(coalesce(old, 0), coalesce(new, 0)))),
-        0D, (total, common) -> total + common
+    unlisted = steps.join(column_list, ["table_name", "column_name"], "left_anti")
+    in_common = """aggregate(
+        map_values(map_zip_with(old.histogram, new.histogram,
+            (bucket, before, after) -> least(coalesce(before, 0), coalesce(after, 0)))),
+        0D, (so_far, common) -> so_far + common
     )"""
-    fill_ratio = "least(old_share, new_share) / greatest(old_share, new_share)"
+    overlap = f"least(max({in_common}), sum(least(old.make_up_share, new.make_up_share)))"
     rivals = " + ".join(
-        f"count(*) OVER (PARTITION BY table_name, {side}) - 1"
-        for side in ("old_column", "new_column")
+        f"sum(support) OVER (PARTITION BY table_name, {name}) - support"
+        for name in ("old_column", "new_column")
     )
     return (
-        dropped.join(introduced, meeting)
+        side("old", steps.where("old > new"))
+        .join(side("new", unlisted.where("new > old")), meeting)
+        .groupBy("table_name", "old_column", "new_column", "app_version")
+        .agg(
+            F.expr(f"round({overlap}, 6) AS value_overlap"),
+            F.expr("max(least(old.fill, new.fill) / greatest(old.fill, new.fill)) AS fill_ratio"),
+            F.expr("max(least(old.total, new.total)) AS support"),
+        )
+        .where(F.col("value_overlap") >= min_score)
         .selectExpr(
-            "table_name",
-            "old_column",
-            "new_column",
-            "app_version",
-            f"round({overlap}, 6) AS value_overlap",
-            f"round({overlap} * {fill_ratio}, 6) AS score",
+            "* EXCEPT (fill_ratio)",
+            "round(value_overlap * fill_ratio, 6) AS score",
             "format_string('coalesce(`%s`, `%s`)', new_column, old_column) AS read_as",
+            f"support >= {_SUPPORT_FACTOR} * ({rivals}) AS stands_out",
         )
-        .where(F.col("value_overlap") >= min_score)
-        .distinct()
-        .selectExpr("*", f"{rivals} AS rivals")
-        .where((F.col("rivals") == 0) & (F.col("score") >= min_score))
-        .drop("rivals")
+        .where(F.col("stands_out") & (F.col("score") >= min_score))
+        .drop("stands_out")
     )
 
 
@@ -160,18 +162,18 @@ def _tally_values(events: DataFrame) -> DataFrame:
 
 
 def _describe_values(tallies: DataFrame) -> DataFrame:
-    """For each column, the ``histogram`` of its values, once for each of its common make-ups."""
+    """For each column, the ``histogram`` of its values, once for each of its make-ups."""
     column = ("table_name", "column_name")
     total = f"sum(count) OVER (PARTITION BY {', '.join(column)}) AS total"
 
     def shares(trait: str) -> DataFrame:
         counts = tallies.groupBy(*column, trait).agg(F.sum("count").alias("count"))
-        telling = counts.selectExpr("*", total).where(F.col("total") >= _FEWEST_VALUES)
-        return telling.selectExpr(*column, trait, "count / total AS share")
+        return counts.selectExpr("*", total).selectExpr("* EXCEPT (count)", "count / total AS share")
 
     histograms = (
         shares("bucket")
         .groupBy(*column)
         .agg(F.expr("map_from_entries(sort_array(collect_list((bucket, share)))) AS histogram"))
     )
-    return shares("make_up").where("share >= 0.2").drop("share").join(histograms, list(column))
+    make_ups = shares("make_up").withColumnRenamed("share", "make_up_share")
+    return make_ups.join(histograms, list(column))

@@ -62,8 +62,19 @@ def test_a_rename_is_told_from_unrelated_changes_in_the_same_release(spark):
     ]
 
 
+def test_a_rename_with_few_values_is_reported_with_its_support(spark):
+    texts = [
+        envelope("t", app_version=version, **{name: "dunes"})
+        for version, name in (("1.0.0", "map"), ("1.1.0", "arena"))
+    ]
+    events = parse_events(messages_frame(spark, texts * 9))
+    found = releases.suggest_column_renames(events, column_list(spark))
+    assert rows_of(found.select("old_column", "score", "support")) == [("map", 1.0, 9)]
+
+
 def test_suggest_column_renames(spark, world, sample):
-    found = [row[:3] for row in rows_of(reports.suggest_column_renames(spark, world.folder))]
+    suggested = reports.suggest_column_renames(spark, world.folder)
+    found = [row[:3] for row in rows_of(suggested.where("support >= 10"))]
     assert found == ([("user_knockout", "map_id", "arena_id")] if world is sample else [])
 
 

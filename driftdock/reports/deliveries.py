@@ -11,7 +11,8 @@ from driftdock.operators.inference import only_valid
 from driftdock.operators.parsing import with_computed
 from driftdock.operators.routing import REASONS
 from driftdock.operators.running import with_preceding
-from driftdock.runtime.scratch import checkpoint
+from driftdock.runtime.frames import broadcast_if_small
+from driftdock.runtime.scratch import checkpoint, checkpoint_measuring
 
 # Estimated percentiles are off by at most one part in this many of a group's rows.
 PERCENTILE_ACCURACY = 2000
@@ -44,26 +45,32 @@ def find_duplicate_events(events: DataFrame) -> DataFrame:
 
     Copies are ``changed`` if their payloads differ, else ``resent`` if the publisher sent them as
     different messages, else ``redelivered`` by the broker. Payloads are compared by SHA-256, so
-    they are not shuffled.
+    they are not shuffled, and only for the few events that a plain count shows to repeat.
     """
     named = with_computed(events, "event_id", field_value("event_id", "string"))
     cause = """CASE
         WHEN payloads > 1 THEN 'changed' WHEN message_ids > 1 THEN 'resent' ELSE 'redelivered'
     END"""
-    return (
-        named.where("event_id != ''")
-        .selectExpr(
-            "*", "unhex(sha2(payload, 256)) AS digest", "unix_micros(publish_time) AS published"
+    event = ["table_name", "event_id"]
+    arrivals = checkpoint(
+        named.where("event_id != ''").selectExpr(
+            *event, "seq", "message_id", "publish_time", "unhex(sha2(payload, 256)) AS digest"
         )
-        .groupBy("table_name", "event_id")
+    )
+    repeated, found = checkpoint_measuring(
+        arrivals.groupBy(event).count().where("count > 1"),
+        size="coalesce(sum(octet_length(table_name || event_id) + 64), 0)",
+    )
+    return (
+        arrivals.join(broadcast_if_small(repeated, found["size"]), event, "left_semi")
+        .groupBy(event)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("message_id").alias("message_ids"),
             F.count_distinct("digest").alias("payloads"),
             F.min("seq").alias("first_seq"),
-            F.expr("max(published) - min(published) AS span_micros"),
+            F.expr("unix_micros(max(publish_time)) - unix_micros(min(publish_time)) span_micros"),
         )
-        .where("copies > 1")
         .selectExpr("*", f"{cause} AS cause")
     )
 

@@ -6,6 +6,7 @@ from driftdock.queries.trial import Trial, ordered_stream
 from driftdock.runtime.scratch import new_work_folder
 from driftdock.sources.inputs import Inputs
 from driftdock.sources.messages import Source
+from driftdock.streaming.headers import HeaderIngestion
 from driftdock.streaming.ingest import start_archiving, start_ingestion
 from driftdock.streaming.lateness import LateDeliveries
 from driftdock.streaming.latest_rows import LatestRows
@@ -60,6 +61,27 @@ def ingest_stream_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.select("message_id", "seq", "table_name", "outcome")
 
 
+def ingest_with_headers(spark: SparkSession, folder: str, id_header: str = "message-id") -> DataFrame:
+    """Ingest the second broker's stream, and report each delivery's attributes and outcome."""
+    inputs = Inputs(spark, folder)
+    trial = Trial(spark, inputs.column_list())
+    job = HeaderIngestion(trial.folder, trial.loader, id_header)
+    job.start(ordered_stream(inputs.relayed())).awaitTermination()
+    pairs = "transform(sort_array(map_entries(attributes)), a -> concat_ws('=', a.key, a.value))"
+    loaded = trial.outcomes().selectExpr("seq", "table_name AS loaded_into", "outcome")
+    return (
+        job.deliveries.read()
+        .join(loaded, "seq", "left")
+        .selectExpr(
+            "seq",
+            "message_id",
+            f"array_join({pairs}, ',') AS attributes",
+            "coalesce(loaded_into, table_name) AS table_name",
+            "coalesce(outcome, IF(is_redelivery, 'redelivered', NULL)) AS outcome",
+        )
+    )
+
+
 def stream_table_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of messages, invalid messages and bytes per destination."""
     job = TableTraffic(new_work_folder(spark))

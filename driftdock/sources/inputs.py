@@ -5,15 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from driftdock.operators.inference import parse_events
 from driftdock.operators.schemas import gather_schemas
 from driftdock.runtime.frames import spread
-from driftdock.sources.messages import LETTER_DELIVERY_SCHEMA, MESSAGE_SCHEMA, Source
+from driftdock.sources.messages import (
+    HEADED_MESSAGE_SCHEMA,
+    LETTER_DELIVERY_SCHEMA,
+    MESSAGE_SCHEMA,
+    Source,
+    micro_batch_bytes,
+)
 
 COLUMN_LIST_SCHEMA = "table_name STRING, column_name STRING, column_type STRING, ordinal INT"
 
 # The warehouse tables whose rows are among the inputs, each as stored_<table>.parquet.
 STORED_TABLES = ("login", "iap_transaction", "client_latency")
 
-_MICRO_BATCH_BYTES_PER_CORE = 512 * 2**20
-
 
 class Inputs:
     """The Parquet tables ``<folder>/<name>.parquet``; each may be one file or a folder of them."""
@@ -38,6 +42,10 @@ class Inputs:
         """The deliveries parsed, each with its inferred schema or its error."""
         return parse_events(self.messages())
 
+    def relayed(self) -> DataFrame:
+        """``relay_messages``: one row per delivery from a second broker, which has headers."""
+        return self._read("relay_messages", HEADED_MESSAGE_SCHEMA)
+
     def column_list(self) -> DataFrame:
         """``catalog_columns``: the columns that the warehouse has before the first delivery."""
         return self._read("catalog_columns", COLUMN_LIST_SCHEMA)
@@ -75,6 +83,5 @@ class Inputs:
     def _stream(self, name: str, schema: str) -> DataFrame:
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = f"{self.folder}/{{{name}}}.parquet"
-        limit = _MICRO_BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        options = {"maxBytesPerTrigger": str(limit), "maxFileAge": "36500d"}
+        options = {"maxBytesPerTrigger": str(micro_batch_bytes(self.spark)), "maxFileAge": "36500d"}
         return Source(pattern, "parquet", options, schema).stream(self.spark)

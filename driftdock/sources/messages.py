@@ -8,14 +8,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MESSAGE_SCHEMA = (
     "seq BIGINT, message_id BIGINT, publish_time TIMESTAMP, publisher_id BIGINT, "
     "payload BINARY, attributes MAP<STRING, STRING>"
 )
+HEADED_MESSAGE_SCHEMA = (
+    "seq BIGINT, publish_time TIMESTAMP, payload BINARY, "
+    "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
+)
 LETTER_DELIVERY_SCHEMA = "letter_id BIGINT, publish_time TIMESTAMP, payload STRING"
 
 _MOST_KAFKA_PARTITIONS = 2**16
+_MICRO_BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 @dataclass(frozen=True)
@@ -24,12 +30,14 @@ class Source:
 
     ``options`` go to Spark's reader, for example ``maxFilesPerTrigger`` or
     ``kafka.bootstrap.servers``. Files are read with the declared ``schema``, never inferred.
+    ``id_header`` names the Kafka header in which publishers put a message's id.
     """
 
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     schema: str = MESSAGE_SCHEMA
+    id_header: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that is there now."""
@@ -42,18 +50,49 @@ class Source:
     def _load(self, reader) -> DataFrame:
         reader = reader.format(self.format).options(**self.options)
         if self.format == "kafka":
-            return messages_from_kafka(reader.option("subscribe", self.location).load())
+            records = reader.options(subscribe=self.location, includeHeaders="true").load()
+            return messages_from_kafka(records, self.id_header)
         return reader.schema(self.schema).load(self.location)
 
 
-def messages_from_kafka(records: DataFrame) -> DataFrame:
-    """Give the records of one Kafka topic the message schema, keeping each partition's order."""
-    position = f"offset * {_MOST_KAFKA_PARTITIONS} + partition"
-    return records.selectExpr(
-        f"{position} AS seq",
-        f"{position} AS message_id",
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files a micro-batch should take at most on this cluster."""
+    return _MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def with_header_attributes(deliveries: DataFrame, id_header: str | None) -> DataFrame:
+    """Turn binary ``headers`` into ``attributes``, and the one named ``id_header`` into the id.
+
+    Values are read as UTF-8, like payloads. Headers without a key are skipped, and the last of a
+    repeated key wins. ``message_id`` is text, and null if the header is absent, null or empty.
+    """
+    attributes = """aggregate(
+        filter(coalesce(headers, array()), header -> header.key IS NOT NULL),
+        CAST(map() AS MAP<STRING, STRING>),
+        (so_far, header) -> map_concat(
+            map_filter(so_far, (name, text) -> name != header.key),
+            map(header.key, make_valid_utf8(CAST(header.value AS STRING)))
+        )
+    )"""
+    labelled = deliveries.withColumn("attributes", F.expr(attributes)).drop("headers")
+    if id_header is None:
+        return labelled.withColumn("message_id", F.lit(None).cast("bigint"))
+    return labelled.withColumn("message_id", F.nullif(F.col("attributes")[id_header], F.lit("")))
+
+
+def messages_from_kafka(records: DataFrame, id_header: str | None = None) -> DataFrame:
+    """Give the records of one Kafka topic the message columns, keeping each partition's order.
+
+    Kafka has no message ids, so without an ``id_header`` no record counts as a redelivery.
+    """
+    return with_header_attributes(records, id_header).selectExpr(
+        f"offset * {_MOST_KAFKA_PARTITIONS} + partition AS seq",
+        "message_id",
         "timestamp AS publish_time",
         "CAST(NULL AS BIGINT) AS publisher_id",
         "value AS payload",
-        "map('topic', topic, 'key', make_valid_utf8(CAST(key AS STRING))) AS attributes",
+        """map_concat(attributes, map_filter(
+            map('topic', topic, 'key', make_valid_utf8(CAST(key AS STRING))),
+            (name, text) -> NOT map_contains_key(attributes, name)
+        )) AS attributes""",
     )

@@ -6,15 +6,22 @@ import time
 from pyspark.sql import DataFrame
 
 from driftdock.runtime.folders import Folder
-from driftdock.sources.messages import Source
+from driftdock.sources.messages import Source, micro_batch_bytes
 
 
-def replay_in_order(rows: DataFrame, order: str, folder: Folder, micro_batches: int = 3) -> Source:
+def replay_in_order(
+    rows: DataFrame,
+    order: str,
+    folder: Folder,
+    micro_batches: int = 3,
+    most_bytes: int | None = None,
+) -> Source:
     """Lay rows out in a new folder so that a stream reads them by rising ``order``.
 
     Every file gets a consecutive range of rows and a modification time that follows the previous
     file's, because that is the order in which Spark's file source takes them. A micro-batch is
-    many such files and so still keeps all cores busy. Given enough rows, the stream has at least
+    many such files and so still keeps all cores busy. It holds at most ``most_bytes`` of them, by
+    default a share per core, however large the input. Given enough rows, the stream has at least
     ``micro_batches`` micro-batches.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -25,8 +32,10 @@ def replay_in_order(rows: DataFrame, order: str, folder: Folder, micro_batches:
     now = int(time.time())
     for age, name in enumerate(reversed(files)):
         folder.set_modified(name, (now - age) * 1000)
+    limit = most_bytes or micro_batch_bytes(rows.sparkSession)
+    fitting = limit // max(folder.file_sizes(), default=1)
     options = {
-        "maxFilesPerTrigger": str(max(1, len(files) // micro_batches)),
+        "maxFilesPerTrigger": str(max(1, min(fitting, len(files) // micro_batches))),
         "maxFileAge": f"{len(files) + 1}d",
     }
     return Source(folder.path, "parquet", options, rows.schema.toDDL())

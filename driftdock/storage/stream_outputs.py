@@ -1,7 +1,6 @@
 """Outputs that a stream adds to once per micro-batch, and that a replay leaves unchanged."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,11 @@ from pyspark.sql import functions as F
 from driftdock.runtime.folders import Folder
 from driftdock.runtime.frames import read_folders
 
+# The number of a snapshot that holds what there was before the first micro-batch.
+BEFORE_THE_STREAM = -1
+
+_MERGED_AT_ONCE = 10
+
 
 class BatchLog:
     """An append-only Parquet table with one subfolder per micro-batch."""
@@ -21,13 +25,17 @@ class BatchLog:
         """Write a micro-batch's rows, unless they have been written."""
         self.folder.publish(_subfolder(batch_id), lambda draft: rows.write.parquet(draft.path))
 
+    def has(self, batch_id: int) -> bool:
+        """Whether this micro-batch has been written."""
+        return (self.folder / _subfolder(batch_id)).exists()
+
     def batch_ids(self) -> list[int]:
         """The micro-batches written so far, in order."""
         return sorted(int(name.partition("=")[2]) for name in self.folder.names())
 
-    def read(self, first: float = -math.inf, last: float = math.inf) -> DataFrame:
-        """The rows of all micro-batches, or of those from ``first`` to ``last``."""
-        chosen = (batch_id for batch_id in self.batch_ids() if first <= batch_id <= last)
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all micro-batches or, without listing the others, of the given ones."""
+        chosen = self.batch_ids() if batch_ids is None else filter(self.has, batch_ids)
         folders = (self.folder / _subfolder(batch_id) for batch_id in chosen)
         return read_folders(self.folder.spark, folders, self.schema)
 
@@ -36,6 +44,64 @@ def _subfolder(batch_id: int) -> str:
     return f"micro_batch={batch_id}"
 
 
+class History:
+    """Rows that every micro-batch adds to and looks back on, at a cost that stays nearly flat.
+
+    Every ten folders are also merged into one, every ten of those again, and so on. Looking back on
+    n micro-batches then opens as many folders as the digits of n add up to. With a ``partition``
+    column of whole numbers, only the subfolders of the wanted values are opened.
+    """
+
+    def __init__(self, folder: Folder, schema: str, partition: str | None = None):
+        self.folder = folder
+        self.schema = schema
+        self.partition = partition
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a micro-batch's rows and do the merges that are due, unless that has been done."""
+        self._publish(rows, range(batch_id, batch_id + 1))
+        for run in _runs(batch_id + 1):
+            if not self._folder_of(run).exists():
+                merged = self._read([run], None)
+                self._publish(merged.hint("rebalance", *filter(None, [self.partition])), run)
+
+    def read(self, before: int, only: Collection[int] | None = None) -> DataFrame:
+        """The rows of the micro-batches before this one, from all partitions or only some."""
+        return self._read(_runs(before), only)
+
+    def _publish(self, rows: DataFrame, run: range) -> None:
+        writer = rows.withColumn("part", F.expr(self.partition or "0")).write.partitionBy("part")
+        self.folder.publish(self._folder_of(run).name, lambda draft: writer.parquet(draft.path))
+
+    def _read(self, runs: Iterable[range], only: Collection[int] | None) -> DataFrame:
+        parts = []
+        for folder in (folder for run in runs for folder in self._holding(run)):
+            names = folder.names() if only is None else (f"part={value}" for value in only)
+            parts += filter(Folder.exists, (folder / name for name in names))
+        return read_folders(self.folder.spark, parts, self.schema)
+
+    def _holding(self, run: range) -> Iterator[Folder]:
+        """The run's folder or, if it has not been merged yet, those of its tenths."""
+        if self._folder_of(run).exists():
+            yield self._folder_of(run)
+        elif tenth := len(run) // _MERGED_AT_ONCE:
+            for start in run[::tenth]:
+                yield from self._holding(range(start, start + tenth))
+
+    def _folder_of(self, run: range) -> Folder:
+        return self.folder / f"{run[0]}-{run[-1]}"
+
+
+def _runs(count: int) -> Iterator[range]:
+    """The first ``count`` micro-batches as the fewest runs whose lengths are powers of ten."""
+    while count:
+        length = 1
+        while count % (length * _MERGED_AT_ONCE) == 0:
+            length *= _MERGED_AT_ONCE
+        yield range(count - length, count)
+        count -= length
+
+
 class StateTable:
     """A table with one row per key, kept up to date by upserts.
 
@@ -66,14 +132,17 @@ class StateTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert the rows of new keys and update the others, where ``precedence`` allows."""
         self._upserts.append(_stamped(rows, batch_id), batch_id)
-        if batch_id - max(self._snapshots.batch_ids(), default=-1) >= self.snapshot_every:
-            self.replace(self.read(), batch_id)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        latest = max(self._snapshots.batch_ids(), default=-math.inf)
-        versions = self._snapshots.read(first=latest).union(self._upserts.read(first=latest + 1))
-        return self.winners(versions).drop("_batch")
+        if (batch_id + 1) % self.snapshot_every == 0:
+            self.replace(self.read(as_of=batch_id), batch_id)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows after a micro-batch, by default the last. Naming it spares listing them all."""
+        if as_of is None:
+            written = [*self._snapshots.batch_ids(), *self._upserts.batch_ids()]
+            as_of = max(written, default=BEFORE_THE_STREAM)
+        latest = next(filter(self._snapshots.has, range(as_of, -1, -1)), BEFORE_THE_STREAM)
+        since = self._upserts.read(range(latest + 1, as_of + 1))
+        return self.winners(self._snapshots.read([latest]).union(since)).drop("_batch")
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to the one per key that takes precedence. Hot keys shrink in each task."""

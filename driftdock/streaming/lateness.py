@@ -41,7 +41,7 @@ class LateDeliveries:
 
     def _flag(self, batch: MicroBatch) -> None:
         # The mark so far joins the micro-batch as one more row, which has no seq and so leads.
-        carried = self._marks.read(first=batch.number - 1, last=batch.number - 1)
+        carried = self._marks.read([batch.number - 1])
         deliveries = all_deliveries(batch.rows).unionByName(carried, allowMissingColumns=True)
         firsts = first_seqs(batch.rows).selectExpr("seq", "true AS is_first")
         late = (

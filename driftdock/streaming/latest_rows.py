@@ -10,11 +10,9 @@ from driftdock.functions.sql_text import as_ddl
 from driftdock.operators.envelope import only_for
 from driftdock.plans.loader import Loader
 from driftdock.runtime.folders import Folder
-from driftdock.storage.stream_outputs import StateTable
+from driftdock.storage.stream_outputs import BEFORE_THE_STREAM, StateTable
 from driftdock.streaming.runner import MicroBatch, for_each_batch
 
-_BEFORE_THE_STREAM = -1
-
 
 class LatestRows:
     """Loads one table from a stream and upserts its rows into ``state``, one row per key.
@@ -34,7 +32,7 @@ class LatestRows:
 
     def seed(self, stored: DataFrame) -> None:
         """Fill the state from the rows that were stored before the stream began."""
-        self.state.replace(self._latest(stored), _BEFORE_THE_STREAM)
+        self.state.replace(self._latest(stored), BEFORE_THE_STREAM)
 
     def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume applying a stream of messages."""

@@ -12,7 +12,7 @@ from driftdock.functions.times import micros
 from driftdock.operators.inference import events_for
 from driftdock.operators.parsing import with_computed
 from driftdock.runtime.folders import Folder
-from driftdock.storage.stream_outputs import BatchLog, StateTable
+from driftdock.storage.stream_outputs import History, StateTable
 from driftdock.streaming.runner import MicroBatch, for_each_batch
 
 _STEP_BY_TABLE = {
@@ -28,8 +28,8 @@ class MatchmakingWaits:
 
     A stream-stream join would drop whatever comes after its watermark, and could not take back a
     pairing when an earlier start turns up. Instead, the state store keeps one number per match,
-    its earliest start, and results are logged with their day. A micro-batch pairs again only the
-    matches that it touches, and reads only the log's files for the days on which those started.
+    its earliest start, and results are kept by their day. A micro-batch pairs again only the
+    matches that it touches, and opens only the results of the days on which those started.
     """
 
     def __init__(self, folder: Folder, patience: timedelta = timedelta(minutes=10)):
@@ -40,8 +40,8 @@ class MatchmakingWaits:
             "match_id STRING, started_at TIMESTAMP, outcome STRING, wait_micros BIGINT",
             keys=["match_id"],
         )
-        self._results = BatchLog(
-            folder / "results", "match_id STRING, step STRING, at BIGINT, day BIGINT"
+        self._results = History(
+            folder / "results", "match_id STRING, step STRING, at BIGINT, day BIGINT", "day"
         )
 
     def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -63,7 +63,7 @@ class MatchmakingWaits:
         spanned = f"sequence(started DIV {_DAY}, (started + {micros(self.patience)}) DIV {_DAY})"
         # Only distinct days are collected, so their number is bounded by the calendar.
         days = [day for (day,) in starts.selectExpr(f"explode({spanned})").distinct().collect()]
-        results = self._results.read().where(F.col("day").isin(days))
+        results = self._results.read(before=batch.number + 1, only=days)
         self.waits.upsert(pair_with_results(starts, results, self.patience), batch.number)
 
 

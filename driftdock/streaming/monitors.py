@@ -1,8 +1,9 @@
 """Live figures about the message stream and the dead-letter stream.
 
-None of these sets a watermark, because a late delivery must count however late it is. Their state
-is one small row per period, so it grows with the calendar and not with the traffic. Each job keeps
-its checkpoint and its tables in the ``folder`` that it is given.
+None of these sets a watermark, because a late delivery must count however late it is. The counts
+take one small row of state per period. ``DeadLetterIncidents`` also remembers every ``letter_id``
+for good, so its state grows with the letters. Each job keeps its checkpoint and its tables in the
+``folder`` that it is given.
 """
 
 from datetime import timedelta
@@ -89,7 +90,7 @@ class InvalidRateAlerts:
 
     def _save(self, batch: MicroBatch) -> None:
         self.windows.upsert(batch.rows, batch.number)
-        self.alerts.replace(self.windows.read().where("is_alert"), batch.number)
+        self.alerts.replace(self.windows.read(as_of=batch.number).where("is_alert"), batch.number)
 
 
 class DeadLetterIncidents:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from driftdock.operators.fields import explode_schema
 from driftdock.operators.inference import only_valid, parse_events
 from driftdock.runtime.folders import Folder
-from driftdock.storage.stream_outputs import BatchLog
+from driftdock.storage.stream_outputs import BatchLog, History
 from driftdock.streaming.runner import MicroBatch, for_each_batch
 
 _FIELD = ("table_name", "column_name", "field_type")
@@ -19,7 +19,7 @@ class NewFieldAlerts:
     """Appends to ``alerts``, once, each table, name and type that ``column_list`` does not have.
 
     ``novelty`` is ``new_type`` if the name was known or seen earlier with another type, otherwise
-    ``new_field``. The alerts written so far are the job's only memory.
+    ``new_field``. The job remembers only the fields that it has announced.
     """
 
     def __init__(self, folder: Folder, column_list: DataFrame):
@@ -29,6 +29,7 @@ class NewFieldAlerts:
             "table_name STRING, column_name STRING, field_type STRING, first_seq BIGINT, "
             "publish_time TIMESTAMP, publisher_id BIGINT, novelty STRING",
         )
+        self._announced = History(folder / "announced", ", ".join(f"{f} STRING" for f in _FIELD))
         self._listed = column_list.withColumnRenamed("column_type", "field_type").select(*_FIELD)
 
     def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -40,7 +41,7 @@ class NewFieldAlerts:
 
     def _announce(self, batch: MicroBatch) -> None:
         shapes = _earliest(batch.rows, "table_name", "fields")
-        known = self._listed.union(self.alerts.read(last=batch.number - 1).select(*_FIELD))
+        known = self._listed.union(self._announced.read(before=batch.number))
         new = _earliest(explode_schema(shapes), *_FIELD).join(known, list(_FIELD), "left_anti")
         # A name has at most one row per column type here, and known types, without a seq, lead.
         rank = "row_number() OVER (PARTITION BY table_name, column_name ORDER BY seq NULLS FIRST)"
@@ -51,6 +52,7 @@ class NewFieldAlerts:
             .withColumnRenamed("seq", "first_seq")
         )
         self.alerts.append(alerts, batch.number)
+        self._announced.append(self.alerts.read([batch.number]).select(*_FIELD), batch.number)
 
 
 def _earliest(sightings: DataFrame, *keys: str) -> DataFrame:

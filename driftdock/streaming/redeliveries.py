@@ -2,16 +2,21 @@
 
 ``dropDuplicates`` would keep an arbitrary delivery of those in one micro-batch. Here the state
 store keeps each message's least ``seq`` instead: two numbers per message, looked up by key, so
-the cost of a micro-batch does not grow with the history.
+the cost of a micro-batch does not grow with the history. A delivery without a ``message_id`` is
+never a redelivery, and leaves no state.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftdock.runtime.frames import broadcast_if_small
+from driftdock.runtime.scratch import checkpoint_measuring
+
 
 def with_first_seqs(deliveries: DataFrame) -> DataFrame:
     """Add to a stream, for each message in a micro-batch, a marker row with its ``first_seq``."""
-    markers = deliveries.groupBy("message_id").agg(F.min("seq").alias("first_seq"))
+    identified = deliveries.where("message_id IS NOT NULL")
+    markers = identified.groupBy("message_id").agg(F.min("seq").alias("first_seq"))
     return deliveries.unionByName(markers.select("first_seq"), allowMissingColumns=True)
 
 
@@ -25,6 +30,20 @@ def first_seqs(batch: DataFrame) -> DataFrame:
     return batch.where("first_seq IS NOT NULL").selectExpr("first_seq AS seq")
 
 
+def flag_redeliveries(batch: DataFrame) -> DataFrame:
+    """The deliveries in such a micro-batch, each with ``is_redelivery``.
+
+    Only numbers are shuffled to find the redeliveries. Those are few, so the payloads stay put.
+    """
+    identified = all_deliveries(batch).where("message_id IS NOT NULL").select("seq")
+    repeats, found = checkpoint_measuring(
+        identified.join(first_seqs(batch), "seq", "left_anti").selectExpr("seq", "true AS is_repeat"),
+        size="32 * count(*)",
+    )
+    joined = all_deliveries(batch).join(broadcast_if_small(repeats, found["size"]), "seq", "left")
+    return joined.selectExpr("* EXCEPT (is_repeat)", "is_repeat IS TRUE AS is_redelivery")
+
+
 def first_deliveries(batch: DataFrame) -> DataFrame:
     """The deliveries in such a micro-batch that are not redeliveries."""
-    return all_deliveries(batch).join(first_seqs(batch), "seq", "left_semi")
+    return flag_redeliveries(batch).where("NOT is_redelivery").drop("is_redelivery")

@@ -16,6 +16,7 @@ from driftdock.operators.running import with_preceding
 from driftdock.runtime.actions import is_transient
 from driftdock.runtime.frames import local_frame
 from driftdock.runtime.scratch import shared_folder
+from driftdock.sources import text_files
 from driftdock.sources.messages import MESSAGE_SCHEMA, messages_from_kafka
 from driftdock.sources.replay import replay_in_order
 from driftdock.sources.text_files import read_numbered_lines
@@ -69,6 +70,26 @@ def test_lines_are_numbered_in_order_however_files_are_split(spark, tmp_path):
         assert_same_rows(numbered, [(seq, *line) for seq, line in enumerate(in_order)])
 
 
+@pytest.mark.parametrize("largest_read_whole", [0, 2**20])
+def test_neither_a_suffix_nor_a_byte_order_mark_changes_a_line(
+    spark, tmp_path, monkeypatch, largest_read_whole
+):
+    monkeypatch.setattr(text_files, "_LARGEST_FILE_READ_WHOLE", largest_read_whole)
+    files = {"a b.bz2": "\ufeffplain", "a.gz": "one\r\n\ntwo\n", "b": "\ufeffone\n\ufefftwo\n"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    in_order = [(name, line) for name, content in files.items() for line in content.splitlines()]
+    numbered = read_numbered_lines(spark, str(tmp_path))
+    assert_same_rows(numbered, [(seq, *line) for seq, line in enumerate(in_order)])
+
+
+def test_a_replay_sizes_its_micro_batches_by_bytes(spark, work):
+    rows = spark.range(60_000, numPartitions=30).selectExpr("id", "sha2(STRING(id), 256) AS text")
+    source = replay_in_order(rows, "id", work / "replay", most_bytes=500_000)
+    files, sizes = int(source.options["maxFilesPerTrigger"]), (work / "replay").file_sizes()
+    assert 250_000 < files * max(sizes) <= 500_000 < sum(sizes) / 5
+
+
 def test_a_replay_delivers_several_micro_batches_in_order(spark, work):
     batches = []
     source = replay_in_order(spark.range(500).repartition(5), "id", work / "replay")
@@ -81,13 +102,20 @@ def test_a_replay_delivers_several_micro_batches_in_order(spark, work):
 
 def test_kafka_records_get_the_message_schema(spark):
     records = spark.sql("""
-        SELECT *, 'events' AS topic, X'ff' AS key, X'7b7d' AS value, now() AS timestamp
+        SELECT *, 'events' AS topic, X'ff' AS key, X'7b7d' AS value, now() AS timestamp,
+            array(struct('id' AS key, X'61' AS value), struct('id' key, BINARY('m' || offset) value))
+                AS headers
         FROM VALUES (0, 5L), (1, 5L), (0, 6L) AS records(partition, offset)
     """)
     messages = messages_from_kafka(records)
     assert messages.dtypes == local_frame(spark, [], MESSAGE_SCHEMA).dtypes
     first, other_partition, second = rows_of(messages.select("seq"))
     assert first < other_partition < second
+    assert messages.where("message_id IS NOT NULL").count() == 0
+
+    identified = messages_from_kafka(records, id_header="id")
+    assert rows_of(identified.select("message_id")) == [("m5",), ("m5",), ("m6",)]
+    assert identified.first().attributes == {"id": "m5", "topic": "events", "key": "\ufffd"}
 
 
 def test_exactly_one_of_several_racing_publishers_wins(work, tmp_path):

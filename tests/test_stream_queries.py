@@ -8,6 +8,7 @@ import pytest
 from driftdock.queries import streams
 from driftdock.queries.trial import ordered_stream
 from driftdock.sources.inputs import Inputs
+from tests.model import rules
 from tests.model.rules import Warehouse
 from tests.model.world import grouped, micros
 from tests.support import assert_same_rows
@@ -159,3 +160,21 @@ def test_shuffled_micro_batches_change_nothing(spark, world, monkeypatch, check)
     monkeypatch.setattr(Inputs, "message_stream", lambda inputs: shuffled(inputs.deliveries()))
     monkeypatch.setattr(Inputs, "letter_stream", lambda inputs: shuffled(inputs.letters()))
     check(spark, world)
+
+
+def test_ingest_with_headers(spark, world):
+    warehouse, seen, expected = rules.Warehouse(world.catalog), set(), []
+    for row in sorted(world.table("relay_messages"), key=lambda row: row["seq"]):
+        sent = {one["key"]: one["value"] for one in row["headers"] or [] if one}
+        attributes = {
+            key: None if value is None else value.decode(errors="replace")
+            for key, value in sent.items()
+            if key is not None
+        }
+        pairs = (key if text is None else f"{key}={text}" for key, text in sorted(attributes.items()))
+        message_id = attributes.get("message-id") or None
+        event = rules.parse({"seq": row["seq"], "payload": row["payload"]})
+        outcome = "redelivered" if message_id in seen else warehouse.load([event])[0].outcome
+        seen |= {message_id} - {None}
+        expected.append((event.seq, message_id, ",".join(pairs), event.table, outcome))
+    assert_same_rows(streams.ingest_with_headers(spark, world.folder), expected)

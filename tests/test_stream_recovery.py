@@ -3,16 +3,21 @@
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow
+import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from driftdock import DeadLetters, RetryPolicy, Source, start_ingestion
-from driftdock.runtime.frames import local_frame
-from driftdock.storage.stream_outputs import BatchLog, StateTable
+from driftdock.runtime.frames import local_frame, read_folders
+from driftdock.storage import stream_outputs
+from driftdock.storage.stream_outputs import BatchLog, History, StateTable
 from driftdock.streaming.ingest import start_archiving, start_concurrent_ingestion
 from driftdock.streaming.lateness import LateDeliveries
+from driftdock.streaming.matchmaking import MatchmakingWaits
 from driftdock.streaming.monitors import InvalidRateAlerts
 from driftdock.streaming.new_fields import NewFieldAlerts
+from driftdock.streaming.runner import MicroBatch
 from tests.support import (
     assert_same_rows,
     column_list,
@@ -150,3 +155,46 @@ def test_a_state_table_is_unchanged_by_snapshots_and_replays(spark, work):
         table.upsert(local_frame(spark, rows, schema), batch_id)
     assert_same_rows(table.read(), [("a", 4), ("b", 3), (None, 0)])
     assert len((work / "snapshots").names()) == 2
+
+
+def test_a_history_is_unchanged_by_merges_and_replays(spark, work):
+    history = History(work, "id BIGINT, day BIGINT", partition="day")
+    for batch_id in (*range(10), 9, 10, 11):
+        rows = spark.range(batch_id, batch_id + (batch_id != 3)).selectExpr("id", "id % 2 - 1 AS day")
+        history.append(rows, batch_id)
+    assert_same_rows(history.read(before=11).select("id"), [(n,) for n in range(11) if n != 3])
+    odd_days = history.read(before=12, only=[0, 5])
+    assert_same_rows(odd_days.select("id"), [(1,), (5,), (7,), (9,), (11,)])
+    assert len(odd_days.inputFiles()) == 2
+
+
+def test_the_thousandth_trigger_opens_only_a_few_folders(spark, work, tmp_path, monkeypatch):
+    def fake_history(name, row):
+        for run in (*(range(number, number + 1) for number in range(1000)), range(1000)):
+            part = tmp_path / name / f"{run[0]}-{run[-1]}" / "part=0"
+            part.mkdir(parents=True)
+            pyarrow.parquet.write_table(pyarrow.Table.from_pylist([*map(row, run)]), part / "rows")
+
+    field = {"table_name": "t", "field_type": "double"}
+    fake_history("announced", lambda n: field | {"column_name": f"c{n}"})
+    fake_history("results", lambda n: {"match_id": f"m{n}", "step": "failed", "at": 9, "day": 0})
+    fields, waits = NewFieldAlerts(work, column_list(spark)), MatchmakingWaits(work)
+    sighting = spark.sql("""
+        SELECT 't' table_name, array('c7 double', 'new double') fields,
+            1L seq, now() publish_time, 1L publisher_id
+    """)
+    start = spark.sql("SELECT 'm7' match_id, STRING(NULL) step, BIGINT(NULL) at, 5L started")
+    opened = []
+
+    def noting(spark, folders, schema):
+        opened.extend(folders := list(folders))
+        return read_folders(spark, folders, schema)
+
+    monkeypatch.setattr(stream_outputs, "read_folders", noting)
+    for number in (1000, 1001):
+        opened.clear()
+        fields._announce(MicroBatch(sighting, number, ""))
+        waits._pair(MicroBatch(start, number, ""))
+    assert len(opened) <= 5
+    assert rows_of(fields.alerts.read().select("column_name")) == [("new",)]
+    assert rows_of(waits.waits.read().select("outcome", "wait_micros")) == [("failed", 4)]

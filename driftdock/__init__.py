@@ -1,23 +1,28 @@
 """Schema-inferring, schema-evolving ingestion of JSON events into typed Spark tables."""
 
 from driftdock.functions.times import TimeRule
-from driftdock.plans.loader import Loader
+from driftdock.plans.loader import Loader, load_into_database
 from driftdock.runtime.actions import RetryPolicy
 from driftdock.runtime.folders import Folder
+from driftdock.runtime.scratch import scratch_space
 from driftdock.runtime.session import build_session
 from driftdock.sources.messages import Source
 from driftdock.storage.dataset import Dataset
 from driftdock.storage.dead_letters import DeadLetters
+from driftdock.storage.live_database import LiveDatabase
 from driftdock.streaming.ingest import start_ingestion
 
 __all__ = [
     "Dataset",
     "DeadLetters",
     "Folder",
+    "LiveDatabase",
     "Loader",
     "RetryPolicy",
     "Source",
     "TimeRule",
     "build_session",
+    "load_into_database",
+    "scratch_space",
     "start_ingestion",
 ]

@@ -11,19 +11,22 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftdock.functions.column_types import COLUMN_TYPES
+from driftdock.operators.evolution import merge_schemas
 from driftdock.operators.inference import parse_events, store_events
-from driftdock.operators.schemas import merge_schemas
 from driftdock.plans import compaction
 from driftdock.plans.archive import load_archive
 from driftdock.plans.daily import catch_up
-from driftdock.plans.loader import Loader
+from driftdock.plans.loader import Loader, load_into_database
 from driftdock.plans.reconcile import reconcile
 from driftdock.plans.redrive import redrive
+from driftdock.plans.retype import retype_column
 from driftdock.plans.tables import adopt_rows, declare_tables
 from driftdock.reports.schema_changes import plan_schema_changes
 from driftdock.reports.written import outcomes
 from driftdock.runtime.folders import Folder
 from driftdock.runtime.frames import spread
+from driftdock.runtime.scratch import scratch_space
 from driftdock.runtime.session import build_session
 from driftdock.sources.inputs import COLUMN_LIST_SCHEMA
 from driftdock.sources.messages import LETTER_DELIVERY_SCHEMA, MESSAGE_SCHEMA, Source
@@ -46,7 +49,9 @@ _LOADING = ("source", "dataset", "dead_letters")
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = parse_arguments(arguments, os.environ)
-    options.job(build_session(), options)
+    spark = build_session()
+    with scratch_space(spark):
+        options.job(spark, options)
 
 
 def parse_arguments(
@@ -81,7 +86,9 @@ def _build_parser() -> argparse.ArgumentParser:
     files = add("files", _files, *_LOADING)
     retry = add("redrive", _redrive, *_LOADING, "output")
     retry.add_argument("--own", action="store_true", help="the source is a dead-letter folder")
-    for command in (batch, files, retry):
+    into = add("into", _into, "source", "dead_letters")
+    into.add_argument("database", help="an existing database of the catalog")
+    for command in (batch, files, retry, into):
         command.add_argument("name", help="names the run; repeating a name changes nothing")
 
     add("archive", _archive, "source", "output", "checkpoint")
@@ -93,6 +100,10 @@ def _build_parser() -> argparse.ArgumentParser:
     add("declare", _declare, "source", "dataset")
     add("adopt", _adopt, "source", "dataset").add_argument("table")
     add("register", _register, "dataset")
+    retype = add("retype", _retype, "dataset")
+    retype.add_argument("table")
+    retype.add_argument("column")
+    retype.add_argument("type", choices=COLUMN_TYPES)
     compact = add("compact", _compact, "dataset")
     compact.add_argument("--target-bytes", type=int, default=compaction.DEFAULT_TARGET_BYTES)
     return parser
@@ -105,6 +116,7 @@ def _add_common_options(command: argparse.ArgumentParser, places: Sequence[str])
     if "source" in places:
         option("--format", default="parquet", help="Spark format of the source")
         option("--option", action="append", default=[], metavar="KEY=VALUE", help="reader option")
+        option("--id-header", help="Kafka header that holds a message's id")
     if "dataset" in places:
         option("--database", help="catalog database of the tables; by default the folder's name")
     if "dead_letters" in places:
@@ -126,7 +138,8 @@ def _as_mapping(pairs: Sequence[str]) -> dict[str, str]:
 
 
 def _source(options: argparse.Namespace, schema: str = MESSAGE_SCHEMA) -> Source:
-    return Source(options.source, options.format, _as_mapping(options.option), schema)
+    reader_options = _as_mapping(options.option)
+    return Source(options.source, options.format, reader_options, schema, options.id_header)
 
 
 def _messages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -164,6 +177,12 @@ def _batch(spark: SparkSession, options: argparse.Namespace) -> None:
     _loader(spark, options).load(_messages(spark, options), options.name)
 
 
+def _into(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load all messages as one batch into the tables of a database that others made."""
+    letters = DeadLetters(spark, options.dead_letters, options.letter_format)
+    load_into_database(_messages(spark, options), options.database, letters, options.name)
+
+
 def _day(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the messages published on a UTC day, or on several, as one run per day."""
     catch_up(_loader(spark, options), _messages(spark, options), options.days)
@@ -177,7 +196,9 @@ def _files(spark: SparkSession, options: argparse.Namespace) -> None:
 def _redrive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load dead letters again; unreadable ones are set aside in the output folder."""
     if options.own:
-        letters = DeadLetters(spark, options.source, options.letter_format).as_deliveries()
+        unfinished = _dataset(spark, options).labels(finished=False)
+        own = DeadLetters(spark, options.source, options.letter_format)
+        letters = own.as_deliveries(lambda label: label not in unfinished)
     else:
         letters = _source(options, LETTER_DELIVERY_SCHEMA).read(spark)
     redrive(_loader(spark, options), letters, Folder(spark, options.output), options.name)
@@ -227,6 +248,13 @@ def _register(spark: SparkSession, options: argparse.Namespace) -> None:
     _dataset(spark, options).register()
 
 
+def _retype(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Change a column's type and convert its stored values, unless some do not fit."""
+    dataset = _dataset(spark, options)
+    if misfits := retype_column(dataset, options.table, options.column, options.type):
+        raise SystemExit(f"refused: {misfits} stored values do not fit {options.type}")
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge small files, and print the folders that are no longer part of any table."""
     dataset = _dataset(spark, options)

@@ -1,7 +1,18 @@
-"""Column types: which one a value is given, which ones it fits, and what is then stored."""
-
-from driftdock.functions.json_values import elements_of, scalar_tag, whole_number_of
-from driftdock.functions.sql_text import look_up, matches
+"""Column types: which one a value is given, which ones it fits, and what is then stored.
+
+Values are fitted and converted as ``parse_exactly`` gives them, so no digit of a number is lost.
+"""
+
+from driftdock.functions.json_text import has_marks, is_marked_number, scalar_text
+from driftdock.functions.json_values import (
+    TOO_LONG_TO_WRITE_OUT,
+    elements_of,
+    plain_decimal,
+    scalar_tag,
+    shortest_decimal,
+    whole_number_of,
+)
+from driftdock.functions.sql_text import let, look_up, matches
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 
 # Every type a column can have. bigint is never inferred; only tables made by hand have it.
@@ -58,7 +69,12 @@ def fits(value: str, field_type: str, column_type: str) -> str:
     The types are expressions too, so one pass can judge the rows of all tables.
     """
     element_type = look_up(column_type, _ELEMENT_TYPES)
-    element_fits = _scalar_fits("element", scalar_type("element"), element_type)
+    own_type = f"""IF(
+        {scalar_tag("element")} = 'STRI' AND {is_marked_number("element")},
+        'double',
+        {scalar_type("element")}
+    )"""
+    element_fits = let("own_type", own_type, _scalar_fits("element", "own_type", element_type))
     return f"""CASE
         WHEN {column_type} = 'bigint' THEN {whole_number_of(value)} IS NOT NULL
         WHEN {element_type} IS NULL THEN {_scalar_fits(value, field_type, column_type)}
@@ -70,7 +86,8 @@ def _scalar_fits(value: str, own_type: str, column_type: str) -> str:
     text = f"CAST({value} AS STRING)"
     return f"""CASE
         WHEN {column_type} = {own_type} THEN true
-        WHEN {column_type} = 'string' AND {own_type} IN ('double', 'boolean') THEN true
+        WHEN {column_type} = 'string' AND {own_type} IN ('double', 'boolean')
+            THEN NOT {matches(scalar_text(value), TOO_LONG_TO_WRITE_OUT)}
         WHEN {column_type} = 'double' AND {own_type} = 'string' THEN {matches(text, _NUMBER_TEXT)}
         WHEN {column_type} = 'boolean' AND {own_type} = 'string' THEN {matches(text, _BOOLEAN_TEXT)}
         ELSE false
@@ -80,7 +97,7 @@ def _scalar_fits(value: str, own_type: str, column_type: str) -> str:
 def is_spelt_as(value: str, column_type: str) -> str:
     """Whether a variant that ``fits`` a column is JSON of that very type already."""
     own_type = f"lower(schema_of_variant({value}))"
-    return f"""IF(
+    return f"""NOT {has_marks(value)} AND IF(
         {column_type} = 'array<double>',
         {own_type} NOT IN ('array<string>', 'array<variant>'),
         {own_type} = {column_type}
@@ -89,11 +106,15 @@ def is_spelt_as(value: str, column_type: str) -> str:
 
 def converted(value: str, type_name: str) -> str:
     """A variant that ``fits`` a column, as a value of that column's type. Not for timestamps."""
+    if type_name in _ELEMENT_TYPES:
+        element = converted("element", _ELEMENT_TYPES[type_name])
+        return f"transform({elements_of(value)}, element -> {element})"
     if type_name == "string":
-        return _as_text(value)
-    if type_name == "array<string>":
-        return f"transform({elements_of(value)}, element -> {_as_text('element')})"
-    return f"try_cast({value} AS {type_name})"
+        written_out = plain_decimal(scalar_text(value))
+        return f"IF({is_marked_number(value)}, {written_out}, CAST({value} AS STRING))"
+    if type_name == "bigint":
+        return whole_number_of(value)
+    return f"try_cast({scalar_text(value)} AS {type_name})"
 
 
 def coerced(value: str, column_type: str) -> str:
@@ -106,21 +127,21 @@ def coerced(value: str, column_type: str) -> str:
     return f"CASE {column_type} {conversions} END"
 
 
-def _as_text(value: str) -> str:
-    """A scalar as text. Only numbers sent with an exponent need more than a cast."""
-    text = f"CAST({value} AS STRING)"
-    return f"IF(schema_of_variant({value}) = 'DOUBLE', {_without_exponent(text)}, {text})"
-
-
-def _without_exponent(text: str) -> str:
-    """A double's text in plain decimals: ``1.5E-7`` is ``0.00000015`` and ``70.0`` is ``70``."""
-    sign = f"IF(startswith({text}, '-'), '-', '')"
-    digits = f"trim(TRAILING '0' FROM translate(split_part({text}, 'E', 1), '-.', ''))"
-    exponent = f"try_cast(split_part({text}, 'E', 2) AS INT)"
-    return f"""CASE
-        WHEN {text} = '-0.0' THEN '0'
-        WHEN {exponent} IS NULL THEN regexp_replace({text}, '[.]0$', '')
-        WHEN {exponent} < 0 THEN concat({sign}, '0.', repeat('0', -{exponent} - 1), {digits})
-        WHEN {exponent} >= length({digits}) - 1 THEN {sign} || rpad({digits}, {exponent} + 1, '0')
-        ELSE {sign} || overlay({digits} PLACING '.' FROM {exponent} + 2 FOR 0)
-    END"""
+def retyped(value: str, old_type: str, new_type: str) -> str:
+    """A stored value as one of another column type, by the same rules; null if it does not fit."""
+    if old_type in _ELEMENT_TYPES and new_type in _ELEMENT_TYPES:
+        element = retyped("element", _ELEMENT_TYPES[old_type], _ELEMENT_TYPES[new_type])
+        all_or_none = "IF(forall(elements, element -> element IS NOT NULL), elements, NULL)"
+        return let("elements", f"transform({value}, element -> {element})", all_or_none)
+    cast = f"try_cast({value} AS {new_type})"
+    conversions = {
+        (old_type, old_type): value,
+        ("boolean", "string"): cast,
+        ("bigint", "string"): cast,
+        ("bigint", "double"): cast,
+        ("double", "string"): shortest_decimal(value),
+        ("double", "bigint"): f"try_cast({shortest_decimal(value)} AS BIGINT)",
+        ("string", "double"): f"IF({matches(value, _NUMBER_TEXT)}, {cast}, NULL)",
+        ("string", "boolean"): f"IF({matches(value, _BOOLEAN_TEXT)}, {cast}, NULL)",
+    }
+    return conversions.get((old_type, new_type), f"CAST(NULL AS {new_type})")

@@ -1,7 +1,7 @@
 """Reading the columns that parsing and inference give an event."""
 
-from driftdock.functions.json_values import without_lone_surrogates
-from driftdock.functions.sql_text import literal
+from driftdock.functions.json_text import parse_exactly, to_json_text, with_long_keys
+from driftdock.functions.sql_text import let, literal
 from driftdock.functions.times import DEFAULT_TIME_RULE
 
 _TABLE_NAME = "CAST(table_name AS VARIANT)"
@@ -11,15 +11,18 @@ RECORD_ENTRIES = f"""array_append(
     map_entries(members), struct('table_name' AS key, {_TABLE_NAME} AS value)
 )"""
 
-# A well-formed ``message``'s data as a map of variants. Most events never need their values once
-# their schema is known, so parsing the others again is cheaper than carrying all values along.
-_DATA = f"""try_variant_get(
-    try_parse_json({without_lone_surrogates("message")}), '$.data', 'map<string,variant>'
-)"""
-DATA_BY_COLUMN = f"IF(has_plain_keys, {_DATA}, transform_keys({_DATA}, (key, value) -> lower(key)))"
-RECORD_AS_JSON = f"""to_json(map_concat(
-    map_filter({_DATA}, (key, value) -> key != 'table_name'), map('table_name', {_TABLE_NAME})
-))"""
+# A well-formed ``message``'s data as a map of exact variants. Most events never need their values
+# once their schema is known, so parsing the others again is cheaper than carrying all values along.
+EXACT_DATA = let(
+    "parsed",
+    f"""try_variant_get(
+        {parse_exactly("coalesce(abridged, message)")}, '$.data', 'map<string,variant>'
+    )""",
+    f"IF(abridged IS NULL, parsed, {with_long_keys('parsed')})",
+)
+EXACT_MEMBERS = f"map_filter({EXACT_DATA}, (key, value) -> key != 'table_name')"
+DATA_BY_COLUMN = f"transform_keys({EXACT_DATA}, (key, value) -> lower(key))"
+RECORD_AS_JSON = to_json_text(f"map_concat({EXACT_MEMBERS}, map('table_name', {_TABLE_NAME}))")
 
 
 def record_value(data: str, name: str) -> str:

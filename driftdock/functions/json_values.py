@@ -4,7 +4,8 @@ Casting a variant converts freely (``true`` to 1.0, an object to text), so the a
 test the kind first and give null for any other.
 """
 
-from driftdock.functions.sql_text import literal, look_up
+from driftdock.functions.json_text import is_marked_number, scalar_text
+from driftdock.functions.sql_text import let, look_up
 
 JSON_KINDS = ("string", "number", "boolean", "null", "array", "object")
 
@@ -18,17 +19,9 @@ _KIND_BY_TAG = {
     "VOID": "null",
 }
 
-# Group 1 skips plain text, surrogate pairs and other escapes, up to half a pair on its own.
-_UP_TO_LONE_SURROGATE = (
-    r"(?s)\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)"
-    r"\\u\p{XDigit}{4}"
-)
-
-
-def without_lone_surrogates(text: str) -> str:
-    """JSON text with U+FFFD for each escape of half a surrogate pair, which has no UTF-8 form."""
-    mended = rf"regexp_replace({text}, {literal(_UP_TO_LONE_SURROGATE)}, '$1\uFFFD')"
-    return rf"IF(contains({text}, '\\u'), {mended}, {text})"
+# A number other than zero whose exponent has over six digits would fill megabytes as plain text.
+_EXPONENT_DIGITS = 6
+TOO_LONG_TO_WRITE_OUT = f"[-0.]*+[1-9][0-9.]*+[eE][+-]?0*+[0-9]{{{_EXPONENT_DIGITS + 1},}}"
 
 
 def scalar_tag(value: str) -> str:
@@ -58,12 +51,50 @@ def whole_number_of(value: str) -> str:
     """A JSON number as a ``BIGINT`` if it is one exactly: 7, 7.0 and 7e0 are, 7.5 and 1e30 not."""
     as_double = f"try_cast({value} AS DOUBLE)"
     # An exact number prints without trailing zeros, so only a whole one reads back as a BIGINT.
-    return f"""CASE
-        WHEN {scalar_tag(value)} IN ('BIGI', 'DECI')
-            THEN try_cast(CAST({value} AS STRING) AS BIGINT)
-        WHEN {scalar_tag(value)} = 'DOUB' AND {as_double} = rint({as_double})
-            THEN try_cast(try_cast({as_double} AS DECIMAL(19, 0)) AS BIGINT)
+    digits = f"""CASE
+        WHEN tag IN ('BIGI', 'DECI') THEN CAST({value} AS STRING)
+        WHEN tag = 'DOUB' AND {as_double} = rint({as_double})
+            THEN CAST(try_cast({as_double} AS DECIMAL(19, 0)) AS STRING)
+        WHEN tag = 'STRI' AND {is_marked_number(value)} THEN {plain_decimal(scalar_text(value))}
     END"""
+    return f"try_cast({let('tag', scalar_tag(value), digits)} AS BIGINT)"
+
+
+def plain_decimal(number: str) -> str:
+    """A JSON number's text without exponent or needless zeros: ``1.50e-3`` is ``0.0015``.
+
+    Null if the number is ``TOO_LONG_TO_WRITE_OUT``.
+    """
+    mantissa = "ltrim('-', substring_index(lower(spelt), 'e', 1))"
+    exponent = "regexp_extract(spelt || 'e0', '[eE]([+-]?[0-9]+)')"
+    significant = f"ltrim('0', replace({mantissa}, '.'))"
+    parts = f"""struct(
+        IF(startswith(spelt, '-'), '-', '') AS sign,
+        rtrim('0', {significant}) AS digits,
+        length({significant}) - length(regexp_extract(spelt, '[.]([0-9]+)'))
+            + INT(try_cast(try_cast({exponent} AS INT) AS DECIMAL({_EXPONENT_DIGITS}))) AS point
+    )"""
+    written = """CASE
+        WHEN n.digits = '' THEN '0'
+        WHEN n.point <= 0 THEN n.sign || '0.' || repeat('0', -n.point) || n.digits
+        WHEN n.point >= length(n.digits) THEN n.sign || rpad(n.digits, n.point, '0')
+        ELSE n.sign || overlay(n.digits PLACING '.' FROM n.point + 1 FOR 0)
+    END"""
+    return let("spelt", number, let("n", parts, written))
+
+
+def shortest_decimal(double: str) -> str:
+    """The plain decimal with the fewest digits that identifies a double; null unless it is finite.
+
+    Java prints some doubles with more digits than that, such as 1e23 as 9.999999999999999E22.
+    """
+    spelt = """aggregate(sequence(0, 16), STRING(NULL), (found, decimals) -> coalesce(
+        found, get(filter(
+            array(format_string('%.' || decimals || 'e', number)), text -> DOUBLE(text) = number
+        ), 0)
+    ))"""
+    short = f"IF(STRING(number) RLIKE '^[-.0-9]{{1,15}}$', STRING(number), {spelt})"
+    return let("number", double, f"IF(abs(number) < DOUBLE('inf'), {plain_decimal(short)}, NULL)")
 
 
 def elements_of(value: str) -> str:

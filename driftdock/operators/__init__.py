@@ -8,8 +8,8 @@ Rows are called     Step                    Adds
 messages            a source                ``seq``, ``payload``
 addressed           ``extract_table_name``  ``message``, ``table_name``, ``error``
 records             ``parse_envelope``      ``members``, ``has_plain_keys``, ``location``
-events              ``infer_event_schema``  ``fields``, ``signature``, ``cells``
-matched             ``match_columns``       ``columns``, ``table_exists``, ``unsettled``
+events              ``infer_event_schema``  ``fields``, ``signature``, ``cells``, ``is_plain``
+matched             ``match_columns``       ``table_exists``, ``unsettled``
 judged              ``judge``               ``route``, ``doubtful``, ``accepted``, ``reason``
 accepted            ``coerce_values``       ``conformed``, which ``to_typed_rows`` spreads out
 ==================  ======================  ===================================================

@@ -8,6 +8,7 @@ its record as JSON.
 from pyspark.sql import DataFrame
 
 from driftdock.functions.event_fields import RECORD_AS_JSON
+from driftdock.functions.json_text import to_json_text
 from driftdock.functions.json_values import text_of
 from driftdock.functions.sql_text import is_one_of
 from driftdock.operators.envelope import ENVELOPE_ERRORS
@@ -45,7 +46,7 @@ def open_letters(deliveries: DataFrame) -> DataFrame:
     )
     return (
         parse_json(deliveries.dropDuplicates(["letter_id"]), "payload", "sent")
-        .selectExpr("* EXCEPT (sent)", f"{parts} AS parts")
+        .selectExpr("* EXCEPT (sent, abridged)", f"{parts} AS parts")
         .transform(with_computed, "is_readable", f"{reason} IS NOT NULL AND {data} IS NOT NULL")
         .selectExpr(
             "* EXCEPT (parts)",
@@ -64,10 +65,11 @@ def rebuild_messages(letters: DataFrame) -> DataFrame:
     A record is put back into an envelope. One that is not JSON is passed on bare, so that it is
     rejected as malformed rather than being completed by the envelope's own brackets.
     """
+    table = f"coalesce({to_json_text('sent_table')}, 'null')"
     message = f"""IF(
         {HOLDS_RAW_MESSAGE} OR content IS NULL,
         data,
-        concat('{{"table_name":', coalesce(to_json(sent_table), 'null'), ',"data":', data, '}}')
+        concat('{{"table_name":', {table}, ',"data":', data, '}}')
     )"""
     parsed = parse_json(letters.where("is_readable"), "data", "content")
     return parsed.selectExpr("letter_id AS seq", f"CAST({message} AS BINARY) AS payload")

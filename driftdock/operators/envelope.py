@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from driftdock.functions.json_text import with_long_keys
 from driftdock.functions.json_values import text_of
 from driftdock.functions.names import are_plain_keys, first_unusable_key, is_identifier
 from driftdock.functions.sql_text import is_one_of, literal
@@ -57,9 +58,9 @@ def unwrap_data(addressed: DataFrame) -> DataFrame:
     ``members`` is a map of variants that has no key ``table_name``: in a message's record, that
     field is always the destination.
     """
-    members = """IF(
-        map_contains_key(sent, 'table_name'),
-        map_filter(sent, (key, value) -> key != 'table_name'),
+    members = f"""IF(
+        map_contains_key(sent, 'table_name') OR abridged IS NOT NULL,
+        map_filter({with_long_keys("sent")}, (key, value) -> key != 'table_name'),
         sent
     )"""
     sent = json_at("envelope", ".data", "map<string,variant>")

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from driftdock.functions.column_types import inferred_type
+from driftdock.functions.column_types import inferred_type, scalar_type
+from driftdock.functions.json_values import elements_of
 from driftdock.functions.sql_text import is_one_of
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 from driftdock.operators.envelope import might_name, parse_envelope
@@ -12,7 +13,8 @@ from driftdock.operators.parsing import with_computed
 from driftdock.runtime.folders import Folder
 from driftdock.runtime.scratch import stored
 
-_NEEDED_LATER = ("seq", "message", "table_name", "has_plain_keys", "error", "location")
+_NEEDED_FOR_SCHEMAS = ("seq", "table_name", "signature", "error", "location")
+_NEEDED_FOR_VALUES = ("message", "abridged", "is_plain")
 
 
 def infer_event_schema(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RULE) -> DataFrame:
@@ -20,7 +22,8 @@ def infer_event_schema(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RU
 
     ``fields`` is the event's schema as a sorted array of declarations such as ``score double``,
     with names in lower case. ``signature`` is the same as one text, ``name:type,name:type``.
-    ``cells`` is ``members`` under those lower-case names.
+    ``cells`` is ``members`` under those lower-case names. ``is_plain`` is true of most events:
+    their message can be read as a row of their own schema just as it is.
 
     One bad field fails its event. ``error`` becomes ``bad_timestamp`` or, failing that,
     ``untypable_value``, ``location`` the smallest such name, and the new columns are null.
@@ -44,6 +47,11 @@ def infer_event_schema(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RU
         )))
     END"""
     cells = "IF(has_plain_keys, members, transform_keys(members, (key, value) -> lower(key)))"
+    element_types = f"transform({elements_of('value')}, element -> {scalar_type('element')})"
+    is_mixed = f"(array_size(array_distinct({element_types})) > 1) IS TRUE"
+    is_plain = f"""error IS NULL AND abridged IS NULL AND has_plain_keys IS TRUE AND NOT (
+        contains(signature, '<') AND exists(map_values(members), value -> {is_mixed})
+    )"""
     return (
         records.selectExpr("*", f"{fields} AS fields")
         .transform(with_computed, "fault", fault)
@@ -55,6 +63,7 @@ def infer_event_schema(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RU
             "fault.error",
             "fault.location",
         )
+        .selectExpr("*", f"{is_plain} AS is_plain")
     )
 
 
@@ -77,13 +86,26 @@ def only_valid(events: DataFrame) -> DataFrame:
 
 
 def store_events(
-    events: DataFrame, keep: Sequence[str] = (), folder: Folder | None = None
+    events: DataFrame,
+    keep: Sequence[str] = (),
+    folder: Folder | None = None,
+    with_values: bool = True,
 ) -> DataFrame:
-    """Parse the events now and continue from a written copy, for a job that reads them twice.
+    """Parse the events now and continue from a working copy, for a job that reads them twice.
 
-    Writing costs a fraction of parsing again, and a pass that needs only the schemas reads only
-    them. The copy has what it takes to judge and land events, and the expressions to ``keep``.
+    Writing costs a fraction of parsing again. The copy has what it takes to judge and land events,
+    and the expressions to ``keep``. Without values it holds no message text, only a few bytes per
+    event, which is enough to merge schemas and to route.
     """
-    # As one text, a schema takes a single entry in Parquet's dictionary.
-    packed = events.selectExpr(*_NEEDED_LATER, "array_join(fields, ',') AS fields", *keep)
-    return stored(packed, folder).selectExpr("* EXCEPT (fields)", "split(fields, ',') AS fields")
+    return unpack_events(stored(pack_events(events, keep, with_values), folder))
+
+
+def pack_events(events: DataFrame, keep: Sequence[str] = (), with_values: bool = True) -> DataFrame:
+    """The columns to write. As one text, a schema takes a single entry in Parquet's dictionary."""
+    needed = (*_NEEDED_FOR_SCHEMAS, *(_NEEDED_FOR_VALUES if with_values else ()))
+    return events.selectExpr(*dict.fromkeys([*needed, *keep]))
+
+
+def unpack_events(packed: DataFrame) -> DataFrame:
+    """Written events with their ``fields`` again."""
+    return packed.selectExpr("*", "split(replace(signature, ':', ' '), ',') AS fields")

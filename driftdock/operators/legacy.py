@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from driftdock.functions.json_text import may_be_inexact, parse_exactly, to_json_text, with_long_keys
 from driftdock.functions.json_values import members_of
-from driftdock.functions.sql_text import matches
+from driftdock.functions.sql_text import let, matches
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
-from driftdock.operators.parsing import json_at, parse_json
+from driftdock.operators.parsing import json_at, parse_json, with_computed
 
 
 def adapt_legacy_envelopes(lines: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RULE) -> DataFrame:
@@ -15,22 +16,24 @@ def adapt_legacy_envelopes(lines: DataFrame, time_rule: TimeRule = DEFAULT_TIME_
     Its two keys are renamed, any others dropped, and epoch milliseconds in its time fields are
     spelt out. Every other line, broken or not, passes through as it is.
     """
-    name, data = json_at("sent", ".eventName"), json_at("sent", ".eventData")
+    name = json_at("sent", ".eventName")
+    is_legacy = f"{name} IS NOT NULL AND {json_at('sent', '.table_name')} IS NULL"
+    exact = f"IF({may_be_inexact('line')}, {parse_exactly('coalesce(abridged, line)')}, sent)"
+    members = let("own", members_of("data"), f"IF(abridged IS NULL, own, {with_long_keys('own')})")
     with_text_times = f"""transform_values(
-        {members_of(data)}, (key, value) -> {time_rule.spell_out_epoch("key", "value")}
+        {members}, (key, value) -> {time_rule.spell_out_epoch("key", "value")}
     )"""
     # concat_ws skips the member whose key the line lacks.
     converted = f"""'{{' || concat_ws(
         ',',
-        '"table_name":' || to_json({name}),
-        '"data":' || coalesce(to_json({with_text_times}), to_json({data}))
+        '"table_name":' || {to_json_text(json_at("exact", ".eventName"))},
+        '"data":' || coalesce({to_json_text(with_text_times)}, {to_json_text("data")})
     ) || '}}'"""
-    is_legacy = f"{name} IS NOT NULL AND {json_at('sent', '.table_name')} IS NULL"
+    message = f"IF(is_legacy, {let('data', json_at('exact', '.eventData'), converted)}, line)"
     is_blank = matches("line", r"[ \t]*")
     return (
         parse_json(lines.where(f"NOT {is_blank}"), "line", "sent")
         .selectExpr("*", f"{is_legacy} AS is_legacy")
-        .selectExpr(
-            "* EXCEPT (sent, line)", f"CAST(IF(is_legacy, {converted}, line) AS BINARY) AS payload"
-        )
+        .transform(with_computed, "exact", f"IF(is_legacy, {exact}, NULL)")
+        .selectExpr("* EXCEPT (sent, exact, abridged, line)", f"CAST({message} AS BINARY) payload")
     )

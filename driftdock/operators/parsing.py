@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftdock.functions.json_values import without_lone_surrogates
+from driftdock.functions.json_text import (
+    DEEPEST_NESTING,
+    abridged,
+    parse_values,
+    without_lone_surrogates,
+)
+from driftdock.functions.sql_text import let
 
 
 def with_computed(rows: DataFrame, name: str, expression: str) -> DataFrame:
@@ -22,14 +28,27 @@ def parse_json(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     The document is null unless the text is exactly one strict JSON value in which no object
     repeats a key. An escape for half a surrogate pair has no UTF-8 form and is read as U+FFFD.
+
+    A long text that the parser refuses may only have exceeded its limits, and is tried again in
+    the form that the column ``abridged`` then holds. That is null for all other rows.
     """
-    mended = without_lone_surrogates(text)
-    # Spark's parser ignores whatever follows the first value. Parsing [text, hash of text] and
-    # finding the hash in second place shows that the text was one value and nothing more.
-    sealed = f"try_parse_json(concat('[', {mended}, ',', CAST(xxhash64({text}) AS STRING), ']'))"
-    is_whole = f"try_variant_get({name}, '$[1]', 'bigint') = xxhash64({text})"
-    parsed = rows.selectExpr("*", f"{sealed} AS {name}")
-    return with_computed(parsed, name, f"IF({is_whole}, {name}, NULL)")
+    mended, seal = without_lone_surrogates(text), f"xxhash64({text})"
+
+    def sealed(content: str) -> str:
+        # Spark's parser ignores whatever follows the first value. Parsing [text, hash of text] and
+        # finding the hash in second place shows that the text was one value and nothing more.
+        return parse_values(f"{content} || ',' || CAST({seal} AS STRING)")
+
+    shorter = let("refused", mended, abridged("refused"))
+    attempts = f"""IF(
+        parts IS NULL AND octet_length({text}) > {DEEPEST_NESTING},
+        {let("shorter", shorter, f"struct({sealed('shorter')} AS parts, shorter AS abridged)")},
+        struct(parts AS parts, NULL AS abridged)
+    )"""
+    is_whole = f"try_cast(get(attempt.parts, 1) AS BIGINT) = {seal}"
+    parsed = with_computed(rows, "attempt", let("parts", sealed(mended), attempts))
+    document = with_computed(parsed, name, f"IF({is_whole}, attempt.parts[0], NULL)")
+    return document.withColumn("abridged", F.col("attempt.abridged")).drop("attempt")
 
 
 def json_at(document: str, path: str = "", type_name: str = "variant") -> str:
@@ -37,4 +56,4 @@ def json_at(document: str, path: str = "", type_name: str = "variant") -> str:
 
     It is null if there is no such value or it cannot have the type.
     """
-    return f"try_variant_get({document}, '$[0]{path}', '{type_name}')"
+    return f"try_variant_get({document}, '${path}', '{type_name}')"

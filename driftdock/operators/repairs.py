@@ -1,18 +1,27 @@
 """Optional repairs that rescue records which inference would refuse."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from driftdock.functions.event_fields import EXACT_MEMBERS
+from driftdock.functions.json_text import to_json_text, with_long_keys
 from driftdock.functions.json_values import elements_of, json_kind, members_of
 from driftdock.functions.names import first_unusable_key
+from driftdock.functions.sql_text import let
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
-from driftdock.operators.parsing import with_computed
+from driftdock.operators.parsing import json_at, parse_json, with_computed
 
 
 def needs_repair(time_rule: TimeRule = DEFAULT_TIME_RULE) -> str:
     """An expression over a parsed envelope: whether ``repair_records`` would change its record."""
     is_damaged = f"""{_is_object("entry.value")} OR {_is_empty("entry.value")}
         OR {time_rule.is_epoch("entry.key", "entry.value")}"""
-    return f"(error IS NULL AND exists(map_entries(members), entry -> {is_damaged}))"
+    # The nearest double of a number can be an epoch time although the number is none.
+    seems_so, is_so = (
+        f"exists(map_entries({members}), entry -> {is_damaged})"
+        for members in ("members", EXACT_MEMBERS)
+    )
+    return f"(error IS NULL AND {seems_so} AND {is_so})"
 
 
 def repair_records(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RULE) -> DataFrame:
@@ -22,10 +31,11 @@ def repair_records(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RULE)
     inside arrays. Nulls and empty arrays are then dropped, and epoch times spelt out. A record
     whose new names clash or are unusable stays as it is and gets ``bad_column_name``.
     """
+    flattened = let("exact", EXACT_MEMBERS, _flattened("exact"))
     repaired = f"""IF(
         {needs_repair(time_rule)},
         transform(
-            filter({_flattened("members")}, entry -> NOT {_is_empty("entry.value")}),
+            filter({flattened}, entry -> NOT {_is_empty("entry.value")}),
             entry -> struct(
                 entry.key AS key, {time_rule.spell_out_epoch("entry.key", "entry.value")} AS value
             )
@@ -34,14 +44,24 @@ def repair_records(records: DataFrame, time_rule: TimeRule = DEFAULT_TIME_RULE)
     )"""
     unusable = first_unusable_key("repaired.key")
     checked = with_computed(with_computed(records, "repaired", repaired), "unusable", unusable)
-    is_mended, mended = "repaired IS NOT NULL AND unusable IS NULL", "map_from_entries(repaired)"
-    return checked.selectExpr(
-        "* EXCEPT (members, message, has_plain_keys, error, location, repaired, unusable)",
-        f"IF({is_mended}, {mended}, members) AS members",
-        f"IF({is_mended}, to_json(struct(table_name, {mended} AS data)), message) AS message",
-        "has_plain_keys AND repaired IS NULL AS has_plain_keys",
-        "IF(unusable IS NULL, error, 'bad_column_name') AS error",
-        "coalesce(unusable, location) AS location",
+    rewritten = to_json_text("struct(table_name, map_from_entries(repaired) AS data)")
+    is_mended = "repaired IS NOT NULL AND unusable IS NULL"
+    members = let("own", json_at("document", ".data", "map<string,variant>"), with_long_keys("own"))
+    return (
+        with_computed(checked, "mended", f"IF({is_mended}, {rewritten}, NULL)")
+        .withColumnRenamed("abridged", "abridged_before")
+        .transform(parse_json, "mended", "document")
+        .withColumns(
+            {
+                "members": F.expr(f"IF(mended IS NULL, members, {members})"),
+                "message": F.expr("coalesce(mended, message)"),
+                "abridged": F.expr("IF(mended IS NULL, abridged_before, abridged)"),
+                "has_plain_keys": F.expr("has_plain_keys AND repaired IS NULL"),
+                "error": F.expr("IF(unusable IS NULL, error, 'bad_column_name')"),
+                "location": F.expr("coalesce(unusable, location)"),
+            }
+        )
+        .drop("repaired", "unusable", "mended", "document", "abridged_before")
     )
 
 
@@ -62,7 +82,7 @@ def _flattened(members: str) -> str:
     braces = f"regexp_count(to_json({members}), '[{{]')"
     opened = f"""flatten(transform(progress.entries, parent -> coalesce(
         transform(
-            map_entries({members_of("parent.value")}),
+            map_entries({let("nested", members_of("parent.value"), with_long_keys("nested"))}),
             child -> struct(parent.key || '_' || child.key AS key, child.value AS value)
         ),
         array(parent)

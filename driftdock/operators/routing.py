@@ -8,13 +8,14 @@ from driftdock.functions.column_types import fits
 from driftdock.functions.event_fields import DATA_BY_COLUMN, record_value
 from driftdock.functions.sql_text import let
 from driftdock.operators.envelope import ENVELOPE_ERRORS
+from driftdock.operators.evolution import merge_shapes
 from driftdock.operators.inference import store_events
 from driftdock.operators.parsing import with_computed
-from driftdock.operators.schemas import (
+from driftdock.operators.shapes import (
     CONFLICTING_FIELDS,
     HOMELESS_FIELDS,
+    event_shapes,
     match_columns,
-    merge_schemas,
 )
 
 # Every reason for which a message can be rejected, in the order in which they are tested.
@@ -27,6 +28,9 @@ REASONS = (
     "type_mismatch",
 )
 
+# Over matched events: whether the message is a row of its table without a look at any value.
+LANDS_AS_SENT = "(is_plain AND has_column_types)"
+
 _DIFFERING_FIELDS = "filter(unsettled, field -> NOT (field.column_type <=> field.type))"
 
 
@@ -35,7 +39,7 @@ def compare_schemas(matched: DataFrame) -> DataFrame:
     return matched.selectExpr(
         "*",
         f"size({_DIFFERING_FIELDS}) = 0 AS is_subset",
-        f"size(columns) - size(fields) + size({HOMELESS_FIELDS}) AS absent_columns",
+        f"column_count - size(fields) + size({HOMELESS_FIELDS}) AS absent_columns",
     ).selectExpr("*", "is_subset AND absent_columns = 0 AS is_equal")
 
 
@@ -80,7 +84,7 @@ def route_events(matched: DataFrame) -> DataFrame:
         "*",
         f"""CASE
             WHEN error IS NOT NULL THEN 'invalid'
-            WHEN NOT table_exists OR columns[0].added_seq = seq THEN 'create'
+            WHEN NOT table_exists OR created_seq = seq THEN 'create'
             WHEN size({CONFLICTING_FIELDS}) > 0 THEN 'conflict'
             WHEN exists(unsettled, field -> {is_new}) THEN 'evolve'
             ELSE 'direct'
@@ -88,10 +92,11 @@ def route_events(matched: DataFrame) -> DataFrame:
     )
 
 
-def with_doubtful_values(matched: DataFrame) -> DataFrame:
+def with_doubtful_values(matched: DataFrame, unless: str = "false") -> DataFrame:
     """Add ``doubtful``: the fields whose type alone does not show that they fit their column.
 
-    Each is listed as ``(name, type, column_type, value)``.
+    Each is listed as ``(name, type, column_type, value)``. Events for which ``unless`` holds get
+    none, which spares parsing them again.
     """
     is_doubtful = "field.column_type != field.type OR startswith(field.column_type, 'array')"
     described = f"""transform(filter(unsettled, field -> {is_doubtful}), field -> struct(
@@ -101,7 +106,8 @@ def with_doubtful_values(matched: DataFrame) -> DataFrame:
         {record_value("data", "field.name")} AS value
     ))"""
     doubtful = let("data", DATA_BY_COLUMN, described)
-    return matched.selectExpr("*", f"IF(size(unsettled) > 0, {doubtful}, array()) AS doubtful")
+    is_needed = f"NOT {unless} AND exists(unsettled, field -> {is_doubtful})"
+    return matched.selectExpr("*", f"IF({is_needed}, {doubtful}, array()) AS doubtful")
 
 
 def split_failed_rows(matched: DataFrame) -> DataFrame:
@@ -114,14 +120,15 @@ def split_failed_rows(matched: DataFrame) -> DataFrame:
     # Fields are in name order, so the first offender has the smallest name.
     refusal = f"""CASE
         WHEN error IS NOT NULL THEN struct(error AS reason, location)
-        WHEN size(unsettled) = 0 THEN NULL
+        WHEN size(unsettled) = 0 OR {LANDS_AS_SENT} THEN NULL
         WHEN NOT table_exists THEN struct('unknown_table' AS reason, NULL AS location)
         ELSE get(
             {_refusals(HOMELESS_FIELDS, "unknown_column")} || {_refusals(misfits, "type_mismatch")},
             0
         )
     END"""
-    return with_computed(with_doubtful_values(matched), "refusal", refusal).selectExpr(
+    examined = with_doubtful_values(matched, unless=LANDS_AS_SENT)
+    return with_computed(examined, "refusal", refusal).selectExpr(
         "* EXCEPT (refusal, location)",
         "refusal IS NULL AS accepted",
         "refusal.reason",
@@ -133,16 +140,23 @@ def _refusals(offenders: str, reason: str) -> str:
     return f"transform({offenders}, field -> struct('{reason}' AS reason, field.name AS location))"
 
 
-def judge(events: DataFrame, schemas: DataFrame) -> DataFrame:
+def judge(events: DataFrame, schemas: DataFrame, shapes: DataFrame | None = None) -> DataFrame:
     """Each event with its route and its verdict under the given schemas."""
-    return split_failed_rows(route_events(match_columns(events, schemas)))
+    return split_failed_rows(route_events(match_columns(events, schemas, shapes)))
 
 
-def judge_evolving(events: DataFrame, known: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each event with its route and its verdict while schemas grow from the known ones.
+def match_evolving(
+    events: DataFrame, known: DataFrame, keep: Sequence[str] = (), with_values: bool = True
+) -> DataFrame:
+    """Each event matched to its table while schemas grow from the known ones.
 
-    The events are parsed once and never shuffled. Of their other columns, only the expressions to
-    ``keep`` are passed on.
+    The events are parsed into a working copy, see ``store_events``, and are not shuffled.
     """
-    parsed = store_events(events, keep)
-    return judge(parsed, merge_schemas(parsed, known))
+    parsed = store_events(events, keep, with_values=with_values)
+    shapes = event_shapes(parsed)
+    return match_columns(parsed, merge_shapes(shapes, known), shapes)
+
+
+def judge_evolving(events: DataFrame, known: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The same with each event's route and verdict."""
+    return split_failed_rows(route_events(match_evolving(events, known, keep)))

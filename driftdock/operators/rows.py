@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 
 from driftdock.functions.column_types import coerced, converted, fits, is_spelt_as
 from driftdock.functions.event_fields import DATA_BY_COLUMN
-from driftdock.functions.json_values import without_lone_surrogates
+from driftdock.functions.json_text import (
+    LONGEST_KEY,
+    READER_OPTIONS,
+    short_key,
+    to_json_text,
+    with_short_keys,
+    without_lone_surrogates,
+)
 from driftdock.functions.sql_text import as_ddl, is_one_of, literal, look_up, quoted
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
-from driftdock.operators.inference import events_for
-from driftdock.operators.routing import judge_evolving, with_doubtful_values
+from driftdock.operators.evolution import merge_shapes
+from driftdock.operators.inference import events_for, store_events
+from driftdock.operators.routing import judge, with_doubtful_values
+from driftdock.operators.shapes import event_shapes
 
 
 def list_coercions(matched: DataFrame) -> DataFrame:
@@ -24,11 +33,12 @@ def list_coercions(matched: DataFrame) -> DataFrame:
         is_wanted = is_one_of("column_type", (type_name, *others))
         return f"IF(fits AND {is_wanted}, {converted('value', type_name)}, NULL)"
 
+    # For a plain inline, Catalyst would add a filter that parses every message twice more.
+    each = "inline_outer(doubtful) AS (column_name, field_type, column_type, value)"
     return (
         with_doubtful_values(matched)
-        .selectExpr(
-            "seq", "table_name", "inline(doubtful) AS (column_name, field_type, column_type, value)"
-        )
+        .selectExpr("seq", "table_name", each)
+        .where("column_name IS NOT NULL")
         .selectExpr("*", f"{fits('value', 'field_type', 'column_type')} AS fits")
         .selectExpr(
             "* EXCEPT (value)",
@@ -51,9 +61,9 @@ def coerce_values(judged: DataFrame) -> DataFrame:
     data = f"map_zip_with({DATA_BY_COLUMN}, {conversions}, (name, old, new) -> coalesce(new, old))"
     conformed = f"""CASE
         WHEN NOT accepted THEN NULL
-        WHEN has_plain_keys AND forall(doubtful, field -> {is_as_stored})
+        WHEN is_plain AND forall(doubtful, field -> {is_as_stored})
             THEN {without_lone_surrogates("message")}
-        ELSE to_json(struct({data} AS data))
+        ELSE {to_json_text(f"struct({data} AS data)")}
     END"""
     return judged.selectExpr("*", f"{conformed} AS conformed")
 
@@ -72,14 +82,17 @@ def to_typed_rows(
     def value(name: str, type_name: str) -> str:
         if name == "table_name":
             return _destination_as(type_name)
-        sent = f"record.{quoted(name)}"
+        sent = f"record.{quoted(short_key(name))}"
         return time_rule.parse(sent) if type_name == "timestamp" else sent
 
     sent_types = {
-        name: "string" if name == "table_name" or type_name == "timestamp" else type_name
+        short_key(name): "string" if name == "table_name" or type_name == "timestamp" else type_name
         for name, type_name in column_types.items()
     }
-    record = f"from_json(conformed, {literal(f'data STRUCT<{as_ddl(sent_types)}>')}).data"
+    has_long_name = any(len(name) > LONGEST_KEY for name in column_types)
+    text = with_short_keys("conformed") if has_long_name else "conformed"
+    sent_type = literal(f"data STRUCT<{as_ddl(sent_types)}>")
+    record = f"from_json({text}, {sent_type}, {READER_OPTIONS}).data"
     row = ", ".join(
         f"{value(name, type_name)} AS {quoted(name)}" for name, type_name in column_types.items()
     )
@@ -102,7 +115,9 @@ def preview_rows(
 
     A table that has one of these columns with another type is left out.
     """
+    events = store_events(events_for(messages, tables))
+    shapes = event_shapes(events)
     retyped = f"filter(columns, listed -> listed.type != {look_up('listed.name', column_types)})"
-    judged = judge_evolving(events_for(messages, tables), known)
-    accepted = judged.where(f"accepted AND size({retyped}) = 0")
+    schemas = merge_shapes(shapes, known).where(f"size({retyped}) = 0")
+    accepted = judge(events, schemas, shapes).where("accepted")
     return to_typed_rows(coerce_values(accepted), column_types)

@@ -1,4 +1,4 @@
-"""Table schemas as data, and how events make them grow.
+"""Table schemas as data.
 
 Schemas come in two forms. A *column list* has one row per column: ``table_name``,
 ``column_name``, ``column_type`` and ``ordinal``. A *schemas* frame has one row per table, with
@@ -6,22 +6,27 @@ its ``columns`` in order as ``(name, type, added_seq)``. A column exists from th
 ``added_seq`` on, or from the start if that is null, so one frame describes every moment of a batch.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftdock.functions.event_fields import declared_name, declared_type
-from driftdock.functions.sql_text import let
-from driftdock.operators.inference import only_valid
-from driftdock.operators.parsing import with_computed
 from driftdock.runtime.frames import broadcast_if_small, local_frame
-from driftdock.runtime.scratch import checkpoint_measuring
 
 COLUMNS_TYPE = "ARRAY<STRUCT<name: STRING, type: STRING, added_seq: BIGINT>>"
 SCHEMAS_SCHEMA = f"table_name STRING, columns {COLUMNS_TYPE}"
 
-# Over ``unsettled``: the fields that clash with their column, and those that have no column.
-CONFLICTING_FIELDS = "filter(unsettled, field -> field.column_type != field.type)"
-HOMELESS_FIELDS = "filter(unsettled, field -> field.column_type IS NULL)"
+COLUMN_KEY = ["table_name", "column_name"]
+
+
+def schemas_frame(spark: SparkSession, tables: Mapping[str, Sequence[Sequence]]) -> DataFrame:
+    """Schemas from each table's ``(name, type, added_seq)``, broadcast only if their size allows.
+
+    Spark's own estimate would not do: it takes every array to have one element.
+    """
+    rows = [{"table_name": name, "columns": list(map(tuple, own))} for name, own in tables.items()]
+    size = sum(len(name) + len(column[0]) + 96 for name, own in tables.items() for column in own)
+    return broadcast_if_small(local_frame(spark, rows, SCHEMAS_SCHEMA), size)
 
 
 def no_schemas(spark: SparkSession) -> DataFrame:
@@ -62,128 +67,3 @@ def attach_table_schema(events: DataFrame, schemas: DataFrame) -> DataFrame:
     described = schemas.selectExpr("*", f"{describe_columns('columns')} AS table_schema")
     attached = events.join(described, "table_name", "left")
     return attached.selectExpr("*", "columns IS NOT NULL AS table_exists")
-
-
-def match_columns(events: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Attach each event's table and add ``unsettled``: the fields that need a closer look.
-
-    A scalar field whose column already exists with the same type is settled. It changes no schema
-    and always fits, and most events have no other. The rest are listed as ``(name, type,
-    column_type, added_seq)``, where ``column_type`` is null unless the column exists once the
-    event has made its own change.
-    """
-    # Names and types hold no commas, and a short list is searched faster as text than as a map.
-    settled_after = f"""transform(columns, listed -> IF(
-        startswith(listed.type, 'array'), NULL, coalesce(listed.added_seq, {-(2**63)}L)
-    ))"""
-    lookups = schemas.selectExpr(
-        "*",
-        "array_join(columns.name, ',') AS column_names",
-        f"array_join({_declarations('columns')}, ',') AS declarations",
-        f"{settled_after} AS settled_after",
-    )
-    is_settled = "get(settled_after, find_in_set(field, declarations) - 1) < seq"
-    described = let(
-        "listed",
-        f"get(columns, find_in_set({declared_name('field')}, column_names) - 1)",
-        f"""struct(
-            {declared_name("field")} AS name,
-            {declared_type("field")} AS type,
-            IF(listed.added_seq > seq, NULL, listed.type) AS column_type,
-            listed.added_seq AS added_seq
-        )""",
-    )
-    unsettled = f"""transform(
-        filter(fields, field -> NOT coalesce({is_settled}, false)), field -> {described}
-    )"""
-    matched = with_computed(attach_table_schema(events, lookups), "unsettled", unsettled)
-    return matched.drop("column_names", "declarations", "settled_after")
-
-
-def merge_schemas(events: DataFrame, known: DataFrame, offers_per_pass: int = 1000) -> DataFrame:
-    """The schemas that result from taking the valid events one at a time, in ``seq`` order.
-
-    An event creates its table, or appends its new fields in name order, unless one of its fields
-    conflicts with a column that exists by then. A conflicting event adds nothing at all, so a
-    column's type need not be the first type seen under its name.
-
-    The rule is sequential, but no task replays a table's events. Columns never change, so only
-    the first event to bring a given set of new fields can matter; call it an *offer*. Each pass
-    finds the offers in parallel and applies each table's earliest ``offers_per_pass``. That is
-    usually all of them. If optional keys come in more combinations than that, the columns just
-    added make most of the others void, and the next pass deals with what is left. The default is
-    the largest number of earliest offers that Spark picks in each task, before shuffling them.
-    """
-    grown = schemas = known.select("table_name", "columns")
-    offers = _first_of_each_shape(events)
-    while True:
-        offers, found = checkpoint_measuring(_offers(offers, schemas), offers="count(*)")
-        if found["offers"]:
-            grown, measured = checkpoint_measuring(
-                _apply_earliest(offers, grown, offers_per_pass),
-                size="sum(octet_length(table_name || to_json(columns)))",
-            )
-            schemas = broadcast_if_small(grown, measured["size"])
-        if found["offers"] <= offers_per_pass:
-            return schemas
-
-
-def _first_of_each_shape(events: DataFrame) -> DataFrame:
-    return only_valid(events).groupBy("table_name", "fields").agg(F.min("seq").alias("seq"))
-
-
-def _offers(shapes: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Each distinct set of new ``fields`` that could be added now, with its first ``seq``."""
-    present = schemas.selectExpr(
-        "table_name", f"{_declarations('columns')} AS present", "columns.name AS taken"
-    )
-    new = "array_except(fields, coalesce(present, array()))"
-    return (
-        shapes.join(present, "table_name", "left")
-        .where(f"present IS NULL OR size({new}) > 0 AND NOT arrays_overlap({_names(new)}, taken)")
-        .groupBy("table_name", F.expr(f"{new} AS fields"))
-        .agg(F.min("seq").alias("seq"))
-    )
-
-
-def _apply_earliest(offers: DataFrame, schemas: DataFrame, count: int) -> DataFrame:
-    """The schemas after each table's earliest offers."""
-    place = "row_number() OVER (PARTITION BY table_name ORDER BY seq)"
-    earliest = (
-        offers.selectExpr("*", f"{place} AS place")
-        .where(f"place <= {count}")
-        .groupBy("table_name")
-        .agg(F.expr("sort_array(collect_list(struct(seq, fields))) AS offers"))
-    )
-    new = f"array_except(offer.fields, {_declarations('added')})"
-    added = f"""aggregate(offers, CAST(array() AS {COLUMNS_TYPE}), (added, offer) -> IF(
-        arrays_overlap({_names(new)}, added.name), added, added || {_as_columns(new, "offer.seq")}
-    ))"""
-    return earliest.join(schemas, "table_name", "full").selectExpr(
-        "table_name",
-        f"coalesce(columns, array()) || coalesce({added}, array()) AS columns",
-    )
-
-
-def _declarations(columns: str) -> str:
-    return f"transform({columns}, listed -> listed.name || ' ' || listed.type)"
-
-
-def _names(fields: str) -> str:
-    return f"transform({fields}, field -> {declared_name('field')})"
-
-
-def _as_columns(fields: str, seq: str) -> str:
-    return f"""transform({fields}, field -> struct(
-        {declared_name("field")} AS name, {declared_type("field")} AS type, {seq} AS added_seq
-    ))"""
-
-
-def first_schemas(events: DataFrame, known: DataFrame) -> DataFrame:
-    """For each table that ``known`` lacks, the schema of its first valid event and no more."""
-    return (
-        _first_of_each_shape(events.join(known, "table_name", "left_anti"))
-        .groupBy("table_name")
-        .agg(F.min(F.struct("seq", "fields")).alias("founder"))
-        .selectExpr("table_name", f"{_as_columns('founder.fields', 'founder.seq')} AS columns")
-    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from driftdock.functions.times import utc_day
 from driftdock.plans.loader import Loader
+from driftdock.plans.staging import StagedBatch
 from driftdock.runtime.actions import side_by_side
 from driftdock.runtime.scratch import shared_folder
 
@@ -27,6 +28,12 @@ def published_on(messages: DataFrame, day: date) -> DataFrame:
     return messages.where(f"publish_time >= {start} AND publish_time < {end}")
 
 
+def split_at(messages: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The messages published before a UTC day, and the rest."""
+    is_early = f"publish_time < TIMESTAMP '{day} 00:00:00Z'"
+    return messages.where(is_early), messages.where(f"NOT {is_early}")
+
+
 def load_day(loader: Loader, messages: DataFrame, day: date) -> None:
     """Load the messages published on a day, continuing from whatever earlier runs saved.
 
@@ -54,13 +61,13 @@ def _run_together(loader: Loader, messages: DataFrame, days: Sequence[date]) ->
         if not loader.dataset.has_finished(_run_name(day))
     ]
 
-    def begun_in_order(parsed: Sequence[DataFrame]) -> Iterator[Callable[[], None]]:
-        for (own, name, _), events in zip(runs, parsed):
-            own.begin(events, name)
-            yield partial(own.land, events, name)
+    def begun_in_order(parsed: Sequence[StagedBatch]) -> Iterator[Callable[[], None]]:
+        for (own, name, _), staged in zip(runs, parsed):
+            own.begin(staged.shapes, name)
+            yield partial(own.land, staged, name)
 
     with shared_folder(spark).temporary_child("staged") as staging:
-        parsing = (partial(own.store, rows, name, staging / name) for own, name, rows in runs)
+        parsing = (partial(own.stage, rows, name, staging / name) for own, name, rows in runs)
         side_by_side(spark, begun_in_order(side_by_side(spark, parsing)))
 
 

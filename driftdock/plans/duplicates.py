@@ -7,6 +7,7 @@ from driftdock.operators.envelope import might_name
 from driftdock.operators.inference import only_valid, store_events
 from driftdock.operators.routing import judge
 from driftdock.operators.rows import coerce_values
+from driftdock.operators.shapes import event_shapes
 from driftdock.plans.loader import Loader
 from driftdock.runtime.scratch import shared_folder, stored
 
@@ -34,10 +35,12 @@ def merge_new_rows(
     own = only_valid(parsed).where(F.col("table_name") == table)
     with shared_folder(dataset.spark).temporary_child("staged") as staging:
         events = store_events(own, ["origin"], staging / "events")
-        batch = loader.begin(events, batch_name)
+        shapes = event_shapes(events)
+        batch = loader.begin(shapes, batch_name)
         # Judged by the whole history, a message that once lacked a column fails again on a repeat.
-        accepted = judge(events, dataset.schemas(batch, whole_history=True)).where("accepted")
-        incoming = stored(loader.table_rows(coerce_values(accepted), table), staging / "rows")
+        judged = judge(events, dataset.schemas(batch, whole_history=True), shapes)
+        accepted, column_types = coerce_values(judged.where("accepted")), dataset.column_types(batch)
+        incoming = stored(loader.table_rows(accepted, column_types[table]), staging / "rows")
         dataset.write_segment(batch, table, _not_yet_stored(incoming, dataset.table(table), key))
     dataset.finish(batch, written=[table])
 

@@ -1,13 +1,13 @@
 """Load one batch of messages: every message becomes one typed row or one dead letter.
 
-1. Parse every message, infer its schema, and store the events in the shared folder.
+1. Parse every message, infer its schema, and stage the events by table in the shared folder.
 2. Merge their schemas, and record the new tables and columns in the dataset.
-3. Judge every event against its table, and sort the batch by destination.
+3. Judge the events that do not match their table as they are, and reject or convert them.
 4. Write each table's rows and the dead letters, and record the batch as complete.
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -15,29 +15,22 @@ from pyspark.sql import DataFrame
 
 from driftdock.functions.sql_text import literal
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
-from driftdock.operators.dead_letters import dead_letter_records
 from driftdock.operators.envelope import parse_envelope
-from driftdock.operators.inference import infer_event_schema, store_events
+from driftdock.operators.evolution import added_columns, merge_shapes
+from driftdock.operators.inference import infer_event_schema
 from driftdock.operators.repairs import repair_records
-from driftdock.operators.routing import judge
-from driftdock.operators.rows import coerce_values, to_typed_rows
-from driftdock.operators.schemas import merge_schemas
+from driftdock.operators.rows import to_typed_rows
+from driftdock.plans.staging import SortedBatch, StagedBatch
 from driftdock.runtime.actions import RetryPolicy, side_by_side
-from driftdock.runtime.folders import Folder
-from driftdock.runtime.frames import read_folders
+from driftdock.runtime.folders import Folder, safe_name
 from driftdock.runtime.scratch import shared_folder
 from driftdock.storage.dataset import Batch, Dataset
-from driftdock.storage.dead_letters import LETTERS_SCHEMA, DeadLetters
-from driftdock.storage.table import ORIGIN_FIELDS, ORIGIN_TYPE
+from driftdock.storage.dead_letters import DeadLetters
+from driftdock.storage.live_database import LiveDatabase
+from driftdock.storage.table import ORIGIN_FIELDS
 
 _log = logging.getLogger(__name__)
 
-_STAGED_ROWS_SCHEMA = f"seq BIGINT, origin {ORIGIN_TYPE}, table_name STRING, conformed STRING"
-_DEAD_LETTER_SLOT = -1
-
-# Small row groups let several tasks share a staged file when cores would otherwise be idle.
-_STAGED_ROW_GROUP_BYTES = 4 * 2**20
-
 
 @dataclass(frozen=True)
 class Loader:
@@ -47,7 +40,7 @@ class Loader:
     With ``repair`` on, records pass through ``repair_records`` before they are typed.
     """
 
-    dataset: Dataset
+    dataset: Dataset | LiveDatabase
     dead_letters: DeadLetters
     evolve: bool = True
     repair: bool = False
@@ -77,79 +70,65 @@ class Loader:
             records = repair_records(records, self.time_rule)
         known = {name: name for name in ("table_name", *carried)} | {"batch": literal(batch_name)}
         origin = ", ".join(
-            f"CAST({known.get(name, 'NULL')} AS {kind}) AS {name}"
+            f"try_cast({known.get(name, 'NULL')} AS {kind}) AS {name}"
             for name, kind in ORIGIN_FIELDS.items()
         )
         return infer_event_schema(records, self.time_rule).selectExpr(
             "CAST(seq AS BIGINT) AS seq", "* EXCEPT (seq)", f"struct({origin}) AS origin"
         )
 
-    def store(
-        self, messages: DataFrame, batch_name: str, folder: Folder | None = None
-    ) -> DataFrame:
-        """Parse the messages now, and return their events as read from a written copy."""
-        return store_events(self.parse(messages, batch_name), ["origin"], folder)
-
-    def begin(self, events: DataFrame, batch_name: str) -> Batch:
-        """Begin a batch of the dataset with the tables and columns that its events add."""
-        grow = partial(merge_schemas, events) if self.evolve else None
-        return self.dataset.begin(batch_name, grow)
-
-    def land(self, events: DataFrame, batch_name: str) -> None:
-        """The second half of ``load``, for stored events: change the schemas and write the rows."""
-        batch = self.begin(events, batch_name)
-        judged = judge(events, self.dataset.schemas(batch))
-        with shared_folder(self.dataset.spark).temporary_child("staged") as staging:
-            staged = _sort_by_destination(judged, staging)
-            letters = staged.pop(_DEAD_LETTER_SLOT, None)
-            names = list(self.dataset.tables)
-            tables = {names[slot]: folder for slot, folder in staged.items()}
-            side_by_side(self.dataset.spark, self._writes(batch, tables, letters))
-        self.dataset.finish(batch, written=tables)
+    def stage(self, messages: DataFrame, batch_name: str, folder: Folder) -> StagedBatch:
+        """The first half of ``load``: parse the messages into a new folder."""
+        return StagedBatch(self.parse(messages, batch_name), folder)
+
+    def begin(self, shapes: DataFrame, batch_name: str) -> Batch:
+        """Begin a batch of the dataset with the tables and columns that its events' shapes add."""
+
+        def grow(known: DataFrame) -> DataFrame:
+            return added_columns(merge_shapes(shapes, known))
+
+        return self.dataset.begin(batch_name, grow if self.evolve else None)
+
+    def land(self, staged: StagedBatch, batch_name: str) -> None:
+        """The second half of ``load``: change the schemas, and write the rows and the letters."""
+        dataset, batch = self.dataset, self.begin(staged.shapes, batch_name)
+        column_types = dataset.column_types(batch)
+        with shared_folder(dataset.spark).temporary_child("staged") as folder:
+            judged = SortedBatch(staged, dataset.schemas(batch), folder)
+
+            def write_table(table: str) -> None:
+                accepted = judged.accepted(table, column_types[table])
+                dataset.write_segment(batch, table, self.table_rows(accepted, column_types[table]))
+
+            tables = list(filter(judged.has_events_for, column_types))
+            writes = [partial(write_table, table) for table in tables]
+            if (letters := judged.letters()) is not None:
+                writes.insert(0, partial(self.dead_letters.write, letters, batch.label))
+            side_by_side(dataset.spark, writes)
+        dataset.finish(batch, written=tables)
         _log.info("batch %s is complete and wrote to %d tables", batch_name, len(tables))
 
-    def table_rows(self, accepted: DataFrame, table: str) -> DataFrame:
+    def table_rows(self, accepted: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
         """One table's accepted and coerced events as the rows of a segment."""
-        renamed = accepted.withColumnsRenamed({"seq": "_seq", "origin": "_metadata"})
-        column_types = self.dataset.tables[table].column_types
-        return to_typed_rows(renamed, column_types, ("_seq", "_metadata"), self.time_rule)
+        bookkeeping = ("seq AS _seq", "origin AS _metadata")
+        return to_typed_rows(accepted, column_types, bookkeeping, self.time_rule)
 
     def _attempt(self, messages: DataFrame, batch_name: str) -> None:
-        with shared_folder(self.dataset.spark).temporary_child("staged") as staging:
-            self.land(self.store(messages, batch_name, staging), batch_name)
-
-    def _writes(
-        self, batch: Batch, tables: dict[str, Folder], letters: Folder | None
-    ) -> Iterable[Callable[[], None]]:
-        if letters:
-            yield partial(self._write_letters, batch, letters)
-        for table, folder in tables.items():
-            yield partial(self._write_table, batch, table, folder)
+        with shared_folder(self.dataset.spark).temporary_child("staged") as folder:
+            self.land(self.stage(messages, batch_name, folder), batch_name)
 
-    def _write_table(self, batch: Batch, table: str, staged: Folder) -> None:
-        accepted = read_folders(self.dataset.spark, [staged], _STAGED_ROWS_SCHEMA)
-        self.dataset.write_segment(batch, table, self.table_rows(accepted, table))
 
-    def _write_letters(self, batch: Batch, staged: Folder) -> None:
-        letters = read_folders(self.dataset.spark, [staged], LETTERS_SCHEMA)
-        self.dead_letters.write(letters, batch.label)
+def load_into_database(
+    messages: DataFrame, database: str, dead_letters: DeadLetters, batch_name: str
+) -> None:
+    """Load messages, once under this name, into the tables of an existing catalog database.
 
+    No schema is given: see ``LiveDatabase``. Progress is noted beside the dead letters.
+    """
+    Loader(live_database(database, dead_letters), dead_letters).load(messages, batch_name)
 
-def _sort_by_destination(judged: DataFrame, staging: Folder) -> dict[int, Folder]:
-    """Write judged events to one folder per destination, and return the folders by slot.
 
-    Each table has its own schema and so needs its own write. Sorting the batch once lets every
-    write read only its own rows, instead of scanning the whole batch once per table. The rebalance
-    splits a busy table over many tasks and gathers a quiet one into a single file.
-    """
-    outputs = coerce_values(dead_letter_records(judged)).selectExpr(
-        "seq",
-        "origin",
-        "table_name",
-        "conformed",
-        "letter",
-        f"IF(accepted, slot, {_DEAD_LETTER_SLOT}) AS slot",
-    )
-    writer = outputs.hint("rebalance", "slot").write.partitionBy("slot")
-    writer.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES).parquet(staging.path)
-    return {int(name.removeprefix("slot=")): staging / name for name in staging.names()}
+def live_database(database: str, dead_letters: DeadLetters) -> LiveDatabase:
+    """An existing database whose loads note their progress in a hidden folder of the letters."""
+    folder = dead_letters.folder
+    return LiveDatabase(folder.spark, database, folder / "_progress" / safe_name(database))

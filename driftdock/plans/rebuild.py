@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from driftdock.operators.fields import explode_schema
 from driftdock.operators.inference import only_valid
 from driftdock.operators.rows import list_coercions
-from driftdock.operators.schemas import match_columns
+from driftdock.operators.shapes import match_columns
 from driftdock.plans.loader import Loader
 from driftdock.plans.tables import declare_tables
-from driftdock.runtime.scratch import checkpoint
+from driftdock.runtime.scratch import checkpoint, new_work_folder
 
 _BATCH_NAME = "rebuild"
 
@@ -47,12 +47,13 @@ def rebuild_with_majority_types(loader: Loader, messages: DataFrame) -> DataFram
     This undoes a bad type that an early odd event fixed. Returns the elected columns, each with
     its number of ``misfits``: the events whose value for it could not be stored.
     """
-    events = loader.store(messages, _BATCH_NAME)
-    elected = checkpoint(elect_types(events))
+    staged = loader.stage(messages, _BATCH_NAME, new_work_folder(messages.sparkSession))
+    elected = checkpoint(elect_types(staged.events))
     declare_tables(loader.dataset, elected)
-    loader.retry.run(partial(replace(loader, evolve=False).land, events, _BATCH_NAME))
+    loader.retry.run(partial(replace(loader, evolve=False).land, staged, _BATCH_NAME))
 
-    coercions = list_coercions(match_columns(only_valid(events), loader.dataset.schemas()))
+    matched = match_columns(only_valid(staged.events), loader.dataset.schemas(), staged.shapes)
+    coercions = list_coercions(matched)
     column = ["table_name", "column_name"]
     misfits = coercions.groupBy(column).agg(F.count_if(~F.col("fits")).alias("misfits"))
     return elected.join(misfits, column, "left").fillna({"misfits": 0})

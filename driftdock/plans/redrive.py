@@ -9,7 +9,6 @@ from driftdock.reports.written import outcomes
 from driftdock.runtime.folders import Folder, safe_name
 from driftdock.runtime.frames import cached, read_folders
 from driftdock.sources.messages import LETTER_DELIVERY_SCHEMA
-from driftdock.storage.scans import landed_rows
 
 _RUN_PREFIX = "redrive-"
 
@@ -22,8 +21,8 @@ def redrive(loader: Loader, deliveries: DataFrame, unreadable: Folder, run_name:
     under a new name tries again only the letters that no earlier redrive landed, so a dataset
     should be redriven from one topic, or one ``DeadLetters.as_deliveries``, only.
     """
-    landed = landed_rows(loader.dataset).where(f"startswith(_metadata.batch, '{_RUN_PREFIX}')")
-    pending = deliveries.join(landed.selectExpr("_seq AS letter_id"), "letter_id", "left_anti")
+    landed = outcomes(loader.dataset, loader.dead_letters, _RUN_PREFIX).where("outcome = 'landed'")
+    pending = deliveries.join(landed.selectExpr("seq AS letter_id"), "letter_id", "left_anti")
     with cached(open_letters(pending)) as letters:
         set_aside = letters.where("NOT is_readable").select(deliveries.columns)
         unreadable.publish(safe_name(run_name), lambda draft: set_aside.write.parquet(draft.path))
@@ -44,7 +43,7 @@ def letter_fates(
     ``outcome`` is ``landed``, the new reason for rejection, or ``unreadable``.
     """
     retried = (
-        outcomes(loader.dataset, loader.dead_letters)
+        outcomes(loader.dataset, loader.dead_letters, _RUN_PREFIX + run_name)
         .where(F.col("batch") == _RUN_PREFIX + run_name)
         .selectExpr("seq AS letter_id", "table_name", "outcome")
     )

@@ -5,7 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from driftdock.operators.schemas import first_schemas, gather_schemas, merge_schemas
+from driftdock.operators.evolution import added_columns, first_schemas, merge_schemas
+from driftdock.operators.schemas import gather_schemas
 from driftdock.runtime.folders import Folder
 from driftdock.storage.dataset import Dataset, Grow
 
@@ -28,7 +29,7 @@ def evolve_tables(dataset: Dataset, events: DataFrame) -> None:
     """Add the events' new columns to the tables that exist. Old rows read null in them."""
 
     def grow(known: DataFrame) -> DataFrame:
-        return merge_schemas(events.join(known, "table_name", "left_semi"), known)
+        return added_columns(merge_schemas(events.join(known, "table_name", "left_semi"), known))
 
     _alter(dataset, "evolve", grow)
 

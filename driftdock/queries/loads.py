@@ -1,6 +1,8 @@
 """Queries that run a batch job against a trial dataset and report what it wrote."""
 
+from collections.abc import Mapping
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from driftdock.operators.inference import infer_event_schema
 from driftdock.operators.repairs import needs_repair
 from driftdock.operators.routing import judge_evolving
 from driftdock.operators.schemas import list_columns
-from driftdock.plans import compaction, daily, duplicates, rebuild, redrive, tables
+from driftdock.plans import compaction, daily, duplicates, rebuild, redrive, retype, tables
 from driftdock.queries.trial import Trial, ordered_stream
 from driftdock.reports import gameplay, written
 from driftdock.runtime.actions import side_by_side
@@ -26,6 +28,13 @@ from driftdock.streaming.ingest import start_ingestion
 
 _COLUMN = ["table_name", "column_name"]
 
+# The columns whose listed type later releases of the game conflict with, and a doubtful third.
+TYPE_CHANGES = {
+    ("client_latency", "latency"): "double",
+    ("level_failed", "level_id"): "string",
+    ("login", "app_version"): "double",
+}
+
 
 def _loaded(inputs: Inputs, adopted: tuple[str, ...] = ()) -> Trial:
     trial = _warehouse(inputs, adopted)
@@ -167,6 +176,43 @@ def rebuild_with_majority_types(spark: SparkSession, folder: str) -> DataFrame:
     return elected.drop("ordinal").join(filled, _COLUMN)
 
 
+def retype_columns(
+    spark: SparkSession,
+    folder: str,
+    changes: Mapping[tuple[str, str], str] = TYPE_CHANGES,
+    on_day: date = date(2025, 3, 29),
+) -> DataFrame:
+    """Load up to a day, change column types, load the rest, and profile the tables concerned."""
+    inputs = Inputs(spark, folder)
+    trial, verdicts = _warehouse(inputs, adopted=STORED_TABLES), []
+    before, after = daily.split_at(inputs.messages(), on_day)
+    trial.loader.load(before, "before")
+    for (table, column), new_type in changes.items():
+        if table in trial.dataset.tables and column in trial.dataset.tables[table].column_types:
+            misfits = retype.retype_column(trial.dataset, table, column, new_type)
+            verdicts.append({"table_name": table, "column_name": column, "misfits": misfits})
+    trial.loader.load(after, "after")
+
+    concerned = {table for table, _ in changes} & trial.dataset.tables.keys()
+    figures = union_all(written.profile_table(trial.dataset, table) for table in concerned)
+    tried = local_frame(spark, verdicts, "table_name STRING, column_name STRING, misfits BIGINT")
+    return (
+        registered_columns(trial.dataset)
+        .join(figures, _COLUMN)
+        .join(tried, _COLUMN, "left")
+        .selectExpr(
+            *_COLUMN,
+            "column_type",
+            "ordinal",
+            "nvl2(misfits, IF(misfits = 0, 'retyped', 'refused'), 'untouched') AS status",
+            "coalesce(misfits, 0) AS misfits",
+            "filled_rows",
+            "number_sum",
+            "text_length",
+        )
+    )
+
+
 def dedupe_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write each stored table without its doubled rows, and compare the counts per day."""
     inputs, trial = Inputs(spark, folder), Trial(spark)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftdock.functions.event_fields import RECORD_ENTRIES
+from driftdock.functions.event_fields import RECORD_AS_JSON, RECORD_ENTRIES
+from driftdock.functions.json_text import may_be_inexact
 from driftdock.functions.times import DEFAULT_TIME_RULE
 from driftdock.operators import envelope, fields, legacy
 from driftdock.operators.inference import parse_events
@@ -37,10 +38,12 @@ def parse_envelope(spark: SparkSession, folder: str) -> DataFrame:
 def unwrap_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each well-formed message's record, stamped with its table's name, as JSON text."""
     keys = "array_append(map_keys(members), 'table_name')"
+    is_altered = f"abridged IS NOT NULL OR {may_be_inexact('message')}"
+    record = f"IF({is_altered}, {RECORD_AS_JSON}, to_json(map_from_entries({RECORD_ENTRIES})))"
     return envelope.well_formed(Inputs(spark, folder).messages()).selectExpr(
         "seq",
         "table_name",
-        f"to_json(map_from_entries({RECORD_ENTRIES})) AS record",
+        f"{record} AS record",
         f"array_join(sort_array({keys}), ',') AS record_keys",
         f"size({keys}) AS field_count",
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftdock.operators import envelope
 from driftdock.operators.dead_letters import open_letters
+from driftdock.operators.evolution import merge_schemas
 from driftdock.operators.inference import store_events
 from driftdock.operators.rows import preview_rows
-from driftdock.operators.schemas import merge_schemas
 from driftdock.queries.messages import all_fields
 from driftdock.queries.verdicts import judged_events
 from driftdock.reports import (
@@ -22,9 +22,11 @@ from driftdock.reports import (
 from driftdock.sources.inputs import Inputs
 
 
-def _events_and_schemas(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _events_and_schemas(
+    spark: SparkSession, folder: str, with_values: bool = True
+) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, folder)
-    events = store_events(inputs.events(), ["publish_time", "publisher_id"])
+    events = store_events(inputs.events(), ["publish_time", "publisher_id"], None, with_values)
     return events, merge_schemas(events, inputs.schemas())
 
 
@@ -49,7 +51,8 @@ def schema_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_blocked_fields(spark: SparkSession, folder: str) -> DataFrame:
     """New fields that type conflicts kept from becoming columns, and the field to blame."""
-    return schema_changes.find_blocked_fields(*_events_and_schemas(spark, folder))
+    events, schemas = _events_and_schemas(spark, folder, with_values=False)
+    return schema_changes.find_blocked_fields(events, schemas)
 
 
 def find_stale_columns(spark: SparkSession, folder: str) -> DataFrame:

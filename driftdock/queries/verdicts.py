@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftdock.operators import dead_letters, routing, rows, schemas
+from driftdock.operators import dead_letters, evolution, routing, rows, schemas, shapes
 from driftdock.operators.envelope import decode_payload, extract_table_name
 from driftdock.operators.inference import only_valid, store_events
 from driftdock.sources.inputs import Inputs
@@ -23,12 +23,12 @@ def _with_listed_table(inputs: Inputs) -> DataFrame:
 
 
 def _matched_to_listed(inputs: Inputs) -> DataFrame:
-    return schemas.match_columns(only_valid(inputs.events()), inputs.schemas())
+    events = store_events(only_valid(inputs.events()), with_values=False)
+    return shapes.match_columns(events, inputs.schemas())
 
 
-def _matched_to_growing(inputs: Inputs) -> DataFrame:
-    events = store_events(inputs.events())
-    return schemas.match_columns(events, schemas.merge_schemas(events, inputs.schemas()))
+def _matched_to_growing(inputs: Inputs, with_values: bool = False) -> DataFrame:
+    return routing.match_evolving(inputs.events(), inputs.schemas(), with_values=with_values)
 
 
 def flag_existing_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def diff_schemas(spark: SparkSession, folder: str) -> DataFrame:
 def merge_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Every column that exists after all events, with the event that added it."""
     inputs = Inputs(spark, folder)
-    return schemas.list_columns(schemas.merge_schemas(inputs.events(), inputs.schemas()))
+    return schemas.list_columns(evolution.merge_schemas(inputs.events(), inputs.schemas()))
 
 
 def detect_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,8 @@ def route_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def coerce_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each value that has to be checked against its column, converted where that is safe."""
-    return rows.list_coercions(_matched_to_growing(Inputs(spark, folder))).drop("table_name")
+    matched = _matched_to_growing(Inputs(spark, folder), with_values=True)
+    return rows.list_coercions(matched).drop("table_name")
 
 
 def split_failed_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 from driftdock.functions.times import micros
 from driftdock.operators.fields import explode_schema
 from driftdock.operators.routing import judge
-from driftdock.operators.schemas import (
-    CONFLICTING_FIELDS,
-    HOMELESS_FIELDS,
-    describe_columns,
-    list_columns,
-    match_columns,
-)
+from driftdock.operators.schemas import describe_columns, list_columns
+from driftdock.operators.shapes import CONFLICTING_FIELDS, HOMELESS_FIELDS, match_columns
 
 
 def plan_schema_changes(events: DataFrame, schemas: DataFrame) -> DataFrame:

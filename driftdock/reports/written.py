@@ -10,13 +10,15 @@ from driftdock.storage.dead_letters import DeadLetters
 from driftdock.storage.scans import registered_columns, scan_tables
 
 
-def outcomes(dataset: Dataset, dead_letters: DeadLetters) -> DataFrame:
-    """One row per landed row and per dead letter.
+def outcomes(dataset: Dataset, dead_letters: DeadLetters, batch_prefix: str = "") -> DataFrame:
+    """One row per landed row and per dead letter of the finished batches.
 
     Each has its ``seq``, the fields of its origin, and ``outcome``: ``landed`` or the reason for
     rejection. ``filled_columns`` counts a landed row's non-null columns; unless it is used, only
-    the bookkeeping columns are read.
+    the bookkeeping columns are read. With a ``batch_prefix``, only the batches whose names start
+    with it count, and only their files are opened.
     """
+    labels = dataset.labels(prefix=batch_prefix)
 
     def landed(rows: DataFrame, column_types: dict[str, str]) -> DataFrame:
         flags = ", ".join(f"{quoted(name)} IS NOT NULL" for name in ("_seq", *column_types))
@@ -25,8 +27,10 @@ def outcomes(dataset: Dataset, dead_letters: DeadLetters) -> DataFrame:
             "_seq AS seq", "_metadata.*", "'landed' AS outcome", f"{filled} AS filled_columns"
         )
 
-    rejected = dead_letters.read().selectExpr("seq", "origin.*", "letter.error.reason AS outcome")
-    return scan_tables(dataset, landed).unionByName(rejected, allowMissingColumns=True)
+    letters = dead_letters.read(lambda label: label in labels)
+    rejected = letters.selectExpr("seq", "origin.*", "letter.error.reason AS outcome")
+    found = scan_tables(dataset, landed, labels).unionByName(rejected, allowMissingColumns=True)
+    return found.where(F.col("batch").startswith(batch_prefix)) if batch_prefix else found
 
 
 def count_outcomes(written: DataFrame) -> DataFrame:
@@ -60,6 +64,22 @@ def profile_columns(dataset: Dataset) -> DataFrame:
     )
 
 
+def profile_table(dataset: Dataset, table: str) -> DataFrame:
+    """Per column of one table: how many rows fill it, and the sum of its numbers or text lengths."""
+    rows = dataset.table(table)
+    figures = ", ".join(
+        f"""struct(
+            {literal(name)} AS column_name,
+            count({quoted(name)}) AS filled_rows,
+            {f"sum({quoted(name)})" if kind == "double" else "DOUBLE(NULL)"} AS number_sum,
+            {f"sum(length({quoted(name)}))" if kind == "string" else "BIGINT(NULL)"} AS text_length
+        )"""
+        for name, kind in dataset.tables[table].column_types.items()
+    )
+    totals = rows.selectExpr(f"array({figures}) AS figures")
+    return totals.selectExpr(f"{literal(table)} AS table_name", "inline(figures)")
+
+
 def compare_old_and_new(dataset: Dataset, table: str) -> DataFrame:
     """Per column of one table, how many of its adopted and of its landed rows fill it."""
     dataset.refresh()

@@ -1,7 +1,7 @@
 """Keeps the session catalog in step with a dataset, so that its tables can be queried by name."""
 
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -22,6 +22,7 @@ class _Registered:
     """What the catalog has been told about a table."""
 
     width: int = 0
+    last_retyped: int = 0
     segments: set[str] = field(default_factory=set)
     retired: set[str] = field(default_factory=set)
 
@@ -65,6 +66,10 @@ class CatalogMirror:
     def _update_table(self, table: Table) -> None:
         name = self.full_name(table.name)
         registered = self._registered.get(table.name, _Registered())
+        if registered.last_retyped < table.last_retyped and self._has_old_types(table):
+            # Spark cannot retype a column. The table is external, so this drops only its entry.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            registered = _Registered()
         if not registered.width:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({file_schema(table.column_types)}) "
@@ -72,7 +77,7 @@ class CatalogMirror:
                 f"LOCATION {literal(table.folder.path)}"
             )
         if registered.width < len(table.columns):
-            self._add_columns(table)
+            add_missing_columns(self.spark, name, table.column_types)
         if dropped := table.retired.keys() - registered.retired:
             partitions = ", ".join(map(_partition, dropped))
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partitions}")
@@ -84,28 +89,34 @@ class CatalogMirror:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         self._registered[table.name] = _state(table)
 
-    def _add_columns(self, table: Table) -> None:
-        """Add what the catalog lacks, although another process may be doing the same."""
-        missing = self._missing_columns(table)
-        while missing:
-            try:
-                self.spark.sql(
-                    f"ALTER TABLE {self.full_name(table.name)} ADD COLUMNS ({as_ddl(missing)})"
-                )
-                return
-            except AnalysisException:
-                self.spark.catalog.refreshTable(self.full_name(table.name))
-                tried, missing = missing, self._missing_columns(table)
-                if missing == tried:
-                    raise
-
-    def _missing_columns(self, table: Table) -> dict[str, str]:
-        present = set(self.spark.table(self.full_name(table.name)).columns)
-        return {name: kind for name, kind in table.column_types.items() if name not in present}
+    def _has_old_types(self, table: Table) -> bool:
+        name, types = self.full_name(table.name), table.column_types
+        present = self.spark.table(name).dtypes if self.spark.catalog.tableExists(name) else []
+        return any(types.get(column, kind) != kind for column, kind in present)
+
+
+def add_missing_columns(spark: SparkSession, table: str, column_types: Mapping[str, str]) -> None:
+    """Add what a catalog table lacks, although another process may be doing the same."""
+
+    def lacking() -> dict[str, str]:
+        present = {name.lower() for name in spark.table(table).columns}
+        return {name: kind for name, kind in column_types.items() if name not in present}
+
+    missing = lacking()
+    while missing:
+        try:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({as_ddl(missing)})")
+            return
+        except AnalysisException:
+            spark.catalog.refreshTable(table)
+            tried, missing = missing, lacking()
+            if missing == tried:
+                raise
 
 
 def _state(table: Table) -> _Registered:
-    return _Registered(len(table.columns), set(table.segments), set(table.retired))
+    segments, retired = set(table.segments), set(table.retired)
+    return _Registered(len(table.columns), table.last_retyped, segments, retired)
 
 
 def _partition(label: str) -> str:

@@ -1,5 +1,7 @@
 """A destination for rejected messages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from driftdock.operators.dead_letters import LETTER_AS_JSON, LETTER_TYPE, dead_letter_records
@@ -31,9 +33,12 @@ class DeadLetters:
         letters = dead_letter_records(judged.where("NOT accepted"))
         self.write(letters.select("seq", "letter", "origin"), label)
 
-    def read(self) -> DataFrame:
-        """All letters published so far."""
-        batches = (self.folder / name for name in self.folder.names())
+    def read(self, is_wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """The letters published so far, or only those under the labels that are wanted.
+
+        A batch publishes its letters just before it finishes. Ask its dataset which ones have.
+        """
+        batches = (self.folder / label for label in filter(is_wanted, self.folder.names()))
         return read_folders(self.folder.spark, batches, LETTERS_SCHEMA, self.file_format)
 
     def stream(self) -> DataFrame:
@@ -42,12 +47,12 @@ class DeadLetters:
         # A subfolder whose name starts with an underscore is still being written.
         return reader.load(f"{self.folder}/[^_]*")
 
-    def as_deliveries(self) -> DataFrame:
+    def as_deliveries(self, is_wanted: Callable[[str], bool] | None = None) -> DataFrame:
         """The letters as a dead-letter topic would deliver them, to be triaged or redriven.
 
         A letter's id is its message's ``seq``, and it was published when its file was written.
         """
-        letters = self.read()
+        letters = self.read(is_wanted)
         written_at = "_metadata.file_modification_time" if letters.inputFiles() else "NULL"
         return letters.selectExpr(
             "seq AS letter_id",

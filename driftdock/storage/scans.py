@@ -1,6 +1,6 @@
 """Reading across all tables of a dataset, whatever their schemas."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -15,23 +15,29 @@ _WIDEST_SHARED_SCAN = 90
 
 
 def scan_tables(
-    dataset: Dataset, transform: Callable[[DataFrame, dict[str, str]], DataFrame]
+    dataset: Dataset,
+    transform: Callable[[DataFrame, dict[str, str]], DataFrame],
+    labels: Collection[str] | None = None,
 ) -> DataFrame:
     """Apply ``transform(rows, column_types)`` to all landed rows and put the results together.
 
     Tables that agree on the types of their common columns share one scan, in which each has null
     in the others' columns. That keeps the plan small however many tables there are. A row's table
     is in ``_metadata.table_name``. Adopted rows, which were not landed here, are left out.
+
+    With ``labels``, only the segments that hold rows of those batches are opened. After a
+    compaction, these hold other rows as well.
     """
     dataset.refresh()
     scans: list[tuple[dict[str, str], list]] = [({}, [])]
     for table in dataset.tables.values():
-        own = table.column_types
+        folders = table.segments.values() if labels is None else table.segments_holding(labels)
+        own = table.column_types if folders else {}
         scan = next((scan for scan in scans if _can_share(scan[0], own)), None)
         if scan is None:
             scans.append(scan := ({}, []))
         scan[0].update(own)
-        scan[1].extend(table.segments.values())
+        scan[1].extend(folders)
     return union_all(
         transform(
             read_folders(dataset.spark, folders, file_schema(types)).where("_seq IS NOT NULL"),

@@ -1,6 +1,6 @@
 """What a dataset knows about one of its tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -31,19 +31,34 @@ class Column(NamedTuple):
 
 @dataclass
 class Table:
-    """A table's columns, and the folders of Parquet files, called segments, that hold its rows."""
+    """A table's columns, and the folders of Parquet files, called segments, that hold its rows.
+
+    ``successors`` tells which segment took over the rows of each ``retired`` one. ``last_retyped``
+    is the journal entry that last changed a column's type.
+    """
 
     name: str
     folder: Folder
     columns: list[Column] = field(default_factory=list)
     segments: dict[str, Folder] = field(default_factory=dict)
     retired: dict[str, Folder] = field(default_factory=dict)
+    successors: dict[str, str] = field(default_factory=dict)
+    last_retyped: int = 0
 
     @property
     def column_types(self) -> dict[str, str]:
         """The type of each column, in order, without the bookkeeping columns."""
         return {column.name: column.type for column in self.columns}
 
+    def segments_holding(self, labels: Iterable[str]) -> list[Folder]:
+        """The segments that now hold the rows of the batches with these labels."""
+        current = set()
+        for label in labels:
+            while label in self.successors:
+                label = self.successors[label]
+            current.add(label)
+        return [folder for label, folder in self.segments.items() if label in current]
+
 
 def file_schema(column_types: Mapping[str, str]) -> str:
     """The schema under which segments with these columns are written and read."""

@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -42,6 +44,14 @@ def sample(data_root):
     return World(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def untidy(data_root):
+    """A copy of the sample tables with nulls, repeated rows and repeated keys."""
+    if not (data_root / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return World(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory):
     """A few hundred hand-made edge cases."""

@@ -1,6 +1,7 @@
 """The ingestion rules, applied to one message after the other."""
 
 import json
+import math
 import re
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime, timedelta
@@ -131,6 +132,21 @@ def convert(value, own_type, column_type):
     return MISFIT
 
 
+def retype(value, old_type, new_type):
+    """A stored value under another column type, or MISFIT."""
+
+    def as_sent(stored):
+        if isinstance(stored, list):
+            return [as_sent(element) for element in stored]
+        if type(stored) in (int, float):
+            return Number(repr(stored)) if math.isfinite(stored) else None
+        return stored
+
+    if as_sent(value) is None:
+        return None if value is None else MISFIT
+    return convert(as_sent(value), old_type.replace("bigint", "double"), new_type)
+
+
 @dataclass
 class Event:
     """A delivery and everything that is found out about it."""

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 import pyarrow.parquet
@@ -66,6 +66,11 @@ class World:
     def events(self):
         return sorted(map(parse, self.table("broker_messages")), key=lambda event: event.seq)
 
+    @property
+    def split_at_march_29(self):
+        is_late = grouped(self.events, lambda event: event.day >= date(2025, 3, 29))
+        return is_late[False], is_late[True]
+
     @cached_property
     def valid(self):
         return [event for event in self.events if not event.error]

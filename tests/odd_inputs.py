@@ -26,6 +26,7 @@ _ARROW_TYPES = {
     "timestamp": pyarrow.timestamp("us", "UTC"),
     "array<string>": pyarrow.list_(pyarrow.string()),
     "map": pyarrow.map_(pyarrow.string(), pyarrow.string()),
+    "headers": pyarrow.list_(pyarrow.struct({"key": pyarrow.string(), "value": pyarrow.binary()})),
 }
 
 _SHARED = {
@@ -126,6 +127,10 @@ _NUMBERS = [
     *("9007199254740993.0", "9223372036854775807", "9223372036854775808", "-9223372036854775808"),
     *("12345678901234567890", "12345678901234567890.0", "1e18", "9.3e18", str(2**100)),
 ]
+INEXACT_NUMBERS = [
+    *("1e23", "8.41e21", "1234567890" * 4 + "123", "1e999", "123456789012345678e0", "1e-400"),
+    *("1.00000000000000000001e0", "9.223372036854775807e18", "-0.0e-7", "0." + "0" * 40 + "10"),
+]
 _OTHER_VALUES = [
     *("true", "false", '""', '"x"', '"7"', '"+7.5e2"', '" 7"', '"7."', '"7\\n"', '"NaN"', '"1d"'),
     *('"TRUE"', '"fAlSe"', '"falſe"', '"true "', '"yes"', f'"{NOON}"', "null", "{}", "[]"),
@@ -140,6 +145,9 @@ def _typed_values():
         yield from (_raw("typed", f'"{column}":{value}') for value in values + _OTHER_VALUES)
     for digits in (2**140, 2**140 + 1, -(10**60), int(1e300)):
         yield _raw("huge", f'"d":{digits},"text":"{digits}","list":[{digits}]')
+    for number in INEXACT_NUMBERS:
+        yield from (_raw("typed", f'"{column}":{number}') for column in ("s", "n", "b"))
+        yield _raw("typed", f'"ss":["{number}",{number}]')
     yield envelope("typed", runtime=NOON)
     yield envelope("typed", runTime=NOON, S=5, d="x", b="x")
 
@@ -313,6 +321,12 @@ def _archive_lines():
         "b-10.jsonl": [legacy("order", a=1), legacy("order", a=True, b=1), legacy("Order", b="x")],
         "a.jsonl": [legacy("old", event_timestamp=epoch, upTime=5, n=1.5) for epoch in epochs],
         "blank.jsonl": ["", "  "],
+        "a.gz": [
+            f'{{"eventName":"exact","eventData":{{"{key}":{number},"list":[{number}]}}}}'
+            for number in (*INEXACT_NUMBERS, "1.743336e12")
+            for key in ("n", "time")
+        ],
+        "marked.jsonl": [f"\ufeff{_GOOD}", _GOOD],
         "c": [
             *('{"eventName":"old"}', '{"eventName":null,"eventData":{}}', '{"eventData":{}}'),
             '{"eventName":"old","eventData":null}',
@@ -331,6 +345,27 @@ def _archive_lines():
     return rows[::-1]
 
 
+def _relayed():
+    def with_id(value, *others):
+        return [("message-id", value), *others]
+
+    headers = [
+        *(None, [], [None, (None, b"x")], with_id(b"1", ("b", None), ("a", b"\xff"), ("A", b""))),
+        *(with_id(b"1"), with_id(b""), with_id(b""), with_id(None), [("Message-Id", b"1")]),
+        *(with_id(b"1", ("message-id", None)), with_id(b"1", ("message-id", b"2"))),
+        *(with_id(b"\xfe"), with_id(b"\xff"), with_id(b"2"), with_id(b"1 ")),
+    ]
+    return [
+        {
+            "seq": 3 * n,
+            "publish_time": START,
+            "payload": envelope(f"t{n % 2}", **{f"c{n // 2}": n}).encode()[: 9 if n % 7 == 6 else 99],
+            "headers": own,
+        }
+        for n, own in enumerate(headers * 2)
+    ][::-1]
+
+
 def _stored():
     login = {"player_id": "old", "event_timestamp": START + timedelta(days=900), "event_id": "a"}
     purchase = {"event_id": "stored", "event_timestamp": START, "currency_amount": 2.0}
@@ -369,7 +404,9 @@ def write_odd_inputs(folder, with_rows=True):
     }
     letter_types = {"letter_id": "bigint", "publish_time": "timestamp", "payload": "string"}
     line_types = {"line_id": "bigint", "file_name": "string", "line": "string"}
+    relay_types = {name: message_types[name] for name in ("seq", "publish_time", "payload")}
     tables = [
+        ("relay_messages", relay_types | {"headers": "headers"}, _relayed()),
         ("broker_messages", message_types, _deliveries()),
         ("dead_letter_backlog", letter_types, _letters()),
         ("archive_lines", line_types, _archive_lines()),

@@ -6,6 +6,7 @@ import math
 import os
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -99,12 +100,13 @@ def _is_same(got, wanted, tolerance):
 
 def canonical_json(text):
     """JSON text without the differences of key order, spacing and number spelling."""
-    content = json.loads(text, parse_int=_as_double, parse_float=_as_double)
+    content = json.loads(text, parse_int=_exact_number, parse_float=_exact_number)
     return json.dumps(content, sort_keys=True)
 
 
-def _as_double(text):
-    return float(text) + 0.0
+def _exact_number(text):
+    exact = Decimal(text).normalize(Context(MAX_PREC, Emin=MIN_EMIN, Emax=MAX_EMAX))
+    return {"the number": str(exact or 0)}
 
 
 @contextmanager

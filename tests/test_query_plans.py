@@ -6,9 +6,12 @@ from datetime import date
 import pytest
 
 from driftdock.operators import inference
+from driftdock.operators.routing import match_evolving
+from driftdock.operators.schemas import no_schemas
 from driftdock.plans.daily import published_on
+from driftdock.plans.staging import SortedBatch
 from driftdock.queries import messages, reports, verdicts
-from driftdock.runtime.scratch import stored
+from driftdock.runtime.scratch import scratch_space, stored
 from driftdock.sources.inputs import Inputs
 from tests.support import plan_of
 
@@ -17,23 +20,25 @@ def nodes_of(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+# Every message is parsed once. The plan holds three more parses that only a text beyond the
+# parser's limits reaches, and one for each use of the few values that need a second look.
 @pytest.mark.parametrize(
-    "query",
+    ("query", "second_looks"),
     [
-        messages.explode_fields,
-        messages.infer_event_schema,
-        verdicts.coerce_values,
-        verdicts.split_failed_rows,
-        verdicts.to_typed_rows,
-        reports.approx_active_players,
-        reports.drift_by_app_version,
-        reports.find_blocked_fields,
-        reports.profile_fields,
-        reports.publisher_scorecard,
+        (messages.explode_fields, 0),
+        (messages.infer_event_schema, 0),
+        (verdicts.coerce_values, 1),
+        (verdicts.split_failed_rows, 1),
+        (verdicts.to_typed_rows, 3),
+        (reports.approx_active_players, 0),
+        (reports.drift_by_app_version, 0),
+        (reports.find_blocked_fields, 0),
+        (reports.profile_fields, 0),
+        (reports.publisher_scorecard, 1),
     ],
 )
-def test_a_query_parses_once_in_the_jvm_and_never_in_a_single_task(
-    spark, sample, query, monkeypatch
+def test_a_query_parses_sparingly_in_the_jvm_and_never_in_a_single_task(
+    spark, sample, query, second_looks, monkeypatch
 ):
     plans = []
 
@@ -44,14 +49,32 @@ def test_a_query_parses_once_in_the_jvm_and_never_in_a_single_task(
     monkeypatch.setattr(inference, "stored", stored_and_noted)
     plans.append(plan_of(query(spark, sample.folder)))
     plan = "".join(plans)
-    assert plan.count("parseJson(concat(") == 1
+    assert len(re.findall(r"from_json\(|parseJson\(", plan)) == 4 + second_looks
     assert "SinglePartition" not in plan and "attributes" not in plan
     assert not [node for node in nodes_of(plan) if re.search("Python|Pandas|Cartesian|Loop", node)]
 
 
-def test_routing_reads_no_message_a_second_time(spark, sample):
-    plan = plan_of(verdicts.route_events(spark, sample.folder))
-    assert "parseJson" not in plan and "message#" not in plan
+@pytest.mark.parametrize(
+    "query", [verdicts.route_events, verdicts.detect_type_conflicts, reports.find_blocked_fields]
+)
+def test_routing_stores_no_text_and_its_working_copy_is_removed(spark, sample, query):
+    with scratch_space(spark) as space:
+        assert query(spark, sample.folder).count() > 0
+        (copy,) = (space / name for name in space.names())
+        assert "message" not in spark.read.parquet(copy.path).columns
+    assert not space.exists()
+
+
+def test_a_load_copies_only_its_exceptions_a_second_time(spark, sample, loader, work):
+    staged = loader.stage(Inputs(spark, sample.folder).messages(), "batch", work / "staged")
+    schemas = loader.dataset.schemas(loader.begin(staged.shapes, "batch"))
+    SortedBatch(staged, schemas, work / "exceptions")
+    assert spark.read.parquet(str(work / "exceptions")).count() < 0.2 * staged.events.count()
+
+
+def test_no_event_carries_its_tables_schema(spark, sample):
+    matched = match_evolving(Inputs(spark, sample.folder).events(), no_schemas(spark))
+    assert [name for name, kind in matched.dtypes if "<" in kind] == ["fields", "unsettled"]
 
 
 def test_events_are_judged_without_being_shuffled(spark, sample):

@@ -35,7 +35,11 @@ damaged = some.builds(
     some.integers(0, 60),
     some.binary(max_size=3),
 )
-numbers = some.from_regex(r"-?(0|[1-9][0-9]{0,6})(\.[0-9]{1,5})?(e-?[0-9])?", fullmatch=True)
+numbers = some.from_regex(
+    r"-?(0|[1-9][0-9]{0,6}|[1-9][0-9]{17,19}|[1-9][0-9]{35,59})(\.[0-9]{1,5}|\.[0-9]{35,60})?"
+    r"([eE][-+]?[0-9]{1,3})?",
+    fullmatch=True,
+)
 
 
 def drawn(strategy, count):

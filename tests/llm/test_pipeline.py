@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from driftdock.llm.vocabularies import vocabulary_path
-from driftdock.runtime.scratch import shared_folder, stored
+from driftdock.runtime.scratch import scratch_space, shared_folder, stored
 from tests.llm.support import documents_frame, prose
 from tests.model.world import grouped
 from tests.support import rows_of
@@ -34,10 +34,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
 
     monkeypatch.setattr(corpus_pipeline, "stored", stored_and_noted)
     documents_frame(spark, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
-    before = shared_folder(spark).names()
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    left = [name for name in shared_folder(spark).names() if name not in before]
-    assert len([name for name in left if name.startswith(("copy", "corpus", "scratch"))]) == 1
+    with scratch_space(spark) as space:
+        pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+        assert len(space.names()) == 1
+    assert not [name for name in shared_folder(spark).names() if name.startswith("corpus")]
 
     assert {tuple(rows[0].asDict()) for rows in results[:4]} == {corpus_pipeline.DOCUMENT_COLUMNS}
     assert [len(rows) for rows in results[:4]] == [27, 25, 25, 25]

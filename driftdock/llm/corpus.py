@@ -46,7 +46,7 @@ def fold_of(doc_id: str, folds: int) -> Column:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The key in ``spark.driftdock.pseudonyms.secret``; failing that, with a warning, a public one."""
+    """The session's key for pseudonyms; failing that, with a warning, a public one."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
     if not key:
         _log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)

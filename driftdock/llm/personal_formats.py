@@ -111,7 +111,8 @@ def _phone(cipher: FormatCipher, match: re.Match) -> str | None:
     alphabets = [string.digits] * 10
     for place in (0, 3):
         alphabets[place] = "01" if digits[place - 10] in "01" else "23456789"
-    return _laid_out_like(text, [*digits[:-10], *cipher.substitute("phone", digits[-10:], alphabets)])
+    national = cipher.substitute("phone", digits[-10:], alphabets)
+    return _laid_out_like(text, [*digits[:-10], *national])
 
 
 def _ip_address(cipher: FormatCipher, match: re.Match) -> str | None:
@@ -145,7 +146,8 @@ def _secret(cipher: FormatCipher, match: re.Match) -> str | None:
 def _date(cipher: FormatCipher, match: re.Match) -> str | None:
     """The day itself is permuted, so it stays one day in all its spellings."""
     month, day = "month", "day"
-    if "/" in match["value"] and match.start(month) < match.start("year") and int(match[month]) > 12:
+    # With slashes and the year last, the month comes first unless it cannot.
+    if re.fullmatch("..?/..?/....", match["value"]) and int(match[month]) > 12:
         month, day = day, month
     try:
         number = _MONTH_NUMBERS.get(match[month]) or int(match[month])
@@ -189,7 +191,8 @@ _ASSIGNED_SECRET = (
     rf"""{_SECRET_NAMES}["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{{0,64}}[0-9]))"""
     r"""(?P<value>[^\s"',;&]{6,4096})"""
 )
-_CARD = r"[2-6]\d{3}(?:\d{9,15}|(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{4,5}))"
+_CARD_GROUPS = r"(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{4,5})"
+_CARD = rf"[2-6]\d{{3}}(?:\d{{9,15}}|{_CARD_GROUPS})"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
 _PHONE = (
     r"(?:[+]?1[ .-]?)?(?:[(]\d{3}[)] ?\d{3}[ .-]|\d{3}(?P<gap>[.-])\d{3}(?P=gap))\d{4}"

@@ -41,7 +41,9 @@ WITH words AS (
 ), windows AS (
     SELECT *, count(*) OVER ahead AS size, string_agg(word, ' ') OVER ahead AS passage
     FROM words
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+    )
 ), repeats AS (
     SELECT *, size = 13 AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS is_repeat
     FROM windows
@@ -66,7 +68,7 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, how many words repeat an earlier one in runs of 13, and a digest of the rest."""
+    """How many words each document repeats from earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(read_documents(spark, sf_dir), min_words=13)
     # A single space is left as it is, which spares nearly all replacements.
     single_spaced = F.regexp_replace("text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " ")

@@ -55,8 +55,9 @@ _FIELDS = {
     "refers_to_date": "WARC-Refers-To-Date",
 }
 
-RECORD_SCHEMA = "file STRING, offset BIGINT, error STRING, http_headers BINARY, payload BINARY, " + (
-    ", ".join(f"{name} STRING" for name in _FIELDS)
+RECORD_SCHEMA = (
+    "file STRING, offset BIGINT, error STRING, http_headers BINARY, payload BINARY, "
+    + ", ".join(f"{name} STRING" for name in _FIELDS)
 )
 
 # The standard's name for a revisit whose payload is stored in another record.
@@ -97,7 +98,7 @@ def mark_revisits(
         .groupBy("payload_digest")
         .agg(first.alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .selectExpr(f"struct(payload_digest, first.record_id, first.target_uri, first.date) {name}"),
+        .select(F.struct("payload_digest", "first.*").dropFields("rank").alias(name)),
         size=f"coalesce(sum(192 + coalesce(octet_length({name}.target_uri), 0)), 0)",
     )
     original = F.col(name)
@@ -111,13 +112,10 @@ def mark_revisits(
         "refers_to_uri": original["target_uri"],
         "refers_to_date": original["date"],
     }
-    return (
-        records.join(broadcast_if_small(originals, found["size"]), has_copies, "left")
-        .withColumns(
-            {field: F.when(is_revisit, new).otherwise(F.col(field)) for field, new in changes.items()}
-        )
-        .drop(name)
-    )
+    joined = records.join(broadcast_if_small(originals, found["size"]), has_copies, "left")
+    return joined.withColumns(
+        {field: F.when(is_revisit, new).otherwise(F.col(field)) for field, new in changes.items()}
+    ).drop(name)
 
 
 def write_warc(records: DataFrame, path: str, compression_level: int = 4) -> None:

@@ -62,6 +62,7 @@ def test_the_query_agrees_with_the_library(spark, sample, library):
     expected = []
     for doc_id, text, _ in sample_documents(sample.folder):
         ids = library.encode_ordinary(text)
-        digests = (hashlib.sha256(it.encode()).hexdigest() for it in (",".join(map(str, ids)), text))
+        listed = ",".join(map(str, ids))
+        digests = (hashlib.sha256(content.encode()).hexdigest() for content in (listed, text))
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(queries.byte_pair_tokens(spark, sample.folder), expected)

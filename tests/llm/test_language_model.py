@@ -51,7 +51,8 @@ def test_the_gradient_is_that_of_the_contrastive_loss():
     chance = np.random.default_rng(0)
     model = LogBilinear.untrained(np.full(5, 0.2), context=2, dimensions=3, seed=0)
     weights = chance.normal(0, 0.5, len(model.weights))
-    contexts, targets, drawn = chance.integers(6, size=(9, 2)), chance.integers(5, size=9), [1, 1, 4]
+    contexts, targets = chance.integers(6, size=(9, 2)), chance.integers(5, size=9)
+    drawn = [1, 1, 4]
 
     def loss(flat):
         inputs, positions, outputs, biases = model._parts(flat)
@@ -66,8 +67,8 @@ def test_the_gradient_is_that_of_the_contrastive_loss():
 
 
 def test_odd_rows_are_scored_token_by_token(spark):
-    texts = [*ODD_TEXTS, "x" * 500, *(prose(n, 80, kind) for n in range(9) for kind in ("bb", "cc"))]
-    training = [*enumerate(texts), (3, "one"), (None, "one")]
+    texts = [prose(n, 80, kind) for n in range(9) for kind in ("bb", "cc")]
+    training = [*enumerate([*ODD_TEXTS, "x" * 500, *texts]), (3, "one"), (None, "one")]
     counts = Counter(token for _, text in training for token in tokens_of(text))
     model = LanguageModel.train(documents_frame(spark, training), settings=SMALL)
     assert (model.tokens, model.distinct) == (counts.total(), len(counts))
@@ -100,6 +101,6 @@ def test_held_out_texts_are_likelier_than_under_unigrams(spark, sample):
     held_out = [row for row in rows if row.held_out]
     assert len(rows) == len(texts) and 0.05 < len(held_out) / len(rows) < 0.15
     for row in held_out:
-        expected = (*unigram_figures(texts[row.doc_id], counts), counts.total())
-        assert (row.n_tokens, row.n_known, row.base_score, row.train_tokens) == pytest.approx(expected)
+        expected = pytest.approx((*unigram_figures(texts[row.doc_id], counts), counts.total()))
+        assert (row.n_tokens, row.n_known, row.base_score, row.train_tokens) == expected
     assert sum(row.score > row.base_score for row in held_out) > 0.9 * len(held_out)

@@ -119,7 +119,8 @@ def test_odd_rows(spark):
 def test_the_query_replaces_personal_data_and_nothing_else(spark, sample):
     personal = r"\S+@\S+|\d{16}|555-\d{4}|(?:\d+[.]){3}\d+|AKIA\w+|[0-9a-f]{18,}"
     with session_settings(spark, {PSEUDONYM_KEY_SETTING: KEY.decode()}):
-        found = dict(rows_of(queries.pseudonymised_texts(spark, sample.folder).select("doc_id", "text")))
+        texts = queries.pseudonymised_texts(spark, sample.folder)
+    found = dict(rows_of(texts.select("doc_id", "text")))
     for doc_id, text, _ in sample_documents(sample.folder):
         values = re.findall(personal, text)
         assert found[doc_id] == (rewritten(text) if values else text)

@@ -45,7 +45,8 @@ def test_the_best_pairs_are_found_whatever_the_blocks(spark, block_components):
     matrix[::3], matrix[7] = 9 * matrix[0], 0
     vectors = dict(enumerate(matrix.tolist()))
     frame = vectors_frame(spark, vectors.items())
-    found = top_inner_products(frame.where("vec_id < 60"), frame, 4, block_components=block_components)
+    asked = frame.where("vec_id < 60")
+    found = top_inner_products(asked, frame, 4, block_components=block_components)
     assert_same_rows(found, list(brute_force(range(60), vectors, 4)))
 
 
@@ -74,7 +75,7 @@ def test_odd_rows(spark):
 
 
 def test_large_scores_are_exact_until_they_saturate(spark):
-    frame = vectors_frame(spark, [(0, [2**40 + 1]), (1, [2**22 + 1]), (2, [2**40]), (3, [-(2**40)])])
+    frame = vectors_frame(spark, enumerate([[2**40 + 1], [2**22 + 1], [2**40], [-(2**40)]]))
     found = top_inner_products(frame.where("vec_id = 0"), frame, 3).orderBy("rank").select("score")
     assert rows_of(found) == [(2**63 - 1,), ((2**40 + 1) * (2**22 + 1),), (-(2**63),)]
 
@@ -86,9 +87,9 @@ def test_without_candidates_there_are_no_results(spark, rows):
 
 
 def test_only_finite_vectors_are_quantised(spark):
-    vectors = [[0.5, -0.001], [math.nan], [-math.inf], [1.0, None], None, []]
+    vectors = [[0.5, -0.001], [math.nan], [-math.inf], [1.0, None], None, [], [1e30]]
     frame = vectors_frame(spark, enumerate(vectors), "FLOAT").select(quantised(F.col("embedding")))
-    assert [vector for (vector,) in rows_of(frame)] == [[128, -1], None, None, None, None, []]
+    assert [vector for (vector,) in rows_of(frame)] == [[128, -1], *[None] * 4, [], [2**63 - 1]]
 
 
 def test_the_query_agrees_with_its_sql(spark, sample):

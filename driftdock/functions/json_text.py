@@ -58,7 +58,7 @@ def may_be_inexact(text: str) -> str:
 
 
 def parse_exactly(text: str) -> str:
-    """JSON text that the parser takes, as a variant with a marked string for each inexact number."""
+    """Parsable JSON text as a variant that has a marked string for each inexact number."""
     marking = f"""{literal(_UP_TO_INEXACT_NUMBER)}, '$1"{_NUMBER}$2{_END}"'"""
     return f"get({parse_values(f'regexp_replace({without_lone_surrogates(text)}, {marking})')}, 0)"
 

@@ -107,10 +107,10 @@ def _replay(claims: DataFrame) -> DataFrame:
         struct(seq, shape) AS since,
         column_name || ':' || field_type AS declaration
     )"""
-    new = "filter(offer.claims, claim -> NOT array_contains(settled.declaration, claim.declaration))"
-    all_or_none = "IF(arrays_overlap(new.column_name, settled.column_name), settled, settled || new)"
+    new = "filter(offer.claims, claim -> NOT array_contains(taken.declaration, claim.declaration))"
+    all_or_none = "IF(arrays_overlap(new.column_name, taken.column_name), taken, taken || new)"
     settled = f"""aggregate(
-        offers, slice(offers[0].claims, 1, 0), (settled, offer) -> {let("new", new, all_or_none)}
+        offers, slice(offers[0].claims, 1, 0), (taken, offer) -> {let("new", new, all_or_none)}
     )"""
     return (
         claims.repartition("table_name")

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from driftdock.functions.json_text import may_be_inexact, parse_exactly, to_json_text, with_long_keys
+from driftdock.functions.json_text import (
+    may_be_inexact,
+    parse_exactly,
+    to_json_text,
+    with_long_keys,
+)
 from driftdock.functions.json_values import members_of
 from driftdock.functions.sql_text import let, matches
 from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule

@@ -20,7 +20,7 @@ HOMELESS_FIELDS = "filter(unsettled, field -> field.column_type IS NULL)"
 
 
 def event_shapes(events: DataFrame) -> DataFrame:
-    """Each ``signature`` of each table's valid events, with its first ``seq`` and a ``shape`` id."""
+    """Each table's distinct signatures, with their first ``seq`` and an id, ``shape``."""
     firsts = only_valid(events).groupBy("table_name", "signature").agg(F.min("seq").alias("seq"))
     return checkpoint(firsts.selectExpr("*", "monotonically_increasing_id() AS shape"))
 

@@ -39,8 +39,9 @@ def merge_new_rows(
         batch = loader.begin(shapes, batch_name)
         # Judged by the whole history, a message that once lacked a column fails again on a repeat.
         judged = judge(events, dataset.schemas(batch, whole_history=True), shapes)
-        accepted, column_types = coerce_values(judged.where("accepted")), dataset.column_types(batch)
-        incoming = stored(loader.table_rows(accepted, column_types[table]), staging / "rows")
+        accepted = coerce_values(judged.where("accepted"))
+        column_types = dataset.column_types(batch)[table]
+        incoming = stored(loader.table_rows(accepted, column_types), staging / "rows")
         dataset.write_segment(batch, table, _not_yet_stored(incoming, dataset.table(table), key))
     dataset.finish(batch, written=[table])
 

@@ -25,7 +25,8 @@ def retype_column(dataset: Dataset, table: str, column: str, new_type: str) -> i
     if new_type not in COLUMN_TYPES:
         raise ValueError(f"no column can have type {new_type!r}")
     dataset.refresh()
-    column_types, segments = dataset.tables[table].column_types, dict(dataset.tables[table].segments)
+    column_types = dataset.tables[table].column_types
+    segments = dict(dataset.tables[table].segments)
     if column_types[column] == new_type:
         dataset.register()
         return 0

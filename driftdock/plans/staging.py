@@ -99,7 +99,9 @@ class SortedBatch:
 
 
 def _destination(table: str) -> str:
-    return table if len(table) <= _LONGEST_NAME else f"1{hashlib.sha256(table.encode()).hexdigest()}"
+    if len(table) <= _LONGEST_NAME:
+        return table
+    return f"1{hashlib.sha256(table.encode()).hexdigest()}"
 
 
 def _write_by_destination(rows: DataFrame, folder: Folder) -> None:

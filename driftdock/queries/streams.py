@@ -61,7 +61,9 @@ def ingest_stream_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.select("message_id", "seq", "table_name", "outcome")
 
 
-def ingest_with_headers(spark: SparkSession, folder: str, id_header: str = "message-id") -> DataFrame:
+def ingest_with_headers(
+    spark: SparkSession, folder: str, id_header: str = "message-id"
+) -> DataFrame:
     """Ingest the second broker's stream, and report each delivery's attributes and outcome."""
     inputs = Inputs(spark, folder)
     trial = Trial(spark, inputs.column_list())

@@ -168,7 +168,8 @@ def _describe_values(tallies: DataFrame) -> DataFrame:
 
     def shares(trait: str) -> DataFrame:
         counts = tallies.groupBy(*column, trait).agg(F.sum("count").alias("count"))
-        return counts.selectExpr("*", total).selectExpr("* EXCEPT (count)", "count / total AS share")
+        totalled = counts.selectExpr("*", total)
+        return totalled.selectExpr("* EXCEPT (count)", "count / total AS share")
 
     histograms = (
         shares("bucket")

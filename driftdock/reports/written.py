@@ -65,7 +65,7 @@ def profile_columns(dataset: Dataset) -> DataFrame:
 
 
 def profile_table(dataset: Dataset, table: str) -> DataFrame:
-    """Per column of one table: how many rows fill it, and the sum of its numbers or text lengths."""
+    """Per column of a table: the rows that fill it, and the sum of its numbers or text lengths."""
     rows = dataset.table(table)
     figures = ", ".join(
         f"""struct(

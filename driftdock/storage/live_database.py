@@ -127,7 +127,8 @@ class LiveDatabase:
         name, wanted = self._full_name(table), column_types | _BOOKKEEPING
         # A relative location lies in the database's folder.
         place = "" if safe_name(table) == table else f"LOCATION {literal(safe_name(table))}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({as_ddl(wanted)}) USING parquet {place}")
+        definition = f"{name} ({as_ddl(wanted)}) USING parquet {place}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition}")
         add_missing_columns(self.spark, name, wanted)
 
     def _describe(self, table: str) -> dict:

@@ -36,9 +36,9 @@ def flag_redeliveries(batch: DataFrame) -> DataFrame:
     Only numbers are shuffled to find the redeliveries. Those are few, so the payloads stay put.
     """
     identified = all_deliveries(batch).where("message_id IS NOT NULL").select("seq")
+    later = identified.join(first_seqs(batch), "seq", "left_anti")
     repeats, found = checkpoint_measuring(
-        identified.join(first_seqs(batch), "seq", "left_anti").selectExpr("seq", "true AS is_repeat"),
-        size="32 * count(*)",
+        later.selectExpr("seq", "true AS is_repeat"), size="32 * count(*)"
     )
     joined = all_deliveries(batch).join(broadcast_if_small(repeats, found["size"]), "seq", "left")
     return joined.selectExpr("* EXCEPT (is_repeat)", "is_repeat IS TRUE AS is_redelivery")

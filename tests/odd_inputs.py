@@ -359,7 +359,7 @@ def _relayed():
         {
             "seq": 3 * n,
             "publish_time": START,
-            "payload": envelope(f"t{n % 2}", **{f"c{n // 2}": n}).encode()[: 9 if n % 7 == 6 else 99],
+            "payload": b"{" if n % 7 == 6 else envelope(f"t{n % 2}", **{f"c{n // 2}": n}).encode(),
             "headers": own,
         }
         for n, own in enumerate(headers * 2)

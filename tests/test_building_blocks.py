@@ -103,8 +103,8 @@ def test_a_replay_delivers_several_micro_batches_in_order(spark, work):
 def test_kafka_records_get_the_message_schema(spark):
     records = spark.sql("""
         SELECT *, 'events' AS topic, X'ff' AS key, X'7b7d' AS value, now() AS timestamp,
-            array(struct('id' AS key, X'61' AS value), struct('id' key, BINARY('m' || offset) value))
-                AS headers
+            array(struct('id' AS key, X'61' AS value),
+                struct('id' AS key, BINARY('m' || offset) AS value)) AS headers
         FROM VALUES (0, 5L), (1, 5L), (0, 6L) AS records(partition, offset)
     """)
     messages = messages_from_kafka(records)

@@ -1,4 +1,4 @@
-"""Valid JSON beyond the default limits of Spark's parser. All payloads are made up for the tests."""
+"""Valid JSON beyond the parser's default limits. All payloads are made up for the tests."""
 
 from dataclasses import replace
 
@@ -40,7 +40,8 @@ def test_outsized_values_reach_their_letter_as_sent(spark, loader):
     loader.load(messages_frame(spark, [raw("t", f'"a":{value}') for value in values]), "outsized")
     letters = loader.dead_letters.read().orderBy("seq").select("letter.error.reason", "letter.data")
     assert [(reason, data.replace(" ", "")) for reason, data in rows_of(letters)] == [
-        ("untypable_value", f'{{"a":{value.replace(" ", "")},"table_name":"t"}}') for value in values
+        ("untypable_value", f'{{"a":{value.replace(" ", "")},"table_name":"t"}}')
+        for value in values
     ]
 
 
@@ -62,7 +63,8 @@ def test_repairs_keep_numbers_exact_and_a_boundless_one_is_refused(spark, loader
     declare_tables(loader.dataset, column_list(spark, t=columns))
     numbers = [INEXACT_NUMBERS[2], "1e23", "0e99999999999", "1e99999999999"]
     texts = [raw("t", f'"a":{{"b":{number}}},"end_time":1e3') for number in numbers]
-    replace(loader, repair=True).load(messages_frame(spark, [*texts, raw("t", '"time":1e-400')]), "r")
+    texts.append(raw("t", '"time":1e-400'))
+    replace(loader, repair=True).load(messages_frame(spark, texts), "repaired")
     assert written_outcomes(loader) == [*["landed"] * 3, "type_mismatch", "bad_timestamp"]
     rows = loader.dataset.table("t").selectExpr("a_b", "unix_millis(end_time)")
     assert_same_rows(rows, [(text, 1000) for text in (numbers[0], str(10**23), "0")])

@@ -171,7 +171,8 @@ def test_ingest_with_headers(spark, world):
             for key, value in sent.items()
             if key is not None
         }
-        pairs = (key if text is None else f"{key}={text}" for key, text in sorted(attributes.items()))
+        in_order = sorted(attributes.items())
+        pairs = (key if text is None else f"{key}={text}" for key, text in in_order)
         message_id = attributes.get("message-id") or None
         event = rules.parse({"seq": row["seq"], "payload": row["payload"]})
         outcome = "redelivered" if message_id in seen else warehouse.load([event])[0].outcome

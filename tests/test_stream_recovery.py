@@ -160,8 +160,8 @@ def test_a_state_table_is_unchanged_by_snapshots_and_replays(spark, work):
 def test_a_history_is_unchanged_by_merges_and_replays(spark, work):
     history = History(work, "id BIGINT, day BIGINT", partition="day")
     for batch_id in (*range(10), 9, 10, 11):
-        rows = spark.range(batch_id, batch_id + (batch_id != 3)).selectExpr("id", "id % 2 - 1 AS day")
-        history.append(rows, batch_id)
+        rows = spark.range(batch_id, batch_id + (batch_id != 3))
+        history.append(rows.selectExpr("id", "id % 2 - 1 AS day"), batch_id)
     assert_same_rows(history.read(before=11).select("id"), [(n,) for n in range(11) if n != 3])
     odd_days = history.read(before=12, only=[0, 5])
     assert_same_rows(odd_days.select("id"), [(1,), (5,), (7,), (9,), (11,)])

@@ -16,7 +16,7 @@ import pickle
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import accumulate, batched, groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -40,13 +40,20 @@ from driftdock.llm.suffix_automaton import SuffixAutomaton
 from driftdock.llm.window_index import WindowIndex
 from driftdock.llm.words import WORD, split_words
 from driftdock.runtime.frames import broadcast_if_small
-from driftdock.runtime.scratch import shared_folder, short_lived_shuffles, stored, stored_measuring
+from driftdock.runtime.scratch import (
+    checkpoint_measuring,
+    shared_folder,
+    short_lived_shuffles,
+    stored,
+    stored_measuring,
+)
 
 # A shard is copied to one more task for every so many times its own size that must meet it.
 _LOAD_PER_COPY = 32
 
 # A pickled automaton takes at most this much per word, besides the words themselves.
 _AUTOMATON_BYTES_PER_WORD = 96
+_MOST_BROADCAST_SHARDS = 256
 
 _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 _MATCH_SCHEMA = "doc_id BIGINT, version BIGINT, start BIGINT, end BIGINT"
@@ -72,8 +79,8 @@ def remove_repeated_passages(
     Repeats within a document stay. Rows with the same id are not earlier than one another, so
     repeated rows get the same result. A row without an id is neither cut nor a source.
 
-    The automata are broadcast if all of them together provably fit in ``broadcast_bytes``.
-    Otherwise each shard goes only to the tasks that need it. The result is the same.
+    The automata of the most copied shards are broadcast, as many as provably fit in
+    ``broadcast_bytes``. Each further shard goes only to the tasks that need it.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -90,14 +97,10 @@ def remove_repeated_passages(
             _cut_excerpts(texts, broadcast_if_small(wanted, found["size"] or 0)),
             work / "excerpts",
             words="coalesce(sum(IF(is_source, n_words + 1, 0)), 0)",
-            size="coalesce(sum(IF(is_source, octet_length(words), 0)), 0)",
         )
         shards = max(1, math.ceil(sources["words"] / shard_words))
         excerpts = excerpts.withColumn("shard", F.pmod("section", F.lit(shards)))
-        if sources["words"] * _AUTOMATON_BYTES_PER_WORD + sources["size"] <= broadcast_bytes:
-            matches = _match_by_broadcast(excerpts, shards, min_words)
-        else:
-            matches = _match_by_shuffle(excerpts, shards, shard_words * _LOAD_PER_COPY, min_words)
+        matches = _match(excerpts, shards, min_words, shard_words * _LOAD_PER_COPY, broadcast_bytes)
         spans, found = stored_measuring(
             matches.groupBy("doc_id", "version").agg(
                 F.collect_list(F.struct("start", "end")).alias("spans")
@@ -176,6 +179,31 @@ class _Shard:
                 yield suspect.doc_id, suspect.version, end - length, end
 
 
+def _match(
+    excerpts: DataFrame, shards: int, min_words: int, load_per_copy: int, broadcast_bytes: int
+) -> DataFrame:
+    """All long matches. Broadcasting the busiest shards spares shuffling the most suspects."""
+    automaton = f"(n_words + 1) * {_AUTOMATON_BYTES_PER_WORD} + octet_length(words)"
+    loads, found = checkpoint_measuring(
+        excerpts.groupBy("shard").agg(
+            F.expr("sum(IF(is_source, 0, n_words)) AS load"),
+            F.expr(f"sum(IF(is_source, {automaton}, 0)) AS size"),
+        ),
+        used="count(*)",
+        busy=f"count_if(load > {load_per_copy})",
+    )
+    busiest = loads.orderBy(F.desc("load"), "shard").take(_MOST_BROADCAST_SHARDS)
+    totals = accumulate(row.size for row in busiest)
+    chosen = [row.shard for row, total in zip(busiest, totals) if total <= broadcast_bytes]
+    is_chosen = F.col("shard").isin(chosen)
+    matches = _match_by_broadcast(excerpts.where(is_chosen), max(1, len(chosen)), min_words)
+    if len(chosen) == found["used"]:
+        return matches
+    copies = loads.select("shard", F.ceil(F.col("load") / load_per_copy).alias("copies"))
+    busy = broadcast_if_small(copies.where("copies > 1"), 32 * found["busy"])
+    return matches.union(_match_by_shuffle(excerpts.where(~is_chosen), shards, busy, min_words))
+
+
 def _match_by_broadcast(excerpts: DataFrame, shards: int, min_words: int) -> DataFrame:
     """Build the automata on the executors, and stream the suspects past them where they lie."""
     sources = _in_shard_order(excerpts.where("is_source").repartition(shards, "shard"))
@@ -185,14 +213,10 @@ def _match_by_broadcast(excerpts: DataFrame, shards: int, min_words: int) -> Dat
     return map_batches(suspects, partial(_stream_past, automata, min_words), _MATCH_SCHEMA)
 
 
-def _match_by_shuffle(excerpts: DataFrame, shards: int, load: int, min_words: int) -> DataFrame:
-    """Bring each shard and its suspects together. A much copied shard is sent to several tasks."""
-    busy = (
-        excerpts.where("NOT is_source")
-        .groupBy("shard")
-        .agg(F.ceil(F.sum("n_words") / load).alias("copies"))
-        .where("copies > 1")
-    )
+def _match_by_shuffle(
+    excerpts: DataFrame, shards: int, busy: DataFrame, min_words: int
+) -> DataFrame:
+    """Bring each shard and its suspects together. A ``busy`` shard is sent to several tasks."""
     copy = """explode(CASE
         WHEN copies IS NULL THEN array(0L)
         WHEN is_source THEN sequence(0L, copies - 1)
@@ -200,7 +224,7 @@ def _match_by_shuffle(excerpts: DataFrame, shards: int, load: int, min_words: in
     END)"""
     tasks = min(shards, 8 * excerpts.sparkSession.sparkContext.defaultParallelism)
     routed = (
-        excerpts.join(broadcast_if_small(busy, 24 * shards), "shard", "left")
+        excerpts.join(busy, "shard", "left")
         .withColumn("copy", F.expr(copy))
         .withColumn("shard", F.col("copy") * shards + F.col("shard"))
         .repartition(tasks, "shard")

@@ -56,7 +56,7 @@ def test_the_result_is_that_of_brute_force(spark, monkeypatch, fits_broadcasts):
     rows, options = tangled_corpus(), {"shard_words": 4000}
     if not fits_broadcasts:
         monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)
-        options = {"shard_words": 8, "broadcast_bytes": 0, "index": WindowIndex(8000, fan_out=4)}
+        options = {"shard_words": 8, "broadcast_bytes": 60_000, "index": WindowIndex(8000, 4)}
     cut = remove_repeated_passages(documents_frame(spark, rows), 5, **options)
     found = rows_of(cut.select("doc_id", "n_words", "n_removed", "text"))
     assert_same_rows([(*row[:3], words_of(row[3])) for row in found], list(brute_force(rows, 5)))

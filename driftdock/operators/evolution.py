@@ -40,14 +40,18 @@ def merge_shapes(shapes: DataFrame, known: DataFrame) -> DataFrame:
     listed = list_columns(known).selectExpr("*", "column_type AS field_type", *_KNOWN_SHAPE)
     fields = explode_shapes(shapes).select(*COLUMN_KEY, "field_type", "shape", "seq")
     remaining = fields = fields.unionByName(listed.drop("column_type"), allowMissingColumns=True)
+    names = "size(array_distinct(firsts.column_name))"
     disputes, dispute_bytes, shape_bytes = [], 0, 0
     while True:
         brought, found = checkpoint_measuring(
             _first_bringers(remaining),
-            disputed="count_if(size(array_distinct(firsts.column_name)) < size(firsts))",
+            growing=f"count_if({names} > size(array_compact(firsts.ordinal)))",
+            disputed=f"count_if({names} < size(firsts))",
             size="sum(octet_length(to_json(firsts)) + size(firsts) * BIGINT(length(table_name)))",
             fields="sum(fields)",
         )
+        if not found["growing"]:
+            return known.select("table_name", "columns")
         if not found["disputed"]:
             return broadcast_if_small(_as_schemas(brought), found["size"] or 0)
         disputes.append(_disputed(brought))

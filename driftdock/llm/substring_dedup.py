@@ -90,28 +90,21 @@ def remove_repeated_passages(
 
     with shared_folder(spark).temporary_child("passages") as work, short_lived_shuffles(spark):
         stretches = stored(index.shared_stretches(texts, min_words), work / "stretches")
-        wanted, found = stored_measuring(
-            _wanted_excerpts(stretches), work / "wanted", size="sum(32 + 48 * size(wanted))"
-        )
         excerpts, sources = stored_measuring(
-            _cut_excerpts(texts, broadcast_if_small(wanted, found["size"] or 0)),
+            _cut_excerpts(texts, _wanted_excerpts(stretches)),
             work / "excerpts",
             words="coalesce(sum(IF(is_source, n_words + 1, 0)), 0)",
         )
         shards = max(1, math.ceil(sources["words"] / shard_words))
         excerpts = excerpts.withColumn("shard", F.pmod("section", F.lit(shards)))
         matches = _match(excerpts, shards, min_words, shard_words * _LOAD_PER_COPY, broadcast_bytes)
-        spans, found = stored_measuring(
-            matches.groupBy("doc_id", "version").agg(
-                F.collect_list(F.struct("start", "end")).alias("spans")
-            ),
-            size="sum(40 + 32 * size(spans))",
-        )
+        gathered = F.collect_list(F.struct("start", "end")).alias("spans")
+        spans = stored(matches.groupBy("doc_id", "version").agg(gathered))
 
     name = unused_name()
     cuts, cut = spans.select(F.struct("*").alias(name)), F.col(name)
     is_own = (cut["doc_id"] == doc_id) & (cut["version"] == F.xxhash64(text))
-    marked = documents.join(broadcast_if_small(cuts, found["size"] or 0), is_own, "left")
+    marked = documents.join(cuts, is_own, "left")
     schema = f"{quoted(text_column)} STRING, n_words BIGINT, n_removed BIGINT, removed {_SPANS}"
     return with_derived(marked, [text, cut["spans"]], _remove_spans, schema).drop(name)
 

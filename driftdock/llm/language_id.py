@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from driftdock.llm.batches import (
 )
 from driftdock.llm.suffix_automaton import SuffixAutomaton
 from driftdock.llm.words import bounds_of, sums_between
+from driftdock.runtime.scratch import checkpoint
 
 UNDETERMINED = "und"
 
@@ -118,13 +120,24 @@ class LanguageIdentifier:
         The sample goes by a hash of the text, so it does not depend on ids, order or partitioning,
         and copies count once. Rows without a label or a letter teach nothing. The model takes at
         most 30 bytes per sampled byte; more than ``max_languages`` labels are an error.
+
+        Documents quote other languages, and such excerpts would blur the model. So a draft made
+        from half of the excerpts judges the other half, and those that it finds typical go first.
         """
         labelled = documents.select(
             valid_text(label_column).alias("language"), valid_text(text_column).alias("text")
         ).where(F.col("language").isNotNull() & has_letter(F.col("text")))
         # Enough documents to fill the sample even if most are far shorter than an excerpt.
         per_language = math.ceil(8 * sample_bytes / _EXCERPT_CHARACTERS)
-        excerpts = _sample_excerpts(labelled, per_language, max_languages)
+        excerpts = checkpoint(_sample_excerpts(labelled, per_language, max_languages))
+        is_in_draft = F.col("place") % 2 == 1
+        draft = cls._of(excerpts.where(is_in_draft).withColumn("margin", F.lit(0.0)), sample_bytes)
+        margin = F.when(~is_in_draft, F.expr("IF(lang_pred = language, score, -score)"))
+        judged = draft.identify(excerpts, "excerpt").withColumn("margin", margin)
+        return cls._of(judged, sample_bytes)
+
+    @classmethod
+    def _of(cls, excerpts: DataFrame, sample_bytes: int) -> LanguageIdentifier:
         build = partial(_build_automaton, sample_bytes)
         built = map_groups(excerpts, ["language"], build, _AUTOMATON_SCHEMA).toArrow()
         languages = {}
@@ -134,18 +147,19 @@ class LanguageIdentifier:
         return cls(languages)
 
     def identify(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add ``lang_pred`` and ``score`` from each whole text, however long. Nothing is shuffled.
+        """Add ``lang_pred``, ``score`` and ``fit`` from each whole text. Nothing is shuffled.
 
-        ``score``, from 0 to 1, is the share of bits that the best language saves over the next
-        best, or over spelling the text out. It is near 0 for noise and for unlearned languages.
+        ``fit`` is the share of bits that the best language saves over spelling the text out, and
+        is low for noise and unlearned languages. ``score`` is the share that it saves over the
+        next best explanation, and is also low for a mix of learned ones. Both are from 0 to 1.
         A tie scores 0 and goes to the label that sorts first. A text that is null or has no letter
-        is ``und`` with score 0, and so is every text if no language was learned.
+        is ``und`` with 0 for both, and so is every text if no language was learned.
 
-        The two columns replace any of the same names. Other columns and all rows, repeated or
-        not, pass through, and a prediction depends on nothing but its text.
+        The new columns replace any of the same names. Other columns and all rows, repeated or
+        not, pass through, and a prediction depends on nothing but its text, however long.
         """
         languages = documents.sparkSession.sparkContext.broadcast(self.languages)
-        texts, schema = [text_or_empty(text_column)], "lang_pred STRING, score DOUBLE"
+        texts, schema = [text_or_empty(text_column)], "lang_pred STRING, score DOUBLE, fit DOUBLE"
         return with_derived(documents, texts, partial(_identify, languages), schema)
 
 
@@ -171,7 +185,9 @@ def _sample_excerpts(labelled: DataFrame, per_language: int, max_languages: int)
 
 def _build_automaton(sample_bytes: int, batches: Batches) -> Iterator[Columns]:
     sample = pa.Table.from_batches(batches).sort_by("place")
-    excerpts = dict.fromkeys(map(normalised, sample["excerpt"].to_pylist()))
+    usual = pc.quantile(sample["margin"])[0]
+    typical_first = pc.sort_indices(pc.abs(pc.subtract(sample["margin"], usual)))
+    excerpts = dict.fromkeys(map(normalised, sample["excerpt"].take(typical_first).to_pylist()))
     counter = PhraseCounter.of(b"".join(excerpts)[:sample_bytes])
     moves = (counter.origins, counter.symbols, counter.targets)
     yield sample["language"][:1].to_pylist(), [counter.size], *([part.tolist()] for part in moves)
@@ -185,7 +201,7 @@ def normalised(text: str) -> bytes:
 def _identify(broadcast: Broadcast, block: pa.Array) -> Columns:
     languages, texts = broadcast.value, block.to_pylist()
     if not languages:
-        return [UNDETERMINED] * len(texts), [0.0] * len(texts)
+        return [UNDETERMINED] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
     words = [normalised(text) if any(map(str.isalpha, text)) else b"" for text in texts]
     padded = [text + _PADDING * (-len(text) % _LANE_BYTES) for text in words]
     lanes = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, _LANE_BYTES).T.copy()
@@ -200,4 +216,5 @@ def _identify(broadcast: Broadcast, block: pa.Array) -> Columns:
     return (
         [names[winner] if text else UNDETERMINED for winner, text in zip(winners, words)],
         np.maximum(runner_up - best, 0) / np.maximum(runner_up, 1),
+        np.maximum(spelt_out - best, 0) / np.maximum(spelt_out, 1),
     )

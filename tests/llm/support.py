@@ -19,7 +19,7 @@ SYLLABLES = {
 # Names that the operators use for results and for working columns.
 CLASHING_NAMES = (
     "score fingerprint component_id n_words removed spans words start ids decoded replaced "
-    "lang_pred row rank id vector tile length offset count copies a.b"
+    "lang_pred fit row rank id vector tile length offset count copies a.b"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two  words", "a b\x1fc\x00d", "😀 ÄÖ 12 !?"]

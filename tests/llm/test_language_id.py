@@ -43,6 +43,20 @@ def test_odd_rows(spark):
     assert identified(spark, identifier, []) == []
 
 
+def test_a_mix_fits_although_it_has_no_clear_winner(spark):
+    identifier = LanguageIdentifier.train(documents_frame(spark, LABELLED))
+    texts = [f"{prose(1, 130, 'aa')} {prose(2, 100, 'bb')}", "qxzj pwfq djxp zqqf " * 9]
+    mixed, noise = identifier.identify(documents_frame(spark, enumerate(texts), 1)).collect()
+    assert mixed.score < 0.3 and mixed.fit > 0 and noise.score == noise.fit == 0
+
+
+def test_quotations_in_the_labelled_text_are_not_learned(spark):
+    rows = [(n, prose(n, 40, kind), kind) for n in range(300) for kind in ("aa", "cc")]
+    quoting = [(n, prose(n, 40, "cc"), "aa") for n in range(300, 360)]
+    identifier = LanguageIdentifier.train(documents_frame(spark, rows + quoting), sample_bytes=8000)
+    assert identifier.languages["aa"].symbols.max() < 128
+
+
 def test_a_tie_goes_to_the_first_label_and_scores_nothing(spark):
     twins = documents_frame(spark, [(1, prose(1, 60), "b"), (2, prose(1, 60), "a")])
     assert identified(spark, LanguageIdentifier.train(twins), [prose(2, 30)]) == [("a", 0)]

@@ -19,16 +19,16 @@ from driftdock.runtime.scratch import scratch_space, shared_folder, stored
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# Below this margin over the next best explanation, a text is in no learned language.
-MIN_LANGUAGE_SCORE = 0.05
+# A text that no language shortens by this share is in none of them. Ordinary prose is near 0.7.
+MIN_LANGUAGE_FIT = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the labelled languages.
+    """Drop the documents that are in none of the labelled languages.
 
-    Null and empty texts, texts without a letter and ties between two languages go. A missing
-    ``lang`` is filled with the prediction. Repeated rows share their fate. If no document has a
-    label there is nothing to judge by, and every text with a letter stays.
+    Null and empty texts and texts without a letter go too; a mix of labelled languages, even a
+    tie, stays. A missing ``lang`` is filled with the prediction. Repeated rows share their fate. If
+    no document has a label there is nothing to judge by, and every text with a letter stays.
     """
     documents = _documents(docs)
     identifier = LanguageIdentifier.train(documents)
@@ -36,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return documents.where(has_letter(F.col("text")))
     return (
         identifier.identify(documents)
-        .where(F.col("score") >= MIN_LANGUAGE_SCORE)
+        .where(F.col("fit") >= MIN_LANGUAGE_FIT)
         .withColumn("lang", F.coalesce("lang", "lang_pred"))
         .select(*DOCUMENT_COLUMNS)
     )

@@ -101,7 +101,8 @@ class LogBilinear:
         self, steps: Iterable[tuple[np.ndarray, ...]], rate: float, decay: float
     ) -> tuple[LogBilinear, int]:
         """A copy after one Adam step per ``(contexts, targets, drawn)``, and the tokens seen."""
-        weights = self.weights.copy()
+        # An unpickled array has its own copy of its dtype, which makes np.add.at 30 times slower.
+        weights = self.weights.astype(np.float32)
         model, seen = replace(self, weights=weights), 0
         mean, spread = np.zeros_like(weights), np.zeros_like(weights)
         for step, (contexts, targets, drawn) in enumerate(steps, 1):
@@ -120,6 +121,5 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``table[rows] += values``, for rows that repeat. numpy does this fast only on flat arrays."""
-    width = table.shape[1]
-    cells = rows.reshape(-1, 1).astype(np.intp) * width + np.arange(width)
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
     np.add.at(table.reshape(-1), cells.reshape(-1), values.reshape(-1))

@@ -192,7 +192,8 @@ _ASSIGNED_SECRET = (
     r"""(?P<value>[^\s"',;&]{6,4096})"""
 )
 _CARD_GROUPS = r"(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{4,5})"
-_CARD = rf"[2-6]\d{{3}}(?:\d{{9,15}}|{_CARD_GROUPS})"
+# Numbers of other lengths than 16, such as epoch times, count only with a bank's first digit.
+_CARD = rf"\d{{16}}|[2-6]\d{{3}}(?:\d{{9,15}}|{_CARD_GROUPS})"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
 _PHONE = (
     r"(?:[+]?1[ .-]?)?(?:[(]\d{3}[)] ?\d{3}[ .-]|\d{3}(?P<gap>[.-])\d{3}(?P=gap))\d{4}"

@@ -122,6 +122,8 @@ def test_the_query_replaces_personal_data_and_nothing_else(spark, sample):
         texts = queries.pseudonymised_texts(spark, sample.folder)
     found = dict(rows_of(texts.select("doc_id", "text")))
     for doc_id, text, _ in sample_documents(sample.folder):
-        values = re.findall(personal, text)
+        look_alikes = [one for one in re.findall(r"\b\d{16}\b", text) if not passes_luhn(one)]
+        values = set(re.findall(personal, text)) - set(look_alikes)
+        assert all(number in found[doc_id] for number in look_alikes)
         assert found[doc_id] == (rewritten(text) if values else text)
         assert not any(value in found[doc_id] for value in values)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftdock.runtime.frames import broadcast_if_small
+from driftdock.runtime.frames import broadcast_if_small, is_small
 from driftdock.runtime.scratch import checkpoint, checkpoint_measuring
+from driftdock.runtime.skew import join_summaries
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,34 +14,37 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its least node. Even a
     long chain takes only about a logarithmic number of passes, and the number of links never
-    grows. A node's neighbours are reduced with ``min`` and joined back, never collected.
+    grows. A node's neighbours are reduced with ``min`` and joined back, never collected, and a
+    hub's links are spread over many tasks.
     """
     while True:
         links = checkpoint(links.where("node != other").distinct())
         both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         neighbourhoods, found = checkpoint_measuring(
             both_ways.groupBy("node").agg(
-                F.expr("least(node, min(other)) AS component"), F.count("*").alias("degree")
+                F.expr("least(node, min(other)) AS component"), F.count("*").alias("members")
             ),
             size="coalesce(sum(2 * octet_length(CAST(node AS STRING)) + 32), 0)",
-            outside_stars="count_if(component < node AND degree > 1)",
+            ends="sum(members)",
+            outside_stars="count_if(component < node AND members > 1)",
         )
-        size = found["size"]
-        least = broadcast_if_small(neighbourhoods.select("node", "component"), size)
+        ends, size = found["ends"], found["size"]
         if not found["outside_stars"]:
-            return least
-        links = _small_star(_large_star(both_ways, least), size)
+            return broadcast_if_small(neighbourhoods.select("node", "component"), size)
+        links = _small_star(_large_star(both_ways, neighbourhoods, ends, size), ends, size)
 
 
-def _large_star(both_ways: DataFrame, least: DataFrame) -> DataFrame:
+def _large_star(both_ways: DataFrame, least: DataFrame, ends: int, size: int) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    upwards = both_ways.where("other > node")
-    return upwards.join(least, "node").selectExpr("other AS node", "component AS other")
+    upwards = join_summaries(both_ways.where("other > node"), least, "node", ends, size)
+    return upwards.selectExpr("other AS node", "component AS other")
 
 
-def _small_star(downwards: DataFrame, size: int) -> DataFrame:
+def _small_star(downwards: DataFrame, ends: int, size: int) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = downwards.groupBy("node").agg(F.min("other").alias("hub"))
-    return downwards.join(broadcast_if_small(least, size), "node").selectExpr(
+    # Copies of one link would share a salt.
+    distinct = downwards if is_small(size) else downwards.distinct()
+    least = distinct.groupBy("node").agg(F.min("other").alias("hub"), F.count("*").alias("members"))
+    return join_summaries(distinct, least, "node", ends, size).selectExpr(
         "IF(other = hub, node, other) AS node", "hub AS other"
     )

@@ -13,9 +13,14 @@ from pyspark.sql.types import StructType
 BROADCAST_LIMIT_BYTES = 16 * 2**20
 
 
+def is_small(measured_bytes: int) -> bool:
+    """Whether so many bytes may be sent to every executor."""
+    return measured_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark a frame for broadcast if its measured size allows, and otherwise for a shuffle."""
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
+    return F.broadcast(rows) if is_small(measured_bytes) else rows.hint("merge")
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

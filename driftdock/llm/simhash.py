@@ -1,7 +1,8 @@
 """Near-duplicate detection with 64-bit SimHash fingerprints (Charikar, 2002).
 
 Texts are read once and never shuffled. Equal fingerprints are collapsed before the search, so a
-group of copies of any size costs one row in it. The search itself is in ``pivot_join``.
+group of copies of any size costs one row in it. The search itself is in ``pivot_join``. Labels
+reach the documents by broadcast or by a salted join, so no group has to fit in one task.
 """
 
 from functools import partial
@@ -18,6 +19,7 @@ from driftdock.llm.words import bounds_of, hash_texts, ranges, split_words, sums
 from driftdock.operators.components import connected_components
 from driftdock.runtime.frames import broadcast_if_small
 from driftdock.runtime.scratch import checkpoint_measuring, stored
+from driftdock.runtime.skew import join_summaries
 
 _SEED = 42
 
@@ -87,12 +89,18 @@ def near_duplicate_groups(
     grouped, found = checkpoint_measuring(
         distinct.join(components, "fingerprint", "left")
         .where("component IS NOT NULL OR copies > 1")
-        .selectExpr("fingerprint", "first_id", "coalesce(component, fingerprint) AS component"),
+        .withColumn("component", F.coalesce("component", "fingerprint")),
         size="32 * count(*)",
+        fingerprints="count(*)",
+        documents="coalesce(sum(copies), 0)",
     )
-    leaders = grouped.groupBy("component").agg(F.min("first_id").alias("leader"))
-    labels = grouped.join(broadcast_if_small(leaders, found["size"]), "component")
-    return hashed.join(broadcast_if_small(labels, found["size"]), "fingerprint", "left").select(
+    size = found["size"]
+    leaders = grouped.groupBy("component").agg(
+        F.min("first_id").alias("leader"), F.count("*").alias("members")
+    )
+    led = join_summaries(grouped, leaders, "component", found["fingerprints"], size)
+    labels = led.selectExpr("fingerprint", "leader", "copies AS members")
+    return join_summaries(hashed, labels, "fingerprint", found["documents"], size, "left").select(
         "doc_id", "fingerprint", F.coalesce("leader", "doc_id").alias("component_id")
     )
 

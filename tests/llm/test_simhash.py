@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from driftdock.llm import pivot_join, queries
 from driftdock.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from driftdock.runtime import frames
 from driftdock.runtime.frames import local_frame
 from tests.llm.support import (
     ODD_TEXTS,
@@ -88,7 +89,9 @@ def test_crowded_cells_are_split_without_losing_a_link(spark):
     assert groups_of(members, unsigned) == groups_of(members, near(members, 2))
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("limit", [frames.BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "salted"])
+def test_odd_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", limit)
     long = prose(1, 70_000)
     texts = [*ODD_TEXTS, "two WORDS", "😀 äö 12 !?", "a b c d", long, long[:-9], *["same"] * 30]
     rows = [*enumerate(texts, -3), (0, "one"), (0, "else"), (None, "same"), (None, "alone")]

@@ -1,7 +1,8 @@
 """Load one batch of messages: every message becomes one typed row or one dead letter.
 
 1. Parse every message, infer its schema, and stage the events by table in the shared folder.
-2. Merge their schemas, and record the new tables and columns in the dataset.
+2. Merge their schemas, and record the new tables and columns in the dataset. Meanwhile, turn the
+   events without a schema into letters.
 3. Judge the events that do not match their table as they are, and reject or convert them.
 4. Write each table's rows and the dead letters, and record the batch as complete.
 """
@@ -91,10 +92,14 @@ class Loader:
 
     def land(self, staged: StagedBatch, batch_name: str) -> None:
         """The second half of ``load``: change the schemas, and write the rows and the letters."""
-        dataset, batch = self.dataset, self.begin(staged.shapes, batch_name)
-        column_types = dataset.column_types(batch)
+        dataset = self.dataset
         with shared_folder(dataset.spark).temporary_child("staged") as folder:
-            judged = SortedBatch(staged, dataset.schemas(batch), folder)
+            judged = SortedBatch(staged, folder)
+            # Merging schemas and altering the catalog would each leave the cluster nearly idle.
+            begin = partial(self.begin, staged.shapes, batch_name)
+            batch, _ = side_by_side(dataset.spark, [begin, judged.reject_invalid])
+            column_types, schemas = dataset.column_types(batch), dataset.schemas(batch)
+            side_by_side(dataset.spark, [partial(judged.judge_valid, schemas), dataset.register])
 
             def write_table(table: str) -> None:
                 accepted = judged.accepted(table, column_types[table])

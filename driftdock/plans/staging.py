@@ -1,6 +1,7 @@
 """The one working copy that a load makes of its messages."""
 
 import hashlib
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ _LONGEST_NAME = 64
 
 # Small row groups let several tasks share a staged file when cores would otherwise be idle.
 _ROW_GROUP_BYTES = 4 * 2**20
+_LEAST_BYTES_PER_TASK = 2**20
 
 
 class StagedBatch:
@@ -48,18 +50,38 @@ class StagedBatch:
         _write_by_destination(packed.hint("rebalance", "destination"), folder)
         self.folder = folder
         self.events = unpack_events(folder.spark.read.schema(packed.schema).parquet(folder.path))
-        self.shapes = event_shapes(self.events)
+        self.valid_events = self.events.where(f"destination != '{_REJECTED}'")
+        self.shapes = event_shapes(self.valid_events)
 
 
 class SortedBatch:
-    """A staged batch after judging, from which each table's rows and the letters can be read.
+    """Sorts a staged batch into each table's rows and the letters.
 
     Most events land just as they were sent, and are read from the staged copy. Only the others
-    are written to the new ``folder``: as a letter, or as a message with converted values.
+    are written to the new ``folder``: as a letter, or as a message with converted values. Both
+    ``reject_invalid`` and ``judge_valid`` must have run, in any order, before anything is read.
     """
 
-    def __init__(self, staged: StagedBatch, schemas: DataFrame, folder: Folder):
-        exceptions = judge(staged.events, schemas, staged.shapes).where(f"NOT {LANDS_AS_SENT}")
+    def __init__(self, staged: StagedBatch, folder: Folder):
+        self.spark = folder.spark
+        self._staged, self._folder = staged, folder
+        self._as_sent = _by_destination(staged.folder)
+        self._invalid: dict[str, Folder] = {}
+        self._exceptions: dict[str, Folder] = {}
+
+    def reject_invalid(self) -> None:
+        """Make letters of the events that have no schema. No table is needed for that."""
+        if _REJECTED in self._as_sent:
+            invalid = self._staged.events.where(f"destination = '{_REJECTED}'")
+            refused = invalid.selectExpr("*", "false AS accepted", "error AS reason")
+            letters = dead_letter_records(refused).select("seq", "origin", "letter", "destination")
+            _write_by_destination(letters, self._folder / "invalid")
+            self._invalid = _by_destination(self._folder / "invalid")
+
+    def judge_valid(self, schemas: DataFrame) -> None:
+        """Reject or convert the valid events that do not match these schemas as they are."""
+        judged = judge(self._staged.valid_events, schemas, self._staged.shapes)
+        exceptions = judged.where(f"NOT {LANDS_AS_SENT}")
         outputs = coerce_values(dead_letter_records(exceptions)).selectExpr(
             "seq",
             "origin",
@@ -68,17 +90,13 @@ class SortedBatch:
             "letter",
             f"IF(accepted, destination, '{_REJECTED}') AS destination",
         )
-        _write_by_destination(outputs, folder)
-        self.spark = folder.spark
-        self._as_sent, self._exceptions = (
-            {name.removeprefix("destination="): parent / name for name in parent.names()}
-            for parent in (staged.folder, folder)
-        )
+        _write_by_destination(outputs, self._folder / "exceptions")
+        self._exceptions = _by_destination(self._folder / "exceptions")
 
     def letters(self) -> DataFrame | None:
         """The dead letters, if there are any."""
-        folder = self._exceptions.get(_REJECTED)
-        return folder and read_folders(self.spark, [folder], LETTERS_SCHEMA)
+        folders = [own[_REJECTED] for own in (self._invalid, self._exceptions) if _REJECTED in own]
+        return self._read(folders, LETTERS_SCHEMA) if folders else None
 
     def has_events_for(self, table: str) -> bool:
         """Whether any valid event names the table."""
@@ -92,11 +110,16 @@ class SortedBatch:
         lands_as_sent = f"is_plain AND forall(split(signature, ','), field -> {has_column})"
         conformed = f"coalesce(conformed, {without_lone_surrogates('message')}) AS conformed"
         return (
-            read_folders(self.spark, folders, _ROWS_SCHEMA)
+            self._read(folders, _ROWS_SCHEMA)
             .where(f"conformed IS NOT NULL OR {lands_as_sent}")
             .selectExpr("seq", "origin", "table_name", conformed)
         )
 
+    def _read(self, folders: list[Folder], schema: str) -> DataFrame:
+        """Small files share a task, or each of them would become a file of the result."""
+        tasks = math.ceil(sum(folder.total_bytes() for folder in folders) / _LEAST_BYTES_PER_TASK)
+        return read_folders(self.spark, folders, schema).coalesce(tasks)
+
 
 def _destination(table: str) -> str:
     if len(table) <= _LONGEST_NAME:
@@ -104,6 +127,10 @@ def _destination(table: str) -> str:
     return f"1{hashlib.sha256(table.encode()).hexdigest()}"
 
 
+def _by_destination(parent: Folder) -> dict[str, Folder]:
+    return {name.removeprefix("destination="): parent / name for name in parent.names()}
+
+
 def _write_by_destination(rows: DataFrame, folder: Folder) -> None:
     writer = rows.write.partitionBy("destination").option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.parquet(folder.path)

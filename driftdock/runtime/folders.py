@@ -74,6 +74,10 @@ class Folder:
         """The size in bytes of each data file directly in the folder."""
         return [status.getLen() for _, status in self._children() if status.isFile()]
 
+    def total_bytes(self) -> int:
+        """The size of all files at or below this path, which must exist."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def _children(self) -> Iterator[tuple[str, object]]:
         if self.exists():
             for status in self.file_system.listStatus(self.hadoop_path):

@@ -70,18 +70,12 @@ def landed_rows(dataset: Dataset, wanted: Mapping[str, str] | None = None) -> Da
 
 def registered_columns(dataset: Dataset) -> DataFrame:
     """The column list of all tables as the catalog defines them, without bookkeeping columns."""
-    dataset.register()
     rows = []
-    for name in list(dataset.tables):
-        own = (field for field in dataset.table(name).schema if field.name not in RESERVED_NAMES)
+    for table, columns in dataset.registered_types().items():
+        own = ((name, kind) for name, kind in columns if name not in RESERVED_NAMES)
         rows.extend(
-            {
-                "table_name": name,
-                "column_name": field.name,
-                "column_type": field.dataType.simpleString(),
-                "ordinal": ordinal,
-            }
-            for ordinal, field in enumerate(own, 1)
+            {"table_name": table, "column_name": name, "column_type": kind, "ordinal": ordinal}
+            for ordinal, (name, kind) in enumerate(own, 1)
         )
     schema = "table_name STRING, column_name STRING, column_type STRING, ordinal INT"
     return local_frame(dataset.spark, rows, schema)

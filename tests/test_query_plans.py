@@ -68,8 +68,11 @@ def test_routing_stores_no_text_and_its_working_copy_is_removed(spark, sample, q
 def test_a_load_copies_only_its_exceptions_a_second_time(spark, sample, loader, work):
     staged = loader.stage(Inputs(spark, sample.folder).messages(), "batch", work / "staged")
     schemas = loader.dataset.schemas(loader.begin(staged.shapes, "batch"))
-    SortedBatch(staged, schemas, work / "exceptions")
-    assert spark.read.parquet(str(work / "exceptions")).count() < 0.2 * staged.events.count()
+    batch = SortedBatch(staged, work / "sorted")
+    batch.reject_invalid()
+    batch.judge_valid(schemas)
+    copied = spark.read.parquet(str(work / "sorted"), recursiveFileLookup=True)
+    assert 0 < batch.letters().count() <= copied.count() < 0.2 * staged.events.count()
 
 
 def test_no_event_carries_its_tables_schema(spark, sample):

@@ -1,15 +1,20 @@
-"""Joining rows to their group's summary when one group may hold most of them."""
+"""Joins in which one key may hold most of the rows."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftdock.runtime.frames import is_small
+from driftdock.runtime.scratch import checkpoint_measuring
 
 # A key that holds more than one of so many equal shares of the rows is split.
 _SHARES = 8192
 
+# Keys of unknown frequency are counted in so many hash buckets, each far smaller than a share.
+_BUCKETS = 8 * _SHARES
+
 
 def join_summaries(
     rows: DataFrame,
@@ -18,29 +23,62 @@ def join_summaries(
     total_rows: int,
     measured_bytes: int,
     how: str = "inner",
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join, ``inner`` or ``left``, to one summary per ``key`` that counts the key's ``members``.
 
     Small summaries are broadcast. Otherwise a key gets one salt per share of ``total_rows`` that it
-    holds: its rows are dealt to the salts by their content, and its summary is repeated for each.
-    Fewer keys are split, and fewer summaries added, than there are shares. ``members`` is dropped.
+    holds: its rows are dealt to the salts by the columns ``deal_by``, or else by all, and its
+    summary is repeated for each. Fewer keys are split, and fewer summaries added, than there are
+    shares. ``members`` is dropped.
     """
+    entries = summaries.drop("members")
     if is_small(measured_bytes):
-        return rows.join(F.broadcast(summaries.drop("members")), key, how)
-    salts = F.ceil(F.col("members") / max(1, math.ceil(total_rows / _SHARES)))
-    # Listed by hash, the hot keys take at most 16 bytes a share, so they can always be broadcast.
-    hot = (
-        summaries.select(F.xxhash64(key).alias("_hot"), salts.alias("_salts"))
-        .where("_salts > 1")
-        .groupBy("_hot")
-        .agg(F.max("_salts").alias("_salts"))
+        return rows.join(F.broadcast(entries), key, how)
+    bucket = F.xxhash64(key)
+    hot = _hot_buckets(summaries.select(bucket.alias("_hot"), "members"), total_rows)
+    return _join_salted(rows, entries, key, how, bucket, hot, deal_by or rows.columns)
+
+
+def join_entries(
+    rows: DataFrame, entries: DataFrame, key: str, measured_bytes: int, how: str = "inner"
+) -> DataFrame:
+    """Look rows up in ``entries``, by an inner or any left join, whichever keys may be hot.
+
+    Small entries are broadcast. Otherwise one pass over the keys, which shuffles only a count per
+    hash bucket, finds the buckets to salt. That also splits a hot key that is null or has no entry.
+    """
+    if is_small(measured_bytes):
+        return rows.join(F.broadcast(entries), key, how)
+    bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
+    sizes, found = checkpoint_measuring(
+        rows.groupBy(bucket.alias("_hot")).agg(F.count("*").alias("members")),
+        total="coalesce(sum(members), 0)",
     )
+    hot = _hot_buckets(sizes, found["total"])
+    return _join_salted(rows, entries, key, how, bucket, hot, rows.columns)
 
+
+def _hot_buckets(sizes: DataFrame, total_rows: int) -> DataFrame:
+    """The buckets to split. They take at most 16 bytes a share, so they can always be broadcast."""
+    salts = F.ceil(F.col("members") / max(1, math.ceil(total_rows / _SHARES)))
+    split = sizes.select("_hot", salts.alias("_salts")).where("_salts > 1")
+    return F.broadcast(split.groupBy("_hot").agg(F.max("_salts").alias("_salts")))
+
+
+def _join_salted(
+    rows: DataFrame,
+    entries: DataFrame,
+    key: str,
+    how: str,
+    bucket: Column,
+    hot: DataFrame,
+    deal_by: Sequence[str],
+) -> DataFrame:
     def with_salts(side: DataFrame) -> DataFrame:
-        is_listed = F.xxhash64(key) == F.col("_hot")
-        return side.join(F.broadcast(hot), is_listed, "left").fillna(1, "_salts")
+        return side.join(hot, bucket == F.col("_hot"), "left").fillna(1, "_salts")
 
-    dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
-    repeated = with_salts(summaries).selectExpr("*", "explode(sequence(0L, _salts - 1)) AS _salt")
-    joined = dealt.join(repeated.drop("members").hint("merge"), [key, "_salt"], how)
+    dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*deal_by), "_salts"))
+    repeated = with_salts(entries).selectExpr("*", "explode(sequence(0L, _salts - 1)) AS _salt")
+    joined = dealt.join(repeated.hint("merge"), [key, "_salt"], how)
     return joined.drop("_hot", "_salts", "_salt")

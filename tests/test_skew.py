@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from driftdock.operators.components import connected_components
 from driftdock.runtime import frames
-from driftdock.runtime.skew import join_summaries
+from driftdock.runtime.skew import join_entries, join_summaries
+from tests.support import session_settings
 
 ROWS = 30_000
 TOO_LARGE = frames.BROADCAST_LIMIT_BYTES + 1
@@ -40,6 +41,23 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, rows):
     assert max(load for _, load in loads) < ROWS / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_look_up_is_a_plain_join(rows, how):
+    entries = summaries_of(rows)
+    joined = join_entries(rows, entries, "key", TOO_LARGE, how)
+    plain = rows.join(entries, "key", how)
+    assert joined.toArrow().sort_by("id").to_pydict() == plain.toArrow().sort_by("id").to_pydict()
+
+
+@pytest.mark.parametrize("hot_key", ["0", "-1", "NULL"])
+def test_a_look_up_spreads_a_hot_key_with_or_without_an_entry(spark, rows, hot_key):
+    asked = rows.selectExpr(f"IF(key = 0, {hot_key}, key) AS key", "id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = join_entries(asked, summaries_of(rows), "key", TOO_LARGE, "left")
+        loads = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(load for _, load in loads) < ROWS / 5
+
+
 def test_components_around_a_hub_need_no_broadcast_of_the_nodes(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", -1)
     links = [(50, spoke) for spoke in range(100)] + [(201, 200), (202, 201)]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from driftdock.llm.archive_files import BROKEN_STREAM, read_archives, read_declared, write_archives
 from driftdock.llm.batches import unused_name
-from driftdock.runtime.frames import broadcast_if_small
 from driftdock.runtime.scratch import checkpoint_measuring
+from driftdock.runtime.skew import join_summaries
 
 
 class Record(NamedTuple):
@@ -87,23 +87,30 @@ def mark_revisits(
     The first by ``order`` stays a response, with nulls last and ties going to the smaller record
     id. A revisit keeps its HTTP headers and digest, loses its payload and refers to that response.
     Responses under ``min_payload_bytes`` or without a digest, other records and other columns stay
-    as they are. Only digests that do repeat are joined back to the records.
+    as they are. Only digests that do repeat are joined back to the records: by broadcast if they
+    are few, and else by a join that spreads the copies of one payload over many tasks.
     """
     is_eligible = (F.col("record_type") == "response") & (F.length("payload") >= min_payload_bytes)
     keys = [part for key in order for part in (F.isnull(key), key)]
     first = F.min(F.struct(F.struct(*keys).alias("rank"), "record_id", "target_uri", "date"))
-    name = unused_name()
     originals, found = checkpoint_measuring(
-        records.where(is_eligible)
-        .groupBy("payload_digest")
-        .agg(first.alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .select(F.struct("payload_digest", "first.*").dropFields("rank").alias(name)),
-        size=f"coalesce(sum(192 + coalesce(octet_length({name}.target_uri), 0)), 0)",
+        records.where(is_eligible & F.col("payload_digest").isNotNull())
+        .groupBy(F.col("payload_digest").alias("key"))
+        .agg(first.dropFields("rank").alias("original"), F.count("*").alias("members"))
+        .where("members > 1"),
+        size="coalesce(sum(192 + coalesce(octet_length(original.target_uri), 0)), 0)",
+        copies="coalesce(sum(members), 0)",
+    )
+    # Other records go by their own id, which is no digest, so that they do not pile up under null.
+    own_key = F.xxhash64("record_id", "payload").cast("string")
+    key = F.coalesce(F.when(is_eligible, F.col("payload_digest")), own_key)
+    keyed = records.select(key.alias("key"), "record_id", F.struct("*").alias("record"))
+    joined = join_summaries(
+        keyed, originals, "key", found["copies"], found["size"], "left", deal_by=["record_id"]
     )
+    name = unused_name()
     original = F.col(name)
-    has_copies = F.col("payload_digest") == original["payload_digest"]
-    is_revisit = is_eligible & (F.col("record_id") != original["record_id"])
+    is_revisit = F.col("record_id") != original["record_id"]
     changes = {
         "record_type": F.lit("revisit"),
         "payload": F.lit(b""),
@@ -112,8 +119,8 @@ def mark_revisits(
         "refers_to_uri": original["target_uri"],
         "refers_to_date": original["date"],
     }
-    joined = records.join(broadcast_if_small(originals, found["size"]), has_copies, "left")
-    return joined.withColumns(
+    with_original = joined.select("record.*", F.col("original").alias(name))
+    return with_original.withColumns(
         {field: F.when(is_revisit, new).otherwise(F.col(field)) for field, new in changes.items()}
     ).drop(name)
 

@@ -7,7 +7,8 @@ distinct words for a network's output layer, so the model is factored by class:
 
 The most frequent words are a *unit* each, and all others are grouped by their endings. A
 log-bilinear network gives the first factor. The second comes from exact counts of all words,
-which stay in a table: only the frequent ones are broadcast, and the long tail is joined.
+which stay in a table: only the frequent ones are broadcast, and the long tail is joined. That
+join is salted, because a word that is rare in training can be in every text that is scored.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from driftdock.llm.batches import (
 from driftdock.llm.log_bilinear import LogBilinear
 from driftdock.llm.words import bounds_of, distinct_with_codes, split_words, sums_between
 from driftdock.runtime.scratch import short_lived_shuffles, stored, stored_measuring
+from driftdock.runtime.skew import join_entries
 
 # No word is empty, so the empty text can stand for the end token.
 _END = ""
@@ -106,6 +108,7 @@ class LanguageModel:
 
     settings: ModelSettings
     counts: DataFrame
+    counts_bytes: int
     tokens: int
     distinct: int
     units: Units
@@ -129,10 +132,12 @@ class LanguageModel:
                 in_blocks.groupBy("word").agg(F.sum("count").alias("count")),
                 tokens="coalesce(sum(count), 0)",
                 distinct="count(*)",
+                size="coalesce(sum(octet_length(word) + 40), 0)",
             )
         tokens, distinct = found["tokens"], found["distinct"]
         units = _choose_units(counts, tokens, distinct, settings)
-        return cls(settings, counts, tokens, distinct, units, _fit(texts, tokens, units, settings))
+        network = _fit(texts, tokens, units, settings)
+        return cls(settings, counts, found["size"], tokens, distinct, units, network)
 
     def score(
         self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -156,9 +161,9 @@ class LanguageModel:
             .drop("text")
             .withColumn("row", F.monotonically_increasing_id())
         )
+        rare_words = tallies.select("row", F.explode("rare").alias("word"))
         from_rare_words = (
-            tallies.select("row", F.explode("rare").alias("word"))
-            .join(self.counts, "word")
+            join_entries(rare_words, self.counts, "word", self.counts_bytes)
             .groupBy("row")
             .agg(
                 F.count("*").alias("rare_known"),

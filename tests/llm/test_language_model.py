@@ -11,6 +11,7 @@ import pytest
 from driftdock.llm import queries
 from driftdock.llm.language_model import LanguageModel, ModelSettings
 from driftdock.llm.log_bilinear import LogBilinear
+from driftdock.runtime.frames import BROADCAST_LIMIT_BYTES
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -83,7 +84,9 @@ def test_odd_rows_are_scored_token_by_token(spark):
         (doc_id, *unigram_figures(text, counts), model_score(model, text, counts))
         for doc_id, text in rows
     ]
-    assert_same_rows(model.score(documents_frame(spark, rows)), expected, tolerance=1e-5)
+    too_large_to_broadcast = replace(model, counts_bytes=BROADCAST_LIMIT_BYTES + 1)
+    for scorer in (model, too_large_to_broadcast):
+        assert_same_rows(scorer.score(documents_frame(spark, rows)), expected, tolerance=1e-5)
 
 
 def test_a_model_of_no_rows_still_scores(spark):

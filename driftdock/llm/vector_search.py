@@ -82,7 +82,10 @@ def top_inner_products(
 
 
 def _in_tiles(rows: DataFrame, block_components: int) -> DataFrame:
-    """Send each row to every tile of its block. Blocks go by id, so equal vectors spread out."""
+    """Send one row per id to every tile of its block. Blocks go by id, so equal vectors spread out.
+
+    The rows of a repeated id shrink to one in each task, so that no id can crowd a tile.
+    """
     n_queries, n_candidates, width = rows.selectExpr(
         "count_if(is_query)", "count_if(NOT is_query)", "max(size(vector))"
     ).first()
@@ -99,7 +102,8 @@ def _in_tiles(rows: DataFrame, block_components: int) -> DataFrame:
             block -> block * {candidate_blocks} + pmod(xxhash64(id), {candidate_blocks}))
     )"""
     tasks = min(query_blocks * candidate_blocks, 16 * cores)
-    return rows.withColumn("tile", F.explode(F.expr(tiles))).repartition(tasks, "tile")
+    once = rows.groupBy("is_query", "id").agg(F.max("vector").alias("vector"))
+    return once.withColumn("tile", F.explode(F.expr(tiles))).repartition(tasks, "tile")
 
 
 class _Block(NamedTuple):
@@ -128,8 +132,7 @@ def _search_tile(k: int, exclude_own_id: bool, batches: Batches) -> Iterator[Col
     energy = np.cumsum(spectrum**2)
     n_leading = 1 + np.searchsorted(energy, _LEADING_ENERGY * energy[-1])
     queries, candidates = (
-        _rotated(*_once_per_id(ids[side], vectors[side]), axes, n_leading)
-        for side in (is_query, ~is_query)
+        _rotated(ids[side], vectors[side], axes, n_leading) for side in (is_query, ~is_query)
     )
     candidates = candidates.part(np.argsort(-candidates.lengths))
     for start in range(0, len(queries.ids), _QUERIES_AT_ONCE):
@@ -138,14 +141,6 @@ def _search_tile(k: int, exclude_own_id: bool, batches: Batches) -> Iterator[Col
         yield some.ids[rows], found, scores
 
 
-def _once_per_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if len(np.unique(ids)) == len(ids):
-        return ids, vectors
-    greatest_first = np.lexsort(vectors.T[::-1])[::-1]
-    distinct, first = np.unique(ids[greatest_first], return_index=True)
-    return distinct, vectors[greatest_first[first]]
-
-
 def _rotated(ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray, n_leading: int) -> _Block:
     residuals = np.linalg.norm(vectors @ axes[n_leading:].T, axis=1)
     lengths = np.linalg.norm(vectors, axis=1)

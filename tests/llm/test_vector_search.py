@@ -74,6 +74,12 @@ def test_odd_rows(spark):
     assert_same_rows(top_inner_products(frame, frame, 5), list(brute_force(usable, usable, 5)))
 
 
+def test_a_much_repeated_id_reaches_a_tile_once(spark):
+    rows = spark.range(3000).selectExpr("false AS is_query", "least(id, 9) id", "array(id) vector")
+    tiled = vector_search._in_tiles(rows, block_components=100).selectExpr("id", "vector[0]")
+    assert_same_rows(tiled, [*((n, n) for n in range(9)), (9, 2999)])
+
+
 def test_large_scores_are_exact_until_they_saturate(spark):
     frame = vectors_frame(spark, enumerate([[2**40 + 1], [2**22 + 1], [2**40], [-(2**40)]]))
     found = top_inner_products(frame.where("vec_id = 0"), frame, 3).orderBy("rank").select("score")

@@ -12,11 +12,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from driftdock.functions.column_types import COLUMN_TYPES
+from driftdock.functions.sql_text import as_ddl
 from driftdock.operators.evolution import merge_schemas
 from driftdock.operators.inference import parse_events, store_events
 from driftdock.plans import compaction
 from driftdock.plans.archive import load_archive
 from driftdock.plans.daily import catch_up
+from driftdock.plans.erasure import erase_ids, folders_to_purge
 from driftdock.plans.loader import Loader, load_into_database
 from driftdock.plans.reconcile import reconcile
 from driftdock.plans.redrive import redrive
@@ -104,6 +106,8 @@ def _build_parser() -> argparse.ArgumentParser:
     retype.add_argument("table")
     retype.add_argument("column")
     retype.add_argument("type", choices=COLUMN_TYPES)
+    erase = add("erase", _erase, *_LOADING)
+    erase.add_argument("id_column", help="holds the ids, in the source and in the tables")
     compact = add("compact", _compact, "dataset")
     compact.add_argument("--target-bytes", type=int, default=compaction.DEFAULT_TARGET_BYTES)
     return parser
@@ -255,6 +259,17 @@ def _retype(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit(f"refused: {misfits} stored values do not fit {options.type}")
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase the source's ids, and print the counts and then the folders that you must remove."""
+    loader = _loader(spark, options)
+    dataset, letters = loader.dataset, loader.dead_letters
+    ids = _source(options, as_ddl({options.id_column: "string"})).read(spark)
+    report = erase_ids(dataset, letters, options.id_column, ids)
+    _print_as_json(report.orderBy("store", "table_name"))
+    for folder in folders_to_purge(dataset, letters):
+        print(folder)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge small files, and print the folders that are no longer part of any table."""
     dataset = _dataset(spark, options)

@@ -72,7 +72,7 @@ def count_files(dataset: Dataset) -> dict[str, int]:
 
 
 def retired_folders(dataset: Dataset) -> list[str]:
-    """The dataset's own folders that compaction has replaced, for a retention job to remove."""
+    """The dataset's own folders that have been replaced, for a retention job to remove."""
     dataset.refresh()
     return [
         folder.path

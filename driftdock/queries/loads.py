@@ -16,7 +16,7 @@ from driftdock.operators.inference import infer_event_schema
 from driftdock.operators.repairs import needs_repair
 from driftdock.operators.routing import judge_evolving
 from driftdock.operators.schemas import list_columns
-from driftdock.plans import compaction, daily, duplicates, rebuild, redrive, retype, tables
+from driftdock.plans import compaction, daily, duplicates, erasure, rebuild, redrive, retype, tables
 from driftdock.queries.trial import Trial, ordered_stream
 from driftdock.reports import gameplay, written
 from driftdock.runtime.actions import side_by_side
@@ -253,6 +253,15 @@ def merge_new_purchases(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def erase_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Load into the stored tables, then erase every player who once declined to be remembered."""
+    inputs = Inputs(spark, folder)
+    trial = _loaded(inputs, adopted=STORED_TABLES)
+    logins = spark.read.parquet(inputs.stored_path("login"))
+    players = logins.where("NOT remember_me").select("player_id")
+    return erasure.erase_ids(trial.dataset, trial.dead_letters, "player_id", players)
+
+
 def compact_tables(
     spark: SparkSession, folder: str, target_bytes: int = compaction.DEFAULT_TARGET_BYTES
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """A destination for rejected messages."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,17 +17,19 @@ class DeadLetters:
     """A folder with one subfolder of letters per batch.
 
     By default the files are JSON lines, ``{"seq": ..., "letter": {...}, "origin": {...}}``, with
-    nulls written out, so that every letter has all of its keys.
+    nulls written out, so that every letter has all of its keys. A batch's letters never change in
+    place; a revision of them is a new folder, ``_revised/<label>/<number>``, and the last counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str | Folder, file_format: str = "json"):
         self.folder = Folder(spark, folder)
         self.file_format = file_format
+        self._revised = self.folder / "_revised"
 
     def write(self, letters: DataFrame, label: str) -> None:
         """Publish a batch's letters under its label, unless an earlier attempt has."""
-        writer = letters.write.format(self.file_format).option("ignoreNullFields", "false")
-        self.folder.publish(label, lambda draft: writer.save(draft.path))
+        if not self._revisions(label):
+            self.folder.publish(label, partial(self._save, letters))
 
     def write_rejected(self, judged: DataFrame, label: str) -> None:
         """Publish a letter for each of the judged events that was not accepted."""
@@ -38,11 +41,38 @@ class DeadLetters:
 
         A batch publishes its letters just before it finishes. Ask its dataset which ones have.
         """
-        batches = (self.folder / label for label in filter(is_wanted, self.folder.names()))
-        return read_folders(self.folder.spark, batches, LETTERS_SCHEMA, self.file_format)
+        versions = self._versions()
+        return self._read(versions[label][-1] for label in filter(is_wanted, versions))
+
+    def read_labelled(self) -> DataFrame:
+        """All letters, each with the ``label`` that it was published under."""
+        letters = self.read()
+        parts = "reverse(split(_metadata.file_path, '/'))"
+        folder = f"IF(get({parts}, 3) = '{self._revised.name}', {parts}[2], {parts}[1])"
+        label = f"url_decode(replace({folder}, '+', '%2B'))" if letters.inputFiles() else "''"
+        return letters.selectExpr("*", f"{label} AS label")
+
+    def revise(self, label: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change(letters)`` in the place of a batch's letters, all at once.
+
+        If another revision is faster, the change is applied to that. The old files stay.
+        """
+
+        def write(current: Folder, draft: Folder) -> None:
+            self._save(change(self._read([current])), draft)
+
+        while True:
+            earlier = [self.folder / label, *self._revisions(label)]
+            if (self._revised / label).publish(f"{len(earlier):06d}", partial(write, earlier[-1])):
+                return
+
+    def retired_folders(self) -> list[str]:
+        """The folders that revisions have replaced, for a retention job to remove."""
+        replaced = (folder for versions in self._versions().values() for folder in versions[:-1])
+        return [folder.path for folder in replaced if folder.exists()]
 
     def stream(self) -> DataFrame:
-        """The letters published so far and from now on, as a streaming frame."""
+        """The letters as first published, so far and from now on, as a streaming frame."""
         reader = self.folder.spark.readStream.format(self.file_format).schema(LETTERS_SCHEMA)
         # A subfolder whose name starts with an underscore is still being written.
         return reader.load(f"{self.folder}/[^_]*")
@@ -59,3 +89,19 @@ class DeadLetters:
             f"CAST({written_at} AS TIMESTAMP) AS publish_time",
             f"{LETTER_AS_JSON} AS payload",
         )
+
+    def _versions(self) -> dict[str, list[Folder]]:
+        """Each label's folders, oldest first. All but the last may have been removed."""
+        published = {label: [self.folder / label] for label in self.folder.names()}
+        revised = {label: self._revisions(label) for label in self._revised.names()}
+        return published | {label: [self.folder / label, *own] for label, own in revised.items()}
+
+    def _revisions(self, label: str) -> list[Folder]:
+        last = max(map(int, (self._revised / label).names()), default=0)
+        return [self._revised / label / f"{number:06d}" for number in range(1, last + 1)]
+
+    def _read(self, folders: Iterable[Folder]) -> DataFrame:
+        return read_folders(self.folder.spark, folders, LETTERS_SCHEMA, self.file_format)
+
+    def _save(self, letters: DataFrame, folder: Folder) -> None:
+        letters.write.format(self.file_format).option("ignoreNullFields", "false").save(folder.path)

@@ -77,6 +77,16 @@ def test_batch_jobs(written, arguments, expected):
     assert written() == expected
 
 
+def test_erase_reports_counts_and_the_folders_to_remove(spark, work, written, capsys):
+    deliver(work / "inbox", [envelope("t", who="u1")], first_seq=4)
+    main(["batch", "b"])
+    (work / "ids").write_text("ids.csv", "u1\n")
+    main(["erase", "who", f"--source={work / 'ids'}", "--format=csv"])
+    *_, counts, folder = capsys.readouterr().out.splitlines()
+    assert list(json.loads(counts).values()) == ["tables", "t", 2, 1] and "/tables/t/b-" in folder
+    assert written() == ["landed", "untypable_value", "malformed_json"]
+
+
 def test_an_archive_can_be_loaded_later(work, written):
     main(["archive", "--drain", f"--output={work / 'raw'}", f"--checkpoint={work / 'checkpoint'}"])
     main(["batch", "replay", f"--source={work / 'raw'}"])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests import test_load_queries, test_message_queries, test_verdict_queries
+from tests import test_erasure, test_load_queries, test_message_queries, test_verdict_queries
 
 
 @pytest.mark.parametrize(
@@ -14,6 +14,7 @@ from tests import test_load_queries, test_message_queries, test_verdict_queries
         test_verdict_queries.test_coerce_values,
         test_verdict_queries.test_dead_letter_records,
         test_load_queries.test_ingest_into_stored_tables,
+        test_erasure.test_erase_players,
     ],
 )
 def test_the_model_agrees(spark, untidy, comparison):

@@ -150,7 +150,8 @@ def match_evolving(
 ) -> DataFrame:
     """Each event matched to its table while schemas grow from the known ones.
 
-    The events are parsed into a working copy, see ``store_events``, and are not shuffled.
+    The events are parsed into a working copy, see ``store_events``. At most those of rare shapes
+    are shuffled.
     """
     parsed = store_events(events, keep, with_values=with_values)
     shapes = event_shapes(parsed)

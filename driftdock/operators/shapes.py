@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from driftdock.operators.inference import only_valid
 from driftdock.operators.parsing import with_computed
 from driftdock.operators.schemas import COLUMN_KEY, list_columns
-from driftdock.runtime.frames import broadcast_if_small
+from driftdock.runtime.frames import earns_broadcast, is_small
 from driftdock.runtime.scratch import checkpoint, checkpoint_measuring
 
 # Over ``unsettled``: the fields that clash with their column, and those that have no column.
 CONFLICTING_FIELDS = "filter(unsettled, field -> field.column_type != field.type)"
 HOMELESS_FIELDS = "filter(unsettled, field -> field.column_type IS NULL)"
 
+_SHAPE_KEY = ["table_name", "signature"]
+
 
 def event_shapes(events: DataFrame) -> DataFrame:
-    """Each table's distinct signatures, with their first ``seq`` and an id, ``shape``."""
-    firsts = only_valid(events).groupBy("table_name", "signature").agg(F.min("seq").alias("seq"))
+    """Each table's distinct signatures: their first ``seq``, ``event_count`` and id, ``shape``."""
+    by_shape = only_valid(events).groupBy(_SHAPE_KEY)
+    firsts = by_shape.agg(F.min("seq").alias("seq"), F.count("*").alias("event_count"))
     return checkpoint(firsts.selectExpr("*", "monotonically_increasing_id() AS shape"))
 
 
@@ -58,7 +61,7 @@ def match_columns(
     ))"""
     return (
         events.join(tables, "table_name", "left")
-        .join(doubts, ["table_name", "signature"], "left")
+        .transform(_with_doubts, doubts)
         .selectExpr(
             "* EXCEPT (differs)",
             "column_count IS NOT NULL AS table_exists",
@@ -69,12 +72,38 @@ def match_columns(
     )
 
 
+def _with_doubts(events: DataFrame, doubts: DataFrame) -> DataFrame:
+    """Give each event the ``doubts`` and ``differs`` of its shape; without doubts they may be null.
+
+    A handful of shapes hold most events, so a shuffle by shape would fill single tasks. If the
+    doubts are too many to broadcast, the common shapes still are, with or without doubts. Only the
+    events of rare shapes are then shuffled, and those spread evenly.
+    """
+    entry_bytes = "2L * octet_length(table_name || signature) + 96L * size(doubts)"
+    doubts, found = checkpoint_measuring(
+        doubts,
+        size=f"coalesce(sum(IF(size(doubts) > 0, {entry_bytes}, 0)), 0)",
+        events="coalesce(sum(event_count), 1)",
+    )
+    doubtful = doubts.where("size(doubts) > 0").drop("event_count")
+    if is_small(found["size"]):
+        return events.join(F.broadcast(doubtful), _SHAPE_KEY, "left")
+
+    common = doubts.where(earns_broadcast(entry_bytes, f"event_count / {found['events']}L"))
+    looked_up = events.join(F.broadcast(common.drop("event_count")), _SHAPE_KEY, "left")
+    is_rare = F.expr("signature IS NOT NULL AND doubts IS NULL")
+    rare = looked_up.where(is_rare).drop("doubts", "differs")
+    return looked_up.where(~is_rare).unionByName(
+        rare.join(doubtful.hint("merge"), _SHAPE_KEY, "left")
+    )
+
+
 def _doubts(shapes: DataFrame, schemas: DataFrame) -> DataFrame:
-    """The shapes whose first event has unsettled fields, with those fields in name order."""
+    """Each shape with the unsettled fields of its first event, in name order."""
     differs = "NOT (field_type <=> column_type)"
     is_unsettled = f"{differs} OR startswith(field_type, 'array') OR added_seq >= seq"
     field = "struct(column_name AS name, field_type AS type, column_type, added_seq)"
-    doubts, found = checkpoint_measuring(
+    return (
         explode_shapes(shapes)
         # A long signature must not be repeated for each of its many fields.
         .withColumn("signature", F.expr("IF(position = 0, signature, NULL)"))
@@ -83,11 +112,9 @@ def _doubts(shapes: DataFrame, schemas: DataFrame) -> DataFrame:
         .groupBy("table_name", "shape")
         .agg(
             F.max("signature").alias("signature"),
+            F.max("event_count").alias("event_count"),
             F.expr(f"sort_array(collect_list(IF({is_unsettled}, {field}, NULL))) AS doubts"),
             F.expr(f"bool_or({differs}) AS differs"),
         )
-        .where("size(doubts) > 0")
-        .drop("shape"),
-        size="coalesce(sum(2 * octet_length(table_name || signature) + 96 * size(doubts)), 0)",
+        .drop("shape")
     )
-    return broadcast_if_small(doubts, found["size"])

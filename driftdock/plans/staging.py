@@ -10,9 +10,9 @@ from driftdock.functions.json_text import without_lone_surrogates
 from driftdock.functions.sql_text import is_one_of
 from driftdock.operators.dead_letters import dead_letter_records
 from driftdock.operators.inference import pack_events, unpack_events
-from driftdock.operators.routing import LANDS_AS_SENT, judge
+from driftdock.operators.routing import LANDS_AS_SENT, route_events, split_failed_rows
 from driftdock.operators.rows import coerce_values
-from driftdock.operators.shapes import event_shapes
+from driftdock.operators.shapes import event_shapes, match_columns
 from driftdock.runtime.folders import Folder
 from driftdock.runtime.frames import read_folders
 from driftdock.storage.dead_letters import LETTERS_SCHEMA
@@ -79,9 +79,14 @@ class SortedBatch:
             self._invalid = _by_destination(self._folder / "invalid")
 
     def judge_valid(self, schemas: DataFrame) -> None:
-        """Reject or convert the valid events that do not match these schemas as they are."""
-        judged = judge(self._staged.valid_events, schemas, self._staged.shapes)
-        exceptions = judged.where(f"NOT {LANDS_AS_SENT}")
+        """Reject or convert the valid events that do not match these schemas as they are.
+
+        That is costly, and one table, which is staged in a few files, may hold most of them. They
+        are therefore dealt over the tasks before their values are read.
+        """
+        matched = match_columns(self._staged.valid_events, schemas, self._staged.shapes)
+        dealt = matched.where(f"NOT {LANDS_AS_SENT}").hint("rebalance", "seq")
+        exceptions = split_failed_rows(route_events(dealt))
         outputs = coerce_values(dead_letter_records(exceptions)).selectExpr(
             "seq",
             "origin",

@@ -7,6 +7,7 @@ from driftdock.functions.json_values import elements_of, json_kind, members_of
 from driftdock.functions.sql_text import literal
 from driftdock.operators.envelope import decode_payload
 from driftdock.operators.parsing import json_at, parse_json
+from driftdock.runtime.frames import broadcast_if_small
 from driftdock.runtime.scratch import checkpoint, checkpoint_measuring
 
 
@@ -28,7 +29,12 @@ def sample_rejected_messages(
     picks = drawn.join(sizes, "kind").selectExpr(
         "kind.*", "row_number() OVER (PARTITION BY kind ORDER BY seq) AS pick", "group_size", "seq"
     )
-    with_payloads = picks.join(messages.select("seq", "payload"), "seq")
+    # Unless the picks are known to be few beforehand, Spark shuffles every payload to meet them.
+    picks, found = checkpoint_measuring(
+        picks, size="coalesce(sum(octet_length(concat_ws('', table_name, reason)) + 64), 0)"
+    )
+    payloads = messages.select("seq", "payload")
+    with_payloads = payloads.join(broadcast_if_small(picks, found["size"]), "seq")
     return decode_payload(with_payloads).select(*picks.columns, "message")
 
 

@@ -84,10 +84,14 @@ def _with_doubts(events: DataFrame, doubts: DataFrame) -> DataFrame:
         doubts,
         size=f"coalesce(sum(IF(size(doubts) > 0, {entry_bytes}, 0)), 0)",
         events="coalesce(sum(event_count), 1)",
+        least_bytes_per_event=f"coalesce(min(({entry_bytes}) / event_count), 0)",
     )
     doubtful = doubts.where("size(doubts) > 0").drop("event_count")
     if is_small(found["size"]):
         return events.join(F.broadcast(doubtful), _SHAPE_KEY, "left")
+    has_common_shape = is_small(found["least_bytes_per_event"] * found["events"])
+    if not has_common_shape:
+        return events.join(doubtful.hint("merge"), _SHAPE_KEY, "left")
 
     common = doubts.where(earns_broadcast(entry_bytes, f"event_count / {found['events']}L"))
     looked_up = events.join(F.broadcast(common.drop("event_count")), _SHAPE_KEY, "left")

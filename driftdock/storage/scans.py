@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from driftdock.functions.names import RESERVED_NAMES
 from driftdock.functions.sql_text import quoted
+from driftdock.runtime.folders import Folder
 from driftdock.runtime.frames import local_frame, read_folders, union_all
 from driftdock.storage.dataset import Dataset
 from driftdock.storage.table import file_schema
@@ -13,6 +14,10 @@ from driftdock.storage.table import file_schema
 # Spark generates no whole-stage code for a scan of more than 100 columns.
 _WIDEST_SHARED_SCAN = 90
 
+# A table is busy if it has so many bytes, and at least one of so many equal shares of all bytes.
+_LEAST_BUSY_BYTES = 2 * 2**20
+_MOST_BUSY_TABLES = 64
+
 
 def scan_tables(
     dataset: Dataset,
@@ -22,17 +27,22 @@ def scan_tables(
     """Apply ``transform(rows, column_types)`` to all landed rows and put the results together.
 
     Tables that agree on the types of their common columns share one scan, in which each has null
-    in the others' columns. That keeps the plan small however many tables there are. A row's table
-    is in ``_metadata.table_name``. Adopted rows, which were not landed here, are left out.
+    in the others' columns. That keeps the plan small however many tables there are. Every row pays
+    for those nulls, so the few busy tables are scanned on their own. A row's table is in
+    ``_metadata.table_name``. Adopted rows, which were not landed here, are left out.
 
     With ``labels``, only the segments that hold rows of those batches are opened. After a
     compaction, these hold other rows as well.
     """
     dataset.refresh()
+    segments = {
+        name: list(table.segments.values()) if labels is None else table.segments_holding(labels)
+        for name, table in dataset.tables.items()
+    }
+    busy = [(dataset.tables[name].column_types, segments.pop(name)) for name in _busy(segments)]
     scans: list[tuple[dict[str, str], list]] = [({}, [])]
-    for table in dataset.tables.values():
-        folders = table.segments.values() if labels is None else table.segments_holding(labels)
-        own = table.column_types if folders else {}
+    for name, folders in segments.items():
+        own = dataset.tables[name].column_types if folders else {}
         scan = next((scan for scan in scans if _can_share(scan[0], own)), None)
         if scan is None:
             scans.append(scan := ({}, []))
@@ -43,10 +53,16 @@ def scan_tables(
             read_folders(dataset.spark, folders, file_schema(types)).where("_seq IS NOT NULL"),
             types,
         )
-        for types, folders in scans
+        for types, folders in busy + scans
     )
 
 
+def _busy(segments: Mapping[str, list[Folder]]) -> list[str]:
+    sizes = {name: sum(map(Folder.total_bytes, own)) for name, own in segments.items()}
+    least = max(_LEAST_BUSY_BYTES, sum(sizes.values()) / _MOST_BUSY_TABLES)
+    return [name for name, size in sizes.items() if size >= least]
+
+
 def _can_share(scanned: dict[str, str], own: dict[str, str]) -> bool:
     agree = all(scanned.get(name, kind) == kind for name, kind in own.items())
     return agree and len(scanned | own) <= max(_WIDEST_SHARED_SCAN, len(own), len(scanned))

@@ -57,9 +57,10 @@ def profile_columns(dataset: Dataset) -> DataFrame:
         )
         return per_table.selectExpr("table_name", "table_rows", "inline(figures)")
 
+    profiles = scan_tables(dataset, profile, busy_apart=False)
     return (
         registered_columns(dataset)
-        .join(scan_tables(dataset, profile), ["table_name", "column_name"], "left")
+        .join(profiles, ["table_name", "column_name"], "left")
         .fillna(0, ["table_rows", "filled_rows"])
     )
 

@@ -23,6 +23,7 @@ def scan_tables(
     dataset: Dataset,
     transform: Callable[[DataFrame, dict[str, str]], DataFrame],
     labels: Collection[str] | None = None,
+    busy_apart: bool = True,
 ) -> DataFrame:
     """Apply ``transform(rows, column_types)`` to all landed rows and put the results together.
 
@@ -33,13 +34,17 @@ def scan_tables(
 
     With ``labels``, only the segments that hold rows of those batches are opened. After a
     compaction, these hold other rows as well.
+
+    Turn ``busy_apart`` off if ``transform`` aggregates: one task may finish the aggregations of
+    all scans, and takes memory for each.
     """
     dataset.refresh()
     segments = {
         name: list(table.segments.values()) if labels is None else table.segments_holding(labels)
         for name, table in dataset.tables.items()
     }
-    busy = [(dataset.tables[name].column_types, segments.pop(name)) for name in _busy(segments)]
+    apart = _busy(segments) if busy_apart else []
+    busy = [(dataset.tables[name].column_types, segments.pop(name)) for name in apart]
     scans: list[tuple[dict[str, str], list]] = [({}, [])]
     for name, folders in segments.items():
         own = dataset.tables[name].column_types if folders else {}

@@ -47,15 +47,16 @@ def profile_columns(dataset: Dataset) -> DataFrame:
     """Every column with its table's landed rows, how many of them fill it, and its sum if any."""
 
     def profile(rows: DataFrame, column_types: dict[str, str]) -> DataFrame:
+        # The table's name travels inside the figures. With the grouping key itself in the result,
+        # Spark would unite the scans partition by partition, and one task would aggregate them all.
         figures = ", ".join(
-            f"struct({literal(name)} AS column_name, count({quoted(name)}) AS filled_rows, "
+            "struct(_metadata.table_name AS table_name, count(*) AS table_rows, "
+            f"{literal(name)} AS column_name, count({quoted(name)}) AS filled_rows, "
             f"{f'sum({quoted(name)})' if kind == 'double' else 'DOUBLE(NULL)'} AS number_sum)"
             for name, kind in {"_seq": "bigint", **column_types}.items()
         )
-        per_table = rows.groupBy(F.expr("_metadata.table_name AS table_name")).agg(
-            F.count("*").alias("table_rows"), F.expr(f"array({figures}) AS figures")
-        )
-        return per_table.selectExpr("table_name", "table_rows", "inline(figures)")
+        per_table = rows.groupBy("_metadata.table_name").agg(F.expr(f"array({figures}) AS figures"))
+        return per_table.selectExpr("inline(figures)")
 
     profiles = scan_tables(dataset, profile, busy_apart=False)
     return (

@@ -35,8 +35,8 @@ def scan_tables(
     With ``labels``, only the segments that hold rows of those batches are opened. After a
     compaction, these hold other rows as well.
 
-    Turn ``busy_apart`` off if ``transform`` aggregates: one task may finish the aggregations of
-    all scans, and takes memory for each.
+    If ``transform`` aggregates, turn ``busy_apart`` off to save a shuffle per busy table. Keep the
+    grouping key out of its result, or one task takes the memory for the aggregations of all scans.
     """
     dataset.refresh()
     segments = {

@@ -19,11 +19,13 @@ from driftdock.functions.times import DEFAULT_TIME_RULE, TimeRule
 from driftdock.operators.envelope import parse_envelope
 from driftdock.operators.evolution import added_columns, merge_shapes
 from driftdock.operators.inference import infer_event_schema
+from driftdock.operators.layouts import recognise_events
 from driftdock.operators.repairs import repair_records
 from driftdock.operators.rows import to_typed_rows
 from driftdock.plans.staging import SortedBatch, StagedBatch
 from driftdock.runtime.actions import RetryPolicy, side_by_side
 from driftdock.runtime.folders import Folder, safe_name
+from driftdock.runtime.frames import estimated_bytes
 from driftdock.runtime.scratch import shared_folder
 from driftdock.storage.dataset import Batch, Dataset
 from driftdock.storage.dead_letters import DeadLetters
@@ -32,6 +34,9 @@ from driftdock.storage.table import ORIGIN_FIELDS
 
 _log = logging.getLogger(__name__)
 
+# In a smaller batch, finding the common layouts takes about as long as it saves.
+_LEAST_BYTES_FOR_LAYOUTS = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -65,22 +70,22 @@ class Loader:
 
     def parse(self, messages: DataFrame, batch_name: str) -> DataFrame:
         """The messages as events, each with the ``origin`` that is stored beside it."""
-        carried = [name for name in ("message_id", "file_name") if name in messages.columns]
-        records = parse_envelope(messages.select("seq", "payload", *carried))
+        records = parse_envelope(messages.select("seq", "payload", *_carried(messages)))
         if self.repair:
             records = repair_records(records, self.time_rule)
-        known = {name: name for name in ("table_name", *carried)} | {"batch": literal(batch_name)}
-        origin = ", ".join(
-            f"try_cast({known.get(name, 'NULL')} AS {kind}) AS {name}"
-            for name, kind in ORIGIN_FIELDS.items()
-        )
-        return infer_event_schema(records, self.time_rule).selectExpr(
-            "CAST(seq AS BIGINT) AS seq", "* EXCEPT (seq)", f"struct({origin}) AS origin"
-        )
+        return _with_origin(infer_event_schema(records, self.time_rule), batch_name)
 
     def stage(self, messages: DataFrame, batch_name: str, folder: Folder) -> StagedBatch:
-        """The first half of ``load``: parse the messages into a new folder."""
-        return StagedBatch(self.parse(messages, batch_name), folder)
+        """The first half of ``load``: parse the messages into a new folder.
+
+        In a batch that is known to be large, each common layout is parsed only once, unless
+        repairs need every message's values.
+        """
+        if self.repair or (estimated_bytes(messages) or 0) < _LEAST_BYTES_FOR_LAYOUTS:
+            return StagedBatch(self.parse(messages, batch_name), folder)
+        needed = messages.select("seq", "payload", *_carried(messages))
+        events = _with_origin(recognise_events(needed, self.time_rule), batch_name)
+        return StagedBatch(events, folder, partial(self.parse, batch_name=batch_name))
 
     def begin(self, shapes: DataFrame, batch_name: str) -> Batch:
         """Begin a batch of the dataset with the tables and columns that its events' shapes add."""
@@ -123,6 +128,22 @@ class Loader:
             self.land(self.stage(messages, batch_name, folder), batch_name)
 
 
+def _carried(rows: DataFrame) -> list[str]:
+    return [name for name in ("message_id", "file_name") if name in rows.columns]
+
+
+def _with_origin(events: DataFrame, batch_name: str) -> DataFrame:
+    own = {name: name for name in ("table_name", *_carried(events))}
+    known = own | {"batch": literal(batch_name)}
+    origin = ", ".join(
+        f"try_cast({known.get(name, 'NULL')} AS {kind}) AS {name}"
+        for name, kind in ORIGIN_FIELDS.items()
+    )
+    return events.selectExpr(
+        "CAST(seq AS BIGINT) AS seq", "* EXCEPT (seq)", f"struct({origin}) AS origin"
+    )
+
+
 def load_into_database(
     messages: DataFrame, database: str, dead_letters: DeadLetters, batch_name: str
 ) -> None:

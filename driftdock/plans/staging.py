@@ -2,9 +2,10 @@
 
 import hashlib
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from driftdock.functions.json_text import without_lone_surrogates
 from driftdock.functions.sql_text import is_one_of
@@ -24,7 +25,7 @@ _ROWS_SCHEMA = (
 )
 
 # No table's name starts with a digit, and longer ones are hashed to make a folder's name.
-_REJECTED = "0"
+_REJECTED, _UNPARSED = "0", "2"
 _LONGEST_NAME = 64
 
 # Small row groups let several tasks share a staged file when cores would otherwise be idle.
@@ -38,18 +39,24 @@ class StagedBatch:
     Each table has its own schema and so needs its own write. Sorting the batch once lets every
     write read only its own rows. The rebalance splits a busy table over many tasks and gathers a
     quiet one into a single file. The ``shapes`` come from the copy's narrow columns.
+
+    Events that ``recognise_events`` left without a schema are set aside, and then added as
+    ``parse`` gives them. Sparing the others its many steps is worth this second copy of a few.
     """
 
-    def __init__(self, events: DataFrame, folder: Folder):
-        destination = f"""CASE
-            WHEN error IS NOT NULL THEN '{_REJECTED}'
-            WHEN octet_length(table_name) <= {_LONGEST_NAME} THEN table_name
-            ELSE '1' || sha2(table_name, 256)
-        END AS destination"""
-        packed = pack_events(events, ["origin", destination])
-        _write_by_destination(packed.hint("rebalance", "destination"), folder)
+    def __init__(
+        self,
+        events: DataFrame,
+        folder: Folder,
+        parse: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        reader = folder.spark.read.schema(_add_events(events, folder))
+        if unparsed := _by_destination(folder).get(_UNPARSED):
+            as_sent = ("seq", "CAST(message AS BINARY) AS payload", "origin.*")
+            _add_events(parse(reader.parquet(unparsed.path).selectExpr(*as_sent)), folder, "append")
         self.folder = folder
-        self.events = unpack_events(folder.spark.read.schema(packed.schema).parquet(folder.path))
+        staged = reader.parquet(folder.path).where(f"destination != '{_UNPARSED}'")
+        self.events = unpack_events(staged)
         self.valid_events = self.events.where(f"destination != '{_REJECTED}'")
         self.shapes = event_shapes(self.valid_events)
 
@@ -126,6 +133,19 @@ class SortedBatch:
         return read_folders(self.spark, folders, schema).coalesce(tasks)
 
 
+def _add_events(events: DataFrame, folder: Folder, mode: str = "error") -> StructType:
+    """Write events into the subfolders of their tables, and return the schema written."""
+    destination = f"""CASE
+        WHEN error IS NOT NULL THEN '{_REJECTED}'
+        WHEN table_name IS NULL THEN '{_UNPARSED}'
+        WHEN octet_length(table_name) <= {_LONGEST_NAME} THEN table_name
+        ELSE '1' || sha2(table_name, 256)
+    END AS destination"""
+    packed = pack_events(events, ["origin", destination])
+    _write_by_destination(packed.hint("rebalance", "destination"), folder, mode)
+    return packed.schema
+
+
 def _destination(table: str) -> str:
     if len(table) <= _LONGEST_NAME:
         return table
@@ -136,6 +156,6 @@ def _by_destination(parent: Folder) -> dict[str, Folder]:
     return {name.removeprefix("destination="): parent / name for name in parent.names()}
 
 
-def _write_by_destination(rows: DataFrame, folder: Folder) -> None:
+def _write_by_destination(rows: DataFrame, folder: Folder, mode: str = "error") -> None:
     writer = rows.write.partitionBy("destination").option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.parquet(folder.path)
+    writer.mode(mode).parquet(folder.path)
